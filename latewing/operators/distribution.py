@@ -16,7 +16,7 @@ from latewing.functions.probability import zero_below
 from latewing.operators import frequencies as freq
 from latewing.operators.reshape import rows_of
 from latewing.sources.staging import stage
-from latewing.sources.tables import literal_table
+from latewing.sources.tables import with_rows
 
 SMALLEST_DENSITY = 1e-12
 
@@ -33,7 +33,7 @@ def populations(frame: DataFrame, column: str, max_deviations: float = 3) -> Dat
     value = F.col("value")
     members = [("all", value), ("trimmed", F.when(value < F.col("limit"), value))]
     return (
-        counts.unionByName(literal_table(frame.sparkSession, [(None, 0)], counts.schema))
+        with_rows(counts, [(None, 0)])
         .withColumn("limit", limit)
         .select(rows_of(["population", "value"], members), "frequency")
     )

@@ -56,6 +56,7 @@ def event_days(events: DataFrame) -> DataFrame:
         .withColumn("day", F.explode(F.sequence(first_day, last_day)))
         .select("iata_code", "day", start.alias("start"), stop.alias("stop"), *WEATHER_VALUES)
         .where("start < stop")
+        .fillna({"severity": 0})
     )
 
 

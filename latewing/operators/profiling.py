@@ -11,7 +11,7 @@ from latewing.operators import frequencies as freq
 from latewing.operators.ranking import running_totals, with_rank
 from latewing.operators.reshape import name_at_position, stacked_categories, stacked_numbers
 from latewing.sources.staging import stage
-from latewing.sources.tables import literal_table
+from latewing.sources.tables import with_rows
 
 
 def profile_numbers(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -20,10 +20,9 @@ def profile_numbers(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     Quartiles are read off running counts, so no task ever holds all values of a column.
     """
     counts = freq.count_values(frame.select(stacked_numbers(columns)), "value", ["position"])
-    every_column = [(position, None, 0) for position in range(len(columns))]
-    seeds = literal_table(frame.sparkSession, every_column, counts.schema)
+    counts = with_rows(counts, [(position, None, 0) for position in range(len(columns))])
     weight = F.when(F.col("value").isNotNull(), F.col("frequency")).otherwise(0)
-    ordered = running_totals(counts.unionByName(seeds), ["value"], ["position"], reached=weight)
+    ordered = running_totals(counts, ["value"], ["position"], reached=weight)
     totals = ordered.groupBy("position").agg(freq.count().alias("n"), freq.mean().alias("mean"))
     q1, median, q3 = map(_quantile_from_running_counts, freq.QUARTILES)
     return (

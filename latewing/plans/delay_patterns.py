@@ -11,7 +11,7 @@ from latewing.operators import trends
 from latewing.operators.hypothesis_tests import one_way_anova
 from latewing.operators.reshape import rows_of
 from latewing.sources.schemas import LABEL
-from latewing.sources.tables import read_flights
+from latewing.sources.tables import read_flights, with_rows
 
 # Each measure with the clock that it is set against.
 _HOURLY_PROFILES = (
@@ -92,7 +92,8 @@ def traffic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("measure", "traffic", "airport")
         .agg(F.count("*").alias("x"), *trends.group_moments("minutes"))
     )
-    lines = trends.pool_groups(airports, ["measure", "traffic"])
+    no_points = [(*trend[:2], None, 0, 0, None, 0.0) for trend in _TRAFFIC_TRENDS]
+    lines = trends.pool_groups(with_rows(airports, no_points), ["measure", "traffic"])
     return lines.select("measure", "traffic", "n", "slope", "intercept", "r2")
 
 

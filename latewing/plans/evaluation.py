@@ -24,7 +24,7 @@ from latewing.sources import storage
 from latewing.sources.restartable import KeyedTable
 from latewing.sources.schemas import LABEL, schema_of
 from latewing.sources.staging import stage
-from latewing.sources.tables import literal_table, read_flights
+from latewing.sources.tables import literal_table, read_flights, with_rows
 
 DEFAULT_CONTENDERS = ("final", "weather", "route_mean", "time_of_day", "distance")
 
@@ -48,9 +48,8 @@ def median_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the median error of predicting the training median, for all and for late flights."""
     flights = complete_flights(read_flights(spark, data_dir)).withColumn("is_holdout", is_holdout())
     counts = stage(freq.count_values(flights, LABEL, ["is_holdout"])).rows
-    both_sides = literal_table(spark, [(False, None, 0), (True, None, 0)], counts.schema)
     value = F.col("value")
-    populations = counts.unionByName(both_sides).select(
+    populations = with_rows(counts, [(False, None, 0), (True, None, 0)]).select(
         rows_of(["population", "value"], [("all", value), ("late", F.when(value > 0, value))]),
         "is_holdout",
         "frequency",

@@ -15,7 +15,7 @@ from latewing.operators.reshape import rows_of
 from latewing.plans.weather import flights_with_daily_weather
 from latewing.sources.schemas import LABEL
 from latewing.sources.staging import stage
-from latewing.sources.tables import literal_table, read_flights, read_table
+from latewing.sources.tables import read_flights, read_table, with_rows
 
 _BY_CLASS = ("side", "weather_class")
 _BY_SEVERITY = ("side", "severity")
@@ -42,9 +42,9 @@ def weather_class_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_rank_sum_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test, for every two weather classes, whether their delays share one distribution."""
-    counts = _delays_by_class(spark, data_dir)
-    sides = literal_table(spark, [(side, None, None, 0) for side in _SIDE_DELAYS], counts.schema)
-    return rank_sum_tests(counts.union(sides), ["side"], "weather_class", list(WEATHER_CLASSES))
+    both_sides = [(side, None, None, 0) for side in _SIDE_DELAYS]
+    counts = with_rows(_delays_by_class(spark, data_dir), both_sides)
+    return rank_sum_tests(counts, ["side"], "weather_class", list(WEATHER_CLASSES))
 
 
 def delay_by_event_severity(spark: SparkSession, data_dir: str) -> DataFrame:

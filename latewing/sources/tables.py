@@ -80,6 +80,11 @@ def stream_table(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
+def with_rows(frame: DataFrame, rows: Iterable[Sequence]) -> DataFrame:
+    """Add a few known rows, such as weightless ones that make an empty group show up."""
+    return frame.union(literal_table(frame.sparkSession, rows, frame.schema))
+
+
 def literal_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: str | T.StructType
 ) -> DataFrame:
