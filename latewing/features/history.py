@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from latewing.features.base import LearnedStep, Step
 from latewing.operators import frequencies as freq
 from latewing.operators.daily_weather import DAILY_WEATHER_COLUMNS
-from latewing.operators.lookup import attach, part_of
+from latewing.operators.lookup import attach, attach_per_column
 from latewing.operators.reshape import rows_of, stacked_categories
 from latewing.sources.schemas import LABEL
 from latewing.sources.staging import StagedTable, stage
@@ -76,16 +76,8 @@ class GroupStatsModel(Step):
     fallbacks: dict[str, float]
 
     def _transform(self, flights: DataFrame) -> DataFrame:
-        enriched = flights
-        for position, key in enumerate(self.keys):
-            enriched = attach(
-                enriched,
-                part_of(self.table, F.col("position") == position),
-                on={"category": F.col(key).cast("string")},
-                take={_stat_name(key, name): name for name in self.statistics},
-                keys_from=flights,
-            )
-        return enriched.fillna(self.fallbacks)
+        takes = {key: {_stat_name(key, s): s for s in self.statistics} for key in self.keys}
+        return attach_per_column(flights, self.table, takes, self.fallbacks)
 
 
 def _stat_name(key: str, statistic: str) -> str:
@@ -178,5 +170,5 @@ class TrafficModel(Step):
         enriched = flights
         for side, column in zip(("origin", "dest"), TRAFFIC_COLUMNS, strict=True):
             on = {"airport": F.col(side)}
-            enriched = attach(enriched, self.table, on, take=[column], keys_from=flights)
-        return enriched.fillna(0, list(TRAFFIC_COLUMNS))
+            enriched = attach(enriched, self.table, on, [column], {column: 0}, keys_from=flights)
+        return enriched

@@ -17,7 +17,7 @@ from latewing.features.base import LearnedStep, Step
 from latewing.features.history import PLACE_KEYS
 from latewing.features.schedule import CITY_PAIR
 from latewing.functions.sql_text import quoted
-from latewing.operators.lookup import attach, part_of
+from latewing.operators.lookup import attach_per_column
 from latewing.operators.profiling import count_categories
 from latewing.operators.ranking import with_rank
 from latewing.operators.reshape import name_at_position
@@ -34,8 +34,8 @@ class OneHot(LearnedStep):
     """Numbers every training category of the columns, and adds each row's as ``<column>_slot``.
 
     Slots run from 0, by column and then by ascending category. A null or unseen value has no slot.
-    A column in ``limits`` keeps only that many of its most frequent categories, and all its other
-    values share the category 'Other'.
+    A column in ``limits`` instead keeps that many of its most frequent categories, and gives all
+    other rows the category 'Other'.
     """
 
     columns: tuple[str, ...] = CATEGORY_COLUMNS
@@ -102,19 +102,10 @@ class OneHotModel(Step):
         )
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        encoded = frame
-        for position, (column, output) in enumerate(zip(self.columns, self.outputs, strict=True)):
-            encoded = attach(
-                encoded,
-                part_of(self.table, F.col("position") == position),
-                on={"category": F.col(column).cast("string")},
-                take={output: "slot"},
-                keys_from=frame,
-            )
-            if column in self.other_slots:
-                other = F.when(F.col(column).isNotNull(), self.other_slots[column])
-                encoded = encoded.withColumn(output, F.coalesce(output, other))
-        return encoded
+        slots = dict(zip(self.columns, self.outputs, strict=True))
+        takes = {column: {output: "slot"} for column, output in slots.items()}
+        others = {slots[column]: slot for column, slot in self.other_slots.items()}
+        return attach_per_column(frame, self.table, takes, others)
 
 
 @dataclass

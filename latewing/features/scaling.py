@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from latewing.features.base import LearnedStep, Step
 from latewing.functions.sql_text import double, quoted
-from latewing.operators.reshape import stacked_numbers
+from latewing.operators.reshape import pause_fusion, stacked_numbers
 from latewing.operators.trends import group_moments
 
 
@@ -60,7 +60,8 @@ class ScaleModel(Step):
         return f"coalesce(({value} - {mean}) * {double(1 / self.deviations[column])}, 0D)"
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        return frame.withColumns({name: F.expr(self.expression(name)) for name in self.means})
+        values = {name: f"{self.expression(name)} AS {quoted(name)}" for name in self.means}
+        return pause_fusion(frame.selectExpr([values.get(c, quoted(c)) for c in frame.columns]))
 
 
 @dataclass
@@ -87,10 +88,11 @@ class PowersModel(Step):
     degree: int
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        return frame.withColumns(
-            {
-                f"{name}_{k}": F.expr(f"pow({self.scale.expression(name)}, {k})")
-                for name in self.scale.means
-                for k in range(1, self.degree + 1)
-            }
-        )
+        bases = {name: f"_{name}_standardized" for name in self.scale.means}
+        standardized = [f"{self.scale.expression(n)} AS {quoted(b)}" for n, b in bases.items()]
+        powers = [
+            f"{' * '.join([quoted(base)] * k)} AS {quoted(f'{name}_{k}')}"
+            for name, base in bases.items()
+            for k in range(1, self.degree + 1)
+        ]
+        return frame.selectExpr("*", *standardized).selectExpr("*", *powers).drop(*bases.values())

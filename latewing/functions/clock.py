@@ -22,7 +22,12 @@ def leading_date(text: Column) -> Column:
 
 def clock_hour(hhmm: Column) -> Column:
     """The hour of a clock time, 0 to 24."""
-    return F.floor(hhmm / 100).cast("int")
+    return F.call_function("div", hhmm.cast("int"), F.lit(100)).cast("int")
+
+
+def clock_minutes(hhmm: Column) -> Column:
+    """Minutes since midnight, 0 to 1440: every hour counts 100 in HHMM, which is 40 too many."""
+    return hhmm - 40 * clock_hour(hhmm)
 
 
 def nearest_hour(hhmm: Column) -> Column:
@@ -35,33 +40,44 @@ def decimal_hours(hhmm: Column) -> Column:
     return F.floor(hhmm / 100) + F.pmod(hhmm, F.lit(100)) / 60
 
 
-def local_timestamp(day: Column, hhmm: Column) -> Column:
-    """The wall-clock instant at a clock time of a day."""
-    minutes = clock_hour(hhmm) * 60 + hhmm % 100
-    return F.timestamp_add("MINUTE", minutes, day.cast("timestamp_ntz"))
-
+def scheduled_minutes(roll_overnight: bool = False) -> dict[str, Column]:
+    """When a flight is due at its ``origin`` and ``dest``, in local minutes from ``fl_date``.
 
-def scheduled_times(roll_overnight: bool = False) -> dict[str, Column]:
-    """The local time at which a flight is due at its ``origin`` and at its ``dest``.
-
-    Both fall on ``fl_date``, because a westbound flight may rightly land at an earlier clock time
+    Both fall on that date, because a westbound flight may rightly land at an earlier clock time
     than it left. With ``roll_overnight`` the arrival moves to the day that brings it closest to
     the departure plus the scheduled duration.
     """
-    day, departure, arrival = F.col("fl_date"), F.col("crs_dep_time"), F.col("crs_arr_time")
-    arrival_day = day
+    departure, arrival = clock_minutes(F.col("crs_dep_time")), clock_minutes(F.col("crs_arr_time"))
     if roll_overnight:
-        due = decimal_hours(departure) + F.greatest("crs_elapsed_time", F.lit(0.0)) / 60
-        arrival_day = F.date_add(day, F.rint((due - decimal_hours(arrival)) / 24).cast("int"))
+        expected = departure + F.greatest("crs_elapsed_time", F.lit(0.0))
+        arrival += MINUTES_PER_DAY * F.rint((expected - arrival) / MINUTES_PER_DAY).cast("int")
+    return {"origin": departure, "dest": arrival}
+
+
+def scheduled_times(roll_overnight: bool = False) -> dict[str, Column]:
+    """The ``scheduled_minutes`` as local timestamps."""
+    midnight = F.col("fl_date").cast("timestamp_ntz")
     return {
-        "origin": local_timestamp(day, departure),
-        "dest": local_timestamp(arrival_day, arrival),
+        side: F.timestamp_add("MINUTE", minutes, midnight)
+        for side, minutes in scheduled_minutes(roll_overnight).items()
     }
 
 
-def minute_of_day(timestamp: Column) -> Column:
-    """Whole minutes since midnight."""
-    return F.hour(timestamp) * 60 + F.minute(timestamp)
+def scheduled_epoch_minutes(roll_overnight: bool = False) -> dict[str, Column]:
+    """The ``scheduled_minutes`` counted from 1970, which is far cheaper than a timestamp."""
+    midnight = F.unix_date("fl_date").cast("bigint") * MINUTES_PER_DAY
+    return {side: midnight + due for side, due in scheduled_minutes(roll_overnight).items()}
+
+
+def epoch_minutes(timestamp: Column) -> Column:
+    """Minutes since the start of 1970 on the timestamp's own clock, with their fraction."""
+    seconds = (timestamp - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("decimal(18, 6)")
+    return seconds.cast("double") / 60
+
+
+def epoch_day(minutes: Column) -> Column:
+    """The day since the start of 1970 that a number of ``epoch_minutes`` falls on."""
+    return F.floor(minutes / MINUTES_PER_DAY)
 
 
 def wall_clock(utc: Column, zone: Column) -> Column:

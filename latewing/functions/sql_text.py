@@ -20,6 +20,11 @@ def double(value: float) -> str:
     return f"{float(value)!r}D"
 
 
+def number(value: float) -> str:
+    """An int as an integer literal, and any other number as a DOUBLE."""
+    return str(value) if isinstance(value, int) else double(value)
+
+
 def double_array(values: Iterable[float]) -> str:
     """Finite numbers as one constant array, however many there are."""
     return f"from_json('{json.dumps(list(map(float, values)))}', 'array<double>')"

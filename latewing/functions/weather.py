@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,12 +27,14 @@ WEATHER_CLASSES = {
 }
 
 _HTTP_OK = 200
+_ENVELOPE_SCHEMA = "bodies array<struct<days: array<variant>>>, closed boolean"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def event_flag(event_type: Column, name: str) -> Column:
     """1 if the event is of the named type in any case, else 0."""
-    return F.lower(event_type).eqNullSafe(name).cast("int")
+    # The names are ASCII, and ``lower`` would make each executor load the Unicode case tables.
+    return F.translate(event_type, ascii_uppercase, ascii_lowercase).eqNullSafe(name).cast("int")
 
 
 def severity_level(severity: Column) -> Column:
@@ -50,16 +53,21 @@ def response_conditions(status_code: Column, body: Column) -> Column:
     A usable answer succeeded, is valid JSON from its first character to its last, and gives its
     first day a non-empty ``conditions`` string.
     """
-    # The JSON reader stops after one value. Inside an envelope, text after the body is an error.
-    envelope = F.concat(F.lit('{"body":'), body, F.lit("}"))
-    parsed = F.from_json(envelope, "body struct<days: array<variant>>", _STRICT_JSON)
-    first_day = F.get(parsed["body"]["days"], 0)
-    conditions = F.array(F.try_variant_get(first_day, "$.conditions", "variant"))
-    # Testing through a lambda looks at the value twice but parses the body only once.
-    usable = F.filter(
-        conditions, lambda v: (F.schema_of_variant(v) == "STRING") & (v.cast("string") != "")
-    )
-    return F.when(status_code == _HTTP_OK, F.get(usable, 0).cast("string"))
+    # The JSON reader ignores whatever follows the first value. In an envelope, any such text
+    # shows: as an error, as a second body, or by cutting off the closing mark.
+    envelope = F.concat(F.lit('{"bodies":['), body, F.lit('],"closed":true}'))
+    parsed = F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON)
+    # Through a lambda, the body is parsed once however often it is looked at.
+    return F.when(status_code == _HTTP_OK, F.transform(F.array(parsed), _first_conditions)[0])
+
+
+def _first_conditions(envelope: Column) -> Column:
+    is_whole = envelope["closed"] & (F.array_size(envelope["bodies"]) == 1)
+    first_day = F.get(F.get(envelope["bodies"], 0)["days"], 0)
+    conditions = F.try_variant_get(first_day, "$.conditions", "variant")
+    is_text = F.schema_of_variant(conditions) == "STRING"
+    text = conditions.cast("string")
+    return F.when(is_whole & is_text & (text != ""), text)
 
 
 def _classify(value: Column, classes: Mapping[int | str, Sequence[str]]) -> Column:

@@ -135,7 +135,7 @@ class _MomentSolver:
         informative = variances > _COLLINEAR * variances.max()
         variances, axes = variances[informative], axes[:, informative]
         pull = axes.T @ (scatter[0, 1:] * units)
-        slopes = [(units[:, None] * axes) @ (pull / (variances + alpha)) for alpha in alphas]
+        slopes = (pull / np.add.outer(alphas, variances)) @ (axes.T * units)
         return [np.r_[pooled.means[0] - pooled.means[1:] @ slope, slope] for slope in slopes]
 
     def score(self, fits: Mapping[int, list[Weights]], n_settings: int) -> list[list[float]]:

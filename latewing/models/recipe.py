@@ -23,8 +23,8 @@ from latewing.sources.staging import cached
 
 PREDICTION = "predicted_delay"
 
-_USED = "_used"
-_BOOKKEEPING = ("id", LABEL, _USED)
+_DELAY, _USED = "_delay", "_used"
+_BOOKKEEPING = ("id", _DELAY, _USED)
 
 
 @dataclass
@@ -88,7 +88,7 @@ class Recipe(Storable):
             if not n_used:
                 raise ValueError(f"Recipe {self.name!r} has no flights to learn from.")
             rows = features.scale.transform(used).withColumns(
-                {FOLD: sampling.fold(), TARGET: label.forward(F.col(LABEL))}
+                {FOLD: sampling.fold(), TARGET: label.forward(F.col(_DELAY))}
             )
             examples = Examples(rows, n_used, features.names, *_indicators(steps), label)
             return DelayModel(self, features, label, self.regressor.fit(examples), n_used)
@@ -97,7 +97,9 @@ class Recipe(Storable):
         """The fitted steps, and the training rows cut down to what the regressor needs."""
         training = cleaning.known_before_departure(self.training_flights(flights))
         fitted = Pipeline(stages=supply_weather(self.steps, weather)).fit(training)
-        built = fitted.transform(training).withColumn(_USED, F.expr(self.fit_on))
+        # Steps may learn from the label, but one that reads a flight's own label has to fail.
+        unlabeled = training.withColumnRenamed(LABEL, _DELAY)
+        built = fitted.transform(unlabeled).withColumn(_USED, F.expr(self.fit_on))
         slots, _ = _indicators(fitted.stages)
         candidates = cleaning.drop_columns(built, [*self.exclude, *slots])
         chosen = self.features or cleaning.numeric_features(candidates)

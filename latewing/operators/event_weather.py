@@ -11,10 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from latewing.functions.clock import MINUTES_PER_DAY, minute_of_day, scheduled_times, wall_clock
+from latewing.functions.clock import (
+    MINUTES_PER_DAY,
+    epoch_day,
+    epoch_minutes,
+    scheduled_epoch_minutes,
+    wall_clock,
+)
 from latewing.functions.weather import EVENT_TYPES, SEVERITY_LEVELS, event_flag, severity_level
 from latewing.operators.lookup import Within, attach
-from latewing.operators.reshape import rows_of
+from latewing.operators.reshape import pause_fusion, rows_of
 from latewing.sources.staging import StagedTable, stage
 
 WEATHER_VALUES = (*EVENT_TYPES, "severity")
@@ -42,21 +48,29 @@ def prepare_events(events: DataFrame) -> DataFrame:
 def event_days(events: DataFrame) -> DataFrame:
     """One row per event and local ``day``, with the whole minutes [start, stop) that it covers.
 
-    Both bounds of an event count as covered. An event without an airport, a bound or a zone covers
-    nothing, nor does one that ends before it starts on the local clock.
+    Days and minutes are numbers that count from 1970. Both bounds of an event count as covered. An
+    event without an airport, a bound or a zone covers nothing, nor does one that ends before it
+    starts on the local clock.
     """
-    first = F.col("start_time_local") + F.expr("INTERVAL '59.999999' SECOND")
-    last = F.col("end_time_local")
-    first_day, last_day, day = first.cast("date"), last.cast("date"), F.col("day")
-    start = F.when(day == first_day, minute_of_day(first)).otherwise(0)
-    stop = F.when(day == last_day, minute_of_day(last) + 1).otherwise(MINUTES_PER_DAY)
+    first, last, midnight = F.col("first"), F.col("last"), F.col("day") * MINUTES_PER_DAY
+    days = F.when(first <= last, F.sequence(epoch_day(first), epoch_day(last)))
     return (
-        prepare_events(events)
-        .where(F.col("iata_code").isNotNull() & (first_day <= last_day))
-        .withColumn("day", F.explode(F.sequence(first_day, last_day)))
-        .select("iata_code", "day", start.alias("start"), stop.alias("stop"), *WEATHER_VALUES)
-        .where("start < stop")
-        .fillna({"severity": 0})
+        prepare_events(events.where(F.col("iata_code").isNotNull()))
+        .select(
+            "iata_code",
+            F.ceil(epoch_minutes(F.col("start_time_local"))).alias("first"),
+            F.floor(epoch_minutes(F.col("end_time_local"))).alias("last"),
+            *WEATHER_VALUES,
+        )
+        .withColumn("day", F.explode(days))
+        .select(
+            "iata_code",
+            "day",
+            F.greatest(first, midnight).alias("start"),
+            F.least(last + 1, midnight + MINUTES_PER_DAY).alias("stop"),
+            *EVENT_TYPES,
+            F.zeroifnull("severity").alias("severity"),
+        )
     )
 
 
@@ -97,14 +111,15 @@ def with_event_weather(
     flights: DataFrame, timeline: StagedTable, roll_overnight: bool = False
 ) -> DataFrame:
     """Add the type flags and the highest severity at both ends; all are 0 in calm weather."""
-    enriched = flights
-    for side, due in scheduled_times(roll_overnight).items():
+    enriched = pause_fusion(flights)
+    for side, due in scheduled_epoch_minutes(roll_overnight).items():
         enriched = attach(
             enriched,
             timeline,
-            on={"iata_code": F.col(side), "day": due.cast("date")},
+            on={"iata_code": F.col(side), "day": epoch_day(due)},
             take={f"{value}_{SIDE_SUFFIXES[side]}": value for value in WEATHER_VALUES},
-            within=Within(minute_of_day(due), "start", "stop"),
+            defaults=dict.fromkeys(EVENT_WEATHER_COLUMNS, 0),
+            within=Within(due, "start", "stop"),
             keys_from=flights,
         )
-    return enriched.fillna(0, list(EVENT_WEATHER_COLUMNS))
+    return pause_fusion(enriched)

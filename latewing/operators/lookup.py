@@ -12,7 +12,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latewing.functions.sql_text import quoted
+from latewing.functions.sql_text import number, quoted
+from latewing.operators.reshape import pause_fusion
 from latewing.sources.staging import StagedTable, stage
 
 BROADCAST_MAX_BYTES = 128 * 1024**2
@@ -21,6 +22,7 @@ BROADCAST_MAX_BYTES = 128 * 1024**2
 HOT_KEY_SHARE = 0.001
 SALTS = 256
 
+_JOINS_PER_METHOD = 4
 _PREFIX = "_lookup_"
 
 
@@ -38,6 +40,7 @@ def attach(
     lookup: StagedTable,
     on: Sequence[str] | Mapping[str, Column],
     take: Sequence[str] | Mapping[str, str],
+    defaults: Mapping[str, float] | None = None,
     within: Within | None = None,
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
@@ -46,17 +49,21 @@ def attach(
     Args:
         on: the key columns, or the facts' expression for each key column of the lookup.
         take: the columns to add, or the lookup column for each new name.
+        defaults: what some of the added columns get in place of null.
         within: narrows a key's rows to the one whose interval holds a point.
         keys_from: the same facts before earlier joins, in which hot keys are cheaper to find.
     """
     keys = dict(on) if isinstance(on, Mapping) else {name: F.col(name) for name in on}
     added = dict(take) if isinstance(take, Mapping) else {name: name for name in take}
-    kept = [quoted(name) for name in facts.columns if name not in added]
+    helpers = [_PREFIX + name for name in lookup.rows.columns]
 
-    rows = lookup.rows.toDF(*(_PREFIX + name for name in lookup.rows.columns))
+    rows = lookup.rows.toDF(*helpers)
     conditions = [key == _theirs(name) for name, key in keys.items()]
     if within:
-        conditions += [within.point >= _theirs(within.start), within.point < _theirs(within.stop)]
+        # As a column, the point is computed once per fact rather than once per interval.
+        facts, point = facts.withColumn("_point", within.point), F.col("_point")
+        conditions += [point >= _theirs(within.start), point < _theirs(within.stop)]
+        helpers.append("_point")
 
     if fits_broadcast(lookup):
         rows = F.broadcast(rows)
@@ -64,9 +71,43 @@ def attach(
         hot = _hot_keys(facts if keys_from is None else keys_from, list(keys.values()))
         facts, rows = _salt(facts, rows, keys, hot)
         conditions.append(F.col("_salt") == _theirs("_salt"))
+        helpers += ["_salt", f"{_PREFIX}_salt"]
 
-    taken = [f"{quoted(_PREFIX + source)} AS {quoted(name)}" for name, source in added.items()]
-    return facts.join(rows, conditions, "left").selectExpr(*kept, *taken)
+    values = {name: quoted(_PREFIX + source) for name, source in added.items()}
+    for name in values.keys() & (defaults or {}):
+        values[name] = f"coalesce({values[name]}, {number(defaults[name])})"
+    taken = [f"{value} AS {quoted(name)}" for name, value in values.items()]
+    joined = facts.join(rows, conditions, "left")
+    return joined.selectExpr(f"* EXCEPT ({', '.join(map(quoted, helpers))})", *taken)
+
+
+def attach_per_column(
+    facts: DataFrame,
+    lookup: StagedTable,
+    takes: Mapping[str, Mapping[str, str]],
+    defaults: Mapping[str, float],
+) -> DataFrame:
+    """Look up several columns in one table that is keyed by ``position`` and ``category``.
+
+    Args:
+        takes: for each column, in the order of the positions, what ``attach`` is to take.
+        defaults: what some of the added columns get in place of null.
+    """
+    shared = replace(lookup, rows=lookup.rows.withColumn("key", _tagged("position", "category")))
+    enriched = facts
+    for position, (column, take) in enumerate(takes.items()):
+        if position % _JOINS_PER_METHOD == 0:
+            enriched = pause_fusion(enriched)
+        # A small table is broadcast once for all columns; of a large one, most parts are small.
+        own = F.col("position") == position
+        table = shared if fits_broadcast(shared) else stage(shared.rows.where(own))
+        key = _tagged(position, quoted(column))
+        enriched = attach(enriched, table, {"key": key}, take, defaults, keys_from=facts)
+    return pause_fusion(enriched)
+
+
+def _tagged(position: int | str, category: str) -> Column:
+    return F.expr(f"concat({position}, ':', string({category}))")
 
 
 def fits_broadcast(lookup: StagedTable) -> bool:
@@ -74,12 +115,6 @@ def fits_broadcast(lookup: StagedTable) -> bool:
     return lookup.n_bytes <= BROADCAST_MAX_BYTES
 
 
-def part_of(lookup: StagedTable, condition: Column) -> StagedTable:
-    """Some rows of a lookup. Part of a large one is measured anew, as it may well be small."""
-    rows = lookup.rows.where(condition)
-    return replace(lookup, rows=rows) if fits_broadcast(lookup) else stage(rows)
-
-
 def _theirs(name: str) -> Column:
     return F.col(quoted(_PREFIX + name))
 

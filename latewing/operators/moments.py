@@ -6,9 +6,10 @@ of columns only, never on the number of rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from latewing.functions.sql_text import quoted
 
-# A matrix this wide takes 128 MB.
+# A matrix this wide takes 128 MB, and a task holds one per group.
 MAX_WIDTH = 4096
 
 # A variance below this share of the mean square is only the noise of summation.
@@ -71,59 +72,47 @@ def collect_moments(
     size = 1 + len(columns) + n_slots
     if size > MAX_WIDTH:
         raise ValueError(f"{size} columns are too many for a matrix of at most {MAX_WIDTH}.")
-    numbers = [f"x{index}" for index in range(1 + len(columns))]
-    places = [f"s{index}" for index in range(len(slots))]
-    table = frame.selectExpr(
-        quoted(by) if by else "0",
-        "1D",
-        *(f"double({quoted(name)})" for name in columns),
-        *(f"{quoted(name)} + {len(numbers)}" for name in slots),
-    ).toDF("part", *numbers, *places)
-
-    cells = _number_cells(table.select("part", *numbers))
-    if slots:
-        cells = cells.unionByName(_indicator_cells(table, numbers, places))
-    totals = cells.groupBy("part", "i", "j").agg(F.sum("total").alias("total")).toArrow()
-
-    part, i, j, total = (column.to_numpy() for column in totals.columns)
+    # A null slot points at a spare row and column beyond the matrix.
+    values = [quoted(by) if by else "0", "1D", *(f"double({quoted(name)})" for name in columns)]
+    values += [f"coalesce({quoted(name)} + {1 + len(columns)}, {size})" for name in slots]
+    totals = (
+        frame.selectExpr(*(f"{value} AS c{index}" for index, value in enumerate(values)))
+        .mapInArrow(_multiplier(1 + len(columns), size), "cell bigint, total double")
+        .groupBy("cell")
+        .agg(F.sum("total"))
+        .toArrow()
+    )
+
+    cell, total = (column.to_numpy() for column in totals.columns)
+    group, place = np.divmod(cell, size * size)
     moments = {}
-    for key in np.unique(part):
-        own = part == key
-        products = np.zeros((size, size))
-        products[i[own], j[own]] = products[j[own], i[own]] = total[own]
-        moments[int(key)] = Moments(products)
+    for key in np.unique(group):
+        half = np.bincount(place[group == key], total[group == key], size * size).reshape(size, -1)
+        moments[int(key)] = Moments(half + half.T - np.diag(np.diag(half)))
     return moments
 
 
-def _number_cells(table: DataFrame) -> DataFrame:
-    """Each task's share of the upper triangle of XᵀX, per group."""
+def _multiplier(n_numbers: int, size: int) -> Callable:
+    """A task's work: per group, the non-zero products of each two columns, once per pair.
+
+    The function is self-contained, so executors need not have this package installed.
+    """
 
-    # Self-contained, so that executors need not have this package installed.
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {}
+        sums = defaultdict(lambda: np.zeros((size + 1, size + 1)))
         for batch in batches:
-            part, *columns = (column.to_numpy() for column in batch.columns)
-            matrix = np.stack(columns)
-            for key in np.unique(part):
-                own = matrix[:, part == key]
-                sums[key] = sums.get(key, 0) + own @ own.T
+            group, *columns = (column.to_numpy() for column in batch.columns)
+            for key in np.unique(group):
+                own, products = np.flatnonzero(group == key), sums[int(key)]
+                numbers = np.stack([column[own] for column in columns[:n_numbers]])
+                slots = [column[own].astype("int64") for column in columns[n_numbers:]]
+                products[:n_numbers, :n_numbers] += np.triu(numbers @ numbers.T)
+                for (row, values), slot in product(enumerate(numbers), slots):
+                    products[row] += np.bincount(slot, values, size + 1)
+                for first, second in combinations_with_replacement(slots, 2):
+                    np.add.at(products.reshape(-1), first * (size + 1) + second, 1.0)
         for key, products in sums.items():
-            i, j = (index.astype("int32") for index in np.triu_indices_from(products))
-            keys = np.full(len(i), key, "int32")
-            yield pa.record_batch({"part": keys, "i": i, "j": j, "total": products[i, j]})
+            i, j = np.nonzero(products[:size, :size])
+            yield pa.record_batch({"cell": (key * size + i) * size + j, "total": products[i, j]})
 
-    return table.mapInArrow(multiply, "part int, i int, j int, total double")
-
-
-def _indicator_cells(table: DataFrame, numbers: list[str], places: list[str]) -> DataFrame:
-    """The sum of every number where an indicator is 1, and a 1 wherever two indicators are."""
-    with_numbers = (
-        table.selectExpr("part", *numbers, f"explode(array({', '.join(places)})) AS j")
-        .where("j IS NOT NULL")
-        .groupBy("part", "j")
-        .agg(F.expr(f"array({', '.join(f'sum({name})' for name in numbers)}) AS sums"))
-        .selectExpr("part", "j", "posexplode(sums) AS (i, total)")
-    )
-    cells = [f"struct({a} AS i, {b} AS j)" for a, b in combinations_with_replacement(places, 2)]
-    together = table.selectExpr("part", f"inline(array({', '.join(cells)}))", "1D AS total")
-    return with_numbers.unionByName(together.where("i IS NOT NULL AND j IS NOT NULL"))
+    return multiply

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from latewing.functions.sql_text import quoted
 
+_MORE_THAN_ANY_PARTITION_COUNT = 2**24
+
 
 def rows_of(names: Sequence[str], rows: Iterable[Sequence]) -> Column:
     """A generator for ``select`` that yields the given rows for each input row.
@@ -46,3 +48,12 @@ def stacked_categories(columns: Sequence[str]) -> Column:
 def name_at_position(columns: Sequence[str]) -> Column:
     """The name of the column that a stacked row came from."""
     return F.lit(list(columns))[F.col("position")]
+
+
+def pause_fusion(frame: DataFrame) -> DataFrame:
+    """The same rows in the same partitions, but what follows is compiled separately.
+
+    Spark fuses adjacent operators into one Java method, and the JVM only interprets a method of
+    more than 8,000 bytes. With dozens of columns, a pause now and then is about three times faster.
+    """
+    return frame.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from latewing.functions.clock import MINUTES_PER_DAY
 from latewing.functions.places import station_code
 from latewing.operators import daily_weather, event_weather
 from latewing.operators.daily_weather import CITY_DAY, DAILY_WEATHER_COLUMNS
@@ -54,7 +55,14 @@ def prepare_weather_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def airport_weather_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten overlapping events into each airport's spells of unchanging weather, day by day."""
     timeline = event_weather.weather_timeline(read_table(spark, data_dir, "weather_events"))
-    return timeline.rows.withColumnsRenamed({"start": "start_minute", "stop": "stop_minute"})
+    midnight = F.col("day") * MINUTES_PER_DAY
+    return timeline.rows.select(
+        "iata_code",
+        F.date_from_unix_date(F.col("day").cast("int")).alias("day"),
+        (F.col("start") - midnight).cast("int").alias("start_minute"),
+        (F.col("stop") - midnight).cast("int").alias("stop_minute"),
+        *event_weather.WEATHER_VALUES,
+    )
 
 
 def attach_event_weather(

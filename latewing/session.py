@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 # No result depends on these settings; they only affect speed and robustness.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     # Split an oversized join partition even when that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latewing.functions.clock import minute_of_day, scheduled_times
+from latewing.functions.clock import epoch_day, scheduled_epoch_minutes, scheduled_times
 from latewing.models.catalog import FINAL
 from latewing.models.recipe import PREDICTION
 from latewing.models.run import SUBMISSION_KEYS, ModelRun
@@ -44,16 +44,13 @@ def stream_schedule_weather(
     Flights are counted per airport and minute first, so a day of an event meets at most 2,880
     slots, however busy its airport is.
     """
-    ends = [(side, F.col(side), due) for side, due in scheduled_times().items()]
-    planned = read_schedule(spark, data_dir).select(rows_of(_SLOT, ends))
-    slots = stage(
-        planned.groupBy(*_SLOT)
-        .agg(F.count("*").alias("n_flights"))
-        .withColumn("minute", minute_of_day(F.col("local_time")))
-    )
+    times, minutes = scheduled_times(), scheduled_epoch_minutes()
+    ends = [(side, F.col(side), times[side], minutes[side]) for side in times]
+    planned = read_schedule(spark, data_dir).select(rows_of([*_SLOT, "minute"], ends))
+    slots = stage(planned.groupBy(*_SLOT, "minute").agg(F.count("*").alias("n_flights")))
     covers = [
         F.col("iata_code") == F.col("airport"),
-        F.col("day") == F.col("local_time").cast("date"),
+        F.col("day") == epoch_day(F.col("minute")),
         F.col("start") <= F.col("minute"),
         F.col("minute") < F.col("stop"),
     ]

@@ -55,3 +55,17 @@ def nothing_is_small(monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_MAX_BYTES", -1)
     monkeypatch.setattr(lookup, "SALTS", 8)
     monkeypatch.setattr(ranking, "ROWS_PER_SLICE", 200)
+
+
+@pytest.fixture
+def setting(spark):
+    """A function that changes a session setting for the length of one test."""
+    before = {}
+
+    def change(key: str, value: str) -> None:
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
