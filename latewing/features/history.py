@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,13 +58,12 @@ class GroupStats(LearnedStep):
     def _fallbacks(self, table: StagedTable) -> dict[str, float]:
         summary = table.rows.groupBy("position").agg(*(F.max(s).alias(s) for s in self.statistics))
         largest = {row.position: row.asDict() for row in summary.collect()}
-        overall = largest[len(self.keys)]
-        fallbacks = {
-            _stat_name(key, name): (largest.get(position, {}) if name == "std" else overall).get(name)
-            for position, key in enumerate(self.keys)
-            for name in self.statistics
-        }
-        return {name: value for name, value in fallbacks.items() if value is not None}
+        overall, fallbacks = largest[len(self.keys)], {}
+        for (position, key), name in product(enumerate(self.keys), self.statistics):
+            source = largest.get(position, {}) if name == "std" else overall
+            if source.get(name) is not None:
+                fallbacks[_stat_name(key, name)] = source[name]
+        return fallbacks
 
 
 @dataclass

@@ -1,4 +1,4 @@
-"""Principal components, and a Gaussian naive Bayes classifier to judge them by."""
+"""Principal components, and a Gaussian naive Bayes classifier that shows what they keep."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from latewing.features.base import LearnedStep, Step
 from latewing.functions.sql_text import double, quoted, sum_of, weighted_sum
 from latewing.operators.moments import collect_moments
+from latewing.operators.reshape import pause_fusion
 
 
 @dataclass
@@ -60,11 +61,10 @@ class PrincipalComponentsModel(Step):
         return (totals / totals[-1]).tolist() if totals[-1] else [None] * len(totals)
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        scores = [
-            F.expr(weighted_sum(self.columns, axis, -np.dot(axis, self.means)))
-            for axis in self.loadings
-        ]
-        return frame.withColumns(dict(zip(self.outputs, scores, strict=True)))
+        for name, axis in zip(self.outputs, self.loadings, strict=True):
+            score = weighted_sum(self.columns, axis, -np.dot(axis, self.means))
+            frame = pause_fusion(frame).selectExpr("*", f"{score} AS {name}")
+        return pause_fusion(frame)
 
 
 @dataclass

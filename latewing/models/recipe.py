@@ -156,9 +156,8 @@ class DelayModel(Storable):
         The steps see the schedule columns only; all input columns travel beside them unchanged.
         """
         carried = {name: quoted(f"_carried_{name}") for name in flights.columns}
-        inputs = flights.selectExpr(
-            *SCHEDULE_COLUMNS, *(f"{quoted(name)} AS {copy}" for name, copy in carried.items())
-        )
+        visible = [name for name in ("id", *SCHEDULE_COLUMNS) if name in carried]
+        inputs = flights.selectExpr(*visible, *(f"{quoted(n)} AS {c}" for n, c in carried.items()))
         estimated = self.regressor.estimate(self.features.transform(inputs, weather))
         return estimated.withColumn(PREDICTION, self.label.inverse(F.col(ESTIMATE))).selectExpr(
             *(f"{copy} AS {quoted(name)}" for name, copy in carried.items()), PREDICTION

@@ -11,7 +11,7 @@ from abc import abstractmethod
 from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
+from itertools import chain, product
 
 from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -123,10 +123,10 @@ class TreeRegressor(Regressor):
         ensemble = self._grow(rows.where(F.col(FOLD) != fold), family[0], depth)
         tables = self._leaf_tables(rows, ensemble, family)
         distinct = list(dict.fromkeys(tables))
-        estimates = F.posexplode(F.array(*map(_estimate, distinct))).alias("table", ESTIMATE)
         scores = dict(
             _route(ensemble, rows.where(F.col(FOLD) == fold))
-            .select(TARGET, estimates)
+            .withColumn("table", F.explode(F.lit(list(range(len(distinct))))))
+            .withColumn(ESTIMATE, _estimate(distinct, choice="table"))
             .groupBy("table")
             .agg(r_squared(F.col(TARGET), F.col(ESTIMATE)))
             .collect()
@@ -148,17 +148,15 @@ class TreeRegressor(Regressor):
     def _leaf_tables(
         self, rows: DataFrame, ensemble: Ensemble, settings: list[dict]
     ) -> list[LeafTable | None]:
-        """A table per setting, or None where the trees already are what the setting asks for."""
-        as_grown = [
+        """A table per setting; all are None if the trees as grown are what the settings ask for."""
+        if all(
             self._depth_needed(setting) == ensemble.getMaxDepth()
             and not (setting["max_leaves"] or setting.get("leaf_penalty"))
             for setting in settings
-        ]
-        trees = [] if all(as_grown) else read_trees(rows.sparkSession, ensemble)
-        return [
-            None if unchanged else self._cut(ensemble, trees, setting)
-            for setting, unchanged in zip(settings, as_grown, strict=True)
-        ]
+        ):
+            return [None] * len(settings)
+        trees = read_trees(rows.sparkSession, ensemble)
+        return [self._cut(ensemble, trees, setting) for setting in settings]
 
     def _splittable_indicators(self, examples: Examples) -> list[str]:
         """The indicators as SQL, without those too rare to fill a leaf, which no split could use.
@@ -269,7 +267,7 @@ class TreeModel(FittedRegressor):
 
     def estimate(self, frame: DataFrame) -> DataFrame:
         routed = _route(self.ensemble, frame.select("*", _vector(self.inputs)))
-        estimated = routed.withColumn(ESTIMATE, _estimate(self.leaf_table))
+        estimated = routed.withColumn(ESTIMATE, _estimate([self.leaf_table]))
         return estimated.drop(_VECTOR, _LEAVES, _AS_GROWN)
 
 
@@ -283,8 +281,12 @@ def _route(ensemble: Ensemble, frame: DataFrame) -> DataFrame:
     return ensemble.transform(frame).withColumn(_LEAVES, vector_to_array(F.col(_LEAVES)))
 
 
-def _estimate(table: LeafTable | None) -> Column:
-    if table is None:
+def _estimate(tables: list[LeafTable | None], choice: str = "0") -> Column:
+    """The prediction for a routed row under the table whose index the SQL ``choice`` gives."""
+    if tables == [None]:
         return F.col(_AS_GROWN)
-    terms = [f"{double_array(values)}[int({_LEAVES}[{at}])]" for at, values in enumerate(table)]
+    terms = [
+        f"{double_array(chain(*values))}[{choice} * {len(values[0])} + int({_LEAVES}[{tree}])]"
+        for tree, values in enumerate(zip(*tables, strict=True))
+    ]
     return F.expr(sum_of(terms))

@@ -75,14 +75,18 @@ def audit_lines(lines: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """One row per data line, with typed flight columns, or with a ``reason`` and its text."""
     values = [parse_field(_text(f.name), f.dataType).alias(f.name) for f in schemas.FLIGHTS]
-    accepted = F.col("reason").isNull()
-    due = scheduled_times()
+    accepted, due = F.col("reason").isNull(), scheduled_times()
     return (
         check_lines(lines)
         .where(F.col("line_no") != 1)
-        .select(*LINE_KEY, "reason", F.when(~accepted, F.col("raw_line")).alias("raw_line"), *values)
-        .withColumn("fl_date_crs_dep_time", F.when(accepted, due["origin"]))
-        .withColumn("fl_date_crs_arr_time", F.when(accepted, due["dest"]))
+        .select(*_QUARANTINE_SCHEMA.names, *values)
+        .withColumns(
+            {
+                "raw_line": F.when(~accepted, F.col("raw_line")),
+                "fl_date_crs_dep_time": F.when(accepted, due["origin"]),
+                "fl_date_crs_arr_time": F.when(accepted, due["dest"]),
+            }
+        )
     )
 
 

@@ -75,51 +75,62 @@ def event_days(events: DataFrame) -> DataFrame:
 
 
 def weather_timeline(events: DataFrame) -> StagedTable:
-    """The spells [start, stop) of unchanging, non-calm weather of each airport and local day.
+    """The spells [start, stop) of unchanging, non-calm ``weather`` of each airport and local day.
 
     An event adds one to its type and its level where it starts, and takes it away where it stops.
     Those changes are summed per minute before the shuffle, so however many events pile up at an
-    airport, its day has at most 1,441 rows to accumulate.
+    airport, its day has at most 1,441 rows to accumulate. ``unpack_weather`` reads the result.
     """
-    levels = {level: f"level_{level}" for level in SEVERITY_LEVELS}
-    signals = {name: F.col(name) == 1 for name in EVENT_TYPES}
-    signals |= {name: F.col("severity") == level for level, name in levels.items()}
-    net = [F.sum(F.when(on, F.col("step")).otherwise(0)).alias(n) for n, on in signals.items()]
-    changes = (
+    signals = [*EVENT_TYPES, *(f"int(severity >= {level})" for level in SEVERITY_LEVELS)]
+    changes = [f"change_{bit}" for bit in range(len(signals))]
+    minutes = (
         event_days(events)
         .select("*", rows_of(["minute", "step"], [(F.col("start"), 1), (F.col("stop"), -1)]))
         .groupBy("iata_code", "day", "minute")
-        .agg(*net)
+        .agg(*(F.expr(f"sum(step * {signal})") for signal in signals))
+        .toDF("iata_code", "day", "start", *changes)
     )
 
-    day = Window.partitionBy("iata_code", "day").orderBy("minute")
+    day = Window.partitionBy("iata_code", "day").orderBy("start")
     so_far = day.rowsBetween(Window.unboundedPreceding, 0)
-    active = {name: (F.sum(name).over(so_far) > 0).cast("int") for name in signals}
-    severity = F.greatest(*(level * active[name] for level, name in levels.items()))
-    weather = F.struct(*(active[n].alias(n) for n in EVENT_TYPES), severity.alias("severity"))
+    n_active = {change: F.sum(change).over(so_far) for change in changes}
+    after = _pack([n > 0 for n in n_active.values()])
+    before = _pack([n > F.col(change) for change, n in n_active.items()])
     return stage(
-        changes.select("iata_code", "day", "minute", weather.alias("weather"))
-        .withColumn("before", F.lag("weather").over(day))
-        .where("weather IS DISTINCT FROM before")
-        .withColumn("stop", F.lead("minute").over(day))
-        .select("iata_code", "day", F.col("minute").alias("start"), "stop", "weather.*")
-        .where(F.greatest(*WEATHER_VALUES) > 0)
+        minutes.select("iata_code", "day", "start", after.alias("weather"), before.alias("before"))
+        .where("weather != before")
+        .select("iata_code", "day", "start", F.lead("start").over(day).alias("stop"), "weather")
+        .where("weather != 0")
     )
 
 
+def _pack(signals: list[Column]) -> Column:
+    """One bit per event type and then one per severity level reached, to keep the table narrow."""
+    return sum(F.shiftleft(signal.cast("int"), bit) for bit, signal in enumerate(signals))
+
+
+def unpack_weather(weather: str) -> dict[str, Column]:
+    """The ``WEATHER_VALUES`` in a column of the timeline's packed weather."""
+    values = [f"int(getbit({weather}, {bit}))" for bit in range(len(EVENT_TYPES))]
+    values.append(f"bit_count(shiftright({weather}, {len(EVENT_TYPES)}))")
+    return dict(zip(WEATHER_VALUES, map(F.expr, values), strict=True))
+
+
 def with_event_weather(
     flights: DataFrame, timeline: StagedTable, roll_overnight: bool = False
 ) -> DataFrame:
     """Add the type flags and the highest severity at both ends; all are 0 in calm weather."""
-    enriched = pause_fusion(flights)
+    enriched, values = flights, {}
     for side, due in scheduled_epoch_minutes(roll_overnight).items():
+        packed = f"_weather_{side}"
         enriched = attach(
             enriched,
             timeline,
             on={"iata_code": F.col(side), "day": epoch_day(due)},
-            take={f"{value}_{SIDE_SUFFIXES[side]}": value for value in WEATHER_VALUES},
-            defaults=dict.fromkeys(EVENT_WEATHER_COLUMNS, 0),
+            take={packed: "weather"},
+            defaults={packed: 0},
             within=Within(due, "start", "stop"),
             keys_from=flights,
         )
-    return pause_fusion(enriched)
+        values |= {f"{n}_{SIDE_SUFFIXES[side]}": v for n, v in unpack_weather(packed).items()}
+    return pause_fusion(enriched).withColumns(values).drop("_weather_origin", "_weather_dest")

@@ -18,8 +18,8 @@ from latewing.operators import frequencies as freq
 from latewing.sources.staging import stage
 from latewing.sources.tables import literal_table
 
-_GRID_POINTS = 97
-_PASSES = 3
+_GRID_POINTS = 257
+_PASSES = 2
 
 # How far below the least value a log-normal may start; its likelihood is unbounded at a gap of 0.
 _GAP_RANGE = (0.01, 100_000)
@@ -77,14 +77,14 @@ def _fit(
     min_distinct: int,
 ) -> DataFrame:
     """Per group, ``n`` and the ``results`` at the ``candidate`` with the highest likelihood."""
-    outlines = counts.groupBy(by).agg(
+    values = stage(counts).rows
+    outlines = values.groupBy(by).agg(
         freq.count().alias("n"),
         F.count("value").alias("n_distinct"),
         F.min("value").alias("least"),
         freq.mean().alias("center"),
     )
     groups = {row[by]: row for row in outlines.collect()}
-    values = stage(counts.where(F.col("value").isNotNull())).rows
 
     def evaluate(grids: Mapping[str, np.ndarray], aggregates: Mapping[str, Column]) -> DataFrame:
         rows = [

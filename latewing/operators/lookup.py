@@ -20,8 +20,8 @@ BROADCAST_MAX_BYTES = 128 * 1024**2
 
 # A key with at least this share of the rows is hot, so there are at most 1,000 hot keys.
 HOT_KEY_SHARE = 0.001
-SALTS = 256
 
+_FEWEST_SALTS = 32
 _JOINS_PER_METHOD = 4
 _PREFIX = "_lookup_"
 
@@ -120,23 +120,25 @@ def _theirs(name: str) -> Column:
 
 
 def _hot_keys(facts: DataFrame, keys: list[Column]) -> list[int]:
-    """Hashes of every hot key, and of a few others, from one pass in bounded memory."""
-    return facts.select(_key_hash(keys).alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    """The hashes of the keys that hold at least ``HOT_KEY_SHARE`` of the facts."""
+    counts = facts.groupBy(_key_hash(keys).alias("key")).agg(F.count("*").alias("n"))
+    least = counts.agg(HOT_KEY_SHARE * F.sum("n")).scalar()
+    return [row.key for row in counts.where(F.col("n") >= least).collect()]
 
 
 def _salt(
     facts: DataFrame, rows: DataFrame, keys: Mapping[str, Column], hot: list[int]
 ) -> tuple[DataFrame, DataFrame]:
-    """Deal the facts of each hot key over all salts, and copy its lookup rows to each salt.
+    """Deal the facts of each hot key over the whole shuffle, and copy its lookup rows to match.
 
     The salt comes from a fact's content, so a retried task deals it to the same place.
     """
+    n_salts = max(_FEWEST_SALTS, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     content = ["id"] if "id" in facts.columns else [quoted(name) for name in facts.columns]
-    hot_hashes = F.expr(f"array({', '.join(f'{value}L' for value in hot)})").cast("array<bigint>")
-    fact_is_hot = F.array_contains(hot_hashes, _key_hash(list(keys.values())))
-    row_is_hot = F.array_contains(hot_hashes, _key_hash([_theirs(name) for name in keys]))
-    salt = F.when(fact_is_hot, F.pmod(F.hash(*content), F.lit(SALTS))).otherwise(0)
-    salts = F.sequence(F.lit(0), F.when(row_is_hot, SALTS - 1).otherwise(0))
+    fact_is_hot = _key_hash(list(keys.values())).isin(hot)
+    row_is_hot = _key_hash([_theirs(name) for name in keys]).isin(hot)
+    salt = F.when(fact_is_hot, F.pmod(F.hash(*content), F.lit(n_salts))).otherwise(0)
+    salts = F.sequence(F.lit(0), F.when(row_is_hot, n_salts - 1).otherwise(0))
     return facts.withColumn("_salt", salt), rows.withColumn(f"{_PREFIX}_salt", F.explode(salts))
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from latewing.operators.lookup import attach
 from latewing.sources.staging import stage
 
-ROWS_PER_SLICE = 1_000_000
+ROWS_PER_SLICE = 100_000
+MAX_SLICES = 50_000
 
 Order = Sequence[Column | str]
 
@@ -39,7 +40,7 @@ def running_totals(
     is measured first; a large one is cut into sorted slices that are summed side by side.
     """
     table = stage(frame)
-    n_slices = math.ceil(table.n_rows / ROWS_PER_SLICE)
+    n_slices = min(math.ceil(table.n_rows / ROWS_PER_SLICE), MAX_SLICES)
     if n_slices <= 1:
         return _accumulate(table.rows, order, by, amounts)
 

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from latewing.operators.cleaning import complete_flights
 from latewing.operators.ranking import top_ranked
+from latewing.sources.staging import stage
 
 HOLDOUT_EVERY = 5
 N_FOLDS = 5
 
-_LOTS = 2**32
+_LOTS = 2**53
+_SPARE_DRAWS = 100
 
 
 def is_holdout() -> Column:
@@ -40,7 +42,7 @@ def holdout_flights(flights: DataFrame) -> DataFrame:
 
 def random_split(flights: DataFrame, test_share: float, seed: int) -> tuple[DataFrame, DataFrame]:
     """Split into (train, test), sending each flight to test with chance ``test_share``."""
-    is_test = F.pmod(_lot(seed), F.lit(_LOTS)) < test_share * _LOTS
+    is_test = _lot(seed) < test_share
     return flights.where(~is_test), flights.where(is_test)
 
 
@@ -53,10 +55,17 @@ def check_same_flights(source: DataFrame, copy: DataFrame) -> None:
 
 
 def draw_sample(flights: DataFrame, size: int, seed: int) -> DataFrame:
-    """Exactly ``size`` flights without replacement, or all, numbered by ``draw_no``."""
-    drawn = top_ranked(flights.withColumn("_lot", _lot(seed)), ["_lot", "id"], size, "draw_no")
-    return drawn.drop("_lot")
+    """Exactly ``size`` flights without replacement, or all, numbered by ``draw_no``.
+
+    These are the flights with the lowest lots. Only lots low enough to stand a chance are ranked;
+    in the unlikely case that those are too few, all are.
+    """
+    entrants = flights.withColumn("_lot", _lot(seed))
+    likely = stage(entrants.where(F.col("_lot") * flights.count() < 2 * size + _SPARE_DRAWS))
+    ranked = likely.rows if likely.n_rows >= size else entrants
+    return top_ranked(ranked, ["_lot", "id"], size, "draw_no").drop("_lot")
 
 
 def _lot(seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), F.col("id"))
+    """A number from 0 up to 1 that looks random but is fixed by the seed and the id."""
+    return F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(_LOTS)) / _LOTS

@@ -83,6 +83,15 @@ def normalize_delay_labels(
     )
 
 
+def normalized_delay_histogram(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_bins: int = 100
+) -> DataFrame:
+    """Count normalized delays in bins of equal width, to see how bell-shaped they have become."""
+    normalized = _saved_normalizer(spark, data_dir, output_dir).forward(F.col("value"))
+    counts = _populations(spark, data_dir).withColumn("value", normalized)
+    return distribution.histogram(counts, _BY_POPULATION, n_bins)
+
+
 def _populations(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution.populations(read_flights(spark, data_dir), LABEL)
 

@@ -49,13 +49,16 @@ def route_mean_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_mean_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit delay as a line in the route's mean, on the busiest routes, in training and holdout."""
-    step = history.GroupMean(limit=TOP_ROUTES)
-    mean, is_known = step.outputs
+    sides = _on_top_routes(spark, data_dir).groupBy("is_holdout")
+    return sides.agg(F.count("*").alias("n"), *trends.line("route_mean", LABEL))
+
+
+def delay_by_route_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the delay of flights on the busiest routes, per whole minute of their route's mean."""
     return (
-        _encode(read_flights(spark, data_dir), step)
-        .where(F.col(is_known) == 1)
-        .groupBy("is_holdout")
-        .agg(F.count("*").alias("n"), *trends.line(mean, LABEL))
+        _on_top_routes(spark, data_dir)
+        .groupBy("is_holdout", F.floor("route_mean").cast("int").alias("route_mean_from"))
+        .agg(F.count("*").alias("n"), F.avg(LABEL).alias("mean_delay"))
     )
 
 
@@ -147,6 +150,11 @@ def _encode(flights: DataFrame, *steps) -> DataFrame:
     return fitted.transform(complete_flights(flights)).withColumn("is_holdout", is_holdout())
 
 
+def _on_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    step = history.GroupMean(limit=TOP_ROUTES, output="route_mean")
+    return _encode(read_flights(spark, data_dir), step).where("has_route_mean = 1")
+
+
 def _with_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = [schedule.Calendar(), DailyWeather(Weather.read(spark, data_dir)), history.GroupStats()]
     return _encode(read_flights(spark, data_dir), *steps)

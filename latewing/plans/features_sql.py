@@ -46,6 +46,12 @@ FROM ({ROUTE_MEAN_ENCODING}) JOIN flights USING (id)
 WHERE has_top_route_mean = 1 GROUP BY is_holdout
 """
 
+DELAY_BY_ROUTE_MEAN = f"""
+SELECT is_holdout, floor(top_route_mean)::INT AS route_mean_from, count(*) AS n,
+    avg(arr_delay) AS mean_delay
+FROM ({ROUTE_MEAN_ENCODING}) JOIN flights USING (id) WHERE has_top_route_mean = 1 GROUP BY ALL
+"""
+
 TRAFFIC_ENCODING = f"""
 SELECT fl_date, mkt_carrier, mkt_carrier_fl_num, origin, dest,
     (SELECT count(*) FROM {TRAINING} t WHERE t.origin = s.origin) AS outbound_flights,

@@ -11,10 +11,12 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latewing.functions.clock import clock_hour
 from latewing.models.catalog import FINAL, RECIPES
-from latewing.models.recipe import DelayModel
+from latewing.models.recipe import PREDICTION, DelayModel
 from latewing.models.run import ModelRun, score
 from latewing.operators.scoring import SCORES
+from latewing.sources.schemas import LABEL
 from latewing.sources.tables import literal_table
 
 _N_IMPORTANT = 5
@@ -128,6 +130,22 @@ def time_of_day_model(
     return _ridge_summary(_applied(spark, data_dir, "time_of_day", output_dir))
 
 
+def time_of_day_curve(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Set the time-of-day model's predictions against holdout delays, by hour of departure."""
+    run = ModelRun(spark, data_dir, RECIPES["time_of_day"], output_dir)
+    return (
+        run.model.predict(run.recipe.holdout_flights(run.flights))
+        .groupBy(clock_hour(F.col("crs_dep_time")).alias("hour"))
+        .agg(
+            F.count("*").alias("n"),
+            F.avg(LABEL).alias("mean_delay"),
+            F.avg(PREDICTION).alias("mean_predicted_delay"),
+        )
+    )
+
+
 def time_of_day_normalized_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

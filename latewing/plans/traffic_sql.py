@@ -19,11 +19,12 @@ WITH trips AS (
     SELECT 'flights' AS measure, origin, dest, 1 AS amount FROM flights
     UNION ALL SELECT 'passengers', origin, dest, coalesce(p.passengers, 0) FROM passengers p
 ),
+leaving AS (SELECT measure, origin AS airport, sum(amount) AS n FROM trips GROUP BY ALL),
+arriving AS (SELECT measure, dest AS airport, sum(amount) AS n FROM trips GROUP BY ALL),
 totals AS (
-    SELECT *, outbound + inbound AS total
-    FROM (SELECT measure, origin AS airport, sum(amount)::BIGINT AS outbound FROM trips GROUP BY ALL)
-    FULL JOIN (SELECT measure, dest AS airport, sum(amount)::BIGINT inbound FROM trips GROUP BY ALL)
-    USING (measure, airport)
+    SELECT measure, airport, leaving.n::BIGINT AS outbound, arriving.n::BIGINT AS inbound,
+        outbound + inbound AS total
+    FROM leaving FULL JOIN arriving USING (measure, airport)
 )
 SELECT measure, (row_number() OVER busiest)::INT AS traffic_rank, airport, outbound, inbound, total
 FROM totals WINDOW busiest AS (PARTITION BY measure ORDER BY total DESC NULLS LAST, airport)
@@ -34,8 +35,8 @@ CARRIER_COMPARISON = """
 SELECT carrier, avg(delay) AS mean_monthly_delay, avg(miles) AS mean_monthly_distance,
     (SELECT sum(coalesce(p.passengers, 0)) FROM passengers p WHERE unique_carrier = carrier)
         AS total_passengers,
-    (SELECT sum(coalesce(f.total_gallons, 0)) FROM fuel_consumption f WHERE unique_carrier = carrier)
-        AS total_gallons
+    (SELECT sum(coalesce(f.total_gallons, 0)) FROM fuel_consumption f
+        WHERE unique_carrier = carrier) AS total_gallons
 FROM (
     SELECT op_unique_carrier AS carrier, avg(arr_delay) AS delay, sum(distance) AS miles
     FROM flights GROUP BY carrier, month(fl_date)

@@ -61,7 +61,7 @@ def airport_weather_spells(spark: SparkSession, data_dir: str) -> DataFrame:
         F.date_from_unix_date(F.col("day").cast("int")).alias("day"),
         (F.col("start") - midnight).cast("int").alias("start_minute"),
         (F.col("stop") - midnight).cast("int").alias("stop_minute"),
-        *event_weather.WEATHER_VALUES,
+        *(value.alias(name) for name, value in event_weather.unpack_weather("weather").items()),
     )
 
 

@@ -14,7 +14,9 @@ delays AS (
 
 WEATHER_CLASS_BOX_STATS = f"""
 WITH {_BY_CLASS},
-boxes AS (SELECT side, weather_class, {quartiles("delay", "median_delay")} FROM delays GROUP BY ALL),
+boxes AS (
+    SELECT side, weather_class, {quartiles("delay", "median_delay")} FROM delays GROUP BY ALL
+),
 fenced AS (
     SELECT *, delay BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside
     FROM delays JOIN boxes USING (side, weather_class)
@@ -66,7 +68,8 @@ WITH kernels AS (
 ),
 curves AS (
     SELECT side, severity, delay_minutes, max(width) AS bandwidth,
-        avg(exp(-pow((delay_minutes - arr_delay) / width, 2) / 2) / width) / sqrt(2 * pi()) AS height
+        avg(exp(-pow((delay_minutes - arr_delay) / width, 2) / 2) / width)
+            / sqrt(2 * pi()) AS height
     FROM (SELECT *, unnest(range(-60, 61))::INT AS delay_minutes FROM kernels) GROUP BY ALL
 )
 SELECT * EXCLUDE (height), if(height < 1e-12, 0, height) AS density FROM curves

@@ -1,4 +1,4 @@
-"""CSV files that are read by header name and survive a round trip unchanged."""
+"""CSV files that are read by header name and give back exactly what was written."""
 
 from __future__ import annotations
 

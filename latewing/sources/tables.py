@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from latewing.functions.clock import leading_date
 from latewing.sources import schemas, storage
-from latewing.sources.csv_files import conform, read_csv, read_csv_text
+from latewing.sources.csv_files import conform, read_csv_text
 from latewing.sources.staging import stage
 
 
@@ -28,12 +28,20 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table under its declared schema."""
+    """Read a table under its declared schema. Flights from CSV files without ids are given some."""
     schema = schemas.TABLES[name]
     parquet, csv = (storage.join(data_dir, f"{name}.{kind}") for kind in ("parquet", "csv"))
     if storage.exists(spark, parquet) or not storage.exists(spark, csv):
         return spark.read.schema(schema).parquet(parquet)
-    return read_flights_csv(spark, csv) if name == "flights" else read_csv(spark, csv, schema)
+
+    # What Spark wrote comes in task-sized files, so allowing line breaks in fields costs nothing.
+    written_by_spark = storage.exists(spark, storage.join(csv, "_SUCCESS"))
+    text = read_csv_text(spark, csv, multiline=written_by_spark)
+    table = conform(text, schema)
+    if "id" in schema.names and "id" not in text.columns:
+        # New ids depend on how the files are split, so the rows are written once to pin them.
+        return stage(table.withColumn("id", F.monotonically_increasing_id())).rows
+    return table
 
 
 def write_table(frame: DataFrame, data_dir: str, name: str) -> DataFrame:
@@ -48,18 +56,6 @@ def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "flights")
 
 
-def read_flights_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read flights from CSV, giving them ids if the files have none.
-
-    New ids depend on how the files are split, so the rows are written once to pin them.
-    """
-    text = read_csv_text(spark, paths)
-    flights = conform(text, schemas.FLIGHTS)
-    if "id" in text.columns:
-        return flights
-    return stage(flights.withColumn("id", F.monotonically_increasing_id())).rows
-
-
 def read_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planned flights, with ``fl_date`` as a date."""
     return with_schedule_date(read_table(spark, data_dir, "flight_schedule"))

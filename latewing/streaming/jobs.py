@@ -48,6 +48,7 @@ def stream_schedule_weather(
     ends = [(side, F.col(side), times[side], minutes[side]) for side in times]
     planned = read_schedule(spark, data_dir).select(rows_of([*_SLOT, "minute"], ends))
     slots = stage(planned.groupBy(*_SLOT, "minute").agg(F.count("*").alias("n_flights")))
+    first, last = slots.rows.agg(F.min("minute"), F.max("minute")).first()
     covers = [
         F.col("iata_code") == F.col("airport"),
         F.col("day") == epoch_day(F.col("minute")),
@@ -56,6 +57,7 @@ def stream_schedule_weather(
     ]
     affected = (
         event_days(stream_table(spark, data_dir, "weather_events"))
+        .where((F.col("stop") > (first or 0)) & (F.col("start") <= (last or 0)))
         .join(F.broadcast(slots.rows) if fits_broadcast(slots) else slots.rows, covers)
         .groupBy(*_SLOT)
         .agg(*(F.max(name).alias(name) for name in ("n_flights", *WEATHER_VALUES)))

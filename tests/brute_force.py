@@ -53,7 +53,7 @@ def lognormal_fit(x: np.ndarray) -> dict[str, float]:
         loc = x.min() - math.exp(log_gap)
         mu, sigma = np.log(x - loc).mean(), np.log(x - loc).std()
         likelihood = -(mu + math.log(sigma)) - (1 + math.log(2 * math.pi)) / 2
-        return {"shape": sigma, "loc": loc, "scale": math.exp(mu), "mean_log_likelihood": likelihood}
+        return dict(shape=sigma, loc=loc, scale=math.exp(mu), mean_log_likelihood=likelihood)
 
     return fit(argmax(lambda gap: fit(gap)["mean_log_likelihood"], math.log(0.01), math.log(1e5)))
 

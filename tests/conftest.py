@@ -53,7 +53,6 @@ def empty_dir(tmp_path_factory) -> str:
 def nothing_is_small(monkeypatch):
     """Send small tables down the paths that are meant for large ones."""
     monkeypatch.setattr(lookup, "BROADCAST_MAX_BYTES", -1)
-    monkeypatch.setattr(lookup, "SALTS", 8)
     monkeypatch.setattr(ranking, "ROWS_PER_SLICE", 200)
 
 

@@ -40,9 +40,9 @@ def test_the_classifier_matches_brute_force_and_skips_odd_vectors(spark, messy_d
     usable = [row for row in given if row["embedding"] and row["label"] is not None]
     usable[0]["vec_id"] = -9
     odd = [[1.0] * 63, *([1.0] * 63 + [bad] for bad in (None, np.nan, -np.inf))]
-    given += [{"vec_id": 10**6 + n, "embedding": values, "label": 1} for n, values in enumerate(odd)]
+    given += [{"vec_id": 10**6 + n, "embedding": bad, "label": 1} for n, bad in enumerate(odd)]
 
-    x, labels = np.array([row["embedding"] for row in usable]), np.array([r["label"] for r in usable])
+    x, labels = (np.array([row[name] for row in usable]) for name in ("embedding", "label"))
     trains = np.array([row["vec_id"] % 10 >= 3 for row in usable])
     classes = np.unique(labels[trains])
     expected = []

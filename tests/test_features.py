@@ -53,7 +53,8 @@ def test_traffic_counts_each_direction_apart(spark):
 
 def test_scaling_uses_training_values_only(spark):
     schema = "a double, flat double, gap double, none double"
-    training = literal_table(spark, [(1, 0.1, 0, None), (2, 0.1, None, None), (3, 0.1, 6, None)], schema)
+    known = [(1, 0.1, 0, None), (2, 0.1, None, None), (3, 0.1, 6, None)]
+    training = literal_table(spark, known, schema)
     later = literal_table(spark, [(3, 9, 6, 5), (None, None, None, None)], schema)
     columns = tuple(training.columns)
     assert rows(Scale(columns).fit(training).transform(later)) == [
@@ -154,7 +155,6 @@ def test_moments_of_slots_equal_those_of_dense_indicators(spark):
     )
     moments = collect_moments(frame, ["x"], "part", ["a", "b"], n_slots=7)
     for part in (-1, 0):
-        dense = np.array(
-            [[1, x, *(slot in (a, b) for slot in range(7))] for p, x, a, b in rows(frame) if p == part]
-        )
+        own = rows(frame.where(frame.part == part), "x", "a", "b")
+        dense = np.array([[1, x, *(slot in (a, b) for slot in range(7))] for x, a, b in own])
         np.testing.assert_allclose(moments[part].products, dense.T @ dense, atol=1e-12)

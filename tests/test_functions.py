@@ -19,8 +19,8 @@ def check(spark, function, kind, cases):
 
 def test_leading_date_accepts_only_real_iso_dates(spark):
     cases = {"2020-02-29 00:00:00": date(2020, 2, 29), "2020-01-02": date(2020, 1, 2)}
-    cases |= dict.fromkeys(["2019-02-29", "2020-1-2", " 2020-01-02", "07/14/2018", "2020", "", None])
-    check(spark, clock.leading_date, "string", cases)
+    no_dates = ["2019-02-29", "2020-1-2", " 2020-01-02", "07/14/2018", "2020", "", None]
+    check(spark, clock.leading_date, "string", cases | dict.fromkeys(no_dates))
 
 
 def test_clock_times_decode(spark):
@@ -128,7 +128,7 @@ def test_csv_lines_split_at_unquoted_commas(spark):
     check(spark, texts, "string", cases)
 
 
-def test_every_clock_text_is_judged_like_its_number(spark):
+def test_every_clock_text_is_taken_like_its_number(spark):
     texts = [str(n).zfill(width) for width in (1, 2, 3, 4) for n in range(10**width)]
     cases = {text: int(text) <= 2400 and int(text) % 100 < 60 for text in texts}
     cases |= dict.fromkeys(["00100", "12:30", "12.0", "-5", " 5", "5\n", "", None], False)
@@ -170,7 +170,8 @@ def test_tail_probabilities_match_known_values(spark):
     assert f == pytest.approx([1, 0.125, None])
 
     points = [0.3, 0.7, 0.999, 1.0, 1.358, 3.0]
-    series = [2 * sum((-1) ** k * -math.exp(-2 * (k * p) ** 2) for k in range(1, 99)) for p in points]
+    terms = range(1, 99)
+    series = [-2 * sum((-1) ** k * math.exp(-2 * (k * p) ** 2) for k in terms) for p in points]
     tail = probability.kolmogorov_upper_tail(x, F.lit(1))
     assert evaluate(spark, tail, "double", [0.0, *points]) == pytest.approx([1, *series])
 

@@ -41,7 +41,8 @@ def delivery(tmp_path):
 
 def test_good_lines_are_typed_and_bad_lines_quarantined(spark, delivery, tmp_path):
     loaded = ingestion.ingest_flight_files(spark, str(delivery), str(tmp_path))
-    assert rows(loaded, "line_no", "id", "origin_city_name", "distance", "fl_date_crs_arr_time") == [
+    columns = ("line_no", "id", "origin_city_name", "distance", "fl_date_crs_arr_time")
+    assert rows(loaded, *columns) == [
         (2, None, 'A "x", AA', 12.0, datetime(2019, 1, 2)),
         (3, None, None, None, datetime(2019, 1, 1, 1, 30)),
     ]
@@ -114,6 +115,12 @@ def test_the_sample_is_exact_repeatable_and_representative(spark, messy_dir):
     assert sampling.draw_sample(spark.range(3), 2000, 1234).count() == 3
 
 
+def test_the_sample_is_the_same_when_the_likely_lots_fall_short(spark, monkeypatch):
+    expected = rows(sampling.draw_sample(spark.range(5000), 50, seed=1))
+    monkeypatch.setattr(sampling, "_SPARE_DRAWS", -90)
+    assert rows(sampling.draw_sample(spark.range(5000), 50, seed=1)) == expected
+
+
 def test_column_choices_reject_unknown_names_and_skip_identifiers(spark):
     flights = cleaning.known_before_departure(samples.table(spark, "flights", []))
     numbers = ["crs_dep_time", "crs_arr_time", "crs_elapsed_time", "distance"]

@@ -44,6 +44,7 @@ STATEMENTS = {
     features.schedule_time_features: features_sql.SCHEDULE_TIME_FEATURES,
     features.route_mean_encoding: features_sql.ROUTE_MEAN_ENCODING,
     features.route_mean_trend: features_sql.ROUTE_MEAN_TREND,
+    features.delay_by_route_mean: features_sql.DELAY_BY_ROUTE_MEAN,
     features.traffic_encoding: features_sql.TRAFFIC_ENCODING,
     features.group_stats_features: features_sql.GROUP_STATS_FEATURES,
     features.own_group_delay_stats: features_sql.OWN_GROUP_DELAY_STATS,

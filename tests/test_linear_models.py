@@ -32,8 +32,8 @@ class Expected:
         self.curve = brute_force.fold_scores(ids, matrix[trains], target, alphas, undo)
         means = self.curve.mean(0)
         best = np.argmax(means >= means.max() - 1e-9)
-        [(self.weights, self.intercept)] = brute_force.ridge_fits(matrix[trains], target, [alphas[best]])
-        predicted = undo(matrix @ self.weights + self.intercept)
+        self.weights, self.intercept = brute_force.ridge_fits(matrix[trains], target, alphas)[best]
+        self.predicted = predicted = undo(matrix @ self.weights + self.intercept)
         self.training_scores = brute_force.scores(self.delays[trains], predicted[trains])
         self.figures = {
             "n_train": trains.sum(),
@@ -120,8 +120,13 @@ def test_weather_models(spark, messy_dir, wide, tmp_path):
 def test_time_of_day_models(spark, messy_dir, wide):
     hours = Expected(powers(wide.filter(like="_hours")), wide.arr_delay)
     hours.check(linear_models.time_of_day_model(spark, messy_dir))
+    by_hour = wide.assign(guess=hours.predicted)[wide.is_holdout].groupby("hour")
+    curve = by_hour.agg({"arr_delay": ["size", "mean"], "guess": "mean"}).reset_index()
+    np.testing.assert_allclose(rows(linear_models.time_of_day_curve(spark, messy_dir)), curve)
+
     label = brute_force.PowerTransform(brute_force.all_delays(messy_dir))
-    clock = Expected(powers(wide[SCHEDULE[:2]]), wide.arr_delay, ALPHAS, label.forward, label.inverse)
+    x = powers(wide[SCHEDULE[:2]])
+    clock = Expected(x, wide.arr_delay, ALPHAS, label.forward, label.inverse)
     clock.check(linear_models.time_of_day_normalized_model(spark, messy_dir))
 
 
@@ -202,7 +207,8 @@ def test_folds_without_two_labels_are_skipped(spark, in_minutes):
     one_fold = [(1, 1, 2), (2, 2, 5)]
     unscored = train_on(spark, ridge, one_fold).best
     assert (unscored.setting, unscored.mean_score) == ({"alpha": 1}, None)
-    assert len(train_on(spark, ridge, [*one_fold, (6, 3, 7), (7, 4, 7), (11, 5, 9)]).best.scores) == 1
+    three_folds = [*one_fold, (6, 3, 7), (7, 4, 7), (11, 5, 9)]
+    assert len(train_on(spark, ridge, three_folds).best.scores) == 1
 
 
 def test_a_model_too_wide_for_moments_comes_out_the_same(spark, tiny_dir, monkeypatch):

@@ -126,7 +126,8 @@ def test_the_leaderboard_resumes_without_training_twice(spark, tiny_dir, tmp_pat
 
 def test_the_command_line_passes_options_and_saves_sorted_results(spark, tiny_dir, tmp_path):
     path = tmp_path / "routes.csv"
-    cli.main(["top_routes_report", tiny_dir, "--n-routes", "3", "--sort", "n_train", "--save", str(path)])
+    options = ["--n-routes", "3", "--sort", "n_train", "--save", str(path)]
+    cli.main(["top_routes_report", tiny_dir, *options])
     lines = [line for part in sorted(path.glob("part-*")) for line in part.read_text().split()[1:]]
     counts = [int(line.split(",")[3]) for line in lines]
     assert len(counts) == 3 and counts == sorted(counts)

@@ -1,4 +1,4 @@
-"""Reading and writing: CSV round trips, numbered lines, and tables that survive a stop."""
+"""Reading and writing: CSV files, numbered lines, and tables that survive a stop."""
 
 from datetime import date, datetime
 from types import SimpleNamespace
@@ -98,7 +98,7 @@ def test_a_failed_or_unfinished_write_adds_nothing(spark, tmp_path):
     first = literal_table(spark, [("a", 1)], PAIRS)
     table.append(first)
     with pytest.raises(Exception, match="stopped"):
-        table.append(first.repartition(2).withColumn("value", F.expr("int(raise_error('stopped'))")))
+        table.append(first.repartition(2).withColumn("value", F.raise_error("stopped").cast("int")))
     unmarked = first.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     unmarked.parquet(str(tmp_path / "0000000007-rows-unfinished"))
     table.append(literal_table(spark, [("b", 2)], PAIRS))

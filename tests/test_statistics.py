@@ -125,6 +125,11 @@ def test_the_normalizer_matches_brute_force_and_is_reused(spark, messy_dir, tmp_
     moments = labels.normalized_delay.mean(), labels.normalized_delay.std(ddof=0)
     assert moments == pytest.approx((0, 1), abs=1e-9)
 
+    bins = delay_shape.normalized_delay_histogram(spark, messy_dir, str(tmp_path))
+    counts, edges = np.histogram(labels.normalized_delay.dropna(), 100)
+    found = rows(bins.where("population = 'all'"), "bin_low", "n")
+    np.testing.assert_allclose(found, np.c_[edges[:-1], counts])
+
 
 def test_equal_delays_cannot_be_normalized(spark, tmp_path):
     data_dir = with_delays(tmp_path, [4.0, 4.0])
@@ -172,7 +177,8 @@ def test_rank_sums_by_hand(spark):
 
 
 def test_a_constant_or_empty_feature_has_no_correlation(spark):
-    frame = spark.range(0, 100, 1, 7).selectExpr("id", "0.1D flat", "-3 * id down", "int(NULL) none")
+    ids = spark.range(100, numPartitions=7)
+    frame = ids.selectExpr("id", "0.1D AS flat", "-3 * id AS down", "int(NULL) AS none")
     assert rows(label_correlations(frame, ["flat", "down", "none"], "id")) == [
         ("down", 100, pytest.approx(-1)),
         ("flat", 100, None),

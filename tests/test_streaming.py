@@ -34,7 +34,12 @@ class Feed:
         (jobs.stream_route_delay_stats, "flights", jobs_sql.ROUTE_DELAY_STATS, True),
         (jobs.stream_airport_daily_delay, "flights", jobs_sql.AIRPORT_DAILY_DELAY, False),
         (jobs.stream_schedule_weather, "weather_events", jobs_sql.SCHEDULE_WEATHER, False),
-        (jobs.stream_weather_fetch_status, "weather_responses", jobs_sql.WEATHER_FETCH_STATUS, True),
+        (
+            jobs.stream_weather_fetch_status,
+            "weather_responses",
+            jobs_sql.WEATHER_FETCH_STATUS,
+            True,
+        ),
     ],
     ids=["routes", "airport_days", "schedule_weather", "fetch_status"],
 )

@@ -76,7 +76,8 @@ def test_boosting_takes_the_stated_share_of_each_residual(spark):
 
 def test_a_forest_ignores_row_order_and_holdout_outcomes(spark, tiny_dir):
     flights = read_flights(spark, tiny_dir)
-    altered = flights.repartition(5).withColumn("arr_delay", F.expr("if(id % 5 = 0, 999, arr_delay)"))
+    other_holdout = F.expr("if(id % 5 = 0, 999, arr_delay)")
+    altered = flights.repartition(5).withColumn("arr_delay", other_holdout)
     recipe = Recipe("forest", Forest(n_trees=5, max_depth=(4,), features_per_split=(2,)))
     first, second = (recipe.train(table).predict(flights) for table in (flights, altered))
     assert rows(first, "id", "predicted_delay") == rows(second, "id", "predicted_delay")

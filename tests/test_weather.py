@@ -110,13 +110,15 @@ def test_lookups_are_complete_and_dealt_evenly(spark, messy_dir):
 def test_extraction_writes_five_shards_with_headers(spark, small_dir, tmp_path):
     weather.extract_daily_weather(spark, small_dir, str(tmp_path))
     shards = (tmp_path / "daily_weather.csv").glob("part-*")
-    assert [shard.read_text().splitlines()[0] for shard in shards] == ["city,obs_date,conditions"] * 5
+    headers = [shard.read_text().splitlines()[0] for shard in shards]
+    assert headers == ["city,obs_date,conditions"] * 5
 
 
 def test_merging_twice_changes_nothing_more(spark, tmp_path):
+    stored = {"same": "Rain", "null": None, "old": "Rain", "lost": "Fog"}
     data_dir = samples.write_tables(
         tmp_path / "data",
-        daily_weather=[day("same", "Rain"), day("null", None), day("old", "Rain"), day("lost", "Fog")],
+        daily_weather=[day(city, conditions) for city, conditions in stored.items()],
         weather_responses=[
             response(1, "Rain", city="same"),
             response(2, "Snow", city="null"),
