@@ -7,7 +7,7 @@ flight's own delay is part of its groups' statistics.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -124,10 +124,8 @@ class GroupMean(LearnedStep):
         groups = training.groupBy(*self.keys)
         table = stage(groups.agg(F.count(LABEL).alias("n"), F.avg(LABEL).alias("mean")))
         overall = table.rows.selectExpr("try_divide(sum(n * mean), sum(n))").first()[0]
-        if self.limit is not None:
-            known = table.rows.dropna().orderBy(F.desc("n"), *self.keys).limit(self.limit)
-            table = stage(known)
-        return GroupMeanModel(self.keys, *self.outputs, table, overall)
+        model = GroupMeanModel(self.keys, self.outputs[0], table, overall)
+        return model if self.limit is None else model.most_frequent(self.limit, model.output)
 
 
 @dataclass
@@ -136,16 +134,20 @@ class GroupMeanModel(Step):
 
     keys: tuple[str, ...]
     output: str
-    flag: str
     table: StagedTable
     overall: float | None
 
+    def most_frequent(self, limit: int, output: str) -> GroupMeanModel:
+        """A model that knows only the ``limit`` most frequent of these combinations."""
+        known = self.table.rows.dropna().orderBy(F.desc("n"), *self.keys).limit(limit)
+        return replace(self, output=output, table=stage(known))
+
     def _transform(self, flights: DataFrame) -> DataFrame:
         mean = F.col(self.output)
         return attach(flights, self.table, on=self.keys, take={self.output: "mean"}).withColumns(
             {
                 self.output: F.coalesce(mean, F.lit(self.overall)),
-                self.flag: mean.isNotNull().cast("int"),
+                f"has_{self.output}": mean.isNotNull().cast("int"),
             }
         )
 

@@ -7,6 +7,7 @@ whenever it predicts.
 from __future__ import annotations
 
 import threading
+from abc import abstractmethod
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field, replace
 
@@ -25,7 +26,7 @@ class Weather:
     def __init__(self, events: DataFrame | None = None, daily: DataFrame | None = None):
         self._tables = {"weather_events": events, "daily_weather": daily}
         self._prepared: dict[str, StagedTable] = {}
-        self._lock = threading.Lock()
+        self._locks = {name: threading.Lock() for name in self._tables}
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Weather:
@@ -47,7 +48,7 @@ class Weather:
     def _prepare(self, name: str, build: Callable[[DataFrame], StagedTable]) -> StagedTable:
         if self._tables[name] is None:
             raise ValueError(f"These features need the {name} table.")
-        with self._lock:
+        with self._locks[name]:
             if name not in self._prepared:
                 self._prepared[name] = build(self._tables[name])
             return self._prepared[name]
@@ -59,6 +60,10 @@ class WeatherStep(Step):
 
     weather: Weather = field(default_factory=Weather, compare=False, repr=False)
 
+    @abstractmethod
+    def lookup(self) -> StagedTable:
+        """The table that this step joins, made ready on the first call."""
+
 
 @dataclass
 class EventWeather(WeatherStep):
@@ -66,16 +71,22 @@ class EventWeather(WeatherStep):
 
     roll_overnight: bool = False
 
+    def lookup(self) -> StagedTable:
+        return self.weather.timeline()
+
     def _transform(self, flights: DataFrame) -> DataFrame:
-        return with_event_weather(flights, self.weather.timeline(), self.roll_overnight)
+        return with_event_weather(flights, self.lookup(), self.roll_overnight)
 
 
 @dataclass
 class DailyWeather(WeatherStep):
     """Adds the day's conditions and weather class for each end of the flight."""
 
+    def lookup(self) -> StagedTable:
+        return self.weather.calendar()
+
     def _transform(self, flights: DataFrame) -> DataFrame:
-        return with_daily_weather(flights, self.weather.calendar())
+        return with_daily_weather(flights, self.lookup())
 
 
 def supply_weather(steps: Iterable, weather: Weather | None) -> list:

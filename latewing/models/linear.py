@@ -10,7 +10,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, VectorAssembler
@@ -20,6 +20,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latewing.concurrency import concurrently
 from latewing.functions.sql_text import double_array, quoted, sum_of, weighted_sum
 from latewing.models.labels import RawDelay
 from latewing.models.regressor import (
@@ -31,7 +32,7 @@ from latewing.models.regressor import (
     Regressor,
     Trial,
 )
-from latewing.models.tuning import best_trial, concurrently
+from latewing.models.tuning import best_trial
 from latewing.operators import moments
 from latewing.operators.scoring import r_squared
 from latewing.sources.tables import literal_table
@@ -198,7 +199,7 @@ class _IterativeSolver:
             ).fit(rows)
             return np.r_[model.intercept, model.coefficients.toArray() * self._units]
 
-        return concurrently(rows.sparkSession, fit, alphas)
+        return concurrently(rows.sparkSession, [partial(fit, alpha) for alpha in alphas])
 
     def score(self, fits: Mapping[int, list[Weights]], n_settings: int) -> list[list[float]]:
         return _score_on_rows(self._examples, fits, n_settings, RawDelay())

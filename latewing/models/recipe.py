@@ -5,14 +5,16 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from latewing.concurrency import concurrently
 from latewing.features.indicators import OneHotModel
 from latewing.features.scaling import Scale, ScaleModel
-from latewing.features.weather import Weather, supply_weather
+from latewing.features.weather import Weather, WeatherStep, supply_weather
 from latewing.functions.sql_text import quoted
 from latewing.models.labels import RawDelay
 from latewing.models.regressor import ESTIMATE, FOLD, TARGET, Examples, FittedRegressor, Regressor
@@ -79,8 +81,8 @@ class Recipe(Storable):
 
     def train(self, flights: DataFrame, weather: Weather | None = None) -> DelayModel:
         """Clean the flights, learn the features, tune the regressor and refit it."""
-        label = self.label.fit(flights)
-        steps, table = self._build(flights, weather)
+        fits = [partial(self.label.fit, flights), partial(self._build, flights, weather)]
+        label, (steps, table) = concurrently(flights.sparkSession, fits)
         with cached(table):
             features = self._scale(steps, table)
             used = table.where(_USED)
@@ -96,7 +98,11 @@ class Recipe(Storable):
     def _build(self, flights: DataFrame, weather: Weather | None) -> tuple[tuple, DataFrame]:
         """The fitted steps, and the training rows cut down to what the regressor needs."""
         training = cleaning.known_before_departure(self.training_flights(flights))
-        fitted = Pipeline(stages=supply_weather(self.steps, weather)).fit(training)
+        stages = supply_weather(self.steps, weather)
+        work = [partial(Pipeline(stages=stages).fit, training)]
+        work += [stage.lookup for stage in stages if isinstance(stage, WeatherStep)]
+        fitted, *_ = concurrently(flights.sparkSession, work)
+
         # Steps may learn from the label, but one that reads a flight's own label has to fail.
         unlabeled = training.withColumnRenamed(LABEL, _DELAY)
         built = fitted.transform(unlabeled).withColumn(_USED, F.expr(self.fit_on))

@@ -19,6 +19,7 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latewing.concurrency import concurrently
 from latewing.functions.sql_text import double_array, quoted, sum_of
 from latewing.models import tuning
 from latewing.models.pruning import Ensemble, Tree, leaf_values, read_trees
@@ -105,18 +106,15 @@ class TreeRegressor(Regressor):
         for index, setting in enumerate(settings):
             families[self._family(setting)].append(index)
 
-        def score(task: tuple[list[int], int]) -> list[tuple[int, float | None]]:
-            members, fold = task
-            values = self._score_fold(rows, [settings[index] for index in members], fold)
-            return list(zip(members, values, strict=True))
-
         folds = sorted(rows.agg(F.collect_set(FOLD)).first()[0])
-        tasks = product(families.values(), folds if len(folds) > 1 else [])
-        scores = defaultdict(list)
-        for results in tuning.concurrently(rows.sparkSession, score, tasks):
-            for index, value in results:
-                scores[index] += [] if value is None else [value]
-        return [Trial(setting, tuple(scores[index])) for index, setting in enumerate(settings)]
+        fits = list(product(families.values(), folds if len(folds) > 1 else []))
+        calls = [partial(self._score_fold, rows, [settings[i] for i in own], k) for own, k in fits]
+        scores = [[] for _ in settings]
+        for (own, _), results in zip(fits, concurrently(rows.sparkSession, calls), strict=True):
+            for index, score in zip(own, results, strict=True):
+                if score is not None:
+                    scores[index].append(score)
+        return [Trial(setting, tuple(own)) for setting, own in zip(settings, scores, strict=True)]
 
     def _score_fold(self, rows: DataFrame, family: list[dict], fold: int) -> list[float | None]:
         depth = max(map(self._depth_needed, family))

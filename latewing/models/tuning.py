@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Mapping, Sequence
 from itertools import product
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
-
 from latewing.models.regressor import Trial
 
 # Mean scores this close are a tie, which the setting tried first wins.
 TIE = 1e-9
-CONCURRENT_JOBS = 8
 
 Grid = Mapping[str, Sequence]
 Evaluate = Callable[[list[dict]], list[Trial]]
@@ -52,10 +47,3 @@ def search(grid: Grid, evaluate: Evaluate, in_turn: Sequence[str] = ()) -> list[
         trials += evaluate([setting for setting in candidates if setting not in tried])
         held[name] = [best_trial(trials).setting[name]]
     return trials
-
-
-def concurrently(spark: SparkSession, job: Callable, items: Iterable) -> list:
-    """Run ``job`` for each item, several at a time, so that small Spark jobs fill the cluster."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-        return [future.result() for future in futures]

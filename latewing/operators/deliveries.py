@@ -16,7 +16,8 @@ from latewing.functions.csv_fields import field_text, is_clock_time, parse_field
 from latewing.operators.lookup import attach
 from latewing.sources import schemas, storage
 from latewing.sources.restartable import AppendTable
-from latewing.sources.staging import cached, stage
+from latewing.sources.staging import StagedTable, cached, stage
+from latewing.sources.text_lines import read_numbered_lines
 
 LINE_KEY = ("file_name", "line_no")
 REASONS = ("blank", "bad_shape", "bad_date", "bad_time", "no_airport")
@@ -33,12 +34,22 @@ _QUARANTINE_SCHEMA = schemas.schema_of(
 )
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
+def read_headers(lines: DataFrame) -> StagedTable:
+    """Per file, its number of columns and where each flight column stands: from 1, 0 if absent."""
+    positions = [f"int(array_position(names, '{n}')) AS {n}_at" for n in schemas.FLIGHTS.names]
+    return stage(
+        lines.where(F.col("line_no") == 1)
+        .dropDuplicates(["file_name"])
+        .select("file_name", _fields().alias("names"))
+        .selectExpr("file_name", "array_size(names) AS n_columns", *positions)
+    )
+
+
+def check_lines(lines: DataFrame, headers: StagedTable) -> DataFrame:
     """Add each line's ``fields``, its header's column positions, and the ``reason`` to reject it.
 
     The reason is the first of ``REASONS`` that applies, and null for a good line.
     """
-    headers = stage(_headers(lines))
     layout = [name for name in headers.rows.columns if name != "file_name"]
     fits_header = (F.array_size("fields") == F.col("n_columns")).eqNullSafe(True)
     has_times = is_clock_time(_text("crs_dep_time")) & is_clock_time(_text("crs_arr_time"))
@@ -59,7 +70,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
 def audit_lines(lines: DataFrame) -> DataFrame:
     """Per file, count repeated lines, and the others by why they are rejected or as accepted."""
     distinct = (
-        check_lines(lines)
+        check_lines(lines, read_headers(lines))
         .groupBy(*LINE_KEY, "reason", (F.zeroifnull("id_at") > 0).alias("has_id"))
         .agg(F.count("*").alias("n_copies"))
     )
@@ -72,12 +83,12 @@ def audit_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, headers: StagedTable) -> DataFrame:
     """One row per data line, with typed flight columns, or with a ``reason`` and its text."""
     values = [parse_field(_text(f.name), f.dataType).alias(f.name) for f in schemas.FLIGHTS]
     accepted, due = F.col("reason").isNull(), scheduled_times()
     return (
-        check_lines(lines)
+        check_lines(lines, headers)
         .where(F.col("line_no") != 1)
         .select(*_QUARANTINE_SCHEMA.names, *values)
         .withColumns(
@@ -97,26 +108,21 @@ class FlightLoader:
         self.flights = AppendTable(spark, storage.join(folder, "flights"), _LOADED_SCHEMA)
         self.quarantine = AppendTable(spark, storage.join(folder, "quarantine"), _QUARANTINE_SCHEMA)
 
-    def load(self, lines: DataFrame) -> None:
-        """Add the lines that are not stored yet; after a stop, simply call this again."""
-        with cached(parse_lines(lines.dropDuplicates(list(LINE_KEY)))) as parsed:
-            _append_new(self.flights, parsed.where(F.col("reason").isNull()))
-            _append_new(self.quarantine, parsed.where(F.col("reason").isNotNull()))
-
-
-def _append_new(table: AppendTable, rows: DataFrame) -> None:
-    table.append(rows.join(table.read().select(*LINE_KEY), list(LINE_KEY), "left_anti"))
-
-
-def _headers(lines: DataFrame) -> DataFrame:
-    """Per file, its number of columns and where each flight column stands: from 1, 0 if absent."""
-    positions = [f"int(array_position(names, '{n}')) AS {n}_at" for n in schemas.FLIGHTS.names]
-    return (
-        lines.where(F.col("line_no") == 1)
-        .dropDuplicates(["file_name"])
-        .select("file_name", _fields().alias("names"))
-        .selectExpr("file_name", "array_size(names) AS n_columns", *positions)
-    )
+    def load_files(self, folder: str) -> None:
+        """Add the lines of a folder's CSV files that are not stored yet."""
+        self._load(read_numbered_lines(self.flights.spark, folder))
+
+    def load_lines(self, lines: DataFrame) -> None:
+        """Add the numbered lines that are not stored yet, counting a repeated one once."""
+        self._load(lines.dropDuplicates(list(LINE_KEY)))
+
+    def _load(self, lines: DataFrame) -> None:
+        """The tables themselves say what is loaded, so a stop between the writes does no harm."""
+        good, bad = (table.read().select(*LINE_KEY) for table in (self.flights, self.quarantine))
+        new = lines.join(good.union(bad), list(LINE_KEY), "left_anti")
+        with cached(parse_lines(new, read_headers(lines))) as parsed:
+            self.flights.append(parsed.where(F.col("reason").isNull()))
+            self.quarantine.append(parsed.where(F.col("reason").isNotNull()))
 
 
 def _fields() -> Column:

@@ -22,6 +22,9 @@ from latewing.sources.staging import StagedTable
 _MANIFEST = "manifest.json"
 _KINDS: dict[str, type] = {}
 
+# Two kinds besides class names: something saved beside the manifest, and a dict with a key "kind".
+_PART, _PAIRS = "part", "pairs"
+
 
 class Storable:
     """Base of the dataclasses that can be saved. A field with ``compare=False`` is left out."""
@@ -34,10 +37,13 @@ class Storable:
 def to_document(value: Any, save_part: Callable[[Any], dict] | None = None) -> Any:
     """The JSON form of a value. Tables and MLlib objects go to ``save_part`` or are only named."""
     if isinstance(value, Storable):
-        fields = {f.name: getattr(value, f.name) for f in dataclasses.fields(value) if f.compare}
-        return {"kind": type(value).__name__, **to_document(fields, save_part)}
+        names = [field.name for field in dataclasses.fields(value) if field.compare]
+        fields = {name: to_document(getattr(value, name), save_part) for name in names}
+        return {"kind": type(value).__name__, **fields}
     if isinstance(value, StagedTable | MLWritable):
-        return save_part(value) if save_part else {"kind": type(value).__name__}
+        return {"kind": _PART, **save_part(value)} if save_part else {"kind": type(value).__name__}
+    if isinstance(value, dict) and "kind" in value:
+        return {"kind": _PAIRS, "items": to_document(list(value.items()), save_part)}
     if isinstance(value, dict):
         return {key: to_document(item, save_part) for key, item in value.items()}
     if isinstance(value, list | tuple):
@@ -51,11 +57,13 @@ def from_document(document: Any, load_part: Callable[[dict], Any] | None = None)
         return tuple(from_document(item, load_part) for item in document)
     if not isinstance(document, dict):
         return document
-    if load_part and "part" in document:
+    if load_part and document.get("kind") == _PART:
         return load_part(document)
     fields = {key: from_document(item, load_part) for key, item in document.items()}
     if (kind := fields.pop("kind", None)) is None:
         return fields
+    if kind == _PAIRS:
+        return dict(fields["items"])
     if kind not in _KINDS:
         raise ValueError(f"Unknown kind {kind!r}; known kinds are {', '.join(sorted(_KINDS))}.")
     return _KINDS[kind](**fields)
@@ -76,9 +84,9 @@ def save(spark: SparkSession, value: Storable, folder: str) -> None:
         if isinstance(part, StagedTable):
             part.rows.write.parquet(storage.join(folder, name))
             schema = part.rows.schema.jsonValue()
-            return {"part": name, "schema": schema, "n_rows": part.n_rows, "n_bytes": part.n_bytes}
+            return {"path": name, "schema": schema, "n_rows": part.n_rows, "n_bytes": part.n_bytes}
         part.save(storage.join(folder, name))
-        return {"part": name, "module": type(part).__module__, "class": type(part).__name__}
+        return {"path": name, "module": type(part).__module__, "class": type(part).__name__}
 
     manifest = json.dumps(to_document(value, save_part), indent=1)
     storage.write_text(spark, storage.join(folder, _MANIFEST), manifest)
@@ -88,7 +96,7 @@ def load(spark: SparkSession, folder: str) -> Any:
     """Load what ``save`` wrote. Lookup tables stay on storage until a plan reads them."""
 
     def load_part(entry: dict) -> Any:
-        path = storage.join(folder, entry["part"])
+        path = storage.join(folder, entry["path"])
         if "schema" in entry:
             rows = spark.read.schema(T.StructType.fromJson(entry["schema"])).parquet(path)
             return StagedTable(rows, entry["n_rows"], entry["n_bytes"])

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latewing.concurrency import concurrently
 from latewing.features.scaling import Scale
 from latewing.features.schedule import SCHEDULE_NUMBERS
 from latewing.features.weather import Weather
@@ -86,7 +89,9 @@ def pca_naive_bayes(spark: SparkSession, data_dir: str, n_values: int = 64) -> D
             F.try_divide(n_correct, F.count_if(is_test)).alias("accuracy"),
         )
 
-    return evaluate("raw").unionByName(evaluate("scaled", Scale(columns)))
+    variants = [partial(evaluate, "raw"), partial(evaluate, "scaled", Scale(columns))]
+    raw, scaled = concurrently(spark, variants)
+    return raw.unionByName(scaled)
 
 
 def _wide_components(

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from latewing.concurrency import concurrently
 from latewing.features.weather import Weather
 from latewing.models.catalog import RECIPES
 from latewing.models.recipe import Recipe
 from latewing.models.run import ModelRun
-from latewing.models.tuning import concurrently
 from latewing.operators import frequencies as freq
 from latewing.operators.cleaning import complete_flights, is_late
 from latewing.operators.ranking import with_rank
@@ -80,6 +81,8 @@ def model_leaderboard(
     Each model is saved under its recipe's name and each score is stored as soon as it is known, so
     a run that was stopped picks up where it left off.
     """
+    if unknown := sorted(set(recipes) - RECIPES.keys()):
+        raise ValueError(f"Unknown recipes {unknown}; choose among {sorted(RECIPES)}.")
     folder = storage.output_folder(spark, output_dir)
     board = KeyedTable(spark, storage.join(folder, "scores"), _LEADERBOARD, ["recipe"])
     weather = Weather.read(spark, data_dir)
@@ -90,7 +93,7 @@ def model_leaderboard(
         board.upsert(literal_table(spark, [(name, *scores.first())], _LEADERBOARD))
 
     finished = {row.recipe for row in board.read().collect()}
-    concurrently(spark, enter, [name for name in dict.fromkeys(recipes) if name not in finished])
+    concurrently(spark, [partial(enter, name) for name in sorted(set(recipes) - finished)])
     ranked = with_rank(board.read(), [F.desc_nulls_last("r2"), "recipe"], "score_rank")
     return ranked.select("recipe", F.col("score_rank").cast("int"), "n_holdout", *SCORES)
 

@@ -41,10 +41,11 @@ def schedule_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_mean_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each flight's route by its mean training delay, for all routes and for the busiest."""
-    every = history.GroupMean(output="route_mean")
-    busiest = history.GroupMean(limit=TOP_ROUTES, output="top_route_mean")
-    encoded = _encode(read_flights(spark, data_dir), every, busiest)
-    return encoded.select("id", "is_holdout", *every.outputs, *busiest.outputs)
+    flights = read_flights(spark, data_dir)
+    every = history.GroupMean(output="route_mean").fit(training_flights(flights))
+    busiest = every.most_frequent(TOP_ROUTES, output="top_route_mean")
+    routes = complete_flights(flights).select("id", is_holdout().alias("is_holdout"), *every.keys)
+    return PipelineModel([every, busiest]).transform(routes).drop(*every.keys)
 
 
 def route_mean_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,9 @@ from latewing.operators.deliveries import LINE_KEY, FlightLoader, audit_lines
 from latewing.sources import schemas, storage
 from latewing.sources.csv_files import read_csv, write_csv
 from latewing.sources.tables import read_flights, read_table
-from latewing.sources.text_lines import read_numbered_lines
 
-_LOAD_REPORT_COLUMNS = (
+# What a load returns of all flights stored so far; the table itself has every flight column.
+LOAD_REPORT_COLUMNS = (
     *LINE_KEY,
     "id",
     "fl_date",
@@ -43,22 +43,18 @@ def ingest_flight_files(
 
     Running it again with the same output folder loads only the lines that are not stored yet.
     """
-    return load_flight_lines(read_numbered_lines(spark, delivery_dir), output_dir)
+    loader = FlightLoader(spark, storage.output_folder(spark, output_dir))
+    loader.load_files(delivery_dir)
+    return loader.flights.read().select(*LOAD_REPORT_COLUMNS)
 
 
 def ingest_flight_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load delivered flight files that are kept as a table of numbered lines."""
-    return load_flight_lines(read_table(spark, data_dir, "flight_csv_lines"), output_dir)
-
-
-def load_flight_lines(lines: DataFrame, output_dir: str | None = None) -> DataFrame:
-    """Load numbered lines, and return the main columns of all flights loaded so far."""
-    spark = lines.sparkSession
     loader = FlightLoader(spark, storage.output_folder(spark, output_dir))
-    loader.load(lines)
-    return loader.flights.read().select(*_LOAD_REPORT_COLUMNS)
+    loader.load_lines(read_table(spark, data_dir, "flight_csv_lines"))
+    return loader.flights.read().select(*LOAD_REPORT_COLUMNS)
 
 
 def audit_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split an oversized join partition even when that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Training one model compiles more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Frequency tables have many small groups, so keep their quantile aggregates hash-based.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # The streams never expire a key, so their state belongs on disk rather than on the heap.

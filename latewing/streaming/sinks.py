@@ -39,4 +39,8 @@ def append_available(rows: DataFrame, output_dir: str | None) -> DataFrame:
 
 def _drain(writer: DataStreamWriter, folder: str) -> None:
     resumable = writer.option("checkpointLocation", storage.join(folder, "checkpoint"))
-    resumable.trigger(availableNow=True).start().awaitTermination()
+    query = resumable.trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
             # A zone with daylight saving, to show that no result depends on the session's.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },

@@ -68,7 +68,7 @@ def test_a_rerun_after_a_stop_loads_no_line_twice(spark, delivery, tmp_path, mon
     interrupted = FlightLoader(spark, str(tmp_path))
     monkeypatch.setattr(interrupted.quarantine, "append", stop)
     with pytest.raises(InterruptedError):
-        interrupted.load(read_numbered_lines(spark, str(delivery)))
+        interrupted.load_files(str(delivery))
 
     (delivery / "two.csv").write_text(DELIVERY)
     loaded = ingestion.ingest_flight_files(spark, str(delivery), str(tmp_path))

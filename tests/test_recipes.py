@@ -34,6 +34,11 @@ def test_every_recipe_survives_json(name):
     assert Recipe.from_json(RECIPES[name].to_json()) == RECIPES[name]
 
 
+def test_a_column_may_be_called_kind():
+    recipe = Recipe("kinds", LeastSquares(), (OneHot(("kind",), {"kind": 3}),))
+    assert Recipe.from_json(recipe.to_json()) == recipe
+
+
 def test_an_unknown_kind_is_named():
     with pytest.raises(ValueError, match="Unknown kind 'Rigde'"):
         Recipe.from_json('{"name": "typo", "regressor": {"kind": "Rigde"}}')
