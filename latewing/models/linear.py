@@ -35,6 +35,7 @@ from latewing.models.regressor import (
 from latewing.models.tuning import best_trial
 from latewing.operators import moments
 from latewing.operators.scoring import r_squared
+from latewing.sources.staging import stage
 from latewing.sources.tables import literal_table
 
 # A direction with less than this share of the largest variance comes from collinear features.
@@ -181,7 +182,8 @@ class _IterativeSolver:
         self._units = np.r_[np.ones(len(examples.features)), units]
         scale = ElementwiseProduct(scalingVec=Vectors.dense(units), inputCol="_hot", outputCol="_z")
         assemble = VectorAssembler(inputCols=[*examples.features, "_z"], outputCol="_vector")
-        self._rows = assemble.transform(scale.transform(rows)).select(FOLD, TARGET, "_vector")
+        vectors = assemble.transform(scale.transform(rows))
+        self._rows = stage(vectors.select(FOLD, TARGET, "_vector")).rows
 
     def solve(self, alphas: Sequence[float], without: int | None = None) -> list[Weights]:
         rows = self._rows.where(~F.col(FOLD).eqNullSafe(without))

@@ -18,7 +18,7 @@ _BYTES_PER_FIELD = 8
 
 @dataclass(frozen=True)
 class StagedTable:
-    """A written table of plain columns, with upper bounds on its size in memory."""
+    """A written table with its size; ``n_bytes`` counts numbers and text, but not nested values."""
 
     rows: DataFrame
     n_rows: int
