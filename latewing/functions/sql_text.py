@@ -7,6 +7,7 @@ faster than the same expression put together operator by operator.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterable
 
 
@@ -17,6 +18,8 @@ def quoted(name: str) -> str:
 
 def double(value: float) -> str:
     """A finite number as a DOUBLE literal that keeps every digit."""
+    if not math.isfinite(value):
+        raise ValueError(f"Expected a finite number, not {value}.")
     return f"{float(value)!r}D"
 
 

@@ -108,8 +108,10 @@ class Recipe(Storable):
         built = fitted.transform(unlabeled).withColumn(_USED, F.expr(self.fit_on))
         slots, _ = _indicators(fitted.stages)
         candidates = cleaning.drop_columns(built, [*self.exclude, *slots])
-        chosen = self.features or cleaning.numeric_features(candidates)
+        chosen = cleaning.numeric_features(candidates) if self.features is None else self.features
         names = [name for name in chosen if name not in self.exclude]
+        if not names:
+            raise ValueError(f"Recipe {self.name!r} needs at least one numeric feature.")
         return tuple(fitted.stages), cleaning.keep_columns(built, [*_BOOKKEEPING, *slots, *names])
 
     def _scale(self, steps: tuple, table: DataFrame) -> FeatureModel:

@@ -52,10 +52,11 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def nothing_is_small(monkeypatch):
+def nothing_is_small(monkeypatch, setting):
     """Send small tables down the paths that are meant for large ones."""
     monkeypatch.setattr(lookup, "BROADCAST_MAX_BYTES", -1)
     monkeypatch.setattr(ranking, "ROWS_PER_SLICE", 200)
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
 @pytest.fixture

@@ -130,7 +130,6 @@ def test_a_small_lookup_does_not_shuffle_the_facts(spark, setting):
 @pytest.mark.usefixtures("nothing_is_small")
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
 def test_a_large_lookup_spreads_the_hot_key(spark, setting, hot_key):
-    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.adaptive.enabled", "false")
     facts = spark.range(9000).selectExpr("id", f"int(if(id % 3 = 0, {hot_key}, id)) AS key")
     lookup = stage(spark.range(5000).selectExpr("id AS key", "-id AS value"))
