@@ -13,6 +13,9 @@ from latewing.operators.likelihood import fit_yeo_johnson
 from latewing.persistence import Storable
 from latewing.sources.schemas import LABEL
 
+# Where, inside an output folder, jobs keep the normalizer that they share.
+NORMALIZER_FOLDER = "normalizer"
+
 
 @dataclass
 class RawDelay(Storable):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from latewing import persistence
 from latewing.features.weather import Weather
+from latewing.models.labels import NORMALIZER_FOLDER, Normalized
 from latewing.models.recipe import PREDICTION, DelayModel, Recipe
 from latewing.operators.scoring import delay_scores
 from latewing.sources import storage
@@ -55,14 +57,20 @@ class ModelRun:
     def model(self) -> DelayModel:
         """The saved model. It is always reloaded, so what is validated is what was saved."""
         if not persistence.is_saved(self.spark, self.model_dir):
-            trained = self.recipe.train(self.flights, self.weather)
-            persistence.save(self.spark, trained, self.model_dir)
+            persistence.save(self.spark, self._train(), self.model_dir)
             logger.info("Saved model %s to %s", self.recipe.name, self.model_dir)
         model = persistence.load(self.spark, self.model_dir)
         if model.recipe.to_json() != self.recipe.to_json():
             raise ValueError(f"{self.model_dir} holds a model of another recipe.")
         return model
 
+    def _train(self) -> DelayModel:
+        label, saved = self.recipe.label, storage.join(self.folder, NORMALIZER_FOLDER)
+        if isinstance(label, Normalized) and persistence.is_saved(self.spark, saved):
+            label = persistence.load(self.spark, saved)
+        trained = replace(self.recipe, label=label).train(self.flights, self.weather)
+        return replace(trained, recipe=self.recipe)
+
     def predict_holdout(self) -> DataFrame:
         """Each holdout flight's id, actual delay and predicted delay."""
         holdout = self.recipe.holdout_flights(self.flights)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewing import persistence
-from latewing.models.labels import Normalized, Normalizer
+from latewing.models.labels import NORMALIZER_FOLDER, Normalized, Normalizer
 from latewing.operators import distribution, hypothesis_tests
 from latewing.operators.likelihood import fit_lognormal
 from latewing.sources import storage
@@ -62,7 +62,7 @@ def fit_label_normalizer(
 ) -> DataFrame:
     """Fit and save the power transform that makes arrival delay nearly normal.
 
-    Once loaded, the saved normalizer can be the ``label`` of any recipe.
+    Model jobs that are given the same output folder use it instead of fitting their own.
     """
     schema = "n bigint, power_lambda double, transformed_mean double, transformed_std double"
     return literal_table(spark, [astuple(_saved_normalizer(spark, data_dir, output_dir))], schema)
@@ -97,7 +97,7 @@ def _populations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _saved_normalizer(spark: SparkSession, data_dir: str, output_dir: str | None) -> Normalizer:
-    folder = storage.join(storage.output_folder(spark, output_dir), "normalizer")
+    folder = storage.join(storage.output_folder(spark, output_dir), NORMALIZER_FOLDER)
     if not persistence.is_saved(spark, folder):
         persistence.save(spark, Normalized().fit(read_flights(spark, data_dir)), folder)
     return persistence.load(spark, folder)

@@ -36,13 +36,21 @@ _LEADERBOARD = schema_of(
 
 def score_predictions(spark: SparkSession, data_dir: str, column: str = "dep_delay") -> DataFrame:
     """Score a column as a prediction of arrival delay, per operating carrier and over all."""
-    has_both = F.col(LABEL).isNotNull() & F.col(column).isNotNull()
-    pairs = read_flights(spark, data_dir).where(has_both)
-    figures = [F.count("*").alias("n"), F.count_if(is_late()).alias("n_late")]
-    figures += delay_scores(LABEL, column)
-    carriers = pairs.groupBy(F.col("op_unique_carrier").alias("carrier")).agg(*figures)
-    overall = pairs.agg(*figures).selectExpr("'all' AS scope", "'' AS carrier", "*")
-    return carriers.selectExpr("'carrier' AS scope", "*").unionByName(overall)
+    flights = read_flights(spark, data_dir)
+    pairs = flights.select(F.col("op_unique_carrier").alias("carrier"), LABEL, column).dropna()
+    is_overall = F.grouping("carrier") == 1
+    return (
+        with_rows(pairs, [(None, None, None)])
+        .rollup("carrier")
+        .agg(
+            F.when(is_overall, "all").otherwise("carrier").alias("scope"),
+            F.count(LABEL).alias("n"),
+            F.count_if(is_late()).alias("n_late"),
+            *delay_scores(LABEL, column),
+        )
+        .where("scope = 'all' OR n > 0")
+        .select("scope", F.coalesce("carrier", F.lit("")).alias("carrier"), "n", "n_late", *SCORES)
+    )
 
 
 def median_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from latewing.functions.sql_text import quoted
+from latewing.sources.schemas import HEADER_ALIASES
 
 # A Unicode noncharacter. With it as the null marker, a bare empty field is still null while a
 # quoted empty field stays empty text.
@@ -52,10 +53,11 @@ def read_csv_text(
 
 def conform(text: DataFrame, schema: T.StructType) -> DataFrame:
     """Select and convert text columns to the fields of ``schema``."""
-    present = set(text.columns)
+    headers = {HEADER_ALIASES[name]: name for name in text.columns if name in HEADER_ALIASES}
+    headers |= {name: name for name in text.columns}
 
     def source(name: str) -> Column:
-        return F.col(quoted(name)) if name in present else F.lit(None).cast("string")
+        return F.col(quoted(headers[name])) if name in headers else F.lit(None).cast("string")
 
     return text.select([_convert(source(f.name), f.dataType).alias(f.name) for f in schema])
 

@@ -111,6 +111,9 @@ FUEL_CONSUMPTION = schema_of(
 
 EMBEDDINGS = schema_of(vec_id=_LONG, embedding=T.ArrayType(T.FloatType()), label=_INT)
 
+# Other header names that CSV exports use for a declared column.
+HEADER_ALIASES = {"date": "obs_date"}
+
 TABLES = {
     "flights": FLIGHTS,
     "flight_schedule": FLIGHT_SCHEDULE,

@@ -13,6 +13,7 @@ from latewing.features.history import GroupStats
 from latewing.features.indicators import OneHot
 from latewing.features.schedule import Derive
 from latewing.models.catalog import RECIPES
+from latewing.models.labels import Normalizer
 from latewing.models.linear import LeastSquares, Ridge
 from latewing.models.recipe import Recipe
 from latewing.models.run import ModelRun
@@ -89,6 +90,12 @@ def test_a_folder_is_not_reused_for_another_recipe(spark, tiny_dir, tmp_path):
         ModelRun(spark, tiny_dir, changed, str(tmp_path)).validate()
 
 
+def test_a_model_takes_up_the_normalizer_in_its_output_folder(spark, tiny_dir, tmp_path):
+    saved = Normalizer(n=9, power_lambda=0.5, transformed_mean=1.0, transformed_std=2.0)
+    persistence.save(spark, saved, str(tmp_path / "normalizer"))
+    assert ModelRun(spark, tiny_dir, RECIPES["airport_size"], str(tmp_path)).model.label == saved
+
+
 def test_a_configured_recipe_equals_the_job_it_describes(spark, tiny_dir, tmp_path):
     document = {
         "name": "late_line",

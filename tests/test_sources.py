@@ -50,6 +50,16 @@ def test_csv_columns_are_matched_by_name(spark, tmp_path):
     ]
 
 
+def test_shards_exported_by_pandas_read_as_one_table(spark, tmp_path):
+    shards = tmp_path / "daily_weather.csv"
+    shards.mkdir()
+    for day in (1, 2):
+        line = f'0,"Aa/Bb, XY",2019-01-0{day},"Rain, Overcast"'
+        (shards / f"{day}.csv").write_text(f",city,date,conditions\r\n{line}\r\n")
+    expected = [("Aa/Bb, XY", date(2019, 1, day), "Rain, Overcast") for day in (1, 2)]
+    assert rows(read_table(spark, str(tmp_path), "daily_weather")) == expected
+
+
 def test_csv_files_with_different_headers_are_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text("key,value\nx,1\n")
     (tmp_path / "b.csv").write_text("value,key\n2,y\n")
