@@ -25,6 +25,11 @@ class RawDelay(Storable):
         """The transform with whatever it learns from the flights."""
         return self
 
+    @property
+    def is_defined(self) -> bool:
+        """Whether every delay has a target."""
+        return True
+
     def forward(self, delay: Column) -> Column:
         """The training target for a delay."""
         return delay
@@ -65,6 +70,10 @@ class Normalizer(RawDelay):
     transformed_mean: float | None
     transformed_std: float | None
 
+    @property
+    def is_defined(self) -> bool:
+        return self.power_lambda is not None
+
     def forward(self, delay: Column) -> Column:
         power, mean, deviation = self._parameters()
         return (yeo_johnson(delay, power) - mean) / deviation

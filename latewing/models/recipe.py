@@ -83,6 +83,8 @@ class Recipe(Storable):
         """Clean the flights, learn the features, tune the regressor and refit it."""
         fits = [partial(self.label.fit, flights), partial(self._build, flights, weather)]
         label, (steps, table) = concurrently(flights.sparkSession, fits)
+        if not label.is_defined:
+            raise ValueError(f"The delays vary too little for the label of recipe {self.name!r}.")
         with cached(table):
             features = self._scale(steps, table)
             used = table.where(_USED)

@@ -18,7 +18,7 @@ lines AS (
 ),
 named AS (
     SELECT l.*, coalesce(list_contains(h.fields, 'id'), false) AS has_id,
-        CASE WHEN l.quotes_close AND len(l.fields) = len(h.fields)
+        CASE WHEN l.quotes_close AND len(l.fields) = list_count(h.fields)
             THEN map(h.fields, l.fields) END AS cell
     FROM lines l LEFT JOIN lines h ON h.file_name = l.file_name AND h.line_no = 1
 ),

@@ -23,7 +23,10 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     """The same columns, types and rows in any order, with numbers equal to nine digits."""
-    assert_same_table(frame.toArrow(), run_sql(data_dir, sql))
+    try:
+        assert_same_table(frame.toArrow(), run_sql(data_dir, sql))
+    except AssertionError as difference:
+        raise AssertionError(f"Spark and SQL differ on {data_dir}") from difference
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:

@@ -46,6 +46,11 @@ def messy_dir(small_dir, tmp_path_factory) -> str:
     return samples.write_messy_copy(small_dir, tmp_path_factory.mktemp("messy"))
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return samples.write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=1)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return samples.write_tables(tmp_path_factory.mktemp("empty"))

@@ -146,3 +146,54 @@ def write_messy_copy(data_dir: str, folder: Path) -> str:
     lost = {(headless, 1), (gappy, 3)}
     tables["flight_csv_lines"] = [r for r in lines if (r["file_name"], r["line_no"]) not in lost]
     return write_tables(folder, **tables)
+
+
+def write_awkward_tables(folder: Path, seed: int) -> str:
+    """Write a few dozen random rows per table, from small sets of edge values, so ties abound."""
+    dice = random.Random(seed)
+
+    def draw(n: int, base: dict, **choices: list) -> list[dict]:
+        return [base | {k: dice.choice(v) for k, v in choices.items()} for _ in range(n)]
+
+    codes, carriers = ["AAA", "aaa", "BBB", "Ñ1"], ["ZZ", "zz", "10", "9"]
+    cities = ["Aa/Bb, XY", "Aa, XY", "Élan, xy, Z", "No State", ' "Q", R', "😀, 😀！", "！, ！😀"]
+    days, clocks = [date(2019, 3, 10), date(2019, 3, 11), date(2019, 11, 3)], [0, 130, 230, 2400]
+    hours = [datetime(d.year, d.month, d.day, hour, 30) for d in days for hour in (5, 6, 7)]
+    plan = {
+        **dict.fromkeys(["origin", "dest"], codes),
+        **dict.fromkeys(["origin_city_name", "dest_city_name"], cities),
+        **dict.fromkeys(["origin_airport_id", "dest_airport_id"], [-1, 9, 10, 100]),
+        **dict.fromkeys(["crs_dep_time", "crs_arr_time"], clocks),
+        "op_unique_carrier": carriers,
+        "tail_num": [None, "", *(f"Z{n}" for n in range(20))],
+        "mkt_carrier_fl_num": [None, 1, 2],
+        "crs_elapsed_time": [None, -5940, 0, 180, 360, 720, 721, 5941],
+    }
+    delays = [None, -7, -1, 0, 1, 2, 30, 900]
+    outcome = {"arr_delay": delays, "dep_delay": delays, "air_time": [0, 50, 99]}
+    flights = draw(90, _FLIGHT, fl_date=days, wheels_off=[50, 650, 750, 2351], **plan, **outcome)
+    stored = draw(30, {}, city=cities, obs_date=days, conditions=[None, "", "Clear", "Rain", "Fog"])
+    bodies = [response(0, text)["body"] for text in ("Rain", "", ' a,\\"b\\n', "\\u00e9")]
+    answers = draw(40, {}, city=cities, obs_date=days, fetched_at=hours[:2], body=bodies)
+    report, amounts = {"report_year": 2019, "report_month": 1}, [None, 0, 5]
+    return write_tables(
+        folder,
+        flights=[row | {"id": 3 * number} for number, row in enumerate(flights)],
+        flight_schedule=draw(30, _FLIGHT, fl_date=["2019-03-10", "2019-11-03 12:00:00"], **plan),
+        weather_events=draw(
+            30,
+            {},
+            iata_code=[None, *codes],
+            start_time_utc=hours,
+            end_time_utc=[None, *hours],
+            time_zone=[None, "US/Eastern", "US/Central"],
+            event_type=[None, "", "RAIN", "Fog", "Fog\n", "Dust"],
+            severity=[None, "", "UNK", "Moderate", "Other", "other"],
+        ),
+        daily_weather=2 * list({(row["city"], row["obs_date"]): row for row in stored}.values()),
+        weather_responses=2 * [response(id, "", **row) for id, row in enumerate(answers)],
+        passengers=draw(
+            6, report, unique_carrier=carriers, origin=codes, dest=codes, passengers=amounts
+        ),
+        fuel_consumption=draw(6, report, unique_carrier=[None, *carriers], total_gallons=amounts),
+    )

@@ -1,7 +1,11 @@
 """Every job that SQL can state gives the same rows as its restatement in DuckDB."""
 
+import re
+from functools import partial
+
 import pytest
 
+from latewing.concurrency import concurrently
 from latewing.plans import (
     delay_patterns,
     delay_patterns_sql,
@@ -102,19 +106,17 @@ JOIN_OR_RANK = (
 )
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "messy_dir"])
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_sql(spark, request, job, tables):
-    data_dir = request.getfixturevalue(tables)
-    result = job(spark, data_dir)
-    assert_matches_sql(result, data_dir, STATEMENTS[job])
-    plan = plan_of(result)
-    assert not any(slow in plan for slow in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
-
+def test_job_matches_sql(spark, small_dir, messy_dir, awkward_dir, empty_dir, job):
+    def check(data_dir):
+        result = job(spark, data_dir)
+        assert_matches_sql(result, data_dir, STATEMENTS[job])
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
-@pytest.mark.parametrize("job", [job for job in STATEMENTS if job not in NEED_TRAINING_FLIGHTS])
-def test_job_matches_sql_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), empty_dir, STATEMENTS[job])
+    folders = [small_dir, messy_dir, awkward_dir]
+    if job not in NEED_TRAINING_FLIGHTS:
+        folders.append(empty_dir)
+    concurrently(spark, [partial(check, data_dir) for data_dir in folders])
 
 
 @pytest.mark.usefixtures("nothing_is_small")

@@ -19,6 +19,7 @@ from latewing.models.recipe import Recipe
 from latewing.models.run import ModelRun
 from latewing.plans import evaluation, linear_models
 from latewing.sources.tables import read_flights, read_schedule
+from tests import samples
 from tests.comparing import rows
 
 
@@ -83,6 +84,13 @@ def test_training_needs_flights(spark, empty_dir):
         linear_models.final_model_validation(spark, empty_dir)
 
 
+def test_a_single_flight_trains_a_model_but_no_normalizer(spark):
+    flights = samples.table(spark, "flights", [samples.flight(1, arr_delay=5.0)])
+    assert RECIPES["time_of_day"].train(flights).predict(flights).first().predicted_delay == 5
+    with pytest.raises(ValueError, match="vary too little"):
+        RECIPES["time_of_day_normalized"].train(flights)
+
+
 def test_a_folder_is_not_reused_for_another_recipe(spark, tiny_dir, tmp_path):
     ModelRun(spark, tiny_dir, RECIPES["distance"], str(tmp_path)).validate()
     changed = replace(RECIPES["distance"], population="distance > 100")

@@ -137,7 +137,7 @@ def test_equal_delays_cannot_be_normalized(spark, tmp_path):
     assert rows(delay_shape.normalize_delay_labels(spark, data_dir))[0] == (0, 4, None, None)
 
 
-@pytest.mark.parametrize("tables", ["tiny_dir", "messy_dir", "empty_dir"])
+@pytest.mark.parametrize("tables", ["tiny_dir", "messy_dir", "awkward_dir", "empty_dir"])
 def test_anova_and_rank_sums_match_sql(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     anova = delay_patterns.monthly_delay_anova(spark, data_dir)
