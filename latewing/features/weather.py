@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from latewing.features.base import Step
 from latewing.operators.daily_weather import weather_calendar, with_daily_weather
-from latewing.operators.event_weather import weather_timeline, with_event_weather
+from latewing.operators.event_weather import events_around, weather_timeline, with_event_weather
 from latewing.sources.staging import StagedTable
 from latewing.sources.tables import has_table, read_table
 
@@ -37,6 +37,15 @@ class Weather:
         )
         return cls(events, daily)
 
+    def around(self, flights: DataFrame) -> Weather:
+        """The weather for these flights alone, so that one week needs no timeline of all years."""
+        events = self._tables["weather_events"]
+        if events is None:
+            return self
+        near = Weather(events_around(events, flights), self._tables["daily_weather"])
+        near._prepared.update(self._prepared)
+        return near
+
     def timeline(self) -> StagedTable:
         """The spells of weather at each airport."""
         return self._prepare("weather_events", weather_timeline)

@@ -83,8 +83,8 @@ class ModelRun:
     def submit(self) -> DataFrame:
         """Write a prediction for every planned flight as CSV, and return the file's rows."""
         schedule = read_schedule(self.spark, self.data_dir)
-        path = storage.join(self.folder, "submission")
-        return write_submission(self.model, schedule, self.weather, path)
+        model, path = self.model, storage.join(self.folder, "submission")
+        return write_submission(model, schedule, self.weather.around(schedule), path)
 
     def report(self, name: str, figures: dict) -> None:
         """Log a few figures and keep them beside the model."""

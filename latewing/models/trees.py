@@ -157,19 +157,26 @@ class TreeRegressor(Regressor):
         return [self._cut(ensemble, trees, setting) for setting in settings]
 
     def _splittable_indicators(self, examples: Examples) -> list[str]:
-        """The indicators as SQL, without those too rare to fill a leaf, which no split could use.
+        """The indicators that can make a difference to a tree, as SQL.
 
-        A positive ``min_leaf_share`` thus bounds the width, however many airports there are.
+        One that is too rare to fill a leaf cannot, so a positive ``min_leaf_share`` bounds the
+        width however many airports there are. Nor can one that marks the same flights as an earlier
+        one, like a city's only airport.
         """
         if not examples.slots:
             return []
-        counts = examples.rows.select(stacked_numbers(examples.slots)).dropna()
-        counts = counts.groupBy("position", "value").count()
-        common = counts.where(F.col("count") >= self.min_leaf_share * examples.n_rows)
-        return [
-            f"{quoted(examples.slots[position])} <=> {int(slot)}"
-            for position, slot, _ in sorted(common.collect())
-        ]
+        indicators = (
+            examples.rows.select("id", stacked_numbers(examples.slots))
+            .dropna()
+            .groupBy("position", "value")
+            .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("flights"))
+            .where(F.col("n") >= self.min_leaf_share * examples.n_rows)
+            .groupBy("n", "flights")
+            .agg(F.min(F.struct("position", "value")).alias("first"))
+            .select("first.*")
+        )
+        slots = examples.slots
+        return [f"{quoted(slots[at])} <=> {int(slot)}" for at, slot in sorted(indicators.collect())]
 
     def _n_partitions(self, examples: Examples, width: int) -> int:
         n_values = examples.n_rows * width

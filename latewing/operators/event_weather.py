@@ -29,6 +29,9 @@ EVENT_WEATHER_COLUMNS = tuple(
     f"{value}_{suffix}" for suffix in SIDE_SUFFIXES.values() for value in WEATHER_VALUES
 )
 
+# More than the time of day, an overnight arrival and a time zone can add up to.
+_SPARE_DAYS = 4
+
 
 def prepare_events(events: DataFrame) -> DataFrame:
     """Add each event's local bounds, a 0/1 flag per type, and its severity as a level."""
@@ -45,6 +48,15 @@ def prepare_events(events: DataFrame) -> DataFrame:
     )
 
 
+def events_around(events: DataFrame, flights: DataFrame) -> DataFrame:
+    """The events that are close enough in time to affect any of the flights."""
+    days_aloft = (F.greatest("crs_elapsed_time", F.lit(0.0)) / MINUTES_PER_DAY).cast("int")
+    first = F.date_sub(F.min("fl_date"), _SPARE_DAYS)
+    last = F.date_add(F.max(F.date_add("fl_date", days_aloft)), _SPARE_DAYS)
+    since, until = (flights.agg(day.cast("timestamp_ntz")).scalar() for day in (first, last))
+    return events.where((F.col("end_time_utc") >= since) & (F.col("start_time_utc") <= until))
+
+
 def event_days(events: DataFrame) -> DataFrame:
     """One row per event and local ``day``, with the whole minutes [start, stop) that it covers.
 

@@ -5,6 +5,8 @@ Whatever is learned comes from the training flights only, unless a job says othe
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,10 +86,10 @@ def own_group_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_own_group_stats(flights: DataFrame, weather: Weather) -> DataFrame:
     """The complete flights with ``OWN_GROUP_STATS``; a lone aircraft or place has deviation 0."""
-    steps = [schedule.Calendar(haul_scheme="plausible"), DailyWeather(weather), OWN_GROUP_STATS]
-    complete = complete_flights(flights)
-    described = Pipeline(stages=steps).fit(complete).transform(complete)
-    return described.fillna(0.0, [f"{key}_delay_std" for key in (*history.PLACE_KEYS, "tail_num")])
+    keys = PipelineModel([schedule.Calendar(haul_scheme="plausible"), DailyWeather(weather)])
+    keyed = keys.transform(complete_flights(flights))
+    zeros = {f"{key}_delay_std": 0.0 for key in (*history.PLACE_KEYS, "tail_num")}
+    return replace(OWN_GROUP_STATS.fit(keyed), fallbacks=zeros).transform(keyed)
 
 
 def feature_label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

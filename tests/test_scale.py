@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from latewing.features.weather import Weather
+from latewing.features.weather import EventWeather, Weather
 from latewing.models.catalog import FINAL
 from latewing.models.recipe import Recipe
 from latewing.models.trees import Forest
@@ -57,6 +57,16 @@ def test_predictions_do_not_depend_on_the_kind_of_join(spark, messy_dir, request
     assert_same_table(streams.stream_score_schedule(spark, messy_dir).toArrow(), broadcast)
 
 
+def test_a_schedule_needs_only_the_weather_of_its_own_days(spark, messy_dir):
+    schedule = read_schedule(spark, messy_dir)
+    near, whole = Weather.read(spark, messy_dir).around(schedule), Weather.read(spark, messy_dir)
+    assert near.timeline().n_rows < whole.timeline().n_rows / 4
+    assert whole.around(schedule).timeline() is whole.timeline()
+    for roll in (False, True):
+        ours, theirs = (EventWeather(known, roll).transform(schedule) for known in (near, whole))
+        assert rows(ours) == rows(theirs)
+
+
 def test_a_forest_is_the_same_after_its_cached_rows_are_lost(spark, tiny_dir, monkeypatch):
     flights = read_flights(spark, tiny_dir)
     recipe = Recipe("forest", Forest(n_trees=5, max_depth=(3,)))

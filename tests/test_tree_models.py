@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from latewing.features.indicators import OneHot
 from latewing.models import tuning
 from latewing.models.pruning import Node, leaf_values
 from latewing.models.recipe import Recipe
@@ -74,6 +75,18 @@ def test_boosting_takes_the_stated_share_of_each_residual(spark):
     assert predicted == pytest.approx([7, 13, 107, 113])
 
 
+def test_a_forest_leaves_out_rare_and_repeated_indicators(spark):
+    origins = ["AAA"] * 20 + ["CCC"] * 19 + ["DDD"]
+    flights = [
+        samples.flight(id, origin=code, origin_city_name=f"{code}ville", arr_delay=ord(code[0]))
+        for id, code in enumerate(origins)
+    ]
+    steps = (OneHot(("origin", "origin_city_name")),)
+    recipe = Recipe("forest", Forest(min_leaf_share=0.2), steps, features=("distance",))
+    inputs = recipe.train(samples.table(spark, "flights", flights)).regressor.inputs
+    assert inputs == ("`distance`", "`origin_slot` <=> 0", "`origin_slot` <=> 1")
+
+
 def test_a_forest_ignores_row_order_and_holdout_outcomes(spark, tiny_dir):
     flights = read_flights(spark, tiny_dir)
     other_holdout = F.expr("if(id % 5 = 0, 999, arr_delay)")
