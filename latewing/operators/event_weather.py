@@ -57,7 +57,7 @@ def events_around(events: DataFrame, flights: DataFrame) -> DataFrame:
     return events.where((F.col("end_time_utc") >= since) & (F.col("start_time_utc") <= until))
 
 
-def event_days(events: DataFrame) -> DataFrame:
+def _event_days(events: DataFrame) -> DataFrame:
     """One row per event and local ``day``, with the whole minutes [start, stop) that it covers.
 
     Days and minutes are numbers that count from 1970. Both bounds of an event count as covered. An
@@ -87,16 +87,16 @@ def event_days(events: DataFrame) -> DataFrame:
 
 
 def weather_timeline(events: DataFrame) -> StagedTable:
-    """The spells [start, stop) of unchanging, non-calm ``weather`` of each airport and local day.
+    """The spells [start, stop) in which events hold unchanging ``weather``, by airport and day.
 
     An event adds one to its type and its level where it starts, and takes it away where it stops.
     Those changes are summed per minute before the shuffle, so however many events pile up at an
     airport, its day has at most 1,441 rows to accumulate. ``unpack_weather`` reads the result.
     """
-    signals = [*EVENT_TYPES, *(f"int(severity >= {level})" for level in SEVERITY_LEVELS)]
+    signals = ["1", *EVENT_TYPES, *(f"int(severity >= {level})" for level in SEVERITY_LEVELS)]
     changes = [f"change_{bit}" for bit in range(len(signals))]
     minutes = (
-        event_days(events)
+        _event_days(events)
         .select("*", rows_of(["minute", "step"], [(F.col("start"), 1), (F.col("stop"), -1)]))
         .groupBy("iata_code", "day", "minute")
         .agg(*(F.expr(f"sum(step * {signal})") for signal in signals))
@@ -117,14 +117,14 @@ def weather_timeline(events: DataFrame) -> StagedTable:
 
 
 def _pack(signals: list[Column]) -> Column:
-    """One bit per event type and then one per severity level reached, to keep the table narrow."""
+    """A bit for any event, one per type and one per level reached, to keep the table narrow."""
     return sum(F.shiftleft(signal.cast("int"), bit) for bit, signal in enumerate(signals))
 
 
 def unpack_weather(weather: str) -> dict[str, Column]:
     """The ``WEATHER_VALUES`` in a column of the timeline's packed weather."""
-    values = [f"int(getbit({weather}, {bit}))" for bit in range(len(EVENT_TYPES))]
-    values.append(f"bit_count(shiftright({weather}, {len(EVENT_TYPES)}))")
+    values = [f"int(getbit({weather}, {bit}))" for bit, _ in enumerate(EVENT_TYPES, start=1)]
+    values.append(f"bit_count(shiftright({weather}, {1 + len(EVENT_TYPES)}))")
     return dict(zip(WEATHER_VALUES, map(F.expr, values), strict=True))
 
 
@@ -135,14 +135,31 @@ def with_event_weather(
     enriched, values = flights, {}
     for side, due in scheduled_epoch_minutes(roll_overnight).items():
         packed = f"_weather_{side}"
-        enriched = attach(
-            enriched,
-            timeline,
-            on={"iata_code": F.col(side), "day": epoch_day(due)},
-            take={packed: "weather"},
-            defaults={packed: 0},
-            within=Within(due, "start", "stop"),
-            keys_from=flights,
-        )
+        enriched = _look_up(enriched, timeline, F.col(side), due, packed, keys_from=flights)
         values |= {f"{n}_{SIDE_SUFFIXES[side]}": v for n, v in unpack_weather(packed).items()}
     return pause_fusion(enriched).withColumns(values).drop("_weather_origin", "_weather_dest")
+
+
+def covered_by_events(moments: DataFrame, timeline: StagedTable) -> DataFrame:
+    """The rows whose ``airport`` has an event at their ``minute``, with the ``WEATHER_VALUES``."""
+    found = _look_up(moments, timeline, F.col("airport"), F.col("minute"), "_weather")
+    return found.where("_weather != 0").withColumns(unpack_weather("_weather")).drop("_weather")
+
+
+def _look_up(
+    facts: DataFrame,
+    timeline: StagedTable,
+    airport: Column,
+    minute: Column,
+    output: str,
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    return attach(
+        facts,
+        timeline,
+        on={"iata_code": airport, "day": epoch_day(minute)},
+        take={output: "weather"},
+        defaults={output: 0},
+        within=Within(minute, "start", "stop"),
+        keys_from=keys_from,
+    )

@@ -65,7 +65,7 @@ def attach(
         conditions += [point >= _theirs(within.start), point < _theirs(within.stop)]
         helpers.append("_point")
 
-    if fits_broadcast(lookup):
+    if _fits_broadcast(lookup):
         rows = F.broadcast(rows)
     elif not facts.isStreaming:
         hot = _hot_keys(facts if keys_from is None else keys_from, list(keys.values()))
@@ -100,7 +100,7 @@ def attach_per_column(
             enriched = pause_fusion(enriched)
         # A small table is broadcast once for all columns; of a large one, most parts are small.
         own = F.col("position") == position
-        table = shared if fits_broadcast(shared) else stage(shared.rows.where(own))
+        table = shared if _fits_broadcast(shared) else stage(shared.rows.where(own))
         key = _tagged(position, quoted(column))
         enriched = attach(enriched, table, {"key": key}, take, defaults, keys_from=facts)
     return pause_fusion(enriched)
@@ -110,7 +110,7 @@ def _tagged(position: int | str, category: str) -> Column:
     return F.expr(f"concat({position}, ':', string({category}))")
 
 
-def fits_broadcast(lookup: StagedTable) -> bool:
+def _fits_broadcast(lookup: StagedTable) -> bool:
     """Whether the measured table is small enough to copy to every executor."""
     return lookup.n_bytes <= BROADCAST_MAX_BYTES
 

@@ -62,7 +62,7 @@ def airport_weather_spells(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("start") - midnight).cast("int").alias("start_minute"),
         (F.col("stop") - midnight).cast("int").alias("stop_minute"),
         *(value.alias(name) for name, value in event_weather.unpack_weather("weather").items()),
-    )
+    ).where(F.greatest(*event_weather.WEATHER_VALUES) > 0)
 
 
 def attach_event_weather(

@@ -8,22 +8,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from latewing.functions.clock import epoch_day, scheduled_epoch_minutes, scheduled_times
+from latewing.functions.clock import scheduled_epoch_minutes, scheduled_times
 from latewing.models.catalog import FINAL
 from latewing.models.recipe import PREDICTION
 from latewing.models.run import SUBMISSION_KEYS, ModelRun
 from latewing.operators.cleaning import complete_flights, is_late
 from latewing.operators.daily_weather import CITY_DAY, newest_conditions, read_responses
-from latewing.operators.event_weather import WEATHER_VALUES, event_days
-from latewing.operators.lookup import fits_broadcast
+from latewing.operators.event_weather import (
+    WEATHER_VALUES,
+    covered_by_events,
+    events_around,
+    weather_timeline,
+)
 from latewing.operators.reshape import rows_of
-from latewing.sources.schemas import LABEL
+from latewing.sources.schemas import LABEL, schema_of
 from latewing.sources.staging import stage
 from latewing.sources.tables import read_schedule, stream_table, with_schedule_date
-from latewing.streaming.sinks import append_available, upsert_available
+from latewing.streaming.sinks import append_available, merge_available, upsert_available
 
 _SLOT = ("side", "airport", "local_time")
+_SLOT_WEATHER = schema_of(
+    side=T.StringType(),
+    airport=T.StringType(),
+    local_time=T.TimestampNTZType(),
+    n_flights=T.LongType(),
+    **dict.fromkeys(WEATHER_VALUES, T.IntegerType()),
+)
 
 
 def stream_score_schedule(
@@ -41,28 +53,23 @@ def stream_schedule_weather(
 ) -> DataFrame:
     """Keep a table of the planned departure and arrival times that arriving events cover.
 
-    Flights are counted per airport and minute first, so a day of an event meets at most 2,880
-    slots, however busy its airport is.
+    Each batch of events is flattened into a timeline, so a slot meets one row however many events
+    cover it. Flags and severities only ever rise, which makes repeats and order irrelevant.
     """
+    schedule = read_schedule(spark, data_dir)
     times, minutes = scheduled_times(), scheduled_epoch_minutes()
     ends = [(side, F.col(side), times[side], minutes[side]) for side in times]
-    planned = read_schedule(spark, data_dir).select(rows_of([*_SLOT, "minute"], ends))
-    slots = stage(planned.groupBy(*_SLOT, "minute").agg(F.count("*").alias("n_flights")))
-    first, last = slots.rows.agg(F.min("minute"), F.max("minute")).first()
-    covers = [
-        F.col("iata_code") == F.col("airport"),
-        F.col("day") == epoch_day(F.col("minute")),
-        F.col("start") <= F.col("minute"),
-        F.col("minute") < F.col("stop"),
-    ]
-    affected = (
-        event_days(stream_table(spark, data_dir, "weather_events"))
-        .where((F.col("stop") > (first or 0)) & (F.col("start") <= (last or 0)))
-        .join(F.broadcast(slots.rows) if fits_broadcast(slots) else slots.rows, covers)
-        .groupBy(*_SLOT)
-        .agg(*(F.max(name).alias(name) for name in ("n_flights", *WEATHER_VALUES)))
-    )
-    return upsert_available(affected, _SLOT, output_dir)
+    planned = schedule.select(rows_of([*_SLOT, "minute"], ends))
+    slots = stage(planned.groupBy(*_SLOT, "minute").agg(F.count("*").alias("n_flights"))).rows
+
+    def merge(events: DataFrame, stored: DataFrame) -> DataFrame:
+        covered = covered_by_events(slots, weather_timeline(events_around(events, schedule)))
+        earlier = stored.select(*_SLOT, F.struct(*WEATHER_VALUES).alias("earlier"))
+        worst = {name: F.greatest(name, f"earlier.{name}") for name in WEATHER_VALUES}
+        return covered.join(earlier, list(_SLOT), "left").withColumns(worst)
+
+    arriving = stream_table(spark, data_dir, "weather_events")
+    return merge_available(arriving, merge, _SLOT_WEATHER, _SLOT, output_dir)
 
 
 def stream_route_delay_stats(

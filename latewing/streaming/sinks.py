@@ -1,15 +1,16 @@
 """Sinks that keep their checkpoint beside their table, so that the two always belong together.
 
-Both work off whatever has arrived and then return. Calling them again with the same folder, on a
+All work off whatever has arrived and then return. Calling them again with the same folder, on a
 timer or after a failure, resumes without losing or doubling rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from latewing.sources import storage
 from latewing.sources.restartable import KeyedTable
@@ -20,11 +21,25 @@ def upsert_available(totals: DataFrame, keys: Sequence[str], output_dir: str | N
 
     Each batch holds the whole new value of the keys it changed, so a replayed batch is harmless.
     """
-    spark = totals.sparkSession
+    return merge_available(totals, lambda changed, _: changed, totals.schema, keys, output_dir)
+
+
+def merge_available(
+    stream: DataFrame,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    schema: StructType,
+    keys: Sequence[str],
+    output_dir: str | None,
+) -> DataFrame:
+    """Upsert ``merge(batch, stored rows)`` for each batch, and return the table's rows.
+
+    A batch may be replayed after a failure, so merging it twice must equal merging it once.
+    """
+    spark = stream.sparkSession
     folder = storage.output_folder(spark, output_dir)
-    table = KeyedTable(spark, storage.join(folder, "table"), totals.schema, keys)
-    writer = totals.writeStream.outputMode("update")
-    _drain(writer.foreachBatch(lambda changed, _: table.upsert(changed)), folder)
+    table = KeyedTable(spark, storage.join(folder, "table"), schema, keys)
+    writer = stream.writeStream.outputMode("update")
+    _drain(writer.foreachBatch(lambda batch, _: table.upsert(merge(batch, table.read()))), folder)
     return table.read()
 
 

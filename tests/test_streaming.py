@@ -33,7 +33,7 @@ class Feed:
     [
         (jobs.stream_route_delay_stats, "flights", jobs_sql.ROUTE_DELAY_STATS, True),
         (jobs.stream_airport_daily_delay, "flights", jobs_sql.AIRPORT_DAILY_DELAY, False),
-        (jobs.stream_schedule_weather, "weather_events", jobs_sql.SCHEDULE_WEATHER, False),
+        (jobs.stream_schedule_weather, "weather_events", jobs_sql.SCHEDULE_WEATHER, True),
         (
             jobs.stream_weather_fetch_status,
             "weather_responses",
@@ -65,6 +65,22 @@ def test_a_stream_resumes_after_failing_in_a_batch(
     assert_matches_sql(job(spark, feed.data_dir, output_dir), messy_dir, sql)
 
 
+def test_a_slot_gathers_its_weather_over_several_batches(spark, tmp_path):
+    kinds = [("Dust", None), ("Fog", "Severe"), ("Rain", "Light")]
+    events = [
+        samples.event("2020-01-01 09:00", "2020-01-01 10:00", event_type=kind, severity=severity)
+        for kind, severity in kinds
+    ]
+    source_dir = samples.write_tables(
+        tmp_path / "source", flight_schedule=[samples.planned()] * 2, weather_events=events
+    )
+    feed = Feed(source_dir, tmp_path / "data", "weather_events")
+    for part, expected in enumerate([(2, 0, 0, 0), (2, 1, 0, 3), (2, 1, 1, 3)]):
+        feed.deliver(part)
+        table = jobs.stream_schedule_weather(spark, feed.data_dir, str(tmp_path / "out"))
+        assert table.select("n_flights", "fog", "rain", "severity").collect() == [expected]
+
+
 def test_streamed_predictions_equal_the_submission(spark, tiny_dir, tmp_path, monkeypatch):
     model_dir, output_dir = str(tmp_path / "model"), str(tmp_path / "out")
     submission = linear_models.final_model_submission(spark, tiny_dir, model_dir=model_dir)
