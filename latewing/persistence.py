@@ -12,6 +12,7 @@ import json
 from collections.abc import Callable
 from typing import Any
 
+from pyspark.ml.param import Params
 from pyspark.ml.util import MLWritable
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
@@ -35,13 +36,13 @@ class Storable:
 
 
 def to_document(value: Any, save_part: Callable[[Any], dict] | None = None) -> Any:
-    """The JSON form of a value. Tables and MLlib objects go to ``save_part`` or are only named."""
+    """The JSON form of a value. Tables and MLlib objects go to ``save_part``, or are outlined."""
     if isinstance(value, Storable):
         names = [field.name for field in dataclasses.fields(value) if field.compare]
         fields = {name: to_document(getattr(value, name), save_part) for name in names}
         return {"kind": type(value).__name__, **fields}
     if isinstance(value, StagedTable | MLWritable):
-        return {"kind": _PART, **save_part(value)} if save_part else {"kind": type(value).__name__}
+        return {"kind": _PART, **save_part(value)} if save_part else _outline(value)
     if isinstance(value, dict) and "kind" in value:
         return {"kind": _PAIRS, "items": to_document(list(value.items()), save_part)}
     if isinstance(value, dict):
@@ -51,6 +52,13 @@ def to_document(value: Any, save_part: Callable[[Any], dict] | None = None) -> A
     return value
 
 
+def _outline(part: StagedTable | MLWritable) -> dict:
+    """Enough to tell two differently configured MLlib stages apart."""
+    params = part.extractParamMap() if isinstance(part, Params) else {}
+    chosen = sorted((param.name, str(params[param])) for param in params if part.isSet(param))
+    return {"kind": type(part).__name__, **dict(chosen)}
+
+
 def from_document(document: Any, load_part: Callable[[dict], Any] | None = None) -> Any:
     """Rebuild a value from its JSON form; lists become tuples."""
     if isinstance(document, list):

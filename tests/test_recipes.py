@@ -98,6 +98,17 @@ def test_a_folder_is_not_reused_for_another_recipe(spark, tiny_dir, tmp_path):
         ModelRun(spark, tiny_dir, changed, str(tmp_path)).validate()
 
 
+def test_a_changed_mllib_step_makes_another_recipe(spark, tiny_dir, tmp_path):
+    def validate(noon):
+        bands = Bucketizer(splits=[0, noon, 2401], inputCol="crs_dep_time", outputCol="band")
+        recipe = Recipe("bands", LeastSquares(), (bands,))
+        return ModelRun(spark, tiny_dir, recipe, str(tmp_path)).validate()
+
+    assert rows(validate(1200)) == rows(validate(1200))
+    with pytest.raises(ValueError, match="another recipe"):
+        validate(1300)
+
+
 def test_a_model_takes_up_the_normalizer_in_its_output_folder(spark, tiny_dir, tmp_path):
     saved = Normalizer(n=9, power_lambda=0.5, transformed_mean=1.0, transformed_std=2.0)
     persistence.save(spark, saved, str(tmp_path / "normalizer"))
