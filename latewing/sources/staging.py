@@ -14,6 +14,7 @@ from latewing.functions.sql_text import quoted
 from latewing.sources import storage
 
 _BYTES_PER_FIELD = 8
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -51,6 +52,20 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each action's shuffle files as it ends, not at some garbage collection.
+
+    A chain of staged tables then needs the disk of its largest step rather than that of them all.
+    """
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
 def _row_bytes(schema: T.StructType) -> Column:
     fixed = f"{_BYTES_PER_FIELD * (len(schema) + 1)}L"
     texts = [
