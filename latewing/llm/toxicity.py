@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -31,7 +31,7 @@ from latewing.sources.staging import stage
 _LETTERS = re.compile(r"\w+")
 
 # A word also counts by its first letters, which carries what is learned over to its other forms.
-_STEM_LETTERS = (4, 5)
+_STEM_LETTERS = range(4, 9)
 
 _EXAMPLES_PER_TASK = 10_000
 _NO_FOLD = -1
@@ -45,14 +45,14 @@ class ChainTraining:
         max_examples: at most this many labelled documents, drawn by a hash of their id, are used.
         n_folds: the folds that give the out-of-fold probabilities.
         max_terms: a model uses at most this many terms, those most typical of its category.
-        min_evidence: the G statistic that a term needs; 15 is passed by chance once in 20,000.
+        min_evidence: the G statistic that a term needs; 12 is passed by chance once in 4,000.
         penalty: the weight of half the squared coefficients against the summed log losses.
     """
 
     max_examples: int = 20_000
     n_folds: int = 4
     max_terms: int = 1000
-    min_evidence: float = 15.0
+    min_evidence: float = 12.0
     penalty: float = 0.3
     seed: int = 0
 
@@ -84,7 +84,8 @@ class ClassifierChain(Storable):
         repeated rows and null ids stay as they are. Other columns are ignored.
         """
         tasks.supply_library(docs.sparkSession)
-        sums = _term_sums(self.links, corpus.text_or_empty(), terms)
+        openings = {term[: _STEM_LETTERS[0]] for link in self.links for term in link.term_weights}
+        sums = _term_sums(self.links, corpus.text_or_empty(), partial(terms, openings=openings))
         scored, names = docs.select("doc_id", sums.alias("sums")), []
         for index, link in enumerate(self.links):
             earlier = [F.col(quoted(name)) for name in names]
@@ -93,9 +94,14 @@ class ClassifierChain(Storable):
         return scored.drop("sums")
 
 
-def terms(text: str) -> set[str]:
-    """A text's lower-cased words, and their stems with an asterisk."""
-    words = set(_LETTERS.findall(text.lower()))
+def terms(text: str, openings: set[str] | None = None) -> set[str]:
+    """A text's lower-cased words, and their stems with an asterisk.
+
+    ``openings`` are the first letters of the only words that are of interest.
+    """
+    words, shortest = set(_LETTERS.findall(text.lower())), _STEM_LETTERS[0]
+    if openings is not None:
+        words = {word for word in words if word[:shortest] in openings}
     return words.union(*({w[:n] + "*" for w in words if len(w) >= n} for n in _STEM_LETTERS))
 
 
@@ -148,13 +154,14 @@ def _examples(
 
     def list_terms(batch: pa.RecordBatch) -> dict:
         own = [list(terms(text)) for text in batch["text"].to_pylist()]
-        carried = {name: batch[name] for name in ("doc_id", "labels")}
+        carried = {name: batch[name] for name in ("fold", "labels")}
         return {**carried, "terms": pa.array(own, pa.list_(pa.string()))}
 
     # The broadcast holds at most ``max_examples`` ids with their labels.
-    labelled = texts.join(F.broadcast(sample), "doc_id").withColumn("doc_id", F.expr("bigint(doc_id)"))
-    rows = tasks.map_texts(labelled, list_terms, "doc_id bigint, labels array<int>, terms array<string>")
-    return stage(rows.withColumn("fold", F.pmod(draw, F.lit(training.n_folds)))).rows
+    labelled = texts.join(F.broadcast(sample), "doc_id")
+    folded = labelled.select(F.pmod(draw, F.lit(training.n_folds)).alias("fold"), "labels", "text")
+    schema = "fold bigint, labels array<int>, terms array<string>"
+    return stage(tasks.map_texts(folded, list_terms, schema)).rows
 
 
 def _typical_terms(
@@ -172,7 +179,8 @@ def _typical_terms(
         f"{c}, {k}, n_{at}_1, n_{at}_0, {totals[2 * at]}L, {totals[2 * at + 1]}L"
         for at, (c, k) in enumerate(models)
     )
-    a, b, n_positive, n_negative = map(F.col, ("a", "b", "n_positive", "n_negative"))
+    cells = ("a", "b", "n_positive", "n_negative")
+    a, b, n_positive, n_negative = map(F.col, cells)
     evidence = 2 * (
         _log_likelihood(a, b)
         + _log_likelihood(n_positive - a, n_negative - b)
@@ -183,9 +191,8 @@ def _typical_terms(
         examples.select("labels", "fold", F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(*counters)
-        .selectExpr(
-            "term", f"stack({len(models)}, {tables}) AS (category, fold, a, b, n_positive, n_negative)"
-        )
+        .selectExpr("term", f"stack({len(models)}, {tables})")
+        .toDF("term", "category", "fold", *cells)
         .where((a * n_negative > b * n_positive) & (evidence >= training.min_evidence))
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= training.max_terms)
@@ -221,14 +228,17 @@ def _fit_link(
     rows = rows.where(F.col("label").isNotNull() & (F.col("fold") != fold))
     n, n_positive = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if not (0 < n_positive < n and (vocabulary or earlier)):
-        return ChainLink(category, math.log((n_positive + 0.5) / (n - n_positive + 1)), {}, (0.0,) * index)
+        log_odds = math.log((n_positive + 0.5) / (n - n_positive + 1))
+        return ChainLink(category, log_odds, {}, (0.0,) * index)
 
     # MLlib wants a vocabulary that is not empty; no text has the empty term.
-    rows = CountVectorizerModel.from_vocabulary(vocabulary or [""], "terms", "present").transform(rows)
-    rows = VectorAssembler(inputCols=[*earlier, "present"], outputCol="features").transform(rows)
-    model = LogisticRegression(regParam=penalty / n, standardization=False, tol=1e-5).fit(rows)
+    mark = CountVectorizerModel.from_vocabulary(vocabulary or [""], "terms", "present")
+    assemble = VectorAssembler(inputCols=[*earlier, "present"], outputCol="features")
+    regression = LogisticRegression(regParam=penalty / n, standardization=False, tol=1e-5)
+    model = regression.fit(assemble.transform(mark.transform(rows)))
     weights = model.coefficients.toArray().tolist()
-    return ChainLink(category, model.intercept, dict(zip(vocabulary, weights[index:])), (*weights[:index],))
+    term_weights = dict(zip(vocabulary, weights[index:]))
+    return ChainLink(category, model.intercept, term_weights, tuple(weights[:index]))
 
 
 def _with_out_of_fold(examples: DataFrame, without_fold: list[ChainLink], index: int) -> DataFrame:
@@ -240,7 +250,7 @@ def _with_out_of_fold(examples: DataFrame, without_fold: list[ChainLink], index:
     return stage(rows.withColumn(f"earlier_{index}", own).drop("sums")).rows
 
 
-def _term_sums(links: Sequence[ChainLink], column: Column, terms_of) -> Column:
+def _term_sums(links: Sequence[ChainLink], column: Column, terms_of: Callable) -> Column:
     """For each link, the sum of its weights over the terms that ``terms_of`` finds in a value."""
     known = reduce(set.union, (link.term_weights for link in links), set())
     weights = {t: np.array([link.term_weights.get(t, 0.0) for link in links]) for t in known}
