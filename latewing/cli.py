@@ -10,12 +10,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from latewing.plans import (
+    classifiers,
     components,
     delay_patterns,
     delay_shape,
     evaluation,
     features,
     ingestion,
+    lifecycle,
     linear_models,
     profiles,
     traffic,
@@ -39,7 +41,9 @@ _JOB_MODULES = (
     components,
     linear_models,
     tree_models,
+    classifiers,
     evaluation,
+    lifecycle,
     streams,
 )
 

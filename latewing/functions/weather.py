@@ -27,7 +27,6 @@ WEATHER_CLASSES = {
 }
 
 _HTTP_OK = 200
-_ENVELOPE_SCHEMA = "bodies array<struct<days: array<variant>>>, closed boolean"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -53,21 +52,21 @@ def response_conditions(status_code: Column, body: Column) -> Column:
     A usable answer succeeded, is valid JSON from its first character to its last, and gives its
     first day a non-empty ``conditions`` string.
     """
-    # The JSON reader ignores whatever follows the first value. In an envelope, any such text
-    # shows: as an error, as a second body, or by cutting off the closing mark.
-    envelope = F.concat(F.lit('{"bodies":['), body, F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON)
-    # Through a lambda, the body is parsed once however often it is looked at.
-    return F.when(status_code == _HTTP_OK, F.transform(F.array(parsed), _first_conditions)[0])
-
-
-def _first_conditions(envelope: Column) -> Column:
-    is_whole = envelope["closed"] & (F.array_size(envelope["bodies"]) == 1)
-    first_day = F.get(F.get(envelope["bodies"], 0)["days"], 0)
-    conditions = F.try_variant_get(first_day, "$.conditions", "variant")
-    is_text = F.schema_of_variant(conditions) == "STRING"
-    text = conditions.cast("string")
-    return F.when(is_whole & is_text & (text != ""), text)
+    text = F.get_json_object(body, "$.days[0].conditions")
+    first_day = F.from_json(F.get_json_object(body, "$.days[0]"), "conditions variant")
+    is_text = F.schema_of_variant(first_day["conditions"]) == "STRING"
+    return F.when((status_code == _HTTP_OK) & _is_json(body) & is_text, F.nullif(text, F.lit("")))
+
+
+def _is_json(text: Column) -> Column:
+    """Whether the whole text is one JSON value.
+
+    The reader ignores whatever follows a first value. So the text is read as the first of two items
+    of a list, and the second is its own digest, which no text can bring along to close the list.
+    """
+    seal = F.sha2(text, 256)
+    sealed = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
+    return F.slice(F.from_json(sealed, "array<string>", _STRICT_JSON), 2, 2) == F.array(seal)
 
 
 def _classify(value: Column, classes: Mapping[int | str, Sequence[str]]) -> Column:

@@ -75,7 +75,7 @@ _ONE_HOT_RIDGE = Recipe(
 
 _ONE_HOT_FOREST = Recipe(
     "one_hot_forest",
-    Forest(n_trees=100, min_leaf_share=0.01),
+    Forest(n_trees=100),
     steps=(Calendar(), OneHot(), EventWeather()),
     features=(*_SCHEDULE, *EVENT_WEATHER_COLUMNS),
     standardize=False,
@@ -176,7 +176,6 @@ _ALL = (
             learning_rate=_FRACTIONS,
             feature_share=_FRACTIONS,
             leaf_penalty=_LEAF_PENALTIES,
-            stepwise=True,
         ),
     ),
     _late_only(_DISTANCE, "late_only_distance"),

@@ -27,7 +27,7 @@ class PrincipalComponents(LearnedStep):
     k: int
 
     def _fit(self, training: DataFrame) -> PrincipalComponentsModel:
-        moments = collect_moments(training, self.columns).get(0)
+        moments = collect_moments(training, self.columns)
         if moments is None:
             raise ValueError("Principal components need at least one row.")
         variances, axes = np.linalg.eigh(moments.scatter / moments.n)

@@ -63,12 +63,16 @@ class Normalized(RawDelay):
 
 @dataclass
 class Normalizer(RawDelay):
-    """A fitted ``Normalized``. Without two distinct delays its parameters and results are null."""
+    """A fitted ``Normalized``. Without two distinct delays its parameters and results are null.
+
+    ``fitted_on`` is the version of the flights table, if it was fitted from a data folder.
+    """
 
     n: int
     power_lambda: float | None
     transformed_mean: float | None
     transformed_std: float | None
+    fitted_on: str | None = None
 
     @property
     def is_defined(self) -> bool:

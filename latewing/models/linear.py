@@ -2,27 +2,19 @@
 
 The moments of the folds determine both the weights learned without a fold and their squared error
 on it. So one scan of the examples stands in for a fit and a scoring job per penalty and fold.
-Models too wide for that are fitted by MLlib's iterative solver instead.
 """
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial, reduce
 
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, VectorAssembler
-from pyspark.ml.linalg import Vectors
-from pyspark.ml.regression import LinearRegression
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latewing.concurrency import concurrently
 from latewing.functions.sql_text import double_array, quoted, sum_of, weighted_sum
 from latewing.models.labels import RawDelay
+from latewing.models.normal_equations import NormalEquations, Weights
 from latewing.models.regressor import (
     ESTIMATE,
     FOLD,
@@ -33,17 +25,11 @@ from latewing.models.regressor import (
     Trial,
 )
 from latewing.models.tuning import best_trial
-from latewing.operators import moments
+from latewing.operators.lookup import attach
 from latewing.operators.scoring import r_squared
 from latewing.sources.staging import stage
 from latewing.sources.tables import literal_table
 
-# A direction with less than this share of the largest variance comes from collinear features.
-_COLLINEAR = 1e-12
-
-# The intercept, then a weight per feature, then a weight per indicator.
-Weights = np.ndarray
-
 
 def powers_of_ten(reach: int) -> tuple[float, ...]:
     """Penalties from 10^-reach to 10^reach."""
@@ -62,8 +48,7 @@ class Ridge(Regressor):
     tune_in_minutes: bool = False
 
     def fit(self, examples: Examples) -> LinearModel:
-        is_narrow = 2 + len(examples.features) + examples.n_slots <= moments.MAX_WIDTH
-        solver = _MomentSolver(examples) if is_narrow else _IterativeSolver(examples)
+        solver = NormalEquations(examples)
         alphas = sorted(self.alphas)
 
         scores = [()]
@@ -73,7 +58,7 @@ class Ridge(Regressor):
             if self.tune_in_minutes:
                 scores = _score_on_rows(examples, fits, len(alphas), examples.label)
             else:
-                scores = solver.score(fits, len(alphas))
+                scores = _score_on_moments(solver, fits, len(alphas))
         trials = tuple(Trial({"alpha": a}, tuple(s)) for a, s in zip(alphas, scores, strict=True))
 
         best = best_trial(trials)
@@ -87,7 +72,7 @@ class Ridge(Regressor):
             weights=dict(zip(examples.features, slopes[:n_features], strict=True)),
             slots=examples.slots,
             slot_weights=tuple(slopes[n_features:]),
-            training_r2=solver.training_r2(weights),
+            training_r2=solver.r_squared(weights, solver.folds),
         )
 
 
@@ -118,97 +103,12 @@ class LinearModel(FittedRegressor):
         return frame.withColumn(ESTIMATE, F.expr(value))
 
 
-class _MomentSolver:
-    """Solves the normal equations of any union of folds. The target is their first column."""
-
-    def __init__(self, examples: Examples):
-        self._moments = moments.collect_moments(
-            examples.rows, [TARGET, *examples.features], FOLD, examples.slots, examples.n_slots
-        )
-        self.folds = sorted(self._moments)
-        shares = self._pooled().means[1 + len(examples.features) :]
-        self._units = np.r_[np.ones(len(examples.features)), _indicator_units(shares)]
-
-    def solve(self, alphas: Sequence[float], without: int | None = None) -> list[Weights]:
-        pooled = self._pooled(without)
-        scatter = pooled.scatter
-        units = np.where(pooled.variances[1:] > 0, self._units, 0.0)
-        variances, axes = np.linalg.eigh(scatter[1:, 1:] * np.outer(units, units))
-        informative = variances > _COLLINEAR * variances.max()
-        variances, axes = variances[informative], axes[:, informative]
-        pull = axes.T @ (scatter[0, 1:] * units)
-        slopes = (pull / np.add.outer(alphas, variances)) @ (axes.T * units)
-        return [np.r_[pooled.means[0] - pooled.means[1:] @ slope, slope] for slope in slopes]
-
-    def score(self, fits: Mapping[int, list[Weights]], n_settings: int) -> list[list[float]]:
-        scorable = [fold for fold in fits if self._moments[fold].variances[0] > 0]
-        return [
-            [_r_squared(self._moments[fold], fits[fold][setting]) for fold in scorable]
-            for setting in range(n_settings)
-        ]
-
-    def training_r2(self, weights: Weights) -> float | None:
-        pooled = self._pooled()
-        return _r_squared(pooled, weights) if pooled.variances[0] > 0 else None
-
-    def _pooled(self, without: int | None = None) -> moments.Moments:
-        return reduce(operator.add, (m for fold, m in self._moments.items() if fold != without))
-
-
-def _r_squared(sums: moments.Moments, weights: Weights) -> float:
-    residual = np.r_[-weights[0], 1, -weights[1:]]
-    return float(1 - residual @ sums.products @ residual / (sums.n * sums.variances[0]))
-
-
-def _indicator_units(shares: np.ndarray) -> np.ndarray:
-    """The factor that gives each 0/1 column deviation 1, or 0 if the column is constant."""
-    deviations = np.sqrt(shares * (1 - shares))
-    return np.divide(1, deviations, out=np.zeros_like(deviations), where=deviations > 0)
-
-
-class _IterativeSolver:
-    """Runs MLlib's L-BFGS on sparse vectors, which needs memory in proportion to the width only."""
-
-    def __init__(self, examples: Examples):
-        self._examples = examples
-        words = ", ".join(f"string({quoted(name)})" for name in examples.slots)
-        rows = examples.rows.withColumn("_words", F.expr(f"array_compact(array({words}))"))
-        vocabulary = [str(slot) for slot in range(examples.n_slots)]
-        rows = CountVectorizerModel.from_vocabulary(vocabulary, "_words", "_hot").transform(rows)
-        shares, folds = rows.select(Summarizer.mean(F.col("_hot")), F.collect_set(FOLD)).first()
-        self.folds = sorted(folds)
-
-        units = _indicator_units(shares.toArray())
-        self._units = np.r_[np.ones(len(examples.features)), units]
-        scale = ElementwiseProduct(scalingVec=Vectors.dense(units), inputCol="_hot", outputCol="_z")
-        assemble = VectorAssembler(inputCols=[*examples.features, "_z"], outputCol="_vector")
-        vectors = assemble.transform(scale.transform(rows))
-        self._rows = stage(vectors.select(FOLD, TARGET, "_vector")).rows
-
-    def solve(self, alphas: Sequence[float], without: int | None = None) -> list[Weights]:
-        rows = self._rows.where(~F.col(FOLD).eqNullSafe(without))
-        n, deviation = rows.select(F.count("*"), F.stddev_pop(TARGET)).first()
-
-        def fit(alpha: float) -> Weights:
-            # MLlib averages the squared errors and measures the target in its own deviations.
-            model = LinearRegression(
-                featuresCol="_vector",
-                labelCol=TARGET,
-                regParam=alpha * deviation / n,
-                standardization=False,
-                solver="l-bfgs",
-                tol=1e-9,
-            ).fit(rows)
-            return np.r_[model.intercept, model.coefficients.toArray() * self._units]
-
-        return concurrently(rows.sparkSession, [partial(fit, alpha) for alpha in alphas])
-
-    def score(self, fits: Mapping[int, list[Weights]], n_settings: int) -> list[list[float]]:
-        return _score_on_rows(self._examples, fits, n_settings, RawDelay())
-
-    def training_r2(self, weights: Weights) -> float | None:
-        rows = self._examples.rows.withColumn("_weights", F.expr(double_array(weights)))
-        return rows.select(r_squared(F.col(TARGET), _apply_weights(self._examples))).first()[0]
+def _score_on_moments(
+    solver: NormalEquations, fits: Mapping[int, list[Weights]], n_settings: int
+) -> list[list[float]]:
+    """Per setting, the R² of each fold that has one."""
+    scores = ([solver.r_squared(fits[k][at], [k]) for k in fits] for at in range(n_settings))
+    return [[score for score in own if score is not None] for own in scores]
 
 
 def _score_on_rows(
@@ -221,10 +121,9 @@ def _score_on_rows(
         f"{FOLD} int, _setting int, _weights array<double>",
     )
     score = r_squared(F.col("actual"), F.col("predicted"))
-    # The broadcast holds one model per fold and setting, whatever the number of examples.
+    rows = examples.rows.withColumn("actual", label.inverse(F.col(TARGET)))
     scored = (
-        examples.rows.withColumn("actual", label.inverse(F.col(TARGET)))
-        .join(F.broadcast(candidates), FOLD)
+        attach(rows, stage(candidates.coalesce(1)), on=[FOLD], take=["_setting", "_weights"])
         .withColumn(ESTIMATE, _apply_weights(examples))
         .withColumn("predicted", label.inverse(F.col(ESTIMATE)))
         .groupBy("_setting", FOLD)

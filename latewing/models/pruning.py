@@ -1,78 +1,96 @@
-"""Depth limits, leaf limits and leaf penalties, applied to trees that MLlib has grown.
+"""Depth limits, leaf limits and leaf penalties for trees that MLlib has grown.
 
-MLlib reports the leaf that each row reaches. Cutting a tree back only changes what those leaves
-are worth, so any smaller tree is simply another list of leaf values for the same fitted model.
+MLlib knows only a depth limit. The best splits near a tree's root are the tree that growing best
+first would have given, so only those few nodes are read, and they become a SQL expression.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from typing import NamedTuple
+from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
-from pyspark.sql import SparkSession
+from pyspark.ml.regression import DecisionTreeRegressionModel
 
-from latewing.sources import storage
+from latewing.functions.sql_text import double
 
-Ensemble = RandomForestRegressionModel | GBTRegressionModel
 
+class Node:
+    """A node of a fitted tree, read from the JVM only as far as it is looked at."""
 
-class Node(NamedTuple):
-    """A node's mean target and number of rows, the squared error its split saves, its children."""
+    def __init__(self, source):
+        self._source = source
 
-    value: float
-    size: float
-    gain: float
-    left: int
-    right: int
+    @classmethod
+    def root_of(cls, tree: DecisionTreeRegressionModel) -> Node:
+        return cls(tree._java_obj.rootNode())
 
+    @cached_property
+    def value(self) -> float:
+        """The mean target of the node's rows."""
+        return self._source.prediction()
 
-# Nodes by id; the root is 0, and a leaf's children are -1.
-Tree = dict[int, Node]
+    @cached_property
+    def size(self) -> float:
+        """The number of the node's rows."""
+        return self._source.impurityStats().count()
 
+    @cached_property
+    def is_leaf(self) -> bool:
+        return self._description.startswith("LeafNode")
 
-def read_trees(spark: SparkSession, ensemble: Ensemble) -> list[Tree]:
-    """The nodes of every tree. Python gets at them only through the model's saved form."""
-    folder = storage.join(storage.new_scratch_folder(spark), "ensemble")
-    ensemble.save(folder)
-    nodes = spark.read.parquet(storage.join(folder, "data")).select("treeID", "nodeData.*")
-    size = "impurityStats[0]"
-    columns = ["treeID", "id", "prediction", size, f"gain * {size}", "leftChild", "rightChild"]
-    trees = defaultdict(dict)
-    for tree, node, *fields in nodes.selectExpr(*columns).collect():
-        trees[tree][node] = Node(*fields)
-    return [trees[index] for index in sorted(trees)]
+    @cached_property
+    def gain(self) -> float:
+        """The squared error that the node's split saves."""
+        return self._source.gain() * self.size
 
+    @cached_property
+    def split(self) -> tuple[int, float, Node, Node]:
+        """Rows whose feature is at most the threshold go to the first child."""
+        rule = self._source.split()
+        children = Node(self._source.leftChild()), Node(self._source.rightChild())
+        if "ContinuousSplit" in self._description:
+            return rule.featureIndex(), rule.threshold(), *children
+        ones_go_left = rule.leftCategories()[0]
+        return rule.featureIndex(), 0.5, *(reversed(children) if ones_go_left else children)
 
-def leaf_values(
-    tree: Tree, max_depth: int | None = None, max_leaves: int | None = None, penalty: float = 0
-) -> list[float]:
-    """The value of each original leaf, left to right, once the tree is cut back to the limits.
+    @cached_property
+    def _description(self) -> str:
+        return self._source.toString()
+
+
+def cut_back(
+    root: Node,
+    inputs: Sequence[str],
+    max_depth: int | None = None,
+    max_leaves: int | None = None,
+    penalty: float = 0,
+) -> str:
+    """The tree within the limits, as SQL over the expressions of its ``inputs``.
 
     ``penalty`` is charged on the absolute value of a leaf, which draws small leaves towards 0.
     """
-    kept = _best_splits(tree, max_depth, max_leaves)
+    kept = _best_splits(root, max_depth, max_leaves)
 
-    def below(index: int, fixed: float | None) -> list[float]:
-        node = tree[index]
-        if fixed is None and index not in kept:
+    def below(node: Node) -> str:
+        if node not in kept:
             shrinkage = penalty / node.size if penalty else 0.0
-            fixed = math.copysign(max(abs(node.value) - shrinkage, 0.0), node.value)
-        return [fixed] if node.left < 0 else below(node.left, fixed) + below(node.right, fixed)
+            return double(math.copysign(max(abs(node.value) - shrinkage, 0.0), node.value))
+        feature, threshold, left, right = node.split
+        return f"if({inputs[feature]} <= {double(threshold)}, {below(left)}, {below(right)})"
 
-    return below(0, None)
+    return below(root)
 
 
-def _best_splits(tree: Tree, max_depth: int | None, max_leaves: int | None) -> set[int]:
+def _best_splits(root: Node, max_depth: int | None, max_leaves: int | None) -> set[Node]:
     """The splits that growing best first would have made before reaching a limit."""
-    kept: set[int] = set()
-    depths = {0: 0}
+    kept: set[Node] = set()
+    depths = {root: 0}
     while len(depths) != max_leaves:
-        splittable = [at for at in depths if tree[at].left >= 0 and depths[at] != max_depth]
+        splittable = [node for node in depths if depths[node] != max_depth and not node.is_leaf]
         if not splittable:
             break
-        best = max(splittable, key=lambda at: tree[at].gain)
-        depths[tree[best].left] = depths[tree[best].right] = depths.pop(best) + 1
+        best = max(splittable, key=lambda node: node.gain) if max_leaves else splittable[0]
+        depths |= dict.fromkeys(best.split[2:], depths.pop(best) + 1)
         kept.add(best)
     return kept

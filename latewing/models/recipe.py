@@ -29,6 +29,10 @@ _DELAY, _USED = "_delay", "_used"
 _BOOKKEEPING = ("id", _DELAY, _USED)
 
 
+class NoTrainingFlights(ValueError):
+    """A recipe's filters leave nothing to learn from."""
+
+
 @dataclass
 class Recipe(Storable):
     """Everything that defines a model.
@@ -45,6 +49,8 @@ class Recipe(Storable):
         label: what the regressor is trained to predict.
         population: a SQL condition on complete flights, for training and holdout alike.
         fit_on: a SQL condition on the output of the steps that limits the regressor's rows.
+        keep_holdout: whether the holdout flights are kept out of training. Turn it off if the
+            model is to be validated on another table.
     """
 
     name: str
@@ -57,6 +63,7 @@ class Recipe(Storable):
     label: RawDelay = field(default_factory=RawDelay)
     population: str = "true"
     fit_on: str = "true"
+    keep_holdout: bool = True
 
     @staticmethod
     def from_json(text: str) -> Recipe:
@@ -69,7 +76,8 @@ class Recipe(Storable):
 
     def training_flights(self, flights: DataFrame) -> DataFrame:
         """The flights that this recipe learns from."""
-        return sampling.training_flights(flights).where(self.population)
+        choose = sampling.training_flights if self.keep_holdout else cleaning.complete_flights
+        return choose(flights).where(self.population)
 
     def holdout_flights(self, flights: DataFrame) -> DataFrame:
         """The flights that validate this recipe."""
@@ -90,7 +98,7 @@ class Recipe(Storable):
             used = table.where(_USED)
             n_used = features.scale.n_rows if self.fit_on == "true" else used.count()
             if not n_used:
-                raise ValueError(f"Recipe {self.name!r} has no flights to learn from.")
+                raise NoTrainingFlights(f"Recipe {self.name!r} has no flights to learn from.")
             rows = features.scale.transform(used).withColumns(
                 {FOLD: sampling.fold(), TARGET: label.forward(F.col(_DELAY))}
             )
@@ -147,13 +155,17 @@ class FeatureModel(Storable):
 
 @dataclass
 class DelayModel(Storable):
-    """A trained recipe, with all the state that predicting needs."""
+    """A trained recipe, with all the state that predicting needs.
+
+    ``trained_on`` is the version of the input tables, if the model was trained from a data folder.
+    """
 
     recipe: Recipe
     features: FeatureModel
     label: RawDelay
     regressor: FittedRegressor
     n_fitted: int
+    trained_on: str | None = None
 
     @property
     def n_train(self) -> int:

@@ -12,25 +12,28 @@ from pyspark.sql import functions as F
 
 from latewing import persistence
 from latewing.features.weather import Weather
-from latewing.models.labels import NORMALIZER_FOLDER, Normalized
+from latewing.models.labels import NORMALIZER_FOLDER, Normalized, Normalizer
 from latewing.models.recipe import PREDICTION, DelayModel, Recipe
 from latewing.operators.scoring import delay_scores
 from latewing.sources import storage
 from latewing.sources.csv_files import read_csv, write_csv
 from latewing.sources.schemas import LABEL
-from latewing.sources.tables import read_flights, read_schedule
+from latewing.sources.tables import read_flights, read_schedule, tables_version
 
 logger = logging.getLogger(__name__)
 
 # The columns that identify a planned flight in a submission.
 SUBMISSION_KEYS = ("fl_date", "mkt_carrier", "mkt_carrier_fl_num", "origin", "dest")
 
+TRAINING_TABLES = ("flights", "weather_events", "daily_weather")
+
 
 class ModelRun:
     """Trains a recipe on a data folder and writes what comes of it to an output folder.
 
-    The model lives in ``model_dir``, by default ``model`` inside the output folder. If one is saved
-    there already it is used instead of training again.
+    The model lives in ``model_dir``, by default ``model`` inside the output folder. One that is saved
+    there is used again if it was trained on the very same input files; otherwise it is trained anew
+    and replaced. With ``retrain`` off it is used in any case, to apply it to other data.
     """
 
     def __init__(
@@ -41,6 +44,7 @@ class ModelRun:
         output_dir: str | None = None,
         model_dir: str | None = None,
         weather: Weather | None = None,
+        retrain: bool = True,
     ):
         self.spark = spark
         self.data_dir = data_dir
@@ -48,6 +52,7 @@ class ModelRun:
         self.folder = storage.output_folder(spark, output_dir)
         self.model_dir = model_dir or storage.join(self.folder, "model")
         self.weather = weather or Weather.read(spark, data_dir)
+        self.retrain = retrain
 
     @cached_property
     def flights(self) -> DataFrame:
@@ -56,20 +61,27 @@ class ModelRun:
     @cached_property
     def model(self) -> DelayModel:
         """The saved model. It is always reloaded, so what is validated is what was saved."""
-        if not persistence.is_saved(self.spark, self.model_dir):
-            persistence.save(self.spark, self._train(), self.model_dir)
-            logger.info("Saved model %s to %s", self.recipe.name, self.model_dir)
-        model = persistence.load(self.spark, self.model_dir)
-        if model.recipe.to_json() != self.recipe.to_json():
-            raise ValueError(f"{self.model_dir} holds a model of another recipe.")
-        return model
+        if persistence.is_saved(self.spark, self.model_dir):
+            model = persistence.load(self.spark, self.model_dir)
+            if model.recipe.to_json() != self.recipe.to_json():
+                raise ValueError(f"{self.model_dir} holds a model of another recipe.")
+            if not self.retrain or model.trained_on == self._inputs:
+                return model
+            logger.warning("Training %s anew, as its input has changed.", self.model_dir)
+        persistence.replace(self.spark, self._train(), self.model_dir)
+        logger.info("Saved model %s to %s", self.recipe.name, self.model_dir)
+        return persistence.load(self.spark, self.model_dir)
+
+    @cached_property
+    def _inputs(self) -> str:
+        return tables_version(self.spark, self.data_dir, TRAINING_TABLES)
 
     def _train(self) -> DelayModel:
-        label, saved = self.recipe.label, storage.join(self.folder, NORMALIZER_FOLDER)
-        if isinstance(label, Normalized) and persistence.is_saved(self.spark, saved):
-            label = persistence.load(self.spark, saved)
+        inputs, label = self._inputs, self.recipe.label
+        if isinstance(label, Normalized):
+            label = current_normalizer(self.spark, self.data_dir, self.folder) or label
         trained = replace(self.recipe, label=label).train(self.flights, self.weather)
-        return replace(trained, recipe=self.recipe)
+        return replace(trained, recipe=self.recipe, trained_on=inputs)
 
     def predict_holdout(self) -> DataFrame:
         """Each holdout flight's id, actual delay and predicted delay."""
@@ -96,13 +108,32 @@ def score(predictions: DataFrame) -> DataFrame:
     return predictions.agg(F.count("*").alias("n"), *delay_scores(LABEL, PREDICTION))
 
 
+def current_normalizer(spark: SparkSession, data_dir: str, folder: str) -> Normalizer | None:
+    """The normalizer saved in an output folder, unless it was fitted on other flights."""
+    path = storage.join(folder, NORMALIZER_FOLDER)
+    if not persistence.is_saved(spark, path):
+        return None
+    saved = persistence.load(spark, path)
+    return saved if saved.fitted_on in (None, tables_version(spark, data_dir, ["flights"])) else None
+
+
 def write_submission(
-    model: DelayModel, schedule: DataFrame, weather: Weather | None, path: str
+    model: DelayModel,
+    schedule: DataFrame,
+    weather: Weather | None,
+    path: str,
+    column: str = PREDICTION,
 ) -> DataFrame:
-    """Write the schedule's predictions as CSV, check that no row is lost, and read them back."""
-    predictions = model.predict(schedule, weather).select(*SUBMISSION_KEYS, PREDICTION)
-    write_csv(predictions, path)
-    written = read_csv(schedule.sparkSession, path, predictions.schema, multiline=True)
+    """Write the schedule's predictions as CSV under the name ``column``, and read them back."""
+    predictions = model.predict(schedule, weather)
+    named = predictions.select(*SUBMISSION_KEYS, F.col(PREDICTION).alias(column))
+    return write_schedule_rows(named, schedule, path)
+
+
+def write_schedule_rows(rows: DataFrame, schedule: DataFrame, path: str) -> DataFrame:
+    """Write or replace a CSV with a row per planned flight, check their number, and read it back."""
+    write_csv(rows, path)
+    written = read_csv(schedule.sparkSession, path, rows.schema, multiline=True)
     n_written, n_planned = written.count(), schedule.count()
     if n_written != n_planned:
         raise RuntimeError(f"{path} has {n_written} rows for {n_planned} planned flights.")
@@ -112,4 +143,5 @@ def write_submission(
 def write_report(spark: SparkSession, folder: str, name: str, figures: dict) -> None:
     """Log a few figures and write them to ``<name>.json`` in a folder."""
     logger.info("%s: %s", name, figures)
-    storage.write_text(spark, storage.join(folder, f"{name}.json"), json.dumps(figures, indent=2))
+    with storage.replacing(spark, storage.join(folder, f"{name}.json")) as draft:
+        storage.write_text(spark, draft, json.dumps(figures, indent=2))

@@ -1,189 +1,144 @@
 """Random forests and boosted trees, grown by MLlib and tuned by cross-validation.
 
-Settings that differ only in how far the trees are cut back share one fit per fold, so a forest's
-whole grid of depth and leaf limits costs five fits rather than eighty.
+Settings share a fit only where that changes no result: a forest's limits are all cut from the same
+shallow trees, and limits that cannot bind, like ten leaves at depth 2, count as absent.
 """
 
 from __future__ import annotations
 
 import math
+import random
+import threading
 from abc import abstractmethod
 from collections import defaultdict
-from dataclasses import dataclass
+from collections.abc import Hashable
+from dataclasses import dataclass, replace
 from functools import partial
-from itertools import chain, product
+from itertools import product
 
-from pyspark.ml import Estimator
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import Estimator, Model
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latewing.concurrency import concurrently
-from latewing.functions.sql_text import double_array, quoted, sum_of
-from latewing.models import tuning
-from latewing.models.pruning import Ensemble, Tree, leaf_values, read_trees
-from latewing.models.regressor import (
-    ESTIMATE,
-    FOLD,
-    TARGET,
-    Examples,
-    FittedRegressor,
-    Regressor,
-    Trial,
-)
-from latewing.operators.reshape import stacked_numbers
+from latewing.concurrency import MAX_CONCURRENT, concurrently
+from latewing.functions.sql_text import double, quoted
+from latewing.models import ensembles, tuning
+from latewing.models.ensembles import CutTrees, GrownTrees, Inputs, Term, TreeModel
+from latewing.models.pruning import Node, cut_back
+from latewing.models.regressor import ESTIMATE, FOLD, TARGET, Examples, Regressor, Trial
 from latewing.operators.scoring import r_squared
-from latewing.sources.staging import cached
+from latewing.sources.staging import cached, stage
 
-_VECTOR, _LEAVES, _AS_GROWN = "_vector", "_leaves", "_as_grown"
+# The depth of a tree without a limit: MLlib can number no deeper nodes.
+MLLIB_MAX_DEPTH = 30
 
-# Partition sizes in feature values: the work that makes a task worthwhile, and the most it holds.
-_LEAST_WORK_PER_TASK = 10_000_000
-_MOST_VALUES_PER_TASK = 20_000_000
+_VALUES_PER_TASK = 20_000_000
+_ROWS_PER_TASK = 500_000
 
-# After the first tree, MLlib fits the gradient of the squared error, which is twice the residual.
-_GRADIENT_SCALE = 2
+# The work on a deep tree lies in its many nodes, so such a forest is grown in parts, side by side.
+_MOST_FOREST_PARTS = 8
 
-# For each tree, what each of its leaves adds to a prediction.
-LeafTable = tuple[tuple[float, ...], ...]
+# A growing tree is held in memory whole, so no more than this many fits are under way at a time.
+_GROWING = threading.Semaphore(MAX_CONCURRENT)
+
+_RESIDUAL = "_residual"
+
+
+@dataclass(frozen=True)
+class _Training:
+    """The examples with their vectors, of which one fold may be ``held_out``."""
+
+    rows: DataFrame
+    n_rows: int
+    inputs: Inputs
+    held_out: int | None = None
+
+    def pinned(self, rows: DataFrame) -> DataFrame:
+        """MLlib's samples follow row positions, so those are made to depend on the data alone."""
+        rows_per_task = min(_ROWS_PER_TASK, _VALUES_PER_TASK / len(self.inputs))
+        n_tasks = math.ceil(self.n_rows / rows_per_task)
+        return rows.repartition(n_tasks, "id").sortWithinPartitions("id")
+
+    def learnable(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col(FOLD).eqNullSafe(self.held_out))
+
+    def grow(self, estimator: Estimator, rows: DataFrame) -> Model:
+        """Fit on the rows outside the held-out fold; few rows need little room for histograms."""
+        estimator.setParams(
+            featuresCol=ensembles.CHOSEN,
+            predictionCol=ensembles.GROWN,
+            maxMemoryInMB=min(max(self.n_rows // 2000, 16), 256),
+        )
+        with _GROWING:
+            return estimator.fit(self.learnable(rows))
+
+    def score(self, estimated: DataFrame) -> float | None:
+        held = estimated.where(F.col(FOLD) == self.held_out)
+        return held.agg(r_squared(F.col(TARGET), F.col(ESTIMATE))).first()[0]
 
 
 @dataclass
 class TreeRegressor(Regressor):
     """What forests and boosting share. Each tuple lists the values to choose among.
 
-    A limit of None means no limit of its own. Trees still stop at ``deepest``, since an unbounded
-    tree would grow with the data, and no leaf holds less than ``min_leaf_share`` of the rows.
+    A limit of None means no limit, other than ``MLLIB_MAX_DEPTH``.
     """
 
     n_trees: int = 10
     max_depth: tuple[int | None, ...] = (None,)
     max_leaves: tuple[int | None, ...] = (None,)
-    deepest: int = 8
-    min_leaf_share: float = 0.0
     seed: int = 0
 
     def fit(self, examples: Examples) -> TreeModel:
-        inputs = (*map(quoted, examples.features), *self._splittable_indicators(examples))
-        # Bootstrap samples follow row positions, so those are fixed for reruns and lost tasks.
-        rows = (
-            examples.rows.repartition(self._n_partitions(examples, len(inputs)), "id")
-            .sortWithinPartitions("id")
-            .select(FOLD, TARGET, _vector(inputs))
-        )
-        with cached(rows):
-            trials = tuning.search(self._grid(), partial(self._evaluate, rows), self._in_turn())
+        inputs = Inputs(examples.features, examples.slots, examples.n_slots)
+        columns = map(quoted, ["id", FOLD, TARGET, *inputs.features, *inputs.slots])
+        training = _Training(examples.rows.select(*columns), examples.n_rows, inputs)
+        # Hundreds of fits each plan and ship their input's lineage, so it is cut here.
+        with cached(inputs.with_vector(training.pinned(stage(training.rows).rows))) as rows:
+            training = replace(training, rows=rows)
+            trials = self._search(partial(self._evaluate, training))
             best = tuning.best_trial(trials)
-            ensemble = self._grow(rows, best.setting, self._depth_needed(best.setting))
-            [table] = self._leaf_tables(rows, ensemble, [best.setting])
-        return TreeModel(best, tuple(trials), inputs, ensemble, table)
+            return TreeModel(best, tuple(trials), inputs, self._grow(training, best.setting))
 
-    def _grid(self) -> tuning.Grid:
+    def grid(self) -> tuning.Grid:
+        """The values of each parameter."""
         return {"max_depth": self.max_depth, "max_leaves": self.max_leaves}
 
-    def _in_turn(self) -> tuple[str, ...]:
-        return ()
-
-    @abstractmethod
-    def _depth_needed(self, setting: dict) -> int:
-        """How deep the trees of a setting are grown before they are cut back."""
+    def _search(self, evaluate: tuning.Evaluate) -> list[Trial]:
+        return tuning.search(self.grid(), evaluate)
 
     @abstractmethod
-    def _family(self, setting: dict) -> tuple:
-        """Equal for the settings that can be cut from the same trees."""
+    def _grow(self, training: _Training, setting: dict) -> tuple[Term, ...]:
+        """The ensemble of one setting."""
 
     @abstractmethod
-    def _estimator(self, setting: dict) -> Estimator:
-        """MLlib's learner with the parameters that are special to this kind of ensemble."""
+    def _family(self, setting: dict) -> Hashable:
+        """Equal for the settings that can be scored from the same fit."""
 
     @abstractmethod
-    def _cut(self, ensemble: Ensemble, trees: list[Tree], setting: dict) -> LeafTable:
-        """The contributions of the ensemble's leaves under a setting."""
+    def _score(self, training: _Training, family: list[dict]) -> list[float | None]:
+        """Each setting's R² on the held-out fold."""
 
-    def _evaluate(self, rows: DataFrame, settings: list[dict]) -> list[Trial]:
+    def _evaluate(self, training: _Training, settings: list[dict]) -> list[Trial]:
         families = defaultdict(list)
-        for index, setting in enumerate(settings):
-            families[self._family(setting)].append(index)
+        # The deepest trees take longest, so they start first.
+        for index in sorted(range(len(settings)), key=lambda at: -_depth_needed(settings[at])):
+            families[self._family(settings[index])].append(index)
 
-        folds = sorted(rows.agg(F.collect_set(FOLD)).first()[0])
+        folds = sorted(training.rows.agg(F.collect_set(FOLD)).first()[0])
         fits = list(product(families.values(), folds if len(folds) > 1 else []))
-        calls = [partial(self._score_fold, rows, [settings[i] for i in own], k) for own, k in fits]
+        calls = [
+            partial(self._score, replace(training, held_out=fold), [settings[at] for at in own])
+            for own, fold in fits
+        ]
         scores = [[] for _ in settings]
-        for (own, _), results in zip(fits, concurrently(rows.sparkSession, calls), strict=True):
+        for (own, _), results in zip(fits, concurrently(training.rows.sparkSession, calls)):
             for index, score in zip(own, results, strict=True):
                 if score is not None:
                     scores[index].append(score)
         return [Trial(setting, tuple(own)) for setting, own in zip(settings, scores, strict=True)]
 
-    def _score_fold(self, rows: DataFrame, family: list[dict], fold: int) -> list[float | None]:
-        depth = max(map(self._depth_needed, family))
-        ensemble = self._grow(rows.where(F.col(FOLD) != fold), family[0], depth)
-        tables = self._leaf_tables(rows, ensemble, family)
-        distinct = list(dict.fromkeys(tables))
-        scores = dict(
-            _route(ensemble, rows.where(F.col(FOLD) == fold))
-            .withColumn("table", F.explode(F.lit(list(range(len(distinct))))))
-            .withColumn(ESTIMATE, _estimate(distinct, choice="table"))
-            .groupBy("table")
-            .agg(r_squared(F.col(TARGET), F.col(ESTIMATE)))
-            .collect()
-        )
-        return [scores[distinct.index(table)] for table in tables]
-
-    def _grow(self, rows: DataFrame, setting: dict, depth: int) -> Ensemble:
-        estimator = self._estimator(setting).setParams(
-            featuresCol=_VECTOR,
-            labelCol=TARGET,
-            predictionCol=_AS_GROWN,
-            leafCol=_LEAVES,
-            maxDepth=depth,
-            minWeightFractionPerNode=self.min_leaf_share,
-            seed=self.seed,
-        )
-        return estimator.fit(rows)
-
-    def _leaf_tables(
-        self, rows: DataFrame, ensemble: Ensemble, settings: list[dict]
-    ) -> list[LeafTable | None]:
-        """A table per setting; all are None if the trees as grown are what the settings ask for."""
-        if all(
-            self._depth_needed(setting) == ensemble.getMaxDepth()
-            and not (setting["max_leaves"] or setting.get("leaf_penalty"))
-            for setting in settings
-        ):
-            return [None] * len(settings)
-        trees = read_trees(rows.sparkSession, ensemble)
-        return [self._cut(ensemble, trees, setting) for setting in settings]
-
-    def _splittable_indicators(self, examples: Examples) -> list[str]:
-        """The indicators that can make a difference to a tree, as SQL.
-
-        One that is too rare to fill a leaf cannot, so a positive ``min_leaf_share`` bounds the
-        width however many airports there are. Nor can one that marks the same flights as an earlier
-        one, like a city's only airport.
-        """
-        if not examples.slots:
-            return []
-        indicators = (
-            examples.rows.select("id", stacked_numbers(examples.slots))
-            .dropna()
-            .groupBy("position", "value")
-            .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("flights"))
-            .where(F.col("n") >= self.min_leaf_share * examples.n_rows)
-            .groupBy("n", "flights")
-            .agg(F.min(F.struct("position", "value")).alias("first"))
-            .select("first.*")
-        )
-        slots = examples.slots
-        return [f"{quoted(slots[at])} <=> {int(slot)}" for at, slot in sorted(indicators.collect())]
-
-    def _n_partitions(self, examples: Examples, width: int) -> int:
-        n_values = examples.n_rows * width
-        cores = examples.rows.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(cores, math.ceil(n_values * self.n_trees / _LEAST_WORK_PER_TASK))
-        return max(worthwhile, math.ceil(n_values / _MOST_VALUES_PER_TASK))
-
 
 @dataclass
 class Forest(TreeRegressor):
@@ -191,35 +146,62 @@ class Forest(TreeRegressor):
 
     features_per_split: tuple[int | None, ...] = (None,)
 
-    def _grid(self) -> tuning.Grid:
-        return {**super()._grid(), "features_per_split": self.features_per_split}
-
-    def _depth_needed(self, setting: dict) -> int:
-        depth, leaves = setting["max_depth"] or self.deepest, setting["max_leaves"]
-        return min(depth, leaves - 1) if leaves else depth
-
-    def _family(self, setting: dict) -> tuple:
-        return (setting["features_per_split"],)
+    def grid(self) -> tuning.Grid:
+        return {**super().grid(), "features_per_split": self.features_per_split}
+
+    def _grow(self, training: _Training, setting: dict) -> tuple[Term, ...]:
+        if _is_limited(setting):
+            return tuple(self._cut_forests(training, [setting]))
+        n_parts = min(_MOST_FOREST_PARTS, math.ceil(self.n_trees / 2))
+        sizes = [len(range(part, self.n_trees, n_parts)) for part in range(n_parts)]
+        calls = [partial(self._fit, training, setting, *part) for part in enumerate(sizes)]
+        parts = zip(concurrently(training.rows.sparkSession, calls), sizes, strict=True)
+        return tuple(GrownTrees(model, size / self.n_trees) for model, size in parts)
+
+    def _family(self, setting: dict) -> Hashable:
+        return _is_limited(setting), setting["features_per_split"]
+
+    def _score(self, training: _Training, family: list[dict]) -> list[float | None]:
+        if not _is_limited(family[0]):
+            forest = self._grow(training, family[0])
+            return [training.score(ensembles.add_up(forest, training.rows))] * len(family)
+        forests = self._cut_forests(training, family)
+        estimates = F.posexplode(F.array(*(F.expr(forest.sql) for forest in forests)))
+        scores = (
+            training.rows.where(F.col(FOLD) == training.held_out)
+            .select(TARGET, estimates.alias("setting", ESTIMATE))
+            .groupBy("setting")
+            .agg(r_squared(F.col(TARGET), F.col(ESTIMATE)))
+        )
+        return [score for _, score in sorted(scores.collect())]
 
-    def _estimator(self, setting: dict) -> Estimator:
-        strategy = str(setting["features_per_split"] or "all")
-        return RandomForestRegressor(numTrees=self.n_trees, featureSubsetStrategy=strategy)
+    def _cut_forests(self, training: _Training, family: list[dict]) -> list[CutTrees]:
+        grown = self._fit(training, max(family, key=_depth_needed), 0, self.n_trees)
+        roots = list(map(Node.root_of, grown.trees))
+        forests = ([cut_back(r, training.inputs, *_limits(s)) for r in roots] for s in family)
+        return [CutTrees(tuple(trees), 1 / self.n_trees) for trees in forests]
 
-    def _cut(self, ensemble: Ensemble, trees: list[Tree], setting: dict) -> LeafTable:
-        limits = setting["max_depth"], setting["max_leaves"]
-        return tuple(
-            tuple(value / len(trees) for value in leaf_values(tree, *limits)) for tree in trees
+    def _fit(self, training: _Training, setting: dict, part: int, n_trees: int) -> Model:
+        forest = RandomForestRegressor(
+            labelCol=TARGET,
+            numTrees=n_trees,
+            maxDepth=_depth_needed(setting),
+            featureSubsetStrategy=str(setting["features_per_split"] or "all"),
+            seed=random.Random(f"{self.seed} {part}").getrandbits(31),
         )
+        return training.grow(forest, ensembles.with_chosen(training.rows, None))
 
 
 @dataclass
 class Boosting(TreeRegressor):
     """Gradient-boosted trees with squared loss.
 
-    MLlib starts from a whole tree rather than from the mean, and draws the ``feature_share`` anew
-    at each split. Leaf limits and the ``leaf_penalty`` apply once all trees are grown. Every
-    combination of depth, rate and share needs its own fits, so with ``stepwise`` those three are
-    tuned one after another instead.
+    The series starts from the mean. Each tree gets its own random ``feature_share`` of the inputs,
+    is fitted to the residuals, cut to the leaf limit and shrunk by the ``leaf_penalty``, and is added
+    with the ``learning_rate`` before the next residuals are taken.
+
+    Every setting takes a fit per tree and fold. Where a grid is too large for that, ``stepwise``
+    tunes the parameters one after another, which can miss the best combination.
     """
 
     learning_rate: tuple[float, ...] = (0.1,)
@@ -227,71 +209,77 @@ class Boosting(TreeRegressor):
     leaf_penalty: tuple[float, ...] = (0.0,)
     stepwise: bool = False
 
-    def _grid(self) -> tuning.Grid:
+    def grid(self) -> tuning.Grid:
         return {
-            **super()._grid(),
+            **super().grid(),
             "learning_rate": self.learning_rate,
             "feature_share": self.feature_share,
             "leaf_penalty": self.leaf_penalty,
         }
 
-    def _in_turn(self) -> tuple[str, ...]:
-        return ("max_depth", "learning_rate", "feature_share") if self.stepwise else ()
-
-    def _depth_needed(self, setting: dict) -> int:
-        depth, leaves = setting["max_depth"] or self.deepest, setting["max_leaves"]
-        return min(depth, math.ceil(math.log2(leaves))) if leaves else depth
-
-    def _family(self, setting: dict) -> tuple:
-        return self._depth_needed(setting), setting["learning_rate"], setting["feature_share"]
-
-    def _estimator(self, setting: dict) -> Estimator:
-        return GBTRegressor(
-            maxIter=self.n_trees,
-            stepSize=setting["learning_rate"] / _GRADIENT_SCALE,
-            featureSubsetStrategy=str(float(setting["feature_share"])),
-            checkpointInterval=-1 if self.n_trees <= 10 else 10,
+    def _search(self, evaluate: tuning.Evaluate) -> list[Trial]:
+        return (tuning.search_in_turn if self.stepwise else tuning.search)(self.grid(), evaluate)
+
+    def _grow(self, training: _Training, setting: dict) -> tuple[Term, ...]:
+        return self._boost(training, setting)[0]
+
+    def _family(self, setting: dict) -> Hashable:
+        return _limits(setting), *map(setting.get, ("learning_rate", "feature_share", "leaf_penalty"))
+
+    def _score(self, training: _Training, family: list[dict]) -> list[float | None]:
+        return [training.score(self._boost(training, family[0])[1])] * len(family)
+
+    def _boost(self, training: _Training, setting: dict) -> tuple[tuple[Term, ...], DataFrame]:
+        """The series of trees, and all rows with its estimate."""
+        mean = training.learnable(training.rows).agg(F.avg(TARGET)).first()[0]
+        terms = (CutTrees((double(mean),), 1.0),)
+        rows, dice = ensembles.add_up(terms, training.rows), random.Random(self.seed)
+        width = len(training.inputs)
+        n_chosen = max(1, round(setting["feature_share"] * width))
+        for _ in range(self.n_trees):
+            chosen = tuple(sorted(dice.sample(range(width), n_chosen))) if n_chosen < width else None
+            terms += (self._next_tree(training, rows, chosen, setting),)
+            rows = terms[-1].add_to(rows)
+            if not _is_limited(setting):
+                # Otherwise every task of the later fits would carry all the deep trees so far.
+                rows = training.pinned(stage(rows).rows)
+        return terms, rows
+
+    def _next_tree(
+        self, training: _Training, rows: DataFrame, chosen: tuple[int, ...] | None, setting: dict
+    ) -> Term:
+        rate, penalty = setting["learning_rate"], setting["leaf_penalty"]
+        rows = ensembles.with_chosen(rows, chosen)
+        rows = rows.withColumn(_RESIDUAL, F.expr(f"{TARGET} - {ESTIMATE}"))
+        estimator = DecisionTreeRegressor(
+            labelCol=_RESIDUAL, leafCol=ensembles.LEAF, maxDepth=_depth_needed(setting), seed=self.seed
         )
+        tree = training.grow(estimator, rows)
+        if _is_limited(setting):
+            inputs = [training.inputs[index] for index in chosen] if chosen else training.inputs
+            return CutTrees((cut_back(Node.root_of(tree), inputs, *_limits(setting), penalty),), rate)
+        if not penalty:
+            return GrownTrees(tree, rate, chosen)
 
-    def _cut(self, ensemble: Ensemble, trees: list[Tree], setting: dict) -> LeafTable:
-        table = []
-        for index, (tree, weight) in enumerate(zip(trees, ensemble.treeWeights, strict=True)):
-            penalty = setting["leaf_penalty"] * (_GRADIENT_SCALE if index else 1)
-            values = leaf_values(tree, max_leaves=setting["max_leaves"], penalty=penalty)
-            table.append(tuple(weight * value for value in values))
-        return tuple(table)
-
-
-@dataclass
-class TreeModel(FittedRegressor):
-    """An MLlib ensemble over the SQL expressions ``inputs``, with its leaves' final values."""
-
-    inputs: tuple[str, ...]
-    ensemble: Ensemble
-    leaf_table: LeafTable | None
-
-    def estimate(self, frame: DataFrame) -> DataFrame:
-        routed = _route(self.ensemble, frame.select("*", _vector(self.inputs)))
-        estimated = routed.withColumn(ESTIMATE, _estimate([self.leaf_table]))
-        return estimated.drop(_VECTOR, _LEAVES, _AS_GROWN)
+        total = F.sum(_RESIDUAL)
+        shrunk = F.signum(total) * F.greatest(F.abs(total) - penalty, F.lit(0.0)) / F.count("*")
+        leaves = tree.transform(training.learnable(rows)).groupBy(ensembles.LEAF)
+        return GrownTrees(tree, rate, chosen, stage(leaves.agg(shrunk.alias(ensembles.GROWN))))
 
 
-def _vector(inputs: tuple[str, ...]) -> Column:
-    values = F.expr(f"array({', '.join(f'double({value})' for value in inputs)})")
-    return array_to_vector(values).alias(_VECTOR)
+def _limits(setting: dict) -> tuple[int | None, int | None]:
+    """The depth that a setting's trees can reach, and its leaf limit if that can bind."""
+    depth, leaves = setting["max_depth"], setting["max_leaves"]
+    if leaves is None:
+        return depth, None
+    depth = min(leaves - 1, MLLIB_MAX_DEPTH if depth is None else depth)
+    return depth, leaves if leaves < 2**depth else None
 
 
-def _route(ensemble: Ensemble, frame: DataFrame) -> DataFrame:
-    """Add the ensemble's own prediction and the leaf that each tree sends the row to."""
-    return ensemble.transform(frame).withColumn(_LEAVES, vector_to_array(F.col(_LEAVES)))
+def _is_limited(setting: dict) -> bool:
+    return _limits(setting) != (None, None)
 
 
-def _estimate(tables: list[LeafTable | None], choice: str = "0") -> Column:
-    """The prediction for a routed row under the table whose index the SQL ``choice`` gives."""
-    if tables == [None]:
-        return F.col(_AS_GROWN)
-    terms = [
-        f"{double_array(chain(*values))}[{choice} * {len(values[0])} + int({_LEAVES}[{tree}])]"
-        for tree, values in enumerate(zip(*tables, strict=True))
-    ]
-    return F.expr(sum_of(terms))
+def _depth_needed(setting: dict) -> int:
+    depth, _ = _limits(setting)
+    return MLLIB_MAX_DEPTH if depth is None else depth

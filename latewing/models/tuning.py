@@ -1,4 +1,4 @@
-"""Searches over a grid of parameter values."""
+"""The search over a grid of parameter values."""
 
 from __future__ import annotations
 
@@ -28,22 +28,19 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
     return next(trial for trial in scored if trial.mean_score >= highest - TIE)
 
 
-def search(grid: Grid, evaluate: Evaluate, in_turn: Sequence[str] = ()) -> list[Trial]:
-    """Cross-validate the settings of a grid; a lone setting is taken untested.
+def search(grid: Grid, evaluate: Evaluate) -> list[Trial]:
+    """Cross-validate every setting of a grid; a lone setting is taken untested."""
+    settings = all_settings(grid)
+    return [Trial(settings[0])] if len(settings) == 1 else evaluate(settings)
 
-    Without ``in_turn`` every combination is tried. The parameters named there are instead tuned one
-    after another, each with those before it at their best and those after it at their middle value.
-    """
-    if len(settings := all_settings(grid)) == 1:
-        return [Trial(settings[0])]
-    if not in_turn:
-        return evaluate(settings)
 
-    held = {name: [grid[name][len(grid[name]) // 2]] for name in in_turn}
+def search_in_turn(grid: Grid, evaluate: Evaluate) -> list[Trial]:
+    """Try each parameter's values, with those before it at their best and the rest in the middle."""
+    best = {name: values[(len(values) - 1) // 2] for name, values in grid.items()}
     trials: list[Trial] = []
-    for name in in_turn:
+    for name, values in grid.items():
         tried = [trial.setting for trial in trials]
-        candidates = all_settings({**grid, **held, name: grid[name]})
+        candidates = [{**best, name: value} for value in values]
         trials += evaluate([setting for setting in candidates if setting not in tried])
-        held[name] = [best_trial(trials).setting[name]]
+        best = best_trial(trials).setting
     return trials

@@ -50,11 +50,15 @@ IDENTIFIERS = (
 )
 
 
+def is_complete() -> Column:
+    """Whether the flight has an aircraft and every outcome."""
+    # Unlike dropna, separate null checks are pushed into the file scan.
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_COLUMNS))
+
+
 def complete_flights(flights: DataFrame) -> DataFrame:
     """The flights with an aircraft and every outcome, without the mostly empty columns."""
-    # Unlike dropna, separate null checks are pushed into the file scan.
-    complete = " AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_COLUMNS)
-    return flights.where(complete).drop(*SPARSE_COLUMNS)
+    return flights.where(is_complete()).drop(*SPARSE_COLUMNS)
 
 
 def is_late() -> Column:

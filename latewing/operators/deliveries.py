@@ -7,7 +7,11 @@ file is handled by as many tasks as many small ones.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+from functools import partial
+from itertools import islice
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,9 +19,10 @@ from latewing.functions.clock import leading_date, scheduled_times
 from latewing.functions.csv_fields import field_text, is_clock_time, parse_field, split_fields
 from latewing.operators.lookup import attach
 from latewing.sources import schemas, storage
-from latewing.sources.restartable import AppendTable
+from latewing.sources.restartable import AppendTable, KeyedTable
 from latewing.sources.staging import StagedTable, cached, stage
-from latewing.sources.text_lines import read_numbered_lines
+from latewing.sources.tables import literal_table
+from latewing.sources.text_lines import list_deliveries, read_numbered_lines
 
 LINE_KEY = ("file_name", "line_no")
 REASONS = ("blank", "bad_shape", "bad_date", "bad_time", "no_airport")
@@ -32,6 +37,12 @@ _LOADED_SCHEMA = schemas.schema_of(
 _QUARANTINE_SCHEMA = schemas.schema_of(
     file_name=T.StringType(), line_no=T.LongType(), reason=T.StringType(), raw_line=T.StringType()
 )
+_FILES_SCHEMA = schemas.schema_of(
+    file_name=T.StringType(), version=T.LongType(), is_done=T.BooleanType()
+)
+
+# A larger backlog is loaded in several goes, which bounds the file names held in memory.
+_FILES_AT_ONCE = 10_000
 
 
 def read_headers(lines: DataFrame) -> StagedTable:
@@ -102,24 +113,54 @@ def parse_lines(lines: DataFrame, headers: StagedTable) -> DataFrame:
 
 
 class FlightLoader:
-    """Loads lines into the ``flights`` and ``quarantine`` tables of a folder, each at most once."""
+    """Loads lines into the ``flights`` and ``quarantine`` tables of a folder, each at most once.
+
+    A third table, ``files``, notes each version of a file when its load begins and when it is done.
+    A load thus skips finished files, and looks at stored lines only for a file it has begun before.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
         self.flights = AppendTable(spark, storage.join(folder, "flights"), _LOADED_SCHEMA)
         self.quarantine = AppendTable(spark, storage.join(folder, "quarantine"), _QUARANTINE_SCHEMA)
+        self.files = KeyedTable(spark, storage.join(folder, "files"), _FILES_SCHEMA, ["file_name"])
 
     def load_files(self, folder: str) -> None:
         """Add the lines of a folder's CSV files that are not stored yet."""
-        self._load(read_numbered_lines(self.flights.spark, folder))
+        self._load(list_deliveries(self.spark, folder), partial(read_numbered_lines, self.spark, folder))
 
     def load_lines(self, lines: DataFrame) -> None:
         """Add the numbered lines that are not stored yet, counting a repeated one once."""
-        self._load(lines.dropDuplicates(list(LINE_KEY)))
 
-    def _load(self, lines: DataFrame) -> None:
-        """The tables themselves say what is loaded, so a stop between the writes does no harm."""
-        good, bad = (table.read().select(*LINE_KEY) for table in (self.flights, self.quarantine))
-        new = lines.join(good.union(bad), list(LINE_KEY), "left_anti")
+        def read(names: list[str]) -> DataFrame:
+            return lines.where(F.col("file_name").isin(names)).dropDuplicates(list(LINE_KEY))
+
+        version = F.xxhash64(F.count("*"), F.sum(F.hash("line_no")))
+        self._load(lines.groupBy("file_name").agg(version.alias("version")), read)
+
+    def _load(self, delivered: DataFrame, read: Callable[[list[str]], DataFrame]) -> None:
+        noted = self.files.read().withColumnRenamed("version", "noted")
+        compared = delivered.join(noted, "file_name", "left")
+        unfinished = compared.where("(is_done AND noted = version) IS NOT TRUE").drop("noted")
+        waiting = stage(unfinished).rows.toLocalIterator()
+        while files := list(islice(waiting, _FILES_AT_ONCE)):
+            self._note(files, is_done=False)
+            begun = [file.file_name for file in files if file.is_done is not None]
+            with storage.short_lived_scratch(self.spark):
+                self._store(read([file.file_name for file in files]), begun)
+            self._note(files, is_done=True)
+
+    def _note(self, files: list[Row], is_done: bool) -> None:
+        notes = [(file.file_name, file.version, is_done) for file in files]
+        self.files.upsert(literal_table(self.spark, notes, _FILES_SCHEMA).coalesce(1))
+
+    def _store(self, lines: DataFrame, begun: list[str]) -> None:
+        """The tables themselves say which lines they have, so a stop in between does no harm."""
+        new = lines
+        if begun:
+            good, bad = (table.read().select(*LINE_KEY) for table in (self.flights, self.quarantine))
+            stored = good.union(bad).where(F.col("file_name").isin(begun))
+            new = lines.join(stored, list(LINE_KEY), "left_anti")
         with cached(parse_lines(new, read_headers(lines))) as parsed:
             self.flights.append(parsed.where(F.col("reason").isNull()))
             self.quarantine.append(parsed.where(F.col("reason").isNotNull()))

@@ -49,12 +49,18 @@ def prepare_events(events: DataFrame) -> DataFrame:
 
 
 def events_around(events: DataFrame, flights: DataFrame) -> DataFrame:
-    """The events that are close enough in time to affect any of the flights."""
+    """The events that are close enough in time to affect any of the flights, cut to that time.
+
+    So an event whose end is a placeholder in the far future costs no more than the flights' days.
+    """
     days_aloft = (F.greatest("crs_elapsed_time", F.lit(0.0)) / MINUTES_PER_DAY).cast("int")
     first = F.date_sub(F.min("fl_date"), _SPARE_DAYS)
     last = F.date_add(F.max(F.date_add("fl_date", days_aloft)), _SPARE_DAYS)
-    since, until = (flights.agg(day.cast("timestamp_ntz")).scalar() for day in (first, last))
-    return events.where((F.col("end_time_utc") >= since) & (F.col("start_time_utc") <= until))
+    days = flights.agg(F.unix_date(first), F.unix_date(last)).first()
+    since, until = (F.date_from_unix_date(F.lit(day)).cast("timestamp_ntz") for day in days)
+    near = events.where((F.col("end_time_utc") >= since) & (F.col("start_time_utc") <= until))
+    start, end = F.greatest("start_time_utc", since), F.least("end_time_utc", until)
+    return near.withColumns({"start_time_utc": start, "end_time_utc": end})
 
 
 def _event_days(events: DataFrame) -> DataFrame:

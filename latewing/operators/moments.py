@@ -1,26 +1,30 @@
 """Sums of products of columns: all that least squares and principal components need of a table.
 
-Tasks multiply their own rows and Spark adds up the results. What is collected depends on the number
-of columns only, never on the number of rows.
+Tasks multiply their own rows and Spark adds up the results. The table of sums has a row for each two
+columns that are ever non-zero together, however many rows there are.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement, product
+from functools import cached_property
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latewing.functions.sql_text import quoted
+from latewing.functions.sql_text import double_array, quoted
+from latewing.sources.staging import StagedTable, stage
 
-# A matrix this wide takes 128 MB, and a task holds one per group.
+# A dense matrix this wide takes 128 MB.
 MAX_WIDTH = 4096
 
+# A table of sums up to this size is collected; a larger one is multiplied by the cluster.
+MAX_LOCAL_BYTES = 128 * 1024**2
+
 # A variance below this share of the mean square is only the noise of summation.
 _NOISE = 1e-11
 
@@ -31,9 +35,6 @@ class Moments:
 
     products: np.ndarray
 
-    def __add__(self, other: Moments) -> Moments:
-        return Moments(self.products + other.products)
-
     @property
     def n(self) -> int:
         return int(self.products[0, 0])
@@ -45,9 +46,7 @@ class Moments:
     @property
     def variances(self) -> np.ndarray:
         """Population variances, exactly 0 for a constant column."""
-        mean_squares = np.diag(self.products)[1:] / self.n
-        variances = mean_squares - self.means**2
-        return np.where(variances > _NOISE * mean_squares, variances, 0.0)
+        return _variances(self.means, np.diag(self.products)[1:] / self.n)
 
     @property
     def scatter(self) -> np.ndarray:
@@ -57,62 +56,138 @@ class Moments:
         return centered * np.outer(varying, varying)
 
 
-def collect_moments(
+class ProductSums:
+    """The ``Moments`` of a few groups as a sparse table, for matrices that need not fit anywhere."""
+
+    def __init__(self, table: StagedTable, size: int):
+        self.size = size
+        self._table = table
+
+    @property
+    def groups(self) -> list[int]:
+        """The groups that have rows."""
+        return sorted(self._margins)
+
+    def margins(self, groups: Sequence[int]) -> tuple[int, np.ndarray, np.ndarray]:
+        """The number of rows of some groups together, and their columns' means and variances."""
+        sums, squares = sum(self._margins[group] for group in groups)
+        means = sums[1:] / sums[0]
+        return int(sums[0]), means, _variances(means, squares[1:] / sums[0])
+
+    def dense(self, groups: Sequence[int]) -> Moments:
+        """The matrix of some groups together."""
+        if self.size > MAX_WIDTH:
+            raise ValueError(f"{self.size} columns are too many for a matrix of {MAX_WIDTH}.")
+        if self._is_local:
+            i, j, total = self._local_cells(groups)
+        else:
+            i, j, total = _arrays(self._rows(groups).groupBy("i", "j").sum("total"))
+        return Moments(np.bincount(i * self.size + j, total, self.size**2).reshape(self.size, -1))
+
+    def multiplier(self, groups: Sequence[int]) -> Callable[[np.ndarray], np.ndarray]:
+        """A function that multiplies the matrix of some groups together by a vector."""
+        if self._is_local:
+            i, j, total = self._local_cells(groups)
+            return lambda vector: np.bincount(i, total * vector[j], self.size)
+
+        def multiply(vector: np.ndarray) -> np.ndarray:
+            product = F.expr(f"sum(total * {double_array(vector)}[int(j)])")
+            return np.bincount(*_arrays(self._rows(groups).groupBy("i").agg(product)), self.size)
+
+        return multiply
+
+    @property
+    def _is_local(self) -> bool:
+        return self._table.n_bytes <= MAX_LOCAL_BYTES
+
+    @cached_property
+    def _collected(self) -> dict[int, list[np.ndarray]]:
+        """Per group, all cells of a small table, or else just the first row and the diagonal."""
+        rows = self._table.rows
+        group, *cells = _arrays(rows if self._is_local else rows.where("i = 0 OR i = j"))
+        return {int(key): [part[group == key] for part in cells] for key in np.unique(group)}
+
+    @cached_property
+    def _margins(self) -> dict[int, np.ndarray]:
+        return {
+            group: np.stack([np.bincount(j[on], total[on], self.size) for on in (i == 0, i == j)])
+            for group, (i, j, total) in self._collected.items()
+        }
+
+    def _local_cells(self, groups: Sequence[int]) -> list[np.ndarray]:
+        return [np.concatenate(parts) for parts in zip(*map(self._collected.get, groups))]
+
+    def _rows(self, groups: Sequence[int]) -> DataFrame:
+        return self._table.rows.where(F.col("group").isin(list(groups)))
+
+
+def sum_products(
     frame: DataFrame,
     columns: Sequence[str],
     by: str | None = None,
     slots: Sequence[str] = (),
     n_slots: int = 0,
-) -> dict[int, Moments]:
+) -> ProductSums:
     """The moments of non-null ``columns`` for each of a few int groups, or for one group 0.
 
     Each of the ``slots`` columns names one of ``n_slots`` further 0/1 columns that is 1 in the
     row, or is null. Those are only counted, so a row costs the same however many there are.
     """
     size = 1 + len(columns) + n_slots
-    if size > MAX_WIDTH:
-        raise ValueError(f"{size} columns are too many for a matrix of at most {MAX_WIDTH}.")
     # A null slot points at a spare row and column beyond the matrix.
     values = [quoted(by) if by else "0", "1D", *(f"double({quoted(name)})" for name in columns)]
     values += [f"coalesce({quoted(name)} + {1 + len(columns)}, {size})" for name in slots]
-    totals = (
+    cells = (
         frame.selectExpr(*(f"{value} AS c{index}" for index, value in enumerate(values)))
-        .mapInArrow(_multiplier(1 + len(columns), size), "cell bigint, total double")
-        .groupBy("cell")
-        .agg(F.sum("total"))
-        .toArrow()
+        .mapInArrow(_multiplier(1 + len(columns), size), "group int, i long, j long, total double")
+        .groupBy("group", "i", "j")
+        .agg(F.sum("total").alias("total"))
     )
+    mirrored = "inline(array_distinct(array(struct(i, j), struct(j AS i, i AS j))))"
+    return ProductSums(stage(cells.selectExpr("group", mirrored, "total")), size)
+
+
+def collect_moments(frame: DataFrame, columns: Sequence[str]) -> Moments | None:
+    """The moments of a few non-null columns, unless there are no rows."""
+    sums = sum_products(frame, columns)
+    return sums.dense(sums.groups) if sums.groups else None
 
-    cell, total = (column.to_numpy() for column in totals.columns)
-    group, place = np.divmod(cell, size * size)
-    moments = {}
-    for key in np.unique(group):
-        half = np.bincount(place[group == key], total[group == key], size * size).reshape(size, -1)
-        moments[int(key)] = Moments(half + half.T - np.diag(np.diag(half)))
-    return moments
+
+def _variances(means: np.ndarray, mean_squares: np.ndarray) -> np.ndarray:
+    variances = mean_squares - means**2
+    return np.where(variances > _NOISE * mean_squares, variances, 0.0)
+
+
+def _arrays(frame: DataFrame) -> list[np.ndarray]:
+    return [column.to_numpy() for column in frame.toArrow().columns]
 
 
 def _multiplier(n_numbers: int, size: int) -> Callable:
-    """A task's work: per group, the non-zero products of each two columns, once per pair.
+    """A task's work: per batch and group, the non-zero products of each two columns, once a pair.
 
     The function is self-contained, so executors need not have this package installed.
     """
 
+    def cells(numbers: np.ndarray, slots: list[np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
+        i, j = np.triu_indices(n_numbers)
+        yield i, j, (numbers @ numbers.T)[i, j]
+        for slot in slots:
+            j, member = np.unique(slot, return_inverse=True)
+            for row, values in enumerate(numbers):
+                yield np.full(len(j), row), j, np.bincount(member, values)
+        for first, second in combinations_with_replacement(slots, 2):
+            pairs, counts = np.unique(first * (size + 1) + second, return_counts=True)
+            yield *np.divmod(pairs, size + 1), counts
+
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = defaultdict(lambda: np.zeros((size + 1, size + 1)))
         for batch in batches:
             group, *columns = (column.to_numpy() for column in batch.columns)
             for key in np.unique(group):
-                own, products = np.flatnonzero(group == key), sums[int(key)]
+                own = np.flatnonzero(group == key)
                 numbers = np.stack([column[own] for column in columns[:n_numbers]])
                 slots = [column[own].astype("int64") for column in columns[n_numbers:]]
-                products[:n_numbers, :n_numbers] += np.triu(numbers @ numbers.T)
-                for (row, values), slot in product(enumerate(numbers), slots):
-                    products[row] += np.bincount(slot, values, size + 1)
-                for first, second in combinations_with_replacement(slots, 2):
-                    np.add.at(products.reshape(-1), first * (size + 1) + second, 1.0)
-        for key, products in sums.items():
-            i, j = np.nonzero(products[:size, :size])
-            yield pa.record_batch({"cell": (key * size + i) * size + j, "total": products[i, j]})
+                i, j, total = map(np.concatenate, zip(*cells(numbers, slots)))
+                products = {"group": np.full(len(i), key, "int32"), "i": i, "j": j, "total": total}
+                yield pa.record_batch(products).filter((i < size) & (j < size) & (total != 0))
 
     return multiply

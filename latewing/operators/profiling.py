@@ -87,16 +87,19 @@ def category_gaps(known: DataFrame, batch: DataFrame, columns: Sequence[str]) ->
     )
 
 
-def crosstab(frame: DataFrame, down: str, across: str) -> DataFrame:
+def crosstab(frame: DataFrame, down: str, across: str, max_headings: int = 100_000) -> DataFrame:
     """The count ``n`` in every cell of a two-way table, empty cells included.
 
-    The values of ``across`` are the table's headings, so that should be the column with few.
+    The values of ``across`` are the table's headings, so that should be the column with few;
+    more than ``max_headings`` are an error.
     """
     present = frame.where(F.col(down).isNotNull() & F.col(across).isNotNull())
-    counts = stage(present.groupBy(down, across).agg(F.count("*").alias("n"))).rows
-    headings = counts.agg(F.collect_set(across)).scalar()
+    counts = stage(present.groupBy(down, across).agg(F.count("*").alias("n")))
+    if counts.n_rows > max_headings and counts.rows.select(across).distinct().count() > max_headings:
+        raise ValueError(f"{across} has more than {max_headings} values.")
+    headings = counts.rows.agg(F.collect_set(across)).scalar()
     return (
-        counts.groupBy(down)
+        counts.rows.groupBy(down)
         .agg(F.map_from_entries(F.collect_list(F.struct(across, "n"))).alias("cells"))
         .withColumn("headings", headings)
         .select(down, F.explode("headings").alias(across), "cells")

@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 
 from latewing.operators.cleaning import complete_flights
 from latewing.operators.ranking import top_ranked
+from latewing.sources import storage
+from latewing.sources.csv_files import read_csv, write_csv
 from latewing.sources.staging import stage
 
 HOLDOUT_EVERY = 5
 N_FOLDS = 5
+TEST_SHARE = 0.2
+SPLIT_SEED = 729
 
 _LOTS = 2**53
 _SPARE_DRAWS = 100
@@ -46,6 +50,23 @@ def random_split(flights: DataFrame, test_share: float, seed: int) -> tuple[Data
     return flights.where(~is_test), flights.where(is_test)
 
 
+def write_split(
+    flights: DataFrame, folder: str, test_share: float = TEST_SHARE, seed: int = SPLIT_SEED
+) -> tuple[DataFrame, DataFrame]:
+    """Write a random split as the CSV folders ``train`` and ``test``, and read both back.
+
+    It fails unless each flight is in exactly one of them.
+    """
+
+    def write_side(side: str, rows: DataFrame) -> DataFrame:
+        write_csv(rows, storage.join(folder, side))
+        return read_csv(rows.sparkSession, storage.join(folder, side), rows.schema, multiline=True)
+
+    train, test = map(write_side, ("train", "test"), random_split(flights, test_share, seed))
+    check_same_flights(flights, train.union(test))
+    return train, test
+
+
 def check_same_flights(source: DataFrame, copy: DataFrame) -> None:
     """Fail unless every id occurs exactly as often in ``copy`` as in ``source``."""
     signed = source.selectExpr("id", "1 AS n").union(copy.selectExpr("id", "-1 AS n"))

@@ -1,11 +1,12 @@
-"""Scores for delay predictions."""
+"""Scores for predictions of delays and of yes-or-no outcomes."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latewing.functions.delays import early_as_zero
+from latewing.operators.ranking import running_totals
 from latewing.operators.trends import varies
 
 SCORES = ("r2", "r2_early_zero", "r2_late_only")
@@ -30,3 +31,24 @@ def delay_scores(actual: str, predicted: str) -> list[Column]:
         r_squared(F.when(truth > 0, truth), guess),
     )
     return [score.alias(name) for name, score in zip(SCORES, scores, strict=True)]
+
+
+def detection_scores(rows: DataFrame, actual: Column, score: Column, threshold: float) -> DataFrame:
+    """One row: ``precision`` and ``recall`` of the scores above a threshold, and the exact ``auc``.
+
+    The area under the ROC curve is the share of positive and negative pairs that the score puts in
+    the right order, with ties counting half. A figure without the rows that it needs is null.
+    """
+    counts = (
+        rows.where(score.isNotNull())
+        .groupBy(score.alias("score"))
+        .agg(F.count_if(actual).alias("positives"), F.count_if(~actual).alias("negatives"))
+    )
+    positives, negatives, flagged = F.col("positives"), F.col("negatives"), F.col("score") > threshold
+    hits = F.sum(F.when(flagged, positives).otherwise(0))
+    in_order = F.sum(positives * (F.col("negatives_so_far") - negatives / 2))
+    return running_totals(counts, ["score"], negatives_so_far=negatives).agg(
+        F.try_divide(hits, F.sum(F.when(flagged, positives + negatives))).alias("precision"),
+        F.try_divide(hits, F.sum(positives)).alias("recall"),
+        F.try_divide(F.try_divide(in_order, F.sum(positives)), F.sum(negatives)).alias("auc"),
+    )

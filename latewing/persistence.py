@@ -100,6 +100,12 @@ def save(spark: SparkSession, value: Storable, folder: str) -> None:
     storage.write_text(spark, storage.join(folder, _MANIFEST), manifest)
 
 
+def replace(spark: SparkSession, value: Storable, folder: str) -> None:
+    """Save to a folder in place of whatever was saved there before."""
+    with storage.replacing(spark, folder) as draft:
+        save(spark, value, draft)
+
+
 def load(spark: SparkSession, folder: str) -> Any:
     """Load what ``save`` wrote. Lookup tables stay on storage until a plan reads them."""
 

@@ -6,18 +6,19 @@ sample deviations or more.
 
 from __future__ import annotations
 
-from dataclasses import astuple
+from dataclasses import astuple, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewing import persistence
 from latewing.models.labels import NORMALIZER_FOLDER, Normalized, Normalizer
+from latewing.models.run import current_normalizer
 from latewing.operators import distribution, hypothesis_tests
 from latewing.operators.likelihood import fit_lognormal
 from latewing.sources import storage
 from latewing.sources.schemas import LABEL
-from latewing.sources.tables import literal_table, read_flights
+from latewing.sources.tables import literal_table, read_flights, tables_version
 
 _BY_POPULATION = ("population",)
 
@@ -65,7 +66,8 @@ def fit_label_normalizer(
     Model jobs that are given the same output folder use it instead of fitting their own.
     """
     schema = "n bigint, power_lambda double, transformed_mean double, transformed_std double"
-    return literal_table(spark, [astuple(_saved_normalizer(spark, data_dir, output_dir))], schema)
+    *parameters, _ = astuple(_saved_normalizer(spark, data_dir, output_dir))
+    return literal_table(spark, [parameters], schema)
 
 
 def normalize_delay_labels(
@@ -73,7 +75,7 @@ def normalize_delay_labels(
 ) -> DataFrame:
     """Apply the saved normalizer to every flight's delay, and turn the result back into minutes.
 
-    A normalizer is fitted first only if the output folder holds none.
+    A normalizer is fitted first only if the output folder holds none for these flights.
     """
     normalizer = _saved_normalizer(spark, data_dir, output_dir)
     return (
@@ -97,7 +99,10 @@ def _populations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _saved_normalizer(spark: SparkSession, data_dir: str, output_dir: str | None) -> Normalizer:
-    folder = storage.join(storage.output_folder(spark, output_dir), NORMALIZER_FOLDER)
-    if not persistence.is_saved(spark, folder):
-        persistence.save(spark, Normalized().fit(read_flights(spark, data_dir)), folder)
-    return persistence.load(spark, folder)
+    folder = storage.output_folder(spark, output_dir)
+    if saved := current_normalizer(spark, data_dir, folder):
+        return saved
+    version, path = tables_version(spark, data_dir, ["flights"]), storage.join(folder, NORMALIZER_FOLDER)
+    fitted = Normalized().fit(read_flights(spark, data_dir))
+    persistence.replace(spark, replace(fitted, fitted_on=version), path)
+    return persistence.load(spark, path)

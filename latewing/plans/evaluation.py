@@ -14,7 +14,7 @@ from latewing.concurrency import concurrently
 from latewing.features.weather import Weather
 from latewing.models.catalog import RECIPES
 from latewing.models.recipe import Recipe
-from latewing.models.run import ModelRun
+from latewing.models.run import TRAINING_TABLES, ModelRun
 from latewing.operators import frequencies as freq
 from latewing.operators.cleaning import complete_flights, is_late
 from latewing.operators.ranking import with_rank
@@ -25,12 +25,15 @@ from latewing.sources import storage
 from latewing.sources.restartable import KeyedTable
 from latewing.sources.schemas import LABEL, schema_of
 from latewing.sources.staging import stage
-from latewing.sources.tables import literal_table, read_flights, with_rows
+from latewing.sources.tables import literal_table, read_flights, tables_version, with_rows
 
 DEFAULT_CONTENDERS = ("final", "weather", "route_mean", "time_of_day", "distance")
 
 _LEADERBOARD = schema_of(
-    recipe=T.StringType(), n_holdout=T.LongType(), **dict.fromkeys(SCORES, T.DoubleType())
+    recipe=T.StringType(),
+    inputs=T.StringType(),
+    n_holdout=T.LongType(),
+    **dict.fromkeys(SCORES, T.DoubleType()),
 )
 
 
@@ -87,22 +90,24 @@ def model_leaderboard(
     """Train and validate recipes by name, and rank all scores kept in the output folder.
 
     Each model is saved under its recipe's name and each score is stored as soon as it is known, so
-    a run that was stopped picks up where it left off.
+    a run that was stopped picks up where it left off. Scores from other input files do not count.
     """
     if unknown := sorted(set(recipes) - RECIPES.keys()):
         raise ValueError(f"Unknown recipes {unknown}; choose among {sorted(RECIPES)}.")
     folder = storage.output_folder(spark, output_dir)
     board = KeyedTable(spark, storage.join(folder, "scores"), _LEADERBOARD, ["recipe"])
-    weather = Weather.read(spark, data_dir)
+    weather, inputs = Weather.read(spark, data_dir), tables_version(spark, data_dir, TRAINING_TABLES)
+    is_current = F.col("inputs") == inputs
 
     def enter(name: str) -> None:
         model_dir = storage.join(folder, "models", name)
         scores = ModelRun(spark, data_dir, RECIPES[name], folder, model_dir, weather).validate()
-        board.upsert(literal_table(spark, [(name, *scores.first())], _LEADERBOARD))
+        board.upsert(literal_table(spark, [(name, inputs, *scores.first())], _LEADERBOARD))
 
-    finished = {row.recipe for row in board.read().collect()}
+    finished = {row.recipe for row in board.read().where(is_current).collect()}
     concurrently(spark, [partial(enter, name) for name in sorted(set(recipes) - finished)])
-    ranked = with_rank(board.read(), [F.desc_nulls_last("r2"), "recipe"], "score_rank")
+    order = [F.desc_nulls_last("r2"), "recipe"]
+    ranked = with_rank(board.read().where(is_current), order, "score_rank")
     return ranked.select("recipe", F.col("score_rank").cast("int"), "n_holdout", *SCORES)
 
 

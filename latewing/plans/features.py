@@ -17,6 +17,7 @@ from latewing.models.catalog import FINAL, TOP_ROUTES
 from latewing.models.run import SUBMISSION_KEYS
 from latewing.operators import profiling, trends
 from latewing.operators.cleaning import complete_flights, known_before_departure
+from latewing.operators.prior_history import with_prior_delays
 from latewing.operators.sampling import is_holdout, training_flights
 from latewing.sources.schemas import LABEL
 from latewing.sources.tables import read_flights, read_schedule
@@ -41,6 +42,16 @@ def schedule_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return PipelineModel(steps).transform(flights).select("id", *columns, schedule.CITY_PAIR)
 
 
+def prior_delay_features(spark: SparkSession, data_dir: str, lag_days: int = 7) -> DataFrame:
+    """Give every flight the delays of its airports, route, carrier and aircraft up to a week before.
+
+    No outcome of a later day gets in, so these features can be had when a flight is planned.
+    """
+    flights = read_flights(spark, data_dir)
+    enriched = with_prior_delays(flights, flights, lag_days)
+    return enriched.select("id", *enriched.columns[len(flights.columns) :])
+
+
 def route_mean_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each flight's route by its mean training delay, for all routes and for the busiest."""
     flights = read_flights(spark, data_dir)

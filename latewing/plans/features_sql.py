@@ -189,3 +189,19 @@ FROM (
 )
 WHERE category IS NOT NULL GROUP BY feature, category HAVING min(side) = max(side)
 """
+
+
+def _prior(name: str, *columns: str) -> str:
+    return f"""(
+        SELECT f.id, count(h.id) AS {name}_prior_n, avg(h.arr_delay) AS {name}_prior_mean,
+            stddev_samp(h.arr_delay) AS {name}_prior_std
+        FROM flights f LEFT JOIN {COMPLETE} h
+            ON {each("f.{0} = h.{0}", columns or [name], " AND ")} AND h.fl_date <= f.fl_date - 7
+        GROUP BY f.id
+    )"""
+
+
+PRIOR_DELAY_FEATURES = f"""
+FROM {_prior("origin")} NATURAL JOIN {_prior("dest")} NATURAL JOIN {_prior("route", "origin", "dest")}
+NATURAL JOIN {_prior("op_unique_carrier")} NATURAL JOIN {_prior("tail_num")}
+"""

@@ -9,7 +9,6 @@ from latewing.functions.delays import early_as_zero
 from latewing.operators import cleaning, sampling
 from latewing.operators.deliveries import LINE_KEY, FlightLoader, audit_lines
 from latewing.sources import schemas, storage
-from latewing.sources.csv_files import read_csv, write_csv
 from latewing.sources.tables import read_flights, read_table
 
 # What a load returns of all flights stored so far; the table itself has every flight column.
@@ -41,7 +40,7 @@ def ingest_flight_files(
 ) -> DataFrame:
     """Load a folder of delivered flight CSV files, setting bad lines aside with their reason.
 
-    Running it again with the same output folder loads only the lines that are not stored yet.
+    Running it again with the same output folder reads only the files that are new or changed.
     """
     loader = FlightLoader(spark, storage.output_folder(spark, output_dir))
     loader.load_files(delivery_dir)
@@ -82,25 +81,16 @@ def split_train_test(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    test_share: float = 0.2,
-    seed: int = 729,
+    test_share: float = sampling.TEST_SHARE,
+    seed: int = sampling.SPLIT_SEED,
 ) -> DataFrame:
     """Divide all flights at random into ``train`` and ``test`` CSV files, and say who went where.
 
     The files are read back to check that each flight is in exactly one of them.
     """
-    flights = read_flights(spark, data_dir)
     folder = storage.output_folder(spark, output_dir)
-
-    def write_side(side: str, rows: DataFrame) -> DataFrame:
-        path = storage.join(folder, side)
-        write_csv(rows, path)
-        written = read_csv(spark, path, schemas.FLIGHTS, multiline=True)
-        return written.withColumn("side", F.lit(side))
-
-    train, test = sampling.random_split(flights, test_share, seed)
-    both = write_side("train", train).unionByName(write_side("test", test))
-    sampling.check_same_flights(flights, both)
+    train, test = sampling.write_split(read_flights(spark, data_dir), folder, test_share, seed)
+    both = train.withColumn("side", F.lit("train")).union(test.withColumn("side", F.lit("test")))
     return both.select("id", "fl_date", "origin_city_name", schemas.LABEL, "side")
 
 

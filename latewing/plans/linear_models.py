@@ -54,9 +54,10 @@ def final_model_submission(
 ) -> DataFrame:
     """Predict every planned flight with the saved final model, and write the submission file.
 
-    The model is trained first only if none is saved in ``model_dir`` or the output folder.
+    A model in ``model_dir`` is applied as it is. Otherwise one is trained first, unless the output
+    folder holds one that was trained on these very tables.
     """
-    return ModelRun(spark, data_dir, FINAL, output_dir, model_dir).submit()
+    return ModelRun(spark, data_dir, FINAL, output_dir, model_dir, retrain=not model_dir).submit()
 
 
 def final_model_coefficients(

@@ -10,10 +10,13 @@ from latewing.operators.cleaning import complete_flights
 from latewing.operators.ranking import running_totals, top_ranked
 from latewing.operators.reshape import rows_of
 from latewing.operators.sampling import is_holdout
+from latewing.operators.trends import varies
 from latewing.sources.schemas import LABEL
+from latewing.sources.staging import stage
 from latewing.sources.tables import read_flights, read_table
 
 _ROUTE = ("origin", "dest")
+_KILOMETERS_PER_MILE = 1.609344
 
 
 def states_covering_half(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +97,45 @@ def carrier_comparison(
     )
 
 
+def fuel_efficiency_vs_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each carrier's fuel per passenger-kilometer, and how that goes with its mean delay.
+
+    Only months with arrivals, passengers and fuel count. Passengers are taken to fly the mean
+    distance of the carrier's flights in that month.
+    """
+    month = ["carrier", "year", "month"]
+
+    def reported(table: str, amount: str) -> DataFrame:
+        reports = read_table(spark, data_dir, table)
+        totals = reports.groupBy("unique_carrier", "report_year", "report_month").sum(amount)
+        return totals.toDF(*month, amount).where(F.col(amount) > 0)
+
+    gallons = F.sum("total_gallons")
+    kilometers = F.sum(F.col("passengers") * F.col("miles") * _KILOMETERS_PER_MILE)
+    carriers = stage(
+        read_flights(spark, data_dir)
+        .where(F.col(LABEL).isNotNull())
+        .groupBy("op_unique_carrier", F.year("fl_date"), F.month("fl_date"))
+        .agg(F.avg(LABEL), F.avg("distance"))
+        .toDF(*month, "delay", "miles")
+        .join(reported("passengers", "passengers"), month)
+        .join(reported("fuel_consumption", "total_gallons"), month)
+        .groupBy("carrier")
+        .agg(
+            F.count("*").cast("int").alias("n_months"),
+            gallons.alias("total_gallons"),
+            kilometers.alias("passenger_km"),
+            F.try_divide(gallons, kilometers).alias("gallons_per_passenger_km"),
+            F.avg("delay").alias("mean_monthly_delay"),
+        )
+    ).rows
+
+    x, y = "mean_monthly_delay", "gallons_per_passenger_km"
+    r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    correlation = carriers.dropna(subset=[y]).agg(F.when(varies(x) & varies(y), r)).first()[0]
+    return carriers.withColumn("delay_fuel_r", F.lit(correlation).cast("double"))
+
+
 def top_routes_report(spark: SparkSession, data_dir: str, n_routes: int = 100) -> DataFrame:
     """List the busiest training routes, and show whether their mean delay holds in the holdout."""
     train, holdout = F.when(~is_holdout(), F.col(LABEL)), F.when(is_holdout(), F.col(LABEL))

@@ -61,3 +61,28 @@ SELECT (row_number() OVER (ORDER BY count(*) DESC, origin, dest))::INT AS route_
     count(*) AS n_estimate, (sum(count(*)) OVER ())::BIGINT AS n_total
 FROM flights WHERE arr_delay IS NOT NULL GROUP BY origin, dest QUALIFY route_rank <= 100
 """
+
+FUEL_EFFICIENCY_VS_DELAY = """
+WITH months AS (
+    FROM (
+        SELECT op_unique_carrier AS unique_carrier, year(fl_date) AS report_year,
+            month(fl_date) AS report_month, avg(arr_delay) AS delay, avg(distance) AS miles
+        FROM flights WHERE arr_delay IS NOT NULL GROUP BY ALL
+    ) NATURAL JOIN (
+        SELECT unique_carrier, report_year, report_month, sum(passengers) AS people
+        FROM passengers GROUP BY ALL
+    ) NATURAL JOIN (
+        SELECT unique_carrier, report_year, report_month, sum(total_gallons) AS gallons
+        FROM fuel_consumption GROUP BY ALL
+    )
+    WHERE people > 0 AND gallons > 0
+), carriers AS (
+    SELECT unique_carrier AS carrier, count(*)::INT AS n_months, sum(gallons) AS total_gallons,
+        sum(people * miles * 1.609344) AS passenger_km,
+        total_gallons / nullif(passenger_km, 0) AS gallons_per_passenger_km,
+        avg(delay) AS mean_monthly_delay
+    FROM months GROUP BY unique_carrier
+)
+SELECT *, nullif(corr(mean_monthly_delay, gallons_per_passenger_km) OVER (), 'NaN') AS delay_fuel_r
+FROM carriers
+"""

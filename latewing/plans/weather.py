@@ -69,8 +69,8 @@ def attach_event_weather(
     spark: SparkSession, data_dir: str, roll_overnight: bool = False
 ) -> DataFrame:
     """Give every flight the weather at its origin on departure and its destination on arrival."""
-    timeline = event_weather.weather_timeline(read_table(spark, data_dir, "weather_events"))
-    flights = read_flights(spark, data_dir)
+    flights, events = read_flights(spark, data_dir), read_table(spark, data_dir, "weather_events")
+    timeline = event_weather.weather_timeline(event_weather.events_around(events, flights))
     enriched = event_weather.with_event_weather(flights, timeline, roll_overnight)
     return enriched.select("id", *event_weather.EVENT_WEATHER_COLUMNS)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from latewing.functions.sql_text import quoted
+from latewing.sources import storage
 from latewing.sources.schemas import HEADER_ALIASES
 
 # A Unicode noncharacter. With it as the null marker, a bare empty field is still null while a
@@ -15,14 +16,15 @@ _NEVER_A_VALUE = chr(0xFFFF)
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files with headers, doubling inner quotes and keeping spaces."""
-    frame.write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
-        path,
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    """Write or replace a folder of CSV files with headers, doubling quotes and keeping spaces."""
+    with storage.replacing(frame.sparkSession, path) as draft:
+        frame.write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
+            draft,
+            header=True,
+            escape='"',
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+        )
 
 
 def read_csv(

@@ -11,7 +11,7 @@ import re
 import threading
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,10 +99,10 @@ class KeyedTable(AppendTable):
             if len(self._live_folders()) > self.snapshot_every:
                 self._write(self.read(), "snapshot")
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
+    def read(self, among: Column | None = None) -> DataFrame:
+        """The current row of every key, or of the keys that meet a condition."""
         folders = self._live_folders()
-        rows = self._scan(folders)
+        rows = self._scan(folders) if among is None else self._scan(folders).where(among)
         if len(folders) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")

@@ -19,7 +19,7 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 @dataclass(frozen=True)
 class StagedTable:
-    """A written table with its size; ``n_bytes`` counts numbers and text, but not nested values."""
+    """A written table with its size; ``n_bytes`` counts numbers, text and the lengths of arrays."""
 
     rows: DataFrame
     n_rows: int
@@ -73,4 +73,9 @@ def _row_bytes(schema: T.StructType) -> Column:
         for field in schema
         if isinstance(field.dataType, T.StringType)
     ]
-    return F.expr(" + ".join([fixed, *texts]))
+    arrays = [
+        f"{_BYTES_PER_FIELD}L * coalesce(array_size({quoted(field.name)}), 0)"
+        for field in schema
+        if isinstance(field.dataType, T.ArrayType)
+    ]
+    return F.expr(" + ".join([fixed, *texts, *arrays]))

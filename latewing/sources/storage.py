@@ -1,7 +1,7 @@
 """Folders and small files on the storage that the whole cluster shares.
 
 Paths go through Hadoop's file system layer, so ``hdfs://`` and object-store URIs work like local
-paths. Nothing here overwrites or deletes a path that it was given.
+paths. Nothing here deletes a path that it was given: what is replaced is kept beside its successor.
 """
 
 from __future__ import annotations
@@ -10,11 +10,19 @@ import posixpath
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 join = posixpath.join
 
+# Where earlier versions of replaced output go. Spark's readers skip names with an underscore.
+REPLACED_FOLDER = "_replaced"
+
+_SCRATCH_PARENT: ContextVar[str | None] = ContextVar("scratch_parent", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
@@ -94,15 +102,51 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise OSError(f"Could not create {path}")
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a fresh path to write to, which takes the place of ``path`` once the block succeeds.
+
+    A failed write leaves ``path`` as it was. An earlier version moves to ``REPLACED_FOLDER`` beside
+    it, where it stays until its owner expires it.
+    """
+    system, location = _locate(spark, path)
+    parent, name = posixpath.split(path.rstrip("/"))
+    draft = join(parent, unique_name("_draft"))
+    try:
+        yield draft
+        if system.exists(location):
+            _, kept = _locate(spark, join(parent, REPLACED_FOLDER, unique_name(name)))
+            system.mkdirs(kept.getParent())
+            if not system.rename(location, kept):
+                raise OSError(f"Could not set {path} aside")
+        if not system.rename(_locate(spark, draft)[1], location):
+            raise OSError(f"Could not create {path}")
+    finally:
+        system.delete(_locate(spark, draft)[1], True)
+
+
 def new_scratch_folder(spark: SparkSession) -> str:
     """Make a folder on shared storage that is removed again when the application ends."""
-    folder = join(shared_folder(spark), unique_name("latewing-scratch"))
+    folder = join(_SCRATCH_PARENT.get() or shared_folder(spark), unique_name("latewing-scratch"))
     system, location = _locate(spark, folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
     return folder
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this thread makes inside the block as soon as it ends."""
+    folder = new_scratch_folder(spark)
+    outer = _SCRATCH_PARENT.set(folder)
+    try:
+        yield
+    finally:
+        _SCRATCH_PARENT.reset(outer)
+        system, location = _locate(spark, folder)
+        system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

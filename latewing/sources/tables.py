@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -21,10 +21,28 @@ from latewing.sources.staging import stage
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the data folder holds the table in either format."""
-    return any(
-        storage.exists(spark, storage.join(data_dir, f"{name}.{kind}"))
-        for kind in ("parquet", "csv")
-    )
+    return bool(_table_paths(spark, data_dir, [name]))
+
+
+def tables_version(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str:
+    """A digest of the names, sizes and times of the tables' files; no file is opened."""
+    files = list_files(spark, _table_paths(spark, data_dir, names))
+    return files.agg(F.hex(F.zeroifnull(files_digest()))).first()[0]
+
+
+def list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of all files at or below the paths."""
+    return spark.read.load(paths, "binaryFile", recursiveFileLookup=True).drop("content")
+
+
+def files_digest() -> Column:
+    """Aggregate over ``list_files``: a number that changes when a file comes, goes or changes."""
+    return F.bit_xor(F.xxhash64(F.substring_index("path", "/", -1), "length", "modificationTime"))
+
+
+def _table_paths(spark: SparkSession, data_dir: str, names: Iterable[str]) -> list[str]:
+    paths = (storage.join(data_dir, f"{n}.{kind}") for n in names for kind in ("parquet", "csv"))
+    return [path for path in paths if storage.exists(spark, path)]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,9 +63,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def write_table(frame: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Write a new Parquet table to a folder, and return its rows as stored."""
+    """Write or replace a Parquet table in a folder, and return its rows as stored."""
     path = storage.join(data_dir, f"{name}.parquet")
-    frame.write.parquet(path)
+    with storage.replacing(frame.sparkSession, path) as draft:
+        frame.write.parquet(draft)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

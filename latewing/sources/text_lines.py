@@ -2,28 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewing.operators.lookup import attach
 from latewing.operators.ranking import running_totals
 from latewing.sources import storage
 from latewing.sources.staging import stage
+from latewing.sources.tables import files_digest, list_files
+
+
+def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``file_name`` in a folder, with a ``version`` that changes when it does; none is opened."""
+    files = list_files(spark, [folder]).groupBy(_file_name(spark, folder))
+    return files.agg(files_digest().alias("version"))
 
 
-def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per line of each file: ``file_name``, ``line_no`` from 1, and ``raw_line``.
+def read_numbered_lines(
+    spark: SparkSession, folder: str, names: Sequence[str] | None = None
+) -> DataFrame:
+    """A row per line of the named files, or of all: ``file_name``, ``line_no`` from 1, and ``raw_line``.
 
     A subfolder stands for one file that was delivered in pieces, which follow each other in name
     order. Tasks number the lines of their own block, and the blocks' line counts then give each
     block its offset, so the text itself is never shuffled.
     """
-    depth = storage.absolute_path(spark, folder).rstrip("/").count("/")
-    uri_path = F.parse_url(F.col("_metadata.file_path"), F.lit("PATH"))
-    entry = F.split_part(uri_path, F.lit("/"), F.lit(depth + 2))
+    # Spark takes a path for a pattern, so the special characters of a name are escaped.
+    paths = [storage.join(folder, re.sub(r"[][*?{}\\]", r"\\\g<0>", name)) for name in names or ()]
     lines = stage(
-        spark.read.text(folder, recursiveFileLookup=True).select(
-            F.url_decode(F.replace(entry, F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        spark.read.text(paths or folder, recursiveFileLookup=True).select(
+            _file_name(spark, folder),
             F.col("_metadata.file_path").alias("piece"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("position"),
@@ -40,3 +51,11 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     return attach(lines, stage(offsets), on=["piece", "block"], take=["offset"]).select(
         "file_name", (F.col("position") + F.col("offset")).alias("line_no"), "raw_line"
     )
+
+
+def _file_name(spark: SparkSession, folder: str) -> Column:
+    """The name of the folder's entry that a scanned row comes from."""
+    depth = storage.absolute_path(spark, folder).rstrip("/").count("/")
+    uri_path = F.parse_url(F.col("_metadata.file_path"), F.lit("PATH"))
+    entry = F.split_part(uri_path, F.lit("/"), F.lit(depth + 2))
+    return F.url_decode(F.replace(entry, F.lit("+"), F.lit("%2B"))).alias("file_name")

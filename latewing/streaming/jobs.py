@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from latewing.features.weather import Weather
 from latewing.functions.clock import scheduled_epoch_minutes, scheduled_times
 from latewing.models.catalog import FINAL
 from latewing.models.recipe import PREDICTION
@@ -23,6 +24,7 @@ from latewing.operators.event_weather import (
     weather_timeline,
 )
 from latewing.operators.reshape import rows_of
+from latewing.sources.restartable import KeyedTable
 from latewing.sources.schemas import LABEL, schema_of
 from latewing.sources.staging import stage
 from latewing.sources.tables import read_schedule, stream_table, with_schedule_date
@@ -41,11 +43,20 @@ _SLOT_WEATHER = schema_of(
 def stream_score_schedule(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Predict planned flights as they arrive, with the saved final model and the weather so far."""
-    run = ModelRun(spark, data_dir, FINAL, output_dir, model_dir)
+    """Predict planned flights as they arrive, with the saved final model and the weather so far.
+
+    A restart keeps the model. Each batch is joined to the weather of its own days only.
+    """
+    run = ModelRun(spark, data_dir, FINAL, output_dir, model_dir, retrain=False)
+    # Training has made its weather ready for all years, so the batches get their own.
+    model, weather = run.model, Weather.read(spark, data_dir)
     planned = with_schedule_date(stream_table(spark, data_dir, "flight_schedule"))
-    predictions = run.model.predict(planned, run.weather).select(*SUBMISSION_KEYS, PREDICTION)
-    return append_available(predictions, run.folder)
+    schema = planned.select(*SUBMISSION_KEYS).schema.add(PREDICTION, T.DoubleType())
+
+    def predict(batch: DataFrame) -> DataFrame:
+        return model.predict(batch, weather.around(batch))
+
+    return append_available(planned, predict, schema, run.folder)
 
 
 def stream_schedule_weather(
@@ -62,8 +73,14 @@ def stream_schedule_weather(
     planned = schedule.select(rows_of([*_SLOT, "minute"], ends))
     slots = stage(planned.groupBy(*_SLOT, "minute").agg(F.count("*").alias("n_flights"))).rows
 
-    def merge(events: DataFrame, stored: DataFrame) -> DataFrame:
-        covered = covered_by_events(slots, weather_timeline(events_around(events, schedule)))
+    def merge(events: DataFrame, table: KeyedTable) -> DataFrame:
+        timeline = weather_timeline(events_around(events, schedule))
+        first, last = timeline.rows.agg(F.min("day"), F.max("day") + 1).first()
+        since, until = (F.date_from_unix_date(F.lit(d)).cast("timestamp_ntz") for d in (first, last))
+        # Both scans skip whatever lies outside the batch's days.
+        on_these_days = F.col("local_time").between(since, until)
+        covered = covered_by_events(slots.where(on_these_days), timeline)
+        stored = table.read(among=on_these_days)
         earlier = stored.select(*_SLOT, F.struct(*WEATHER_VALUES).alias("earlier"))
         worst = {name: F.greatest(name, f"earlier.{name}") for name in WEATHER_VALUES}
         return covered.join(earlier, list(_SLOT), "left").withColumns(worst)

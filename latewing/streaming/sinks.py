@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from latewing.sources import storage
 from latewing.sources.restartable import KeyedTable
+from latewing.sources.tables import literal_table, write_table
 
 
 def upsert_available(totals: DataFrame, keys: Sequence[str], output_dir: str | None) -> DataFrame:
@@ -26,30 +27,49 @@ def upsert_available(totals: DataFrame, keys: Sequence[str], output_dir: str | N
 
 def merge_available(
     stream: DataFrame,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    merge: Callable[[DataFrame, KeyedTable], DataFrame],
     schema: StructType,
     keys: Sequence[str],
     output_dir: str | None,
 ) -> DataFrame:
-    """Upsert ``merge(batch, stored rows)`` for each batch, and return the table's rows.
+    """Upsert ``merge(batch, table)`` for each batch, and return the table's rows.
 
     A batch may be replayed after a failure, so merging it twice must equal merging it once.
     """
     spark = stream.sparkSession
     folder = storage.output_folder(spark, output_dir)
     table = KeyedTable(spark, storage.join(folder, "table"), schema, keys)
-    writer = stream.writeStream.outputMode("update")
-    _drain(writer.foreachBatch(lambda batch, _: table.upsert(merge(batch, table.read()))), folder)
+
+    def upsert(batch: DataFrame, _: int) -> None:
+        with storage.short_lived_scratch(spark):
+            table.upsert(merge(batch, table))
+
+    _drain(stream.writeStream.outputMode("update").foreachBatch(upsert), folder)
     return table.read()
 
 
-def append_available(rows: DataFrame, output_dir: str | None) -> DataFrame:
-    """Append a stream's new rows to a Parquet table exactly once, and return all its rows."""
-    spark = rows.sparkSession
+def append_available(
+    stream: DataFrame,
+    enrich: Callable[[DataFrame], DataFrame],
+    schema: StructType,
+    output_dir: str | None,
+) -> DataFrame:
+    """Append ``enrich(batch)`` to a Parquet table exactly once per batch, and return all its rows.
+
+    Each batch has a folder of its own, which a replay after a failure replaces.
+    """
+    spark = stream.sparkSession
     folder = storage.output_folder(spark, output_dir)
     path = storage.join(folder, "table")
-    _drain(rows.writeStream.format("parquet").option("path", path), folder)
-    return spark.read.schema(rows.schema).parquet(path)
+
+    def append(batch: DataFrame, number: int) -> None:
+        with storage.short_lived_scratch(spark):
+            write_table(enrich(batch).select(*schema.names), path, f"batch-{number:010d}")
+
+    _drain(stream.writeStream.foreachBatch(append), folder)
+    if not storage.exists(spark, path):
+        return literal_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
 
 
 def _drain(writer: DataStreamWriter, folder: str) -> None:

@@ -80,9 +80,9 @@ class PowerTransform:
         return np.sign(raw) * ((1 + exponent * abs(raw)) ** (1 / exponent) - 1)
 
 
-def standardize(x: pd.DataFrame) -> pd.DataFrame:
-    """Fill and scale by the training rows, whose ids are not divisible by 5."""
-    trains = x.index % 5 != 0
+def standardize(x: pd.DataFrame, trains=None) -> pd.DataFrame:
+    """Fill and scale by the training rows, by default those whose ids are not divisible by 5."""
+    trains = x.index % 5 != 0 if trains is None else trains
     x = x.astype(float).fillna(x[trains].mean())
     deviations = x[trains].std(ddof=0).where(x[trains].nunique() > 1, np.inf)
     return (x - x[trains].mean()) / deviations

@@ -87,6 +87,11 @@ def test_only_whole_valid_answers_have_conditions(spark):
         good + " and more",
         good + "}",
         good + "]}",
+        good + '],"x":[1',
+        good + '],"closed":true}',
+        good + ',"seal"]',
+        good[:-1] + ', "more": tru}',
+        '{"days": ["{\\"conditions\\": \\"Clear\\"}"]}',
         good + good,
         f"{good},{good}",
         good + ', "more": 1',
@@ -102,6 +107,7 @@ def test_only_whole_valid_answers_have_conditions(spark):
     ]
     usable = {
         good: "Clear",
+        '{"days": [{"a": 1, "a": 2, "conditions": "Fog"}, {"b": 1, "b": 2}]}': "Fog",
         f"\n {good}\n": "Clear",
         '{"days": [{"conditions": " l\\u00e9g\\u00e8re "}, 3]}': " légère ",
         '{"a": 1, "a": 2, "days": [{"conditions": "null"}]}': "null",
@@ -118,6 +124,8 @@ def test_csv_lines_split_at_unquoted_commas(spark):
         'a,"b,c",,"say ""hi""", d ,""': ["a", "b,c", None, 'say "hi"', " d ", None],
         ",": [None, None],
         f'"{long}",z': [long.replace('""', '"'), "z"],
+        'a,say "hi" now,c': ["a", 'say "hi" now', "c"],
+        'a,say "hi now,c': None,
         'a,"open': None,
         'a,"b"c': None,
     }

@@ -77,6 +77,25 @@ def test_a_rerun_after_a_stop_loads_no_line_twice(spark, delivery, tmp_path, mon
     assert FlightLoader(spark, str(tmp_path)).quarantine.read().count() == 14
 
 
+def test_a_later_load_reads_only_new_and_changed_files(spark, delivery, tmp_path, monkeypatch):
+    loads, store = [], FlightLoader._store
+
+    def watched(loader, lines, begun):
+        loads.append(({name for (name,) in rows(lines, "file_name")}, begun))
+        store(loader, lines, begun)
+
+    def load():
+        return ingestion.ingest_flight_files(spark, str(delivery), str(tmp_path)).count()
+
+    monkeypatch.setattr(FlightLoader, "_store", watched)
+    assert (load(), load()) == (2, 2)
+    (delivery / "two [*].csv").write_text(DELIVERY)
+    assert load() == 4
+    (delivery / "one.csv").write_text(DELIVERY + "BBB,AAA,1,2,2019-01-02,A,1\n")
+    assert load() == 5
+    assert loads == [({"one.csv"}, []), ({"two [*].csv"}, []), ({"one.csv"}, ["one.csv"])]
+
+
 def test_the_split_is_whole_fair_and_faithful(spark, messy_dir, tmp_path):
     sides = ingestion.split_train_test(spark, messy_dir, str(tmp_path)).toPandas()
     sides["month"], sides["all"] = [day.month for day in sides.fl_date], 0

@@ -28,6 +28,8 @@ from latewing.plans import (
     weather_effects_sql,
     weather_sql,
 )
+from latewing.sources.csv_files import write_csv
+from latewing.sources.tables import read_table
 from latewing.streaming import jobs as streams
 from latewing.streaming import jobs_sql as streams_sql
 from tests.comparing import assert_matches_sql, plan_of
@@ -46,6 +48,7 @@ STATEMENTS = {
     weather.flights_with_daily_weather: weather_sql.FLIGHTS_WITH_DAILY_WEATHER,
     weather.attach_daily_weather: weather_sql.ATTACH_DAILY_WEATHER,
     features.schedule_time_features: features_sql.SCHEDULE_TIME_FEATURES,
+    features.prior_delay_features: features_sql.PRIOR_DELAY_FEATURES,
     features.route_mean_encoding: features_sql.ROUTE_MEAN_ENCODING,
     features.route_mean_trend: features_sql.ROUTE_MEAN_TREND,
     features.delay_by_route_mean: features_sql.DELAY_BY_ROUTE_MEAN,
@@ -76,6 +79,7 @@ STATEMENTS = {
     traffic.states_covering_half: traffic_sql.STATES_COVERING_HALF,
     traffic.busiest_airports: traffic_sql.BUSIEST_AIRPORTS,
     traffic.carrier_comparison: traffic_sql.CARRIER_COMPARISON,
+    traffic.fuel_efficiency_vs_delay: traffic_sql.FUEL_EFFICIENCY_VS_DELAY,
     traffic.top_routes_report: traffic_sql.TOP_ROUTES_REPORT,
     traffic.approx_top_routes: traffic_sql.MOST_FLOWN_ROUTES,
     profiles.profile_flight_columns: profiles_sql.PROFILE_FLIGHT_COLUMNS,
@@ -96,6 +100,7 @@ JOIN_OR_RANK = (
     ingestion.audit_flight_files,
     weather.attach_event_weather,
     weather.attach_daily_weather,
+    features.prior_delay_features,
     features.route_mean_encoding,
     features.traffic_encoding,
     features.group_stats_features,
@@ -123,3 +128,10 @@ def test_job_matches_sql(spark, small_dir, messy_dir, awkward_dir, empty_dir, jo
 @pytest.mark.parametrize("job", JOIN_OR_RANK)
 def test_job_matches_sql_when_nothing_is_small(spark, messy_dir, job):
     assert_matches_sql(job(spark, messy_dir), messy_dir, STATEMENTS[job])
+
+
+def test_jobs_match_sql_when_their_tables_are_csv_files(spark, awkward_dir, tmp_path):
+    for name in ("flights", "weather_events", "passengers", "fuel_consumption"):
+        write_csv(read_table(spark, awkward_dir, name), str(tmp_path / f"{name}.csv"))
+    for job in (weather.prepare_weather_events, traffic.carrier_comparison):
+        assert_matches_sql(job(spark, str(tmp_path)), awkward_dir, STATEMENTS[job])

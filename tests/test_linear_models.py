@@ -1,21 +1,29 @@
 """Every linear recipe against a brute-force fit that refits for each fold and penalty."""
 
 import json
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from latewing import persistence
+from latewing.concurrency import concurrently
 from latewing.features.indicators import OneHot
-from latewing.features.schedule import Calendar
+from latewing.features.schedule import Calendar, Derive
+from latewing.features.weather import Weather
+from latewing.models import normal_equations
+from latewing.models.catalog import RECIPES
 from latewing.models.linear import LeastSquares, Ridge
 from latewing.models.recipe import Recipe
+from latewing.models.run import SUBMISSION_KEYS
 from latewing.operators import moments
 from latewing.plans import features_sql, linear_models
-from latewing.sources.tables import read_flights
+from latewing.sources.csv_files import read_csv
+from latewing.sources.tables import read_flights, read_schedule
 from tests import brute_force, samples
 from tests.brute_force import standardize
-from tests.comparing import rows
+from tests.comparing import assert_same_table, rows
 
 ALPHAS = [10.0**exponent for exponent in range(-6, 7)]
 SCHEDULE = ["crs_dep_time", "crs_arr_time", "crs_elapsed_time", "distance"]
@@ -211,12 +219,55 @@ def test_folds_without_two_labels_are_skipped(spark, in_minutes):
     assert len(train_on(spark, ridge, three_folds).best.scores) == 1
 
 
-def test_a_model_too_wide_for_moments_comes_out_the_same(spark, tiny_dir, monkeypatch):
-    steps = (Calendar(), OneHot(("haul", "month")))
-    recipe = Recipe("wide", Ridge((100.0, 1000.0)), steps, features=("distance", "hour"))
-    exact = recipe.train(read_flights(spark, tiny_dir)).regressor
+@pytest.mark.parametrize("regressor", [LeastSquares(), Ridge((1e-9,))])
+def test_the_unit_of_a_feature_changes_no_prediction(spark, tiny_dir, regressor):
+    flights = read_flights(spark, tiny_dir)
+
+    def predictions(factor):
+        steps = (Calendar(), Derive("stretched", f"distance * {factor}"))
+        recipe = Recipe("units", regressor, steps, ("stretched", "hour", "haul"), standardize=False)
+        return rows(recipe.train(flights).predict(flights), "id", "predicted_delay")
+
+    np.testing.assert_allclose(predictions(1), predictions(1_000_000), atol=1e-6)
+
+
+def assert_same_fit(found, exact):
+    for ours, theirs in zip(found.trials, exact.trials, strict=True):
+        assert ours.scores == pytest.approx(theirs.scores, abs=1e-6)
+    assert found.training_r2 == pytest.approx(exact.training_r2, abs=1e-9)
+    assert found.slot_weights == pytest.approx(exact.slot_weights, abs=1e-6)
+
+
+def test_a_model_too_wide_for_a_dense_matrix_comes_out_the_same(spark, small_dir, monkeypatch):
+    inputs = read_flights(spark, small_dir), Weather.read(spark, small_dir)
+    exact = RECIPES["one_hot_ridge"].train(*inputs).regressor
     monkeypatch.setattr(moments, "MAX_WIDTH", 5)
-    iterative = recipe.train(read_flights(spark, tiny_dir)).regressor
-    assert iterative.best.scores == pytest.approx(exact.best.scores, abs=1e-5)
-    assert iterative.training_r2 == pytest.approx(exact.training_r2, abs=1e-5)
-    assert iterative.slot_weights == pytest.approx(exact.slot_weights, abs=1e-2)
+    assert_same_fit(RECIPES["one_hot_ridge"].train(*inputs).regressor, exact)
+
+
+def test_sums_too_many_to_collect_give_the_same_model_or_an_error(spark, tiny_dir, monkeypatch):
+    recipe = Recipe("wide", Ridge((10.0,)), (Calendar(), OneHot(("haul",))), ("distance", "hour"))
+    exact = recipe.train(read_flights(spark, tiny_dir)).regressor
+    for limit in ("MAX_LOCAL_BYTES", "MAX_WIDTH"):
+        monkeypatch.setattr(moments, limit, 0)
+        assert_same_fit(recipe.train(read_flights(spark, tiny_dir)).regressor, exact)
+    monkeypatch.setattr(normal_equations, "MAX_ITERATIONS", 2)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        recipe.train(read_flights(spark, tiny_dir))
+
+
+def test_the_applied_models_write_their_prediction_of_every_planned_flight(
+    spark, awkward_dir, tmp_path
+):
+    schedule, weather = read_schedule(spark, awkward_dir), Weather.read(spark, awkward_dir)
+
+    def check(name):
+        getattr(linear_models, f"{name}_model")(spark, awkward_dir, str(tmp_path / name))
+        model = persistence.load(spark, str(tmp_path / name / "model"))
+        expected = model.predict(schedule, weather).select(*SUBMISSION_KEYS, "predicted_delay")
+        written = read_csv(spark, str(tmp_path / name / "submission"), expected.schema)
+        assert_same_table(written.toArrow(), expected.toArrow())
+
+    names = ["distance_baseline", "airport_size", "time_of_day", "time_of_day_normalized"]
+    names += ["one_hot_ridge", "late_only_distance", "late_only_weather", "late_only_one_hot_ridge"]
+    concurrently(spark, [partial(check, name) for name in names])

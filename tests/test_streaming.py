@@ -3,13 +3,14 @@
 import pyarrow.parquet as pq
 import pytest
 
-from latewing.models.recipe import Recipe
+from latewing.models.recipe import DelayModel, Recipe
 from latewing.plans import linear_models
+from latewing.sources import storage
 from latewing.sources.restartable import KeyedTable
 from latewing.sources.schemas import TABLES
 from latewing.streaming import jobs, jobs_sql
 from tests import samples
-from tests.comparing import assert_matches_sql, assert_same_table
+from tests.comparing import assert_matches_sql, assert_same_table, plan_of
 
 
 class Feed:
@@ -91,3 +92,25 @@ def test_streamed_predictions_equal_the_submission(spark, tiny_dir, tmp_path, mo
             feed.deliver(part)
         streamed = jobs.stream_score_schedule(spark, feed.data_dir, output_dir, model_dir)
     assert_same_table(streamed.toArrow(), submission.toArrow())
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_batch_joins_its_own_days_with_salt_and_leaves_no_scratch(spark, tmp_path, monkeypatch):
+    data_dir = samples.write_tables(
+        tmp_path,
+        flights=[samples.flight(1)],
+        flight_schedule=[samples.planned(mkt_carrier_fl_num=number) for number in range(99)],
+        weather_events=[samples.event("2018-01-01 00:00", "2021-01-01 00:00")],
+    )
+    batches, predict = [], DelayModel.predict
+
+    def watched(model, batch, weather):
+        predictions = predict(model, batch, weather)
+        batches.append((weather.timeline(), plan_of(predictions)))
+        return predictions
+
+    monkeypatch.setattr(DelayModel, "predict", watched)
+    assert jobs.stream_score_schedule(spark, data_dir).count() == 99
+    [(timeline, plan)] = batches
+    assert timeline.n_rows < 10 and "_salt" in plan
+    assert not storage.exists(spark, timeline.rows.inputFiles()[0])

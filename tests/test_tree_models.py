@@ -1,13 +1,17 @@
 """Tree ensembles: cutting back, tuning, and accuracy on held-out flights."""
 
 import json
+from itertools import product
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from latewing import persistence
 from latewing.features.indicators import OneHot
 from latewing.models import tuning
-from latewing.models.pruning import Node, leaf_values
+from latewing.models.catalog import RECIPES
+from latewing.models.pruning import cut_back
 from latewing.models.recipe import Recipe
 from latewing.models.regressor import Trial
 from latewing.models.trees import Boosting, Forest
@@ -15,17 +19,26 @@ from latewing.plans import tree_models
 from latewing.plans.common_sql import COMPLETE
 from latewing.sources.tables import read_flights
 from tests import brute_force, samples
-from tests.comparing import rows
+from tests.comparing import evaluate, rows
 
-TREE = {
-    0: Node(5, 8, gain=100, left=1, right=4),
-    1: Node(-2, 4, gain=4, left=2, right=3),
-    2: Node(-3, 2, 0, -1, -1),
-    3: Node(-1, 2, 0, -1, -1),
-    4: Node(12, 4, gain=16, left=5, right=6),
-    5: Node(10, 2, 0, -1, -1),
-    6: Node(14, 2, 0, -1, -1),
-}
+
+class Node:
+    def __init__(self, value, size, gain=0, split=None):
+        self.value, self.size, self.gain, self.split = value, size, gain, split
+        self.is_leaf = split is None
+
+
+LOW = Node(-2, 4, gain=4, split=(0, 1, Node(-3, 2), Node(-1, 2)))
+HIGH = Node(12, 4, gain=16, split=(0, 3, Node(10, 2), Node(14, 2)))
+TREE = Node(5, 8, gain=100, split=(0, 2, LOW, HIGH))
+
+
+def fitted_values(spark, regressor, changes, **options):
+    """What a model that is trained on a few flights predicts for each of them."""
+    flights = [samples.flight(id, **own) for id, own in enumerate(changes)]
+    table = samples.table(spark, "flights", flights)
+    model = Recipe("test", regressor, keep_holdout=False, **options).train(table)
+    return [value for _, value in rows(model.predict(table), "id", "predicted_delay")]
 
 
 @pytest.mark.parametrize(
@@ -38,8 +51,8 @@ TREE = {
         ({"penalty": 4}, [-1, 0, 8, 12]),
     ],
 )
-def test_cutting_back_keeps_the_best_splits(limits, expected):
-    assert leaf_values(TREE, **limits) == expected
+def test_cutting_back_keeps_the_best_splits(spark, limits, expected):
+    assert evaluate(spark, F.expr(cut_back(TREE, ["x"], **limits)), "int", [1, 2, 3, 4]) == expected
 
 
 def test_searches_find_the_best_setting():
@@ -47,12 +60,22 @@ def test_searches_find_the_best_setting():
         return [Trial(s, (-abs(s["a"] - 4) - abs(s["b"]) - abs(s["c"] - 1),)) for s in settings]
 
     grid = {"a": range(5), "b": range(5), "c": range(2)}
-    for in_turn, n_trials in (((), 50), (("a", "b"), 18)):
-        trials = tuning.search(grid, evaluate, in_turn)
+    for search, n_trials in ((tuning.search, 50), (tuning.search_in_turn, 10)):
+        trials = search(grid, evaluate)
         assert len(trials) == n_trials
         assert tuning.best_trial(trials).setting == {"a": 4, "b": 0, "c": 1}
 
 
+def test_the_whole_grid_finds_a_combination_that_tuning_in_turn_misses():
+    def evaluate(settings):
+        return [Trial(s, (s["max_depth"] == 5 and s["learning_rate"] == 0.1,)) for s in settings]
+
+    grid = RECIPES["subsampled_boosting"].regressor.grid()
+    whole, in_turn = (search(grid, evaluate) for search in (tuning.search, tuning.search_in_turn))
+    assert (len(whole), tuning.best_trial(whole).mean_score) == (300, 1)
+    assert (len(in_turn), tuning.best_trial(in_turn).mean_score) == (14, 0)
+
+
 def test_a_forest_cut_back_scores_like_one_grown_that_small(spark, tiny_dir):
     def first_scores(**grid):
         model = Recipe("forest", Forest(n_trees=3, **grid)).train(read_flights(spark, tiny_dir))
@@ -60,31 +83,60 @@ def test_a_forest_cut_back_scores_like_one_grown_that_small(spark, tiny_dir):
 
     grown = first_scores(max_depth=(2,), max_leaves=(None, 3))
     assert len(grown) == 5
-    assert first_scores(max_depth=(2, None)) == pytest.approx(grown)
+    assert first_scores(max_depth=(2, 5)) == pytest.approx(grown)
 
 
-def test_boosting_takes_the_stated_share_of_each_residual(spark):
-    corners = [(0, 0), (0, 1), (1, 0), (1, 1)]
-    flights = [
-        samples.flight(id, distance=big, crs_elapsed_time=small, arr_delay=100 * big + 20 * small)
-        for id, (big, small) in enumerate(corners, 1)
-    ]
-    table = samples.table(spark, "flights", flights)
-    model = Recipe("two", Boosting(n_trees=2, max_depth=(1,), learning_rate=(0.3,))).train(table)
-    predicted = [value for _, value in rows(model.predict(table), "id", "predicted_delay")]
-    assert predicted == pytest.approx([7, 13, 107, 113])
+@pytest.mark.parametrize("depth", [1, None])
+def test_boosting_starts_from_the_mean_and_shrinks_every_tree(spark, depth):
+    flights = [{"distance": 1, "arr_delay": 0}, {"distance": 2, "arr_delay": 100}]
+    plain = fitted_values(spark, Boosting(max_depth=(depth,)), flights)
+    assert plain == pytest.approx([17.43, 82.57], abs=0.005)
+    # Of residuals 50 and then 30, the penalty leaves 40 and 20, and half of each is taken.
+    penalized = Boosting(2, (depth,), learning_rate=(0.5,), leaf_penalty=(10,))
+    assert fitted_values(spark, penalized, flights) == pytest.approx([20, 80])
+
 
+CORNERS = [
+    {"distance": big, "crs_elapsed_time": small, "arr_delay": 100 * big + 80 * small}
+    for big, small in product((0, 1), repeat=2)
+]
 
-def test_a_forest_leaves_out_rare_and_repeated_indicators(spark):
-    origins = ["AAA"] * 20 + ["CCC"] * 19 + ["DDD"]
-    flights = [
-        samples.flight(id, origin=code, origin_city_name=f"{code}ville", arr_delay=ord(code[0]))
-        for id, code in enumerate(origins)
-    ]
-    steps = (OneHot(("origin", "origin_city_name")),)
-    recipe = Recipe("forest", Forest(min_leaf_share=0.2), steps, features=("distance",))
-    inputs = recipe.train(samples.table(spark, "flights", flights)).regressor.inputs
-    assert inputs == ("`distance`", "`origin_slot` <=> 0", "`origin_slot` <=> 1")
+
+def test_a_boosted_tree_is_fitted_to_what_the_cut_trees_before_it_left(spark):
+    stumps = Boosting(n_trees=2, max_leaves=(2,), learning_rate=(0.3,))
+    assert fitted_values(spark, stumps, CORNERS) == pytest.approx([63, 87, 93, 117])
+
+
+def test_a_boosted_tree_keeps_its_share_of_the_features_at_every_split(spark):
+    tree = Boosting(n_trees=1, learning_rate=(1.0,), feature_share=(0.5,))
+    found = fitted_values(spark, tree, CORNERS, features=("distance", "crs_elapsed_time"))
+    assert found in ([40, 40, 140, 140], [50, 130, 50, 130])
+
+
+@pytest.mark.parametrize("max_leaves", [None, 14])
+def test_a_forest_learns_what_takes_thirteen_levels(spark, max_leaves):
+    flights = [{"origin": f"A{n % 14}", "arr_delay": 10 * (n % 14)} for n in range(280)]
+    forest = Forest(n_trees=3, max_leaves=(max_leaves,))
+    found = fitted_values(spark, forest, flights, steps=(OneHot(("origin",)),))
+    assert found == pytest.approx([flight["arr_delay"] for flight in flights])
+
+
+def test_a_forest_learns_an_airport_with_few_flights(spark):
+    flights = 10 * [{"origin": "RRR", "arr_delay": 300}] + 1990 * [{}]
+    found = fitted_values(spark, Forest(n_trees=2), flights, steps=(OneHot(("origin",)),))
+    assert found == 10 * [300] + 1990 * [0]
+
+
+def test_a_forest_is_the_same_on_any_number_of_cores(spark, tiny_dir, setting, monkeypatch):
+    def predictions(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        setting("spark.sql.shuffle.partitions", str(cores))
+        flights = read_flights(spark, tiny_dir).repartition(cores)
+        model = Recipe("forest", Forest(n_trees=3, max_depth=(3,))).train(flights)
+        return rows(model.predict(flights), "id", "predicted_delay")
+
+    monkeypatch.setattr("latewing.models.trees._ROWS_PER_TASK", 500)
+    assert predictions(2) == predictions(7)
 
 
 def test_a_forest_ignores_row_order_and_holdout_outcomes(spark, tiny_dir):
@@ -97,19 +149,21 @@ def test_a_forest_ignores_row_order_and_holdout_outcomes(spark, tiny_dir):
 
 
 @pytest.mark.parametrize(
-    "job, population, lowest",
+    "job, population, lowest, n_settings, n_features",
     [
-        (tree_models.final_forest_model, "true", None),
-        (tree_models.one_hot_forest_model, "true", 0),
-        (tree_models.late_only_forest_model, "arr_delay > 0", None),
-        (tree_models.group_stats_forest_model, "true", None),
-        (tree_models.plain_forest_model, "true", None),
-        (tree_models.selective_forest_model, "true", None),
-        (tree_models.boosted_trees_model, "true", -1e4),
-        (tree_models.subsampled_boosting_model, "true", -1e4),
+        (tree_models.final_forest_model, "true", None, 9, 31),
+        (tree_models.one_hot_forest_model, "true", 0, 1, 24),
+        (tree_models.late_only_forest_model, "arr_delay > 0", None, 1, 24),
+        (tree_models.group_stats_forest_model, "true", None, 16, 78),
+        (tree_models.plain_forest_model, "true", None, 16, 8),
+        (tree_models.selective_forest_model, "true", None, 16, 14),
+        (tree_models.boosted_trees_model, "true", -1e4, 16, 14),
+        (tree_models.subsampled_boosting_model, "true", -1e4, 14, 14),
     ],
 )
-def test_tree_jobs_rank_held_out_delays(spark, small_dir, tmp_path, job, population, lowest):
+def test_tree_jobs_rank_held_out_delays(
+    spark, small_dir, tmp_path, job, population, lowest, n_settings, n_features
+):
     result = job(spark, small_dir, str(tmp_path)).toPandas().set_index("id").sort_index()
     delays = brute_force.query(small_dir, f"FROM {COMPLETE} WHERE {population}").arr_delay
     holdout, training = delays[delays.index % 5 == 0], delays[delays.index % 5 != 0]
@@ -124,3 +178,8 @@ def test_tree_jobs_rank_held_out_delays(spark, small_dir, tmp_path, job, populat
     submission = spark.read.csv(str(tmp_path / "submission"), header=True)
     n_planned = len(samples.read_rows(small_dir, "flight_schedule"))
     assert submission.where("predicted_delay IS NOT NULL").count() == n_planned
+
+    model = persistence.load(spark, str(tmp_path / "model"))
+    inputs, trials = model.regressor.inputs, model.regressor.trials
+    assert (len(inputs.features), len(inputs)) == (n_features, model.features.width)
+    assert [len(trial.scores) for trial in trials] == n_settings * [5 * (n_settings > 1)]
