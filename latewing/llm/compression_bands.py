@@ -1,10 +1,10 @@
 """Quality rules by compression bands.
 
 Prose compresses to a narrow band of ratios that depends on its length and language. Text below the
-band repeats itself, like menus, tables and keyword spam; text above it is noise, like encoded blobs.
-A first scan finds the bands in the whole corpus. A second holds each document against them, as a
-whole and in fixed chunks, where a repetitive half and a noisy half cannot hide each other.
-No text is shuffled as long as the table of bands can be broadcast.
+band repeats itself, like menus, tables and keyword spam; text above it is noise, like encoded
+blobs. A first scan finds the bands in the whole corpus. A second holds each document against them,
+as a whole and in fixed chunks, where a repetitive half and a noisy half cannot hide each other. No
+text is shuffled as long as the table of bands can be broadcast.
 """
 
 from __future__ import annotations
@@ -60,9 +60,9 @@ class QualityRules:
 def quality_verdicts(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """One row per input row: ``doc_id``, what was measured, ``kept``, and the ``reason`` if not.
 
-    ``docs`` has ``doc_id``, ``text`` and optionally ``lang``; other columns are ignored. A null text
-    is empty, has no ratio and fails the base rules. A null language has bands of its own. Rows are
-    judged one by one, so repeated rows and null ids stay as they are, and no rows give no rows.
+    ``docs`` has ``doc_id``, ``text`` and optionally ``lang``; other columns are ignored. A null
+    text is empty, has no ratio and fails the base rules. A null language has bands of its own. Rows
+    are judged one by one, so repeated rows and null ids stay as they are, and no rows give no rows.
     """
     return _judge(docs, rules, F.col("doc_id")).withColumnRenamed("carried", "doc_id")
 

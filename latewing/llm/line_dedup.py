@@ -31,8 +31,8 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     lower-cased. One of at least ``min_chars`` such characters stays only in the document with the
     smallest id that holds it, there as often as it occurs.
 
-    A null or empty text is one empty line. Rows without an id are left out, and a repeated id counts
-    once. Other columns are ignored; no rows give no rows.
+    A null or empty text is one empty line. Rows without an id are left out, and a repeated id
+    counts once. Other columns are ignored; no rows give no rows.
     """
     return _keep_bitmaps(corpus.unique_rows(docs), min_chars)
 
@@ -103,8 +103,8 @@ def _later_occurrences(occurrences: DataFrame) -> DataFrame:
 def _stream(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """Pass over the first document of each hash in a sorted batch, and report the others.
 
-    A batch's first and last hash may go on in the neighbouring batch or range. Their first documents
-    are reported too, with ``edge_hash`` set, to be settled among those few rows.
+    A batch's first and last hash may go on in the neighbouring batch or range. Their first
+    documents are reported too, with ``edge_hash`` set, to be settled among those few rows.
     """
     for batch in filter(len, batches):
         halves = tasks.as_bytes(batch["hash"])[0].view(np.uint64).reshape(-1, 2)

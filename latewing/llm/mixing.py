@@ -109,7 +109,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
 
 def _source_key() -> Column:
     """The source in a form that is never null, so that a missing one can be joined on."""
-    return F.coalesce(F.concat(F.lit(":"), F.col("source").cast("string")), F.lit("")).alias("source")
+    return F.expr("coalesce(':' || string(source), '')").alias("source")
 
 
 def _source_targets(

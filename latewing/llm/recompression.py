@@ -1,7 +1,8 @@
 """Recompression (Jez, 2015): a parse in which equal passages get equal symbols wherever they occur.
 
 Runs of one word become a symbol, and then rounds of pair compression merge neighbours. A symbol's
-name is a hash of what it was made of, so all tasks agree on every name without sharing a dictionary.
+name is a hash of what it was made of, so all tasks agree on every name without sharing a
+dictionary.
 
 Each word has a color of ``PAIR_ROUNDS`` bits. A round calls the symbols whose color ends in 0 left
 and the others right, merges a left one with the following right one if their other bits agree, and
@@ -62,8 +63,8 @@ class Words:
     @cached_property
     def names(self) -> np.ndarray:
         """Each word's 64-bit name."""
-        spelled = tasks.from_bytes(self.data[self.in_word], tasks.offsets_of(self.ends - self.starts))
-        coded = spelled.dictionary_encode()
+        offsets = tasks.offsets_of(self.ends - self.starts)
+        coded = tasks.from_bytes(self.data[self.in_word], offsets).dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         names = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
         return names[coded.indices.to_numpy()]
@@ -104,7 +105,8 @@ def anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
         names[short] = combine(names[short], symbols[short + step])
         lengths[short] += symbol_words[short + step]
 
-    name_at, length_at = np.zeros(len(words) + window, np.uint64), np.full(len(words) + window, window)
+    name_at = np.zeros(len(words) + window, np.uint64)
+    length_at = np.full(len(words) + window, window)
     name_at[starts], length_at[starts] = names, lengths
     best, chosen = np.full(len(words), np.iinfo(np.uint64).max), np.zeros(len(words), np.int64)
     for skip in range(1, window - ANCHOR_WORDS):

@@ -132,7 +132,8 @@ def _deal_bits(bits: str, n_parts: int) -> Column:
     """Masks that take the set bits of the SQL value ``bits`` in turn."""
     return F.expr(f"""
         transform(sequence(0, {n_parts - 1}), part -> aggregate(
-            filter(sequence(0, 63), i -> bit_count(shiftrightunsigned({bits}, i)) % {n_parts} = part),
+            filter(sequence(0, 63),
+                   i -> bit_count(shiftrightunsigned({bits}, i)) % {n_parts} = part),
             0L, (mask, i) -> mask | ({bits} & shiftleft(1L, i))))
     """)
 
@@ -167,7 +168,8 @@ def _sweep(batches: Iterator[pa.RecordBatch], settings: SimHash) -> Iterator[dic
             if not len(left):
                 break
             survivors = left[np.abs(table[left + gap] - table[left]).max(axis=1) <= limit]
-            linked = survivors[np.bitwise_count(prints[survivors + gap] ^ prints[survivors]) <= limit]
+            distances = np.bitwise_count(prints[survivors + gap] ^ prints[survivors])
+            linked = survivors[distances <= limit]
             roots = _unite(roots, member[linked], member[linked + gap])
         below = roots != np.arange(len(nodes))
         yield {"a": nodes[below], "b": nodes[roots[below]]}

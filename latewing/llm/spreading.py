@@ -1,4 +1,4 @@
-"""Joins whose hot keys are dealt over many tasks, without anything passing through the driver."""
+"""Joins whose hot keys are dealt over many tasks, without collecting or broadcasting anything."""
 
 from __future__ import annotations
 

@@ -36,9 +36,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     """Cut every word that lies in ``window`` words which a document with a smaller id also has.
 
     Returns ``doc_id``, the remaining ``text``, ``n_words`` before cutting, ``n_removed``, and the
-    ``removed`` spans, counted in words. A removed word takes the white space after it along. Windows
-    are judged on the input, and a passage that repeats only within one document stays. Two windows
-    count as equal if their 128-bit names are.
+    ``removed`` spans, counted in words. A removed word takes the white space after it along.
+    Windows are judged on the input, and a passage that repeats only within one document stays. Two
+    windows count as equal if their 128-bit names are.
 
     A null text is empty. Rows without an id are left out, and a repeated id counts once. Other
     columns are ignored; no rows give no rows.
@@ -84,8 +84,9 @@ def _awarded_windows(revealed: DataFrame, window: int) -> DataFrame:
         doc_ids, at = _locate(batch, words, suspects)
         return {"high": high.view(np.int64), "low": low.view(np.int64), "doc_id": doc_ids, "at": at}
 
+    schema = "high bigint, low bigint, doc_id bigint, at bigint"
     return (
-        tasks.map_texts(revealed, name_suspects, "high bigint, low bigint, doc_id bigint, at bigint")
+        tasks.map_texts(revealed, name_suspects, schema)
         .groupBy("high", "low")
         .agg(F.min_by("at", "doc_id").alias("own"), F.min("doc_id").alias("doc_id"))
         .groupBy("doc_id")
@@ -108,7 +109,8 @@ def _cut(batch: pa.RecordBatch, window: int) -> dict:
     is_removed = np.cumsum(opened[:-1]) > 0
     starts = tasks.run_starts(is_removed, words.owner)
     starts, lengths = (a[is_removed[starts]] for a in (starts, np.diff(starts, append=len(words))))
-    spans = pa.StructArray.from_arrays([_locate(batch, words, starts)[1], lengths], ["start", "length"])
+    _, own_starts = _locate(batch, words, starts)
+    spans = pa.StructArray.from_arrays([own_starts, lengths], ["start", "length"])
     span_bounds = np.searchsorted(starts, words.bounds)
     return {
         "doc_id": batch["doc_id"],

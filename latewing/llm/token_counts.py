@@ -1,9 +1,9 @@
 """Exact token counts from a finite-state transducer, without ever making the tokens.
 
-Texts are cut into chunks of a fixed length, anywhere, even inside a token. A chunk's state map says,
-for each state in which it can be entered, in which state it is left and how many tokens it emits.
-All chunks of a batch advance side by side, and a parallel prefix scan then composes their maps, so
-one huge text takes no more sequential steps than many small ones. Nothing is shuffled.
+Texts are cut into chunks of a fixed length, anywhere, even inside a token. A chunk's state map
+says, for each state in which it can be entered, in which state it is left and how many tokens it
+emits. All chunks of a batch advance side by side, and a parallel prefix scan then composes their
+maps, so one huge text takes no more sequential steps than many small ones. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -31,9 +31,9 @@ _UNUSED = -1
 def count_tokens(docs: DataFrame, model_path: str, chunk_chars: int = 256) -> DataFrame:
     """Each row's ``doc_id``, its text's ``n_bytes`` in UTF-8, and its ``n_tokens``.
 
-    ``model_path`` is a SentencePiece BPE model with byte fallback that the driver can read. Counts
-    equal that library's, without begin or end tokens; special strings in a text are ordinary text.
-    ``chunk_chars`` changes only the cost.
+    ``model_path`` is a local SentencePiece BPE model with byte fallback, which is sent to the
+    executors. Counts equal that library's, without begin or end tokens; special strings in a text
+    are ordinary text. ``chunk_chars`` changes only the cost.
 
     A null or empty text has no tokens. Rows are counted one by one, so repeated rows and null ids
     stay as they are. Other columns are ignored; no rows give no rows.

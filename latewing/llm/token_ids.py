@@ -1,4 +1,4 @@
-"""Token ids from the ``tokenizers`` library, with each distinct word of a batch encoded only once."""
+"""Token ids from the ``tokenizers`` library, which sees each distinct word of a batch once."""
 
 from __future__ import annotations
 
@@ -18,10 +18,8 @@ _WORDS_PER_TEXT = 64
 _TEXTS_PER_CALL = 128
 
 # Whether a byte can be the last of a character that some version of Unicode calls white space.
-_MAY_END_SPACE = np.zeros(256, dtype=bool)
-_MAY_END_SPACE[
-    [c.encode()[-1] for c in map(chr, range(0x3001)) if c.isspace() or c in "᠎​"]
-] = True
+_SPACES = [*filter(str.isspace, map(chr, range(0x3001))), chr(0x180E), chr(0x200B)]
+_MAY_END_SPACE = np.isin(np.arange(256), [space.encode()[-1] for space in _SPACES])
 
 
 class Encoder:

@@ -69,7 +69,7 @@ class TokenTransducer:
         return self._symbols.take(np.frombuffer(text.encode("utf-32-le"), "<u4"))
 
     def run(self, states: np.ndarray, tapes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Read each row of symbols from its own state; the states reached and the tokens emitted."""
+        """Read each row of symbols from its own state; the states reached and tokens emitted."""
         emitted = np.zeros(len(states), np.int64)
         for symbols in np.ascontiguousarray(tapes.T):
             keys = states.astype(np.int64) * self._n_symbols + symbols
