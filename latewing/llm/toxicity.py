@@ -1,30 +1,27 @@
 """Toxicity scores from a chain of logistic models (Read et al., 2011).
 
-Categories are predicted in order, each from the text's terms and the probabilities of the categories
-before it. A later model is trained on out-of-fold probabilities: each comes from an earlier model
-that has not seen the document, so they are as unsure in training as they will be on new text.
+Categories are predicted in order, each from the text's terms and the probabilities of the
+categories before it. A later model is trained on out-of-fold probabilities: each comes from an
+earlier model that has not seen the document, so they are as unsure in training as they will be on
+new text.
 
 Abuse is often a few words in a long text, so a term counts by its presence, not by its share.
 """
 
 from __future__ import annotations
 
-import math
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from latewing.concurrency import concurrently
 from latewing.functions.sql_text import quoted
-from latewing.llm import corpus, tasks
+from latewing.llm import corpus, logistic, tasks
 from latewing.persistence import Storable
 from latewing.sources.staging import stage
 
@@ -33,7 +30,6 @@ _LETTERS = re.compile(r"\w+")
 # A word also counts by its first letters, which carries what is learned over to its other forms.
 _STEM_LETTERS = range(4, 9)
 
-_EXAMPLES_PER_TASK = 10_000
 _NO_FOLD = -1
 
 
@@ -66,10 +62,6 @@ class ChainLink(Storable):
     term_weights: dict[str, float]
     earlier_weights: tuple[float, ...]
 
-    def probability(self, term_sum: Column, earlier: Sequence[Column]) -> Column:
-        chained = (p * weight for p, weight in zip(earlier, self.earlier_weights, strict=True))
-        return 1 / (1 + F.exp(-sum(chained, term_sum + self.intercept)))
-
 
 @dataclass(frozen=True)
 class ClassifierChain(Storable):
@@ -83,14 +75,23 @@ class ClassifierChain(Storable):
         The whole text is read; a null or empty one has no terms. Rows are scored one by one, so
         repeated rows and null ids stay as they are. Other columns are ignored.
         """
+        known = {term for link in self.links for term in link.term_weights}
+        weights = {t: np.array([k.term_weights.get(t, 0.0) for k in self.links]) for t in known}
+        openings, nothing = {term[: _STEM_LETTERS[0]] for term in known}, np.zeros(len(self.links))
+
+        @F.arrow_udf("array<double>")
+        def term_sums(texts: pa.Array) -> pa.Array:
+            found = (sorted(known & terms(text.as_py(), openings)) for text in texts)
+            sums = [sum(map(weights.get, own), nothing) for own in found]
+            return pa.array(sums, pa.list_(pa.float64()))
+
         tasks.supply_library(docs.sparkSession)
-        openings = {term[: _STEM_LETTERS[0]] for link in self.links for term in link.term_weights}
-        sums = _term_sums(self.links, corpus.text_or_empty(), partial(terms, openings=openings))
-        scored, names = docs.select("doc_id", sums.alias("sums")), []
+        scored, earlier = docs.select("doc_id", term_sums(corpus.text_or_empty()).alias("sums")), []
         for index, link in enumerate(self.links):
-            earlier = [F.col(quoted(name)) for name in names]
-            names.append(f"p_{link.category}")
-            scored = scored.withColumn(names[-1], link.probability(F.col("sums")[index], earlier))
+            chained = (p * weight for p, weight in zip(earlier, link.earlier_weights, strict=True))
+            margin = sum(chained, F.col("sums")[index] + link.intercept)
+            scored = scored.withColumn(f"p_{link.category}", 1 / (1 + F.exp(-margin)))
+            earlier.append(F.col(quoted(f"p_{link.category}")))
         return scored.drop("sums")
 
 
@@ -113,30 +114,68 @@ def train_chain(
 ) -> ClassifierChain:
     """Train on the documents in ``labels``, which has ``doc_id`` and a 0/1 column per category.
 
-    A null label leaves the document out of that category only; of repeated labels the highest holds.
-    Rows without an id are left out, and a repeated document counts once. A category without examples
-    of both kinds gets a constant probability, which is below one half unless it has only positives.
+    Spark draws the sample and chooses the terms. The models are then fitted in memory, on at most
+    ``max_examples`` rows that say which of the chosen terms a document has.
+
+    A null label leaves the document out of that category only, and of repeated labels the highest
+    holds. Rows without an id are left out, and a repeated document counts once. A category without
+    any label gets the probability one half.
     """
     if training.n_folds < 2:
         raise ValueError("Out-of-fold probabilities need at least two folds.")
-    tasks.supply_library(docs.sparkSession)
     examples = _examples(docs, labels, categories, training)
     vocabularies = _typical_terms(examples, len(categories), training)
-    examples = _keep_terms(examples, set().union(*vocabularies.values()))
+    sample = _Sample(examples, sorted(set().union(*vocabularies.values())), len(categories))
 
-    links = []
+    links, earlier = [], []
     for index, category in enumerate(categories):
-        # The last category feeds no other, so it needs no models for the folds.
-        folds = range(training.n_folds if index + 1 < len(categories) else 0)
-        fit = partial(_fit_link, examples, category, index, training.penalty)
-        calls = [partial(fit, k, vocabularies.get((index, k), [])) for k in (_NO_FOLD, *folds)]
-        link, *without_fold = concurrently(docs.sparkSession, calls)
-        links.append(link)
-        if without_fold:
-            examples = _with_out_of_fold(examples, without_fold, index)
+        labels, out_of_fold = sample.labels[:, index], np.zeros(len(sample.folds))
+        for fold in (_NO_FOLD, *range(training.n_folds)):
+            vocabulary, is_held_out = vocabularies.get((index, fold), []), sample.folds == fold
+            x = sample.features(vocabulary, earlier)
+            weights = logistic.fit(x, labels == 1, (labels >= 0) & ~is_held_out, training.penalty)
+            out_of_fold[is_held_out] = logistic.sigmoid(x.times(weights))[is_held_out]
+            if fold == _NO_FOLD:
+                *chained, intercept = weights[len(vocabulary) :].tolist()
+                term_weights = dict(zip(vocabulary, weights.tolist()))
+                links.append(ChainLink(category, intercept, term_weights, tuple(chained)))
+        earlier.append(out_of_fold)
     return ClassifierChain(tuple(links))
 
 
+class _Sample:
+    """The examples in memory: ``folds``, ``labels`` with -1 for none, and their chosen terms."""
+
+    def __init__(self, examples: DataFrame, chosen: list[str], n_categories: int):
+        def number_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+            for batch in batches:
+                numbers = pc.index_in(batch["terms"].flatten(), pa.array(chosen, pa.string()))
+                bounds = tasks.offsets_of(pc.list_value_length(batch["terms"]).to_numpy())
+                kept = np.searchsorted(pc.indices_nonzero(numbers.is_valid()), bounds)
+                own = pa.ListArray.from_arrays(kept.astype(np.int32), numbers.drop_null())
+                yield {"fold": batch["fold"], "labels": batch["labels"], "terms": own}
+
+        schema = "fold bigint, labels array<int>, terms array<int>"
+        table = tasks.map_partitions(examples, number_terms, schema).toArrow()
+        folds, labels, own = (column.combine_chunks() for column in table.columns)
+        self.folds = folds.to_numpy()
+        self.labels = labels.flatten().fill_null(-1).to_numpy().reshape(-1, n_categories)
+        self._numbers = {term: number for number, term in enumerate(chosen)}
+        self._rows, self._terms = pc.list_parent_indices(own).to_numpy(), own.flatten().to_numpy()
+
+    def features(self, vocabulary: list[str], earlier: list[np.ndarray]) -> logistic.SparseRows:
+        """A column per term of the vocabulary, one per earlier category, and a constant one."""
+        column_of = np.full(len(self._numbers), -1)
+        column_of[[self._numbers[term] for term in vocabulary]] = range(len(vocabulary))
+        n, columns = len(self.folds), column_of[self._terms]
+        present = np.flatnonzero(columns >= 0)
+        entries = [(self._rows[present], columns[present], np.ones(len(present)))]
+        for column, values in enumerate([*earlier, np.ones(n)], len(vocabulary)):
+            entries.append((np.arange(n), np.full(n, column), values))
+        shape = n, len(vocabulary) + len(earlier) + 1
+        return logistic.SparseRows(*map(np.concatenate, zip(*entries)), shape)
+
+
 def _examples(
     docs: DataFrame, labels: DataFrame, categories: Sequence[str], training: ChainTraining
 ) -> DataFrame:
@@ -206,60 +245,3 @@ def _log_likelihood(positive: Column, negative: Column) -> Column:
     """Of so many documents of each kind under their own proportion."""
     parts = (n * F.log(F.try_divide(n, positive + negative)) for n in (positive, negative))
     return sum(map(F.zeroifnull, parts))
-
-
-def _keep_terms(examples: DataFrame, wanted: set[str]) -> DataFrame:
-    """The examples with only the chosen terms, in as few files as their number calls for."""
-
-    @F.arrow_udf("array<string>")
-    def keep(lists: pa.Array) -> pa.Array:
-        return pa.array([sorted(wanted.intersection(own.as_py())) for own in lists], lists.type)
-
-    n_tasks = math.ceil(examples.count() / _EXAMPLES_PER_TASK) or 1
-    return stage(examples.withColumn("terms", keep("terms")).repartition(n_tasks)).rows
-
-
-def _fit_link(
-    examples: DataFrame, category: str, index: int, penalty: float, fold: int, vocabulary: list[str]
-) -> ChainLink:
-    """Fit a category's model on the examples outside one fold."""
-    earlier = [f"earlier_{before}" for before in range(index)]
-    rows = examples.withColumn("label", F.col("labels")[index])
-    rows = rows.where(F.col("label").isNotNull() & (F.col("fold") != fold))
-    n, n_positive = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if not (0 < n_positive < n and (vocabulary or earlier)):
-        log_odds = math.log((n_positive + 0.5) / (n - n_positive + 1))
-        return ChainLink(category, log_odds, {}, (0.0,) * index)
-
-    # MLlib wants a vocabulary that is not empty; no text has the empty term.
-    mark = CountVectorizerModel.from_vocabulary(vocabulary or [""], "terms", "present")
-    assemble = VectorAssembler(inputCols=[*earlier, "present"], outputCol="features")
-    regression = LogisticRegression(regParam=penalty / n, standardization=False, tol=1e-5)
-    model = regression.fit(assemble.transform(mark.transform(rows)))
-    weights = model.coefficients.toArray().tolist()
-    term_weights = dict(zip(vocabulary, weights[index:]))
-    return ChainLink(category, model.intercept, term_weights, tuple(weights[:index]))
-
-
-def _with_out_of_fold(examples: DataFrame, without_fold: list[ChainLink], index: int) -> DataFrame:
-    """Add each example's probability by the model that was fitted without its fold."""
-    earlier = [F.col(f"earlier_{before}") for before in range(index)]
-    choices = [link.probability(F.col("sums")[k], earlier) for k, link in enumerate(without_fold)]
-    rows = examples.withColumn("sums", _term_sums(without_fold, F.col("terms"), set))
-    own = F.get(F.array(*choices), F.col("fold").cast("int"))
-    return stage(rows.withColumn(f"earlier_{index}", own).drop("sums")).rows
-
-
-def _term_sums(links: Sequence[ChainLink], column: Column, terms_of: Callable) -> Column:
-    """For each link, the sum of its weights over the terms that ``terms_of`` finds in a value."""
-    known = reduce(set.union, (link.term_weights for link in links), set())
-    weights = {t: np.array([link.term_weights.get(t, 0.0) for link in links]) for t in known}
-    nothing = np.zeros(len(links))
-
-    @F.arrow_udf("array<double>")
-    def add_up(values: pa.Array) -> pa.Array:
-        found = (sorted(known & terms_of(value.as_py())) for value in values)
-        sums = [sum(map(weights.get, own), nothing) for own in found]
-        return pa.array(sums, pa.list_(pa.float64()))
-
-    return add_up(column)

@@ -3,11 +3,12 @@
 import random
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from latewing import persistence
-from latewing.llm import jobs
+from latewing.llm import jobs, logistic
 from latewing.llm.toxicity import ChainTraining, train_chain
 from latewing.sources.tables import literal_table
 from tests.comparing import rows
@@ -61,6 +62,16 @@ def test_the_job_flags_held_out_toxic_samples_and_leaves_clean_ones(spark, small
     assert clean < 0.01 and toxic > 0.9
 
 
+def test_the_fit_reaches_the_minimum():
+    dice = np.random.default_rng(0)
+    dense = dice.random((500, 20)) * (dice.random((500, 20)) < 0.2)
+    y, counts = dense[:, 0] + dice.random(500) > 0.8, np.arange(500) % 4 > 0
+    x = logistic.SparseRows(*dense.nonzero(), dense[dense.nonzero()], dense.shape)
+    weights = logistic.fit(x, y, counts, penalty=0.3)
+    errors = 1 / (1 + np.exp(-dense @ weights)) - y
+    assert errors[counts] @ dense[counts] + 0.3 * weights == pytest.approx(0, abs=1e-3)
+
+
 def test_untidy_and_empty_tables(spark):
     docs = made_up.untidy_documents(spark)
     labels = [(1, 0, None, 1), (1, 0, None, 0), (2, 0, None, None), (9, 1, 1, 1), (None, 1, 1, 1)]
@@ -68,5 +79,6 @@ def test_untidy_and_empty_tables(spark):
     chain = train_chain(docs, table, ["insult", "threat", "toxic"], ChainTraining(n_folds=2))
     scores = rows(chain.score(docs))
     assert [row[0] for row in scores] == [None, 1, 1, 2, 3, 3, 4]
-    assert all(row[1:] == pytest.approx((1 / 7, 1 / 3, 3 / 5)) for row in scores)
+    [(only_clean, unlabelled, only_toxic)] = {row[1:] for row in scores}
+    assert only_clean < unlabelled == 0.5 < only_toxic
     assert train_chain(docs.limit(0), table.limit(0), ["toxic"]).score(docs.limit(0)).count() == 0
