@@ -39,11 +39,11 @@ ODD_TEXTS = (
     "one",
     "One Two",
     "one\ttwo\n",
-    "no break spaces\x85here \x1c \x00 and　   more  ",
-    "ÉCOLE İstanbul STRAẞE 漢字 😀😀 é ▁under▁score",
-    "école İSTANBUL straße 漢字 😀😀 é ▁under▁score",
+    "no\u00a0break\u2003spaces\x85here \x1c \x00 and\u3000 \u00a0 more  ",
+    "ÉCOLE İstanbul STRAẞE 漢字 😀😀 e\u0301 ▁under▁score",
+    "école İSTANBUL straße 漢字 😀😀 e\u0301 ▁under▁score",
     "<s> </s> <unk> <0x41> <|endoftext|> it's <|endoftext|>x ### $5 & 7% |*|",
-    "a line of some length\r\n  A LINE OF SOME LENGTH\nshort\nshort\n\n \n \na line of some length\r",
+    "a line of some length\r\n  A LINE OF SOME LENGTH\nshort\nshort\n \n \na line of some length\r",
     "a line of some length\nshort\nnine char\nten chars!\n",
     "nine char\nten chars!",
     "la " * 300,
@@ -75,7 +75,7 @@ def with_clashing_columns(frame: DataFrame) -> DataFrame:
 
 
 def write_documents(folder: Path, texts: Mapping[int, str | None]) -> str:
-    """Write a data folder whose documents lie in three files and three sources, one of them null."""
+    """Write a data folder whose documents lie in three files and sources, one source null."""
     (folder / "documents.parquet").mkdir(parents=True)
     for part, source in enumerate(["books", "web", None]):
         own = dict(list(texts.items())[part::3])

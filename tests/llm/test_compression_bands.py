@@ -51,12 +51,13 @@ def test_each_kind_of_junk_is_rejected_for_its_own_reason(spark):
     rejected = rows(quality_verdicts(docs).where("NOT kept"), "doc_id", "reason")
     assert dict(rejected) == {doc_id: reason for doc_id, (_, reason) in junk.items()}
 
-    (_, *short), *_, (_, *long) = rows(compression_bands(docs), "band", "lowest_ratio", "highest_ratio")
-    assert short[0] > 0.15 and short[1] > long[1]
+    short, *_, long = compression_bands(docs).orderBy("band").collect()
+    assert short.lowest_ratio > 0.15 and short.highest_ratio > long.highest_ratio
 
 
 def test_good_documents_stay_and_most_bad_ones_go(spark, small_dir):
-    labelled = jobs.document_quality(spark, small_dir).join(corpus.read(spark, small_dir, "labels"), "doc_id")
+    labels = corpus.read(spark, small_dir, "labels")
+    labelled = jobs.document_quality(spark, small_dir).join(labels, "doc_id")
     counts = Counter(rows(labelled.where("n_words >= 50"), "quality", "kept"))
     assert counts[1, False] <= 0.01 * counts[1, True]
     assert counts[0, False] > 2 * counts[0, True]

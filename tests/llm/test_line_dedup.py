@@ -27,7 +27,8 @@ def test_a_line_that_fills_many_ranges_and_batches_stays_once(spark, setting):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     footer = "\nsubscribe to our newsletter"
     texts = {n: f"story number {n}{footer * (20 if n < 2 else 2)}" for n in range(300)}
-    kept = dict(rows(line_dedup.line_dedup_report(made_up.documents(spark, texts)), "doc_id", "text"))
+    report = line_dedup.line_dedup_report(made_up.documents(spark, texts))
+    kept = dict(rows(report, "doc_id", "text"))
     assert kept == {n: f"story number {n}" for n in texts} | {0: texts[0]}
 
 

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from latewing.llm import jobs, mixing
 from latewing.sources.tables import literal_table
@@ -25,20 +24,23 @@ def test_a_source_misses_its_target_by_at_most_half_a_document(spark, small_dir)
     result = jobs.source_mix(spark, small_dir)
     assert "Python" not in plan_of(result) and "Arrow" not in plan_of(result)
     plan = result.toPandas()
-    sizes = {r["doc_id"]: len(made_up.words(r["text"])) for r in made_up.read_rows(small_dir, "documents")}
+    docs = made_up.read_rows(small_dir, "documents")
+    sizes = {row["doc_id"]: len(made_up.words(row["text"])) for row in docs}
     assert dict(zip(plan.doc_id, plan["size"], strict=True)) == sizes
     assert (abs(plan.copies - plan.target / plan.source_size) < 1).all()
-    sources = plan.groupby(["source_size", "target"], as_index=False).agg({"taken": "sum", "size": "max"})
+    by_source = plan.groupby(["source_size", "target"], as_index=False)
+    sources = by_source.agg({"taken": "sum", "size": "max"})
     assert sources.target.sum() == pytest.approx(plan["size"].sum())
     assert (abs(sources.taken - sources.target) <= sources["size"] / 2).all()
 
 
 def test_a_deep_tree_is_fair_to_every_size_and_ignores_partitioning(spark, monkeypatch):
     monkeypatch.setattr(mixing, "FAN_IN", 10)
-    size = F.lit([1, 5, 40])[(F.col("id") % 3).cast("int")]
-    docs = spark.range(9000).select("id", F.repeat(F.lit("w "), size), F.lit("web")).toDF("doc_id", "text", "source")
+    text = "repeat('w ', array(1, 5, 40)[int(id % 3)]) AS text"
+    docs = spark.range(9000).selectExpr("id AS doc_id", text, "'web' AS source")
     weights = mixing.cyclic_weights(docs)
-    first, second = (rows(mixing.plan_mix(d, weights, 1.3), "doc_id", "size", "copies") for d in (docs, docs.repartition(5)))
+    plans = (mixing.plan_mix(table, weights, 1.3) for table in (docs, docs.repartition(5)))
+    first, second = (rows(plan, "doc_id", "size", "copies") for plan in plans)
     assert first == second
     _, sizes, copies = np.array(first).T
     assert abs(sizes @ copies - 1.3 * sizes.sum()) <= 20

@@ -18,7 +18,7 @@ from latewing.llm.token_ids import shared_encoder
 from tests.comparing import rows
 from tests.llm import made_up
 
-FRAGMENTS = st.sampled_from(["a", "é", "'s", "7", ".", " ", " ", "\n", "\xa0", " ", "<|endoftext|>"])
+FRAGMENTS = st.sampled_from([*"aé7.  \n\xa0\u2029", "'s", "<|endoftext|>"])
 TEXTS = st.text() | st.lists(FRAGMENTS, max_size=40).map("".join)
 
 
@@ -41,7 +41,7 @@ def test_encoding_distinct_words_equals_encoding_whole_texts(path, encode, batch
 
 
 def test_another_kind_of_tokenizer_gets_whole_texts(tokenizer_dir):
-    definition, text = Path(tokenizer_dir, "word_bpe_49k.json").read_text("utf-8"), "Two  WORDS here"
+    definition, text = Path(tokenizer_dir, "word_bpe_49k.json").read_text("utf-8"), "Two  WORDS"
     ids, _ = shared_encoder(definition).encode(pa.array([text]))
     assert ids.tolist() == Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
 
@@ -84,7 +84,7 @@ def test_sequences_hold_their_pieces_however_the_input_is_laid_out(spark, path):
 
     sequences = {row.sequence_id: row for row in assemble_sequences(pieces, 64, pad_id=9).collect()}
     for piece in pieces.collect():
-        assert sequences[piece.sequence_id].token_ids[4 * piece.offset :].startswith(piece.token_ids)
+        assert sequences[piece.sequence_id].token_ids.startswith(piece.token_ids, 4 * piece.offset)
     for row in sequences.values():
         padding = [] if row.n_tokens.bit_count() == 1 else [9] * (64 - row.n_tokens)
         assert np.frombuffer(row.token_ids, "<u4")[row.n_tokens :].tolist() == padding

@@ -14,8 +14,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     data_dir = made_up.write_documents(tmp_path / "in", clean | planted)
     pieces = corpus_pipeline.run(spark, data_dir, str(tmp_path)).collect()
 
-    judged, cut, distinct, mixed, _ = (made_up.read_rows(tmp_path, name) for name, _ in corpus_pipeline.STAGES)
-    assert all(list(t[0]) == ["doc_id", "text", "lang", "source", "n_chars"] for t in (judged, cut, distinct, mixed))
+    tables = [made_up.read_rows(tmp_path, name) for name, _ in corpus_pipeline.STAGES[:-1]]
+    assert {tuple(rows[0]) for rows in tables} == {("doc_id", "text", "lang", "source", "n_chars")}
+    judged, cut, distinct, mixed = tables
     assert {row["doc_id"] for row in judged} == {*clean, 72}
     assert [row["doc_id"] for row in cut if footer in row["text"]] == [0]
     assert all(row["n_chars"] == len(row["text"]) for row in cut)
@@ -23,5 +24,6 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
 
     taken = Counter(row["source"] for row in mixed for _ in made_up.words(row["text"]))
     share = sum(len(made_up.words(row["text"])) for row in distinct) / 6
-    assert all(abs(taken[s] - weight * share) <= 130 for weight, s in enumerate(["books", "web", None], 1))
+    for weight, source in enumerate(["books", "web", None], 1):
+        assert abs(taken[source] - weight * share) <= 130
     assert Counter(p.doc_id for p in pieces if p.start == 0) == Counter(r["doc_id"] for r in mixed)

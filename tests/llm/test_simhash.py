@@ -48,13 +48,15 @@ def test_dividing_crowded_cells_loses_no_link(spark, setting):
     texts = dict(enumerate(map(" ".join, edited)))
     _, components = groups(texts)
     assert 50 < len(set(components.values())) < 400
-    found = simhash.near_duplicate_groups(made_up.documents(spark, texts), SimHash(max_cell_rows=40))
+    docs = made_up.documents(spark, texts)
+    found = simhash.near_duplicate_groups(docs, SimHash(max_cell_rows=40))
     assert dict(rows(found, "doc_id", "component_id")) == components
 
 
 def test_components_of_a_chain_a_hub_and_loops(spark):
     chain = random.Random(1).sample(range(60), 60)
-    links = [*zip(chain, chain[1:]), *((n, 900) for n in range(100, 400)), (70, 70), (81, 80), (80, 81)]
+    links = [*zip(chain, chain[1:]), *((n, 900) for n in range(100, 400))]
+    links += [(70, 70), (81, 80), (80, 81)]
     labels = smallest_reachable({node for link in links for node in link}, links)
     found = connected_components(literal_table(spark, links, "a bigint, b bigint"))
     assert rows(found) == sorted(pair for pair in labels.items() if pair[0] != pair[1])

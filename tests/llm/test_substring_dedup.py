@@ -38,7 +38,8 @@ def test_a_passage_has_the_same_interior_and_anchor_in_any_surroundings(before,
         symbols, starts = recompression.recompress(parsed)
         is_interior = (starts > at) & (np.r_[starts[1:], len(parsed)] < at + 13)
         names, firsts, counts = recompression.anchors(parsed, 13)
-        return symbols[is_interior].tolist(), names[(firsts <= at) & (at < firsts + counts)].tolist()
+        is_its_anchor = (firsts <= at) & (at < firsts + counts)
+        return symbols[is_interior].tolist(), names[is_its_anchor].tolist()
 
     assert parse(before + passage + after, len(before)) == parse(passage, 0)
 

@@ -13,7 +13,7 @@ from latewing.llm.transducer import TokenTransducer
 from tests.comparing import plan_of, rows
 from tests.llm import made_up
 
-FRAGMENTS = st.sampled_from(["the", "ing", " ", "  ", "a", "=", "-", "\n", "при", "é", "▁", "0", "\r"])
+FRAGMENTS = st.sampled_from(["the", "ing", "при", "  ", *" a=-\né▁0\r"])
 TEXTS = st.text() | st.lists(FRAGMENTS, max_size=80).map("".join)
 
 
@@ -36,17 +36,19 @@ def test_the_job_equals_the_library(spark, corpus_dir, texts, library):
     result = jobs.document_token_counts(spark, corpus_dir)
     assert "Exchange" not in plan_of(result)
     counts = {doc_id: len(library.encode(text or "")) for doc_id, text in texts.items()}
-    assert rows(result) == sorted((i, len((texts[i] or "").encode()), n, n > 4096) for i, n in counts.items())
+    expected = [(i, len((texts[i] or "").encode()), n, n > 4096) for i, n in counts.items()]
+    assert rows(result) == sorted(expected)
 
 
 @settings(deadline=None, database=None, max_examples=200)
 @given(batch=st.lists(TEXTS, min_size=1, max_size=4), chunk_chars=st.integers(1, 40))
 def test_any_text_may_be_cut_anywhere(transducer, library, batch, chunk_chars):
-    assert count_texts(transducer, batch, chunk_chars).tolist() == [len(library.encode(t)) for t in batch]
+    expected = [len(library.encode(text)) for text in batch]
+    assert count_texts(transducer, batch, chunk_chars).tolist() == expected
 
 
 def test_runs_whose_state_no_lookback_can_tell(transducer, library):
-    runs = [lead + unit * 700 for unit in (" ", "a", "ab", "=", "-", "*", ".") for lead in ("", "x")]
+    runs = [lead + unit * 700 for unit in ("ab", *" a=-*.") for lead in ("", "x")]
     assert count_texts(transducer, runs, 37).tolist() == [len(library.encode(run)) for run in runs]
 
 
