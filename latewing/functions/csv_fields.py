@@ -12,8 +12,8 @@ from pyspark.sql import types as T
 
 from latewing.functions.clock import leading_date
 
-# A quoted field, or a bare one whose quotes, if any, come later and in pairs. Possessive quantifiers
-# keep very long fields off the regex stack.
+# A quoted field, or a bare one whose quotes, if any, come later and in pairs. Possessive
+# quantifiers keep very long fields off the regex stack.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")(?:[^",]++|"[^",]*+")*+)'
 
 

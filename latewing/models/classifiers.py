@@ -47,7 +47,8 @@ class Classifier(Storable):
             name: F.exp(F.col("margins")[index] - F.array_max("margins"))
             for index, name in enumerate(self.weights)
         }
-        shares = [(odds.get(name, 0) / sum(odds.values())).alias(to) for name, to in outputs.items()]
+        total = sum(odds.values())
+        shares = [(odds.get(name, 0) / total).alias(output) for name, output in outputs.items()]
         return rated.select("_flight.*", *shares)
 
 
@@ -56,8 +57,8 @@ def train_classifier(
 ) -> Classifier:
     """Minimize the summed log losses of a text ``label`` plus half the squared weights.
 
-    The ``binomial`` family has one set of weights for two classes, the ``multinomial`` one a set per
-    class. If ``balanced``, flights are weighted so that every class counts the same.
+    The ``binomial`` family has one set of weights for two classes, the ``multinomial`` one a set
+    per class. If ``balanced``, flights are weighted so that every class counts the same.
     """
     labelled = flights.select(*SCHEDULE_COLUMNS, label.alias("class"))
     with cached(EventWeather(weather).transform(labelled).select(*FEATURES, "class")) as table:

@@ -76,7 +76,7 @@ class CutTrees(Storable):
 
 @dataclass(frozen=True)
 class GrownTrees(Storable):
-    """An MLlib model over the ``chosen`` inputs, or all, with optional new values for its leaves."""
+    """An MLlib model over the ``chosen`` inputs, or all, and any new values of its leaves."""
 
     model: RandomForestRegressionModel | DecisionTreeRegressionModel
     weight: float

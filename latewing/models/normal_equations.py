@@ -97,7 +97,8 @@ def _solve_iteratively(
     for _ in range(MAX_ITERATIONS):
         if np.linalg.norm(residual * standard) <= goal:
             return slopes
-        pushed, squares = scatter_times(directions[0]) + alphas[0] * directions[0], residual @ residual
+        pushed = scatter_times(directions[0]) + alphas[0] * directions[0]
+        squares = residual @ residual
         last_step, step = step, squares / (directions[0] @ pushed)
         shrinkage = 1 / (1 + step * shifts + step * carry / last_step * (1 - shrinkage))
         shares *= shrinkage

@@ -31,9 +31,10 @@ TRAINING_TABLES = ("flights", "weather_events", "daily_weather")
 class ModelRun:
     """Trains a recipe on a data folder and writes what comes of it to an output folder.
 
-    The model lives in ``model_dir``, by default ``model`` inside the output folder. One that is saved
-    there is used again if it was trained on the very same input files; otherwise it is trained anew
-    and replaced. With ``retrain`` off it is used in any case, to apply it to other data.
+    The model lives in ``model_dir``, by default ``model`` inside the output folder. One that is
+    saved there is used again if it was trained on the very same input files; otherwise it is
+    trained anew and replaced. With ``retrain`` off it is used in any case, to apply it to other
+    data.
     """
 
     def __init__(
@@ -113,8 +114,8 @@ def current_normalizer(spark: SparkSession, data_dir: str, folder: str) -> Norma
     path = storage.join(folder, NORMALIZER_FOLDER)
     if not persistence.is_saved(spark, path):
         return None
-    saved = persistence.load(spark, path)
-    return saved if saved.fitted_on in (None, tables_version(spark, data_dir, ["flights"])) else None
+    saved, version = persistence.load(spark, path), tables_version(spark, data_dir, ["flights"])
+    return saved if saved.fitted_on in (None, version) else None
 
 
 def write_submission(
@@ -131,7 +132,7 @@ def write_submission(
 
 
 def write_schedule_rows(rows: DataFrame, schedule: DataFrame, path: str) -> DataFrame:
-    """Write or replace a CSV with a row per planned flight, check their number, and read it back."""
+    """Write a CSV with a row per planned flight, check their number, and read it back."""
     write_csv(rows, path)
     written = read_csv(schedule.sparkSession, path, rows.schema, multiline=True)
     n_written, n_planned = written.count(), schedule.count()

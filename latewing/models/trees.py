@@ -54,6 +54,13 @@ class _Training:
     inputs: Inputs
     held_out: int | None = None
 
+    @property
+    def histogram_mb(self) -> int:
+        """How much a task may gather in a pass. MLlib's default overflows a small heap."""
+        spark = self.rows.sparkSession
+        heap = spark.conf.get("spark.executor.memory", spark.conf.get("spark.driver.memory", "1g"))
+        return min(spark._jvm.org.apache.spark.util.Utils.byteStringAsMb(heap) // 32, 256)
+
     def pinned(self, rows: DataFrame) -> DataFrame:
         """MLlib's samples follow row positions, so those are made to depend on the data alone."""
         rows_per_task = min(_ROWS_PER_TASK, _VALUES_PER_TASK / len(self.inputs))
@@ -64,12 +71,8 @@ class _Training:
         return rows.where(~F.col(FOLD).eqNullSafe(self.held_out))
 
     def grow(self, estimator: Estimator, rows: DataFrame) -> Model:
-        """Fit on the rows outside the held-out fold; few rows need little room for histograms."""
-        estimator.setParams(
-            featuresCol=ensembles.CHOSEN,
-            predictionCol=ensembles.GROWN,
-            maxMemoryInMB=min(max(self.n_rows // 2000, 16), 256),
-        )
+        """Fit on the rows outside the held-out fold."""
+        estimator.setParams(featuresCol=ensembles.CHOSEN, predictionCol=ensembles.GROWN)
         with _GROWING:
             return estimator.fit(self.learnable(rows))
 
@@ -189,6 +192,9 @@ class Forest(TreeRegressor):
             featureSubsetStrategy=str(setting["features_per_split"] or "all"),
             seed=random.Random(f"{self.seed} {part}").getrandbits(31),
         )
+        # The features of a split are drawn pass by pass, so then the passes must not vary.
+        if not setting["features_per_split"]:
+            forest.setMaxMemoryInMB(training.histogram_mb)
         return training.grow(forest, ensembles.with_chosen(training.rows, None))
 
 
@@ -197,8 +203,8 @@ class Boosting(TreeRegressor):
     """Gradient-boosted trees with squared loss.
 
     The series starts from the mean. Each tree gets its own random ``feature_share`` of the inputs,
-    is fitted to the residuals, cut to the leaf limit and shrunk by the ``leaf_penalty``, and is added
-    with the ``learning_rate`` before the next residuals are taken.
+    is fitted to the residuals, cut to the leaf limit and shrunk by the ``leaf_penalty``, and is
+    added with the ``learning_rate`` before the next residuals are taken.
 
     Every setting takes a fit per tree and fold. Where a grid is too large for that, ``stepwise``
     tunes the parameters one after another, which can miss the best combination.
@@ -224,7 +230,8 @@ class Boosting(TreeRegressor):
         return self._boost(training, setting)[0]
 
     def _family(self, setting: dict) -> Hashable:
-        return _limits(setting), *map(setting.get, ("learning_rate", "feature_share", "leaf_penalty"))
+        others = ("learning_rate", "feature_share", "leaf_penalty")
+        return _limits(setting), *map(setting.get, others)
 
     def _score(self, training: _Training, family: list[dict]) -> list[float | None]:
         return [training.score(self._boost(training, family[0])[1])] * len(family)
@@ -235,10 +242,10 @@ class Boosting(TreeRegressor):
         terms = (CutTrees((double(mean),), 1.0),)
         rows, dice = ensembles.add_up(terms, training.rows), random.Random(self.seed)
         width = len(training.inputs)
-        n_chosen = max(1, round(setting["feature_share"] * width))
+        n_drawn = max(1, round(setting["feature_share"] * width))
         for _ in range(self.n_trees):
-            chosen = tuple(sorted(dice.sample(range(width), n_chosen))) if n_chosen < width else None
-            terms += (self._next_tree(training, rows, chosen, setting),)
+            drawn = tuple(sorted(dice.sample(range(width), n_drawn)))
+            terms += (self._next_tree(training, rows, drawn if n_drawn < width else None, setting),)
             rows = terms[-1].add_to(rows)
             if not _is_limited(setting):
                 # Otherwise every task of the later fits would carry all the deep trees so far.
@@ -252,12 +259,17 @@ class Boosting(TreeRegressor):
         rows = ensembles.with_chosen(rows, chosen)
         rows = rows.withColumn(_RESIDUAL, F.expr(f"{TARGET} - {ESTIMATE}"))
         estimator = DecisionTreeRegressor(
-            labelCol=_RESIDUAL, leafCol=ensembles.LEAF, maxDepth=_depth_needed(setting), seed=self.seed
+            labelCol=_RESIDUAL,
+            leafCol=ensembles.LEAF,
+            maxDepth=_depth_needed(setting),
+            maxMemoryInMB=training.histogram_mb,
+            seed=self.seed,
         )
         tree = training.grow(estimator, rows)
         if _is_limited(setting):
             inputs = [training.inputs[index] for index in chosen] if chosen else training.inputs
-            return CutTrees((cut_back(Node.root_of(tree), inputs, *_limits(setting), penalty),), rate)
+            small = cut_back(Node.root_of(tree), inputs, *_limits(setting), penalty)
+            return CutTrees((small,), rate)
         if not penalty:
             return GrownTrees(tree, rate, chosen)
 

@@ -35,7 +35,7 @@ def search(grid: Grid, evaluate: Evaluate) -> list[Trial]:
 
 
 def search_in_turn(grid: Grid, evaluate: Evaluate) -> list[Trial]:
-    """Try each parameter's values, with those before it at their best and the rest in the middle."""
+    """Try each parameter's values, with earlier ones at their best and the rest in the middle."""
     best = {name: values[(len(values) - 1) // 2] for name, values in grid.items()}
     trials: list[Trial] = []
     for name, values in grid.items():

@@ -127,7 +127,8 @@ class FlightLoader:
 
     def load_files(self, folder: str) -> None:
         """Add the lines of a folder's CSV files that are not stored yet."""
-        self._load(list_deliveries(self.spark, folder), partial(read_numbered_lines, self.spark, folder))
+        read = partial(read_numbered_lines, self.spark, folder)
+        self._load(list_deliveries(self.spark, folder), read)
 
     def load_lines(self, lines: DataFrame) -> None:
         """Add the numbered lines that are not stored yet, counting a repeated one once."""
@@ -158,7 +159,7 @@ class FlightLoader:
         """The tables themselves say which lines they have, so a stop in between does no harm."""
         new = lines
         if begun:
-            good, bad = (table.read().select(*LINE_KEY) for table in (self.flights, self.quarantine))
+            good, bad = (t.read().select(*LINE_KEY) for t in (self.flights, self.quarantine))
             stored = good.union(bad).where(F.col("file_name").isin(begun))
             new = lines.join(stored, list(LINE_KEY), "left_anti")
         with cached(parse_lines(new, read_headers(lines))) as parsed:

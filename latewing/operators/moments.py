@@ -1,7 +1,7 @@
 """Sums of products of columns: all that least squares and principal components need of a table.
 
-Tasks multiply their own rows and Spark adds up the results. The table of sums has a row for each two
-columns that are ever non-zero together, however many rows there are.
+Tasks multiply their own rows and Spark adds up the results. The table of sums has a row for each
+two columns that are ever non-zero together, however many rows there are.
 """
 
 from __future__ import annotations
@@ -57,7 +57,7 @@ class Moments:
 
 
 class ProductSums:
-    """The ``Moments`` of a few groups as a sparse table, for matrices that need not fit anywhere."""
+    """The ``Moments`` of a few groups as a sparse table, for matrices of any width."""
 
     def __init__(self, table: StagedTable, size: int):
         self.size = size

@@ -29,9 +29,12 @@ PRIOR_STATISTICS = ("n", "mean", "std")
 
 
 def with_prior_delays(
-    flights: DataFrame, past: DataFrame, lag_days: int, keys: Mapping[str, Sequence[str]] = PRIOR_KEYS
+    flights: DataFrame,
+    past: DataFrame,
+    lag_days: int,
+    keys: Mapping[str, Sequence[str]] = PRIOR_KEYS,
 ) -> DataFrame:
-    """Add ``<key>_prior_<statistic>`` of the complete ``past`` flights at least ``lag_days`` before.
+    """Add ``<key>_prior_<statistic>`` of complete ``past`` flights at least ``lag_days`` before.
 
     ``flights`` may be the past flights themselves or planned ones. A null key has no history.
     """

@@ -95,7 +95,8 @@ def crosstab(frame: DataFrame, down: str, across: str, max_headings: int = 100_0
     """
     present = frame.where(F.col(down).isNotNull() & F.col(across).isNotNull())
     counts = stage(present.groupBy(down, across).agg(F.count("*").alias("n")))
-    if counts.n_rows > max_headings and counts.rows.select(across).distinct().count() > max_headings:
+    distinct = counts.rows.select(across).distinct()
+    if counts.n_rows > max_headings and distinct.count() > max_headings:
         raise ValueError(f"{across} has more than {max_headings} values.")
     headings = counts.rows.agg(F.collect_set(across)).scalar()
     return (

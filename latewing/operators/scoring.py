@@ -44,7 +44,8 @@ def detection_scores(rows: DataFrame, actual: Column, score: Column, threshold:
         .groupBy(score.alias("score"))
         .agg(F.count_if(actual).alias("positives"), F.count_if(~actual).alias("negatives"))
     )
-    positives, negatives, flagged = F.col("positives"), F.col("negatives"), F.col("score") > threshold
+    positives, negatives = F.col("positives"), F.col("negatives")
+    flagged = F.col("score") > threshold
     hits = F.sum(F.when(flagged, positives).otherwise(0))
     in_order = F.sum(positives * (F.col("negatives_so_far") - negatives / 2))
     return running_totals(counts, ["score"], negatives_so_far=negatives).agg(

@@ -64,7 +64,8 @@ def delay_cause_model(
     flights = flights.withColumn("main_cause", _first_largest(minutes))
     weather, folder = Weather.read(spark, data_dir), storage.output_folder(spark, output_dir)
     training = flights.where(~is_holdout())
-    model = _saved(spark, train_classifier(training, F.col("main_cause"), weather, "multinomial"), folder)
+    trained = train_classifier(training, F.col("main_cause"), weather, "multinomial")
+    model = _saved(spark, trained, folder)
 
     outputs = {cause: f"p_{cause}" for cause in CAUSES}
     likeliest = _first_largest(list(map(F.col, outputs.values()))).alias("predicted_cause")

@@ -102,7 +102,8 @@ def _saved_normalizer(spark: SparkSession, data_dir: str, output_dir: str | None
     folder = storage.output_folder(spark, output_dir)
     if saved := current_normalizer(spark, data_dir, folder):
         return saved
-    version, path = tables_version(spark, data_dir, ["flights"]), storage.join(folder, NORMALIZER_FOLDER)
+    version = tables_version(spark, data_dir, ["flights"])
+    path = storage.join(folder, NORMALIZER_FOLDER)
     fitted = Normalized().fit(read_flights(spark, data_dir))
     persistence.replace(spark, replace(fitted, fitted_on=version), path)
     return persistence.load(spark, path)

@@ -96,7 +96,8 @@ def model_leaderboard(
         raise ValueError(f"Unknown recipes {unknown}; choose among {sorted(RECIPES)}.")
     folder = storage.output_folder(spark, output_dir)
     board = KeyedTable(spark, storage.join(folder, "scores"), _LEADERBOARD, ["recipe"])
-    weather, inputs = Weather.read(spark, data_dir), tables_version(spark, data_dir, TRAINING_TABLES)
+    weather = Weather.read(spark, data_dir)
+    inputs = tables_version(spark, data_dir, TRAINING_TABLES)
     is_current = F.col("inputs") == inputs
 
     def enter(name: str) -> None:

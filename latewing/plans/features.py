@@ -43,15 +43,22 @@ def schedule_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prior_delay_features(spark: SparkSession, data_dir: str, lag_days: int = 7) -> DataFrame:
-    """Give every flight the delays of its airports, route, carrier and aircraft up to a week before.
+    """Give every flight the delay history of its airports, route, carrier and aircraft.
 
-    No outcome of a later day gets in, so these features can be had when a flight is planned.
+    It ends ``lag_days`` before the flight, so these features can be had when a flight is planned.
     """
     flights = read_flights(spark, data_dir)
     enriched = with_prior_delays(flights, flights, lag_days)
     return enriched.select("id", *enriched.columns[len(flights.columns) :])
 
 
+def schedule_prior_delays(spark: SparkSession, data_dir: str, lag_days: int = 7) -> DataFrame:
+    """Give every planned flight the same history that ``prior_delay_features`` gives past ones."""
+    planned = read_schedule(spark, data_dir)
+    enriched = with_prior_delays(planned, read_flights(spark, data_dir), lag_days)
+    return enriched.select(*SUBMISSION_KEYS, *enriched.columns[len(planned.columns) :])
+
+
 def route_mean_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each flight's route by its mean training delay, for all routes and for the busiest."""
     flights = read_flights(spark, data_dir)

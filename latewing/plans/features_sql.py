@@ -195,13 +195,22 @@ def _prior(name: str, *columns: str) -> str:
     return f"""(
         SELECT f.id, count(h.id) AS {name}_prior_n, avg(h.arr_delay) AS {name}_prior_mean,
             stddev_samp(h.arr_delay) AS {name}_prior_std
-        FROM flights f LEFT JOIN {COMPLETE} h
+        FROM asked f LEFT JOIN {COMPLETE} h
             ON {each("f.{0} = h.{0}", columns or [name], " AND ")} AND h.fl_date <= f.fl_date - 7
         GROUP BY f.id
     )"""
 
 
-PRIOR_DELAY_FEATURES = f"""
-FROM {_prior("origin")} NATURAL JOIN {_prior("dest")} NATURAL JOIN {_prior("route", "origin", "dest")}
-NATURAL JOIN {_prior("op_unique_carrier")} NATURAL JOIN {_prior("tail_num")}
+_PRIORS = f"""
+{_prior("origin")} JOIN {_prior("dest")} USING (id)
+JOIN {_prior("route", "origin", "dest")} USING (id)
+JOIN {_prior("op_unique_carrier")} USING (id) JOIN {_prior("tail_num")} USING (id)
+"""
+
+PRIOR_DELAY_FEATURES = f"WITH asked AS (FROM flights) FROM {_PRIORS}"
+
+SCHEDULE_PRIOR_DELAYS = f"""
+WITH asked AS MATERIALIZED (SELECT *, row_number() OVER () AS id FROM {SCHEDULE})
+SELECT fl_date, mkt_carrier, mkt_carrier_fl_num, origin, dest, priors.* EXCLUDE (id)
+FROM asked JOIN (FROM {_PRIORS}) priors USING (id)
 """

@@ -30,7 +30,7 @@ _WEEK = 7
 def validate_saved_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Split the flights into two CSV files, train on one, and validate the saved model on the other.
+    """Split the flights into two CSV files, save a model of one, and validate it on the other.
 
     Alpha, predictions and scores are null if the training flights are too few to tune a model.
     """
@@ -57,9 +57,9 @@ def retrain_and_resubmit(
     Returns what the submission held after each run. To do one such run, call ``resubmit``.
     """
     flights, schedule = read_flights(spark, data_dir), read_schedule(spark, data_dir)
-    model_dir = model_dir or storage.join(storage.output_folder(spark, None), "model")
-    submission_dir = submission_dir or storage.join(storage.output_folder(spark, None), "submission")
-    weather = Weather.read(spark, data_dir)
+    folder, weather = storage.output_folder(spark, None), Weather.read(spark, data_dir)
+    model_dir = model_dir or storage.join(folder, "model")
+    submission_dir = submission_dir or storage.join(folder, "submission")
 
     def run(number: int, known: DataFrame) -> DataFrame:
         written = resubmit(known, schedule, weather, model_dir, submission_dir, column)
@@ -70,8 +70,9 @@ def retrain_and_resubmit(
 
 
 def week_ahead_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At each quarter's start, train the final model on the past alone and score the coming week."""
-    flights, weather = complete_flights(read_flights(spark, data_dir)), Weather.read(spark, data_dir)
+    """At each quarter's start, train the final model on the past and score the coming week."""
+    flights = complete_flights(read_flights(spark, data_dir))
+    weather = Weather.read(spark, data_dir)
     day, quarter = F.col("fl_date"), F.trunc("fl_date", "quarter")
     cutoffs = flights.where(F.datediff(day, quarter) < _WEEK).select(quarter).distinct().collect()
 
@@ -136,7 +137,8 @@ def _tuned(recipe: Recipe, flights: DataFrame, weather: Weather | None) -> Delay
 
 
 def _provenance(model: DelayModel) -> list[Column]:
-    return [_count(model.n_train), *_constants({"alpha": model.regressor.best.setting.get("alpha")})]
+    alpha = model.regressor.best.setting.get("alpha")
+    return [_count(model.n_train), *_constants({"alpha": alpha})]
 
 
 def _count(n_train: int) -> Column:

@@ -16,7 +16,7 @@ from latewing.sources.tables import files_digest, list_files
 
 
 def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ``file_name`` in a folder, with a ``version`` that changes when it does; none is opened."""
+    """Each ``file_name`` in a folder, with a ``version`` that changes when the file does."""
     files = list_files(spark, [folder]).groupBy(_file_name(spark, folder))
     return files.agg(files_digest().alias("version"))
 
@@ -24,7 +24,7 @@ def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 def read_numbered_lines(
     spark: SparkSession, folder: str, names: Sequence[str] | None = None
 ) -> DataFrame:
-    """A row per line of the named files, or of all: ``file_name``, ``line_no`` from 1, and ``raw_line``.
+    """The ``file_name``, ``line_no`` from 1 and ``raw_line`` of all files, or of the named ones.
 
     A subfolder stands for one file that was delivered in pieces, which follow each other in name
     order. Tasks number the lines of their own block, and the blocks' line counts then give each

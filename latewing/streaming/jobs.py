@@ -75,8 +75,8 @@ def stream_schedule_weather(
 
     def merge(events: DataFrame, table: KeyedTable) -> DataFrame:
         timeline = weather_timeline(events_around(events, schedule))
-        first, last = timeline.rows.agg(F.min("day"), F.max("day") + 1).first()
-        since, until = (F.date_from_unix_date(F.lit(d)).cast("timestamp_ntz") for d in (first, last))
+        days = timeline.rows.agg(F.min("day"), F.max("day") + 1).first()
+        since, until = (F.date_from_unix_date(F.lit(day)).cast("timestamp_ntz") for day in days)
         # Both scans skip whatever lies outside the batch's days.
         on_these_days = F.col("local_time").between(since, until)
         covered = covered_by_events(slots.where(on_these_days), timeline)

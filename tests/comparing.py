@@ -6,6 +6,7 @@ import os
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -51,6 +52,11 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
+def by_id(frame: DataFrame) -> pd.DataFrame:
+    """The rows in pandas, in the order of their ids."""
+    return frame.toPandas().sort_values("id")
+
+
 def evaluate(spark: SparkSession, expression: Column, kind: str, values: list) -> list:
     """The expression for each of the values, which it sees as the column ``x``."""
     frame = literal_table(spark, enumerate(values), f"position int, x {kind}")

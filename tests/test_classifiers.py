@@ -9,11 +9,12 @@ from latewing.models.classifiers import FEATURES
 from latewing.plans import classifiers, weather_sql
 from latewing.plans.classifiers import CAUSES
 from tests import brute_force, samples
-from tests.comparing import rows
+from tests.comparing import by_id, rows
 
 
 def flights_with_weather(data_dir):
-    return brute_force.query(data_dir, f"FROM flights JOIN ({weather_sql.ATTACH_EVENT_WEATHER}) USING (id)")
+    joined = f"FROM flights JOIN ({weather_sql.ATTACH_EVENT_WEATHER}) USING (id)"
+    return brute_force.query(data_dir, joined)
 
 
 def probabilities(flights, is_class, weights, n_free):
@@ -27,8 +28,9 @@ def probabilities(flights, is_class, weights, n_free):
         p /= p.sum(axis=1, keepdims=True)
         slope = (weighted @ (p - is_class)).T[:n_free].ravel() + penalty * theta[:n_free].ravel()
         free = range(n_free)
-        bend = np.block([[weighted * p[:, a] * ((a == b) - p[:, b]) @ x for b in free] for a in free])
-        theta[:n_free] -= 0.5 * np.linalg.solve(bend + np.diag(penalty), slope).reshape(n_free, -1)
+        blocks = [[weighted * p[:, a] * ((a == b) - p[:, b]) @ x for b in free] for a in free]
+        bend = np.block(blocks) + np.diag(penalty)
+        theta[:n_free] -= 0.5 * np.linalg.solve(bend, slope).reshape(n_free, -1)
     return p[~trains]
 
 
@@ -39,15 +41,15 @@ def test_the_cancellation_model(spark, messy_dir, tmp_path):
     weights = 0.5 / np.where(cancelled, share, 1 - share)
     expected = probabilities(flights, np.c_[cancelled, ~cancelled], weights, 1)[:, 0]
 
-    found = classifiers.cancellation_model(spark, messy_dir, str(tmp_path)).toPandas().sort_values("id")
+    found = by_id(classifiers.cancellation_model(spark, messy_dir, str(tmp_path)))
     assert list(found.id) == list(flights.index[~trains])
     np.testing.assert_allclose(found.cancel_score, expected, atol=2e-4)
     actual, flagged, score = found.cancelled == 1, found.predicted_cancelled, found.cancel_score
     assert flagged.equals(score > 0.5)
     order = np.sign(np.subtract.outer(score[actual].to_numpy(), score[~actual].to_numpy()))
-    assert json.loads((tmp_path / "scores.json").read_text()) == pytest.approx(
-        {"precision": actual[flagged].mean(), "recall": flagged[actual].mean(), "auc": (1 + order.mean()) / 2}
-    )
+    hits = {"precision": actual[flagged].mean(), "recall": flagged[actual].mean()}
+    reported = json.loads((tmp_path / "scores.json").read_text())
+    assert reported == pytest.approx({**hits, "auc": (1 + order.mean()) / 2})
     submission = spark.read.csv(str(tmp_path / "submission"), header=True)
     n_planned = len(samples.read_rows(messy_dir, "flight_schedule"))
     assert submission.where("double(cancel_score) BETWEEN 0 AND 1").count() == n_planned
@@ -60,7 +62,7 @@ def test_the_delay_cause_model(spark, messy_dir, tmp_path):
     flights, causes = flights[used], minutes[used].to_numpy().argmax(axis=1)
     expected = probabilities(flights, np.eye(5)[causes], 1, 5)
 
-    found = classifiers.delay_cause_model(spark, messy_dir, str(tmp_path)).toPandas().sort_values("id")
+    found = by_id(classifiers.delay_cause_model(spark, messy_dir, str(tmp_path)))
     assert list(found.main_cause) == [CAUSES[at] for at in causes[flights.index % 5 == 0]]
     np.testing.assert_allclose(found.iloc[:, 3:], expected, atol=5e-4)
     assert list(found.predicted_cause) == [name[2:] for name in found.iloc[:, 3:].idxmax(axis=1)]
@@ -68,7 +70,9 @@ def test_the_delay_cause_model(spark, messy_dir, tmp_path):
     assert reported["accuracy"] == (found.main_cause == found.predicted_cause).mean()
 
 
-@pytest.mark.parametrize("ids, predicted", [([5], (None,) * 6), ([1, 5], ("weather", 0, 1, 0, 0, 0))])
+@pytest.mark.parametrize(
+    "ids, predicted", [([5], (None,) * 6), ([1, 5], ("weather", 0, 1, 0, 0, 0))]
+)
 def test_training_on_one_class_or_none(spark, tmp_path, ids, predicted):
     flights = [samples.flight(id, arr_delay=20, weather_delay=10, nas_delay=10) for id in ids]
     data_dir = samples.write_tables(tmp_path, flights=flights)

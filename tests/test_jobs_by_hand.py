@@ -37,7 +37,8 @@ def test_carrier_months_weigh_the_same_and_years_are_pooled(run):
         {"op_unique_carrier": "YY", "arr_delay": None},
     ]
     people = [report("ZZ", passengers=7), report("ZZ", passengers=7), report("XX", passengers=1)]
-    found = run(traffic.carrier_comparison, flights, passengers=people, fuel_consumption=[report("YY")])
+    fuel = [report("YY")]
+    found = run(traffic.carrier_comparison, flights, passengers=people, fuel_consumption=fuel)
     assert found == [("YY", None, 700, None, 0), ("ZZ", 30, 400, 14, None)]
 
 
@@ -97,7 +98,8 @@ def test_only_complete_training_flights_make_a_category_known(run):
 
 
 def test_takeoff_hours_go_to_the_even_one_and_every_tie_is_a_peak(run):
-    pairs = [(-5, 649), (179, 650), (0, 651), (180, 750), (359, 2351), (360, 5), (None, 5), (9, None)]
+    pairs = [(-5, 649), (179, 650), (0, 651), (180, 750), (359, 2351), (360, 5)]
+    pairs += [(None, 5), (9, None)]
     flights = [{"crs_elapsed_time": minutes, "wheels_off": clock} for minutes, clock in pairs]
     assert run(delay_patterns.takeoff_hours_by_haul, flights) == [
         ("Long", 0, 1, True),
@@ -131,10 +133,12 @@ def test_a_planned_flight_knows_the_outcomes_of_seven_days_before_but_not_of_six
         samples.flight(id, fl_date=date(2020, 1, 1) - timedelta(days), arr_delay=delay)
         for id, (days, delay) in enumerate([(400, 10), (7, 20), (7, None), (6, 999)])
     ]
-    planned = [samples.planned(day, tail_num=None) for day in ("2018-01-01", "2019-12-31", "2020-01-01")]
+    days = ("2018-01-01", "2019-12-31", "2020-01-01")
+    planned = [samples.planned(day, tail_num=None) for day in days]
     schedule = with_schedule_date(samples.table(spark, "flight_schedule", planned))
     found = with_prior_delays(schedule, samples.table(spark, "flights", past), lag_days=7)
-    assert rows(found, "route_prior_n", "route_prior_mean", "route_prior_std", "tail_num_prior_n") == [
+    columns = ("route_prior_n", "route_prior_mean", "route_prior_std", "tail_num_prior_n")
+    assert rows(found, *columns) == [
         (0, None, None, 0),
         (1, 10, None, 0),
         (2, 15, math.sqrt(50), 0),

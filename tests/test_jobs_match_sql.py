@@ -49,6 +49,7 @@ STATEMENTS = {
     weather.attach_daily_weather: weather_sql.ATTACH_DAILY_WEATHER,
     features.schedule_time_features: features_sql.SCHEDULE_TIME_FEATURES,
     features.prior_delay_features: features_sql.PRIOR_DELAY_FEATURES,
+    features.schedule_prior_delays: features_sql.SCHEDULE_PRIOR_DELAYS,
     features.route_mean_encoding: features_sql.ROUTE_MEAN_ENCODING,
     features.route_mean_trend: features_sql.ROUTE_MEAN_TREND,
     features.delay_by_route_mean: features_sql.DELAY_BY_ROUTE_MEAN,

@@ -14,7 +14,7 @@ from latewing.operators.event_weather import EVENT_WEATHER_COLUMNS
 from latewing.plans import delay_shape, evaluation, ingestion, lifecycle, linear_models, weather
 from latewing.sources.csv_files import read_csv_text, write_csv
 from tests import brute_force, samples
-from tests.comparing import assert_same_table, rows
+from tests.comparing import assert_same_table, by_id, rows
 
 
 def final_model(wide, trains):
@@ -23,7 +23,8 @@ def final_model(wide, trains):
     busiest = routes.sort_values("size", ascending=False, kind="stable")["mean"][:100]
     x = wide[["crs_dep_time_hours", "crs_arr_time_hours", "crs_elapsed_time", "distance"]]
     x = x.join(wide[list(EVENT_WEATHER_COLUMNS)]).astype(float)
-    x["route"] = wide.join(busiest, on=["origin", "dest"])["mean"].fillna(wide.arr_delay[trains].mean())
+    route_means = wide.join(busiest, on=["origin", "dest"])["mean"]
+    x["route"] = route_means.fillna(wide.arr_delay[trains].mean())
     x = brute_force.standardize(x, trains).to_numpy()
     x, y = np.hstack([x, *(x[:, :2] ** k for k in range(2, 7))]), wide.arr_delay.to_numpy()
 
@@ -35,7 +36,7 @@ def final_model(wide, trains):
 
 
 def test_a_saved_model_is_validated_on_the_other_side_of_the_split(spark, tiny_dir, tmp_path):
-    found = lifecycle.validate_saved_model(spark, tiny_dir, str(tmp_path)).toPandas().sort_values("id")
+    found = by_id(lifecycle.validate_saved_model(spark, tiny_dir, str(tmp_path)))
     wide = brute_force.wide_flights(tiny_dir)
     test_side = pd.concat(map(pd.read_csv, (tmp_path / "test").glob("*.csv")))
     tests = wide.index.isin(test_side.id)
@@ -48,7 +49,8 @@ def test_a_saved_model_is_validated_on_the_other_side_of_the_split(spark, tiny_d
 
 
 def test_the_backtest_learns_from_the_past_alone(spark, tiny_dir):
-    wide, found = brute_force.wide_flights(tiny_dir), rows(lifecycle.week_ahead_backtest(spark, tiny_dir))
+    wide = brute_force.wide_flights(tiny_dir)
+    found = rows(lifecycle.week_ahead_backtest(spark, tiny_dir))
     assert [row[0] for row in found] == list(pd.date_range("2018-04", "2019-10", freq="QS").date)
     for cutoff, *figures in found:
         trains, tests = wide.fl_date < cutoff, wide.fl_date.between(cutoff, cutoff + timedelta(6))
@@ -66,7 +68,8 @@ def test_a_second_run_replaces_the_model_and_the_submission(spark, tiny_dir, tmp
     assert rows(both.select("run_no", "n_train", "alpha").distinct()) == expected
 
     submission = linear_models.final_model_submission(spark, tiny_dir).toDF(*both.columns[3:])
-    assert_same_table(both.where("run_no = 2").select(submission.columns).toArrow(), submission.toArrow())
+    second = both.where("run_no = 2").select(submission.columns)
+    assert_same_table(second.toArrow(), submission.toArrow())
     written = read_csv_text(spark, submission_dir)
     assert written.columns[-1] == "expected_delay" and 2 * written.count() == both.count()
 
@@ -95,7 +98,9 @@ def test_a_failed_write_leaves_the_earlier_output_whole(spark, tmp_path):
     assert sorted(entry.name for entry in tmp_path.iterdir()) == ["_replaced", "out"]
 
 
-def test_jobs_that_run_again_in_a_folder_answer_for_their_new_input(spark, tiny_dir, awkward_dir, tmp_path):
+def test_jobs_that_run_again_in_a_folder_answer_for_their_new_input(
+    spark, tiny_dir, awkward_dir, tmp_path
+):
     def check(number, job):
         job(spark, tiny_dir, str(tmp_path / str(number)))
         again = job(spark, awkward_dir, str(tmp_path / str(number)))

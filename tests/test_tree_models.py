@@ -1,6 +1,7 @@
 """Tree ensembles: cutting back, tuning, and accuracy on held-out flights."""
 
 import json
+from dataclasses import replace
 from itertools import product
 
 import pytest
@@ -14,7 +15,7 @@ from latewing.models.catalog import RECIPES
 from latewing.models.pruning import cut_back
 from latewing.models.recipe import Recipe
 from latewing.models.regressor import Trial
-from latewing.models.trees import Boosting, Forest
+from latewing.models.trees import Boosting, Forest, TreeRegressor
 from latewing.plans import tree_models
 from latewing.plans.common_sql import COMPLETE
 from latewing.sources.tables import read_flights
@@ -148,6 +149,16 @@ def test_a_forest_ignores_row_order_and_holdout_outcomes(spark, tiny_dir):
     assert rows(first, "id", "predicted_delay") == rows(second, "id", "predicted_delay")
 
 
+@pytest.fixture(params=["fewer_trees", pytest.param("all_trees", marks=pytest.mark.slow)])
+def recipe_size(request, monkeypatch):
+    """The jobs as they are take a quarter of an hour; with a fifth of the trees, a few minutes."""
+    for name, recipe in RECIPES.items():
+        if request.param == "fewer_trees" and isinstance(recipe.regressor, TreeRegressor):
+            fewer = replace(recipe.regressor, n_trees=recipe.regressor.n_trees // 5)
+            monkeypatch.setitem(RECIPES, name, replace(recipe, regressor=fewer))
+
+
+@pytest.mark.usefixtures("recipe_size")
 @pytest.mark.parametrize(
     "job, population, lowest, n_settings, n_features",
     [
