@@ -6,6 +6,12 @@ row by row. To get the texts themselves, call the operators.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from hashlib import sha256
+from itertools import groupby, islice, starmap
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +25,7 @@ from latewing.llm import (
     reply_trees,
     simhash,
     substring_dedup,
+    tasks,
     token_counts,
     toxicity,
 )
@@ -27,6 +34,12 @@ from latewing.llm.chat_template import ChatTemplate
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 
+_CONVERSATION_DIGESTS = (
+    "conv_id bigint, n_turns bigint, turns_sha256 string,"
+    " loss_chars bigint, loss_sha256 string, formatted_chars bigint"
+)
+_DIGESTS_AT_ONCE = 10_000
+
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word counts and compression ratio, and whether the quality rules keep it."""
@@ -83,10 +96,13 @@ def toxic_documents(spark: SparkSession, data_dir: str, threshold: float = 0.5)
     docs = corpus.read(spark, data_dir, "documents")
     labels = corpus.read(spark, data_dir, "labels").withColumn("spam", 1 - F.col("quality"))
     scores = toxicity.train_chain(docs, labels, ["spam", "toxic"]).score(docs)
-    return scores.select("doc_id", (F.col("p_toxic") > threshold).alias("toxic"), "p_toxic", "p_spam")
+    is_toxic = F.col("p_toxic") > threshold
+    return scores.select("doc_id", is_toxic.alias("toxic"), "p_toxic", "p_spam")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum."""
     docs = corpus.read(spark, data_dir, "documents")
     return pack_with_checksums(docs, tokenizer_dir).drop("token_ids", "copy")
@@ -96,24 +112,49 @@ def pack_with_checksums(docs: DataFrame, tokenizer_dir: str | None = None) -> Da
     """The packed pieces of any documents, each with the CRC-32 of its ids."""
     pieces = packing.pack_documents(docs, corpus.tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
     place = ["doc_tokens", "sequence_id", "offset", "cost", "copy", "token_ids"]
-    return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), *place)
+    return pieces.selectExpr("doc_id", "start", "length", "crc32(token_ids) AS ids_crc32", *place)
 
 
 def conversation_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Format conversations, then read the turns and the text under the loss back from the result."""
+    """Format conversations, then read their turns and the text under the loss mask back."""
     formatted = F.col("formatted")
-    read_back = reply_trees.format_reply_trees(reply_trees.turns_as_replies(turns), template).select(
-        "conv_id",
-        template.read_turns(formatted).alias("turns"),
-        F.array_join(template.read_spans(formatted, F.col("loss_spans")), "").alias("loss"),
-        F.char_length(formatted).cast("bigint").alias("formatted_chars"),
-    )
-    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
-    return read_back.select(
-        "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.char_length("loss").cast("bigint").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        "formatted_chars",
+    own_turns = template.read_turns(formatted)
+    lines = F.transform(own_turns, lambda t: F.format_string("%s\n%s\n", t["role"], t["text"]))
+    parts = (
+        reply_trees.format_turns(turns, template)
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "part")
+        .select(
+            F.col("conv_id").cast("bigint"),
+            lines.alias("turns"),
+            template.read_spans(formatted, F.col("loss_spans")).alias("losses"),
+            F.char_length(formatted).alias("n_chars"),
+        )
     )
+    return tasks.map_partitions(parts, _digest_conversations, _CONVERSATION_DIGESTS)
+
+
+def _digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """SHA-256 has to see a conversation in order, but needs only one part of it at a time."""
+
+    def digest(conv_id: int, parts: Iterator[dict]) -> dict:
+        spoken, masked, n_turns, loss_chars, n_chars = sha256(), sha256(), 0, 0, 0
+        for part in parts:
+            spoken.update("".join(part["turns"]).encode())
+            masked.update("".join(part["losses"]).encode())
+            n_turns += len(part["turns"])
+            loss_chars += sum(map(len, part["losses"]))
+            n_chars += part["n_chars"]
+        return {
+            "conv_id": conv_id,
+            "n_turns": n_turns,
+            "turns_sha256": spoken.hexdigest(),
+            "loss_chars": loss_chars,
+            "loss_sha256": masked.hexdigest(),
+            "formatted_chars": n_chars,
+        }
+
+    rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
+    digests = starmap(digest, groupby(rows, itemgetter("conv_id")))
+    while some := list(islice(digests, _DIGESTS_AT_ONCE)):
+        yield pa.Table.from_pylist(some).to_pydict()

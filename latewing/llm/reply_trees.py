@@ -8,30 +8,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latewing.llm import corpus
 from latewing.llm.chat_template import ChatTemplate
 from latewing.llm.spreading import join_spread
 from latewing.operators.ranking import with_rank
-from latewing.sources.staging import stage
+from latewing.sources.staging import shuffles_released, stage
+
+# A path with more turns is delivered in several parts, so that no task has to hold all of it.
+TURNS_PER_PART = 1000
 
 _MESSAGE = ["conv_id", "message_id"]
 _PATH = ["conv_id", "leaf_id"]
-
-
-def turns_as_replies(turns: DataFrame) -> DataFrame:
-    """Messages from rows with ``conv_id``, ``turn``, ``role`` and ``text``; each answers the last.
-
-    Rows without a turn come last, and those with equal turns go by role and then by text. Repeated
-    rows are separate messages. Rows without a ``conv_id`` are left out.
-    """
-    rows = turns.where("conv_id IS NOT NULL").select("conv_id", "turn", "role", "text")
-    order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
-    numbered = with_rank(rows, order, "message_id", by=["conv_id"])
-    parent = F.nullif(F.col("message_id") - 1, F.lit(0))
-    return numbered.withColumns({"parent_id": parent, "score": F.lit(0.0)}).drop("turn")
+_TEXT = ["conv_id", "text_id"]
 
 
 def format_reply_trees(
@@ -44,53 +35,84 @@ def format_reply_trees(
 
     ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.
     Paths rank by the mean score of their messages, then by length, then by the smaller leaf id. The
-    result has ``conv_id``, ``leaf_id``, ``rank``, ``score``, ``n_turns``, the ``formatted`` text, and
-    ``loss_spans``: where the texts of the ``loss_roles`` lie in it, in code points from 0. A path is
-    one value in the end, so it has to fit in a task; a tree need not.
+    result has ``conv_id``, ``leaf_id``, ``rank``, ``score``, ``n_turns``, and for each ``part``
+    from 0 the ``formatted`` text and its ``loss_spans``: where the texts of the ``loss_roles`` lie
+    in it, in code points. A path of up to ``TURNS_PER_PART`` turns is a single part.
 
     A message whose parent is null or absent is a root; messages on or below a cycle are on no path.
     A null role or text is empty, and a null or NaN score is not counted. Rows without either id are
     left out, and a repeated id counts once. Other columns are ignored; no rows give no rows.
     """
-    content = F.struct(
-        *(corpus.text_or_empty(name).alias(name) for name in ("role", "text")),
-        F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score"),
-        "parent_id",
-    )
-    distinct = messages.dropna(subset=_MESSAGE).groupBy(*_MESSAGE).agg(F.min(content).alias("own"))
-    nodes = stage(distinct.select(*_MESSAGE, "own.*")).rows
-    steps = stage(root_to_leaf_paths(nodes)).rows
-
-    paths = (
-        join_spread(steps, nodes.select(*_MESSAGE, "score"), _MESSAGE, "leaf_id")
-        .groupBy(*_PATH)
-        .agg(F.round(F.avg("score"), 9).alias("score"), F.count("*").alias("n_turns"))
+    rows = messages.dropna(subset=_MESSAGE).withColumn("text_id", _text_id("message_id"))
+    score = F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score")
+    own = F.min(F.struct("text_id", "parent_id", score)).alias("own")
+    nodes = rows.groupBy(*_MESSAGE).agg(own).select(*_MESSAGE, "own.*")
+    return _format(_chosen_turns(nodes, rows, branches), template, loss_roles)
+
+
+def format_turns(
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    loss_roles: Sequence[str] = ("assistant",),
+) -> DataFrame:
+    """Like ``format_reply_trees``, for rows with ``conv_id``, ``turn``, ``role`` and ``text``.
+
+    Each row replies to the one before it. Rows without a turn come last, and those with equal turns
+    go by role and then by text. Repeated rows are separate turns. Rows without a ``conv_id`` are
+    left out.
+    """
+    rows = turns.where("conv_id IS NOT NULL").withColumn("text_id", _text_id("turn"))
+    # Texts take part in the sort only if there are ties for them to settle.
+    has_ties = not rows.groupBy("conv_id", "turn").count().where("count > 1").isEmpty()
+    order = ["turn", "role", "text"] if has_ties else ["turn"]
+    numbered = with_rank(
+        rows.select(*_TEXT, *order), list(map(F.asc_nulls_last, order)), "message_id", ["conv_id"]
     )
-    order = [F.desc_nulls_last("score"), F.desc("n_turns"), "leaf_id"]
-    chosen = with_rank(paths, order, "rank", by=["conv_id"])
-    if branches is not None:
-        chosen = chosen.where(F.col("rank") <= branches)
-    on_chosen = stage(join_spread(steps, chosen, _PATH, "message_id")).rows
-    turns = join_spread(on_chosen, nodes.select(*_MESSAGE, "role", "text"), _MESSAGE, "leaf_id")
-    return _format(turns, template, loss_roles)
+    nodes = numbered.selectExpr(*_MESSAGE, "text_id", "message_id - 1 AS parent_id", "0D AS score")
+    return _format(_chosen_turns(nodes, rows, branches=1), template, loss_roles)
+
+
+def _text_id(place: str) -> Column:
+    """What stands for a message's role and text while the paths are worked out."""
+    return F.xxhash64(place, corpus.text_or_empty("role"), corpus.text_or_empty("text"))
+
+
+def _chosen_turns(nodes: DataFrame, rows: DataFrame, branches: int | None) -> DataFrame:
+    """A row with role and text for each message of each chosen path."""
+    with shuffles_released(nodes.sparkSession):
+        nodes = stage(nodes).rows
+        described = nodes.select(*_MESSAGE, "text_id", "score")
+        steps = stage(join_spread(root_to_leaf_paths(nodes), described, _MESSAGE, "leaf_id")).rows
+        paths = steps.groupBy(*_PATH).agg(
+            F.round(F.avg("score"), 9).alias("score"), F.count("*").alias("n_turns")
+        )
+        order = [F.desc_nulls_last("score"), F.desc("n_turns"), "leaf_id"]
+        ranked = with_rank(paths, order, "rank", by=["conv_id"])
+        chosen = ranked if branches is None else ranked.where(F.col("rank") <= branches)
+        turns = stage(join_spread(steps.drop("score"), chosen, _PATH, "message_id")).rows
+
+    content = (corpus.text_or_empty(name).alias(name) for name in ("role", "text"))
+    texts = rows.select(*_TEXT, *content).dropDuplicates(_TEXT)
+    # Without a limit on the branches, a tree's first message can be on any number of paths.
+    if branches is None:
+        return join_spread(turns, texts, _TEXT, "leaf_id")
+    return turns.join(texts, _TEXT)
 
 
 def root_to_leaf_paths(nodes: DataFrame) -> DataFrame:
     """A row per ``leaf_id`` and ``message_id`` on its path, with the ``height`` above the leaf."""
-    # A row says that going up ``height`` messages from ``origin`` leads to ``message_id``. Those with
-    # ``on_path`` start at a leaf and stay; the others are the jumps of the current reach.
+    # A row says that going up ``height`` messages from ``origin`` leads to ``message_id``. Those
+    # with ``on_path`` start at a leaf and stay; the others are the jumps of the current reach.
     jumps = nodes.selectExpr("conv_id", "message_id AS origin", "parent_id AS message_id")
     jumps = join_spread(jumps.dropna(), nodes.select(*_MESSAGE), _MESSAGE, "origin")
     parents = nodes.selectExpr("conv_id", "parent_id AS message_id").distinct()
     leaves = nodes.select(*_MESSAGE).join(parents, _MESSAGE, "left_anti")
-    climbs = stage(
-        leaves.selectExpr("*", "message_id AS origin", "0L AS height", "true AS on_path").unionByName(
-            jumps.selectExpr("*", "1L AS height", "false AS on_path")
-        )
-    ).rows
+    starts = leaves.selectExpr("*", "message_id AS origin", "0L AS height", "true AS on_path")
+    first_jumps = jumps.selectExpr("*", "1L AS height", "false AS on_path")
+    climbs = stage(starts.unionByName(first_jumps)).rows
     replies = climbs.where("NOT on_path").selectExpr("conv_id", "origin AS message_id")
 
-    # Jumps that leave a tree's top drop out. Once their number stands still, the rest are in cycles.
+    # Jumps past a root drop out. Once their number stands still, the rest are caught in cycles.
     n_jumps = None
     while (remaining := climbs.where("NOT on_path").count()) not in (0, n_jumps):
         n_jumps = remaining
@@ -112,18 +134,20 @@ def root_to_leaf_paths(nodes: DataFrame) -> DataFrame:
 
 
 def _format(turns: DataFrame, template: ChatTemplate, loss_roles: Sequence[str]) -> DataFrame:
-    so_far = Window.partitionBy(*_PATH).orderBy(F.desc("height"))
+    part = F.expr(f"(n_turns - 1 - height) DIV {TURNS_PER_PART}")
+    begin = F.when(F.col("part") == 0, template.begin).otherwise("")
     piece = F.concat(template.header(F.col("role")), "body", F.lit(template.turn_end))
-    end = len(template.begin) + F.sum(F.char_length(piece)).over(so_far) - len(template.turn_end)
+    so_far = Window.partitionBy(*_PATH, "part").orderBy(F.desc("height"))
+    end = F.char_length(begin) + F.sum(F.char_length(piece)).over(so_far) - len(template.turn_end)
     length = F.char_length("body").cast("bigint")
     span = F.struct((end - length).alias("start"), length.alias("length"))
     in_order = F.sort_array(F.collect_list(F.struct("height", "piece")), asc=False)["piece"]
     return (
-        turns.withColumn("body", template.escape(F.col("text")))
+        turns.withColumns({"part": part, "body": template.escape(F.col("text"))})
         .withColumns({"piece": piece, "span": F.when(F.col("role").isin(list(loss_roles)), span)})
-        .groupBy(*_PATH, "rank", "score", "n_turns")
+        .groupBy(*_PATH, "rank", "score", "n_turns", "part")
         .agg(
-            F.concat(F.lit(template.begin), F.array_join(in_order, "")).alias("formatted"),
+            F.concat(begin, F.array_join(in_order, "")).alias("formatted"),
             F.sort_array(F.collect_list("span")).alias("loss_spans"),
         )
     )

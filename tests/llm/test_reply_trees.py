@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from latewing.llm import jobs
+from latewing.llm import jobs, reply_trees
 from latewing.llm.chat_template import ChatTemplate
 from latewing.llm.reply_trees import format_reply_trees
 from latewing.sources.tables import literal_table
@@ -14,12 +14,13 @@ from tests.comparing import evaluate, rows
 from tests.llm import made_up
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
-MESSAGES = "conv_id bigint, message_id bigint, parent_id bigint, role string, text string, score double"
+MESSAGES = "conv_id bigint, message_id int, parent_id int, role string, text string, score double"
 TEMPLATE = ChatTemplate()
 
 
 def hostile_texts(n):
-    dice, parts = random.Random(0), [*TEMPLATE.controls, "\\", "<", "[", "/s>", "INST]", "$1", "😀", "\n"]
+    dice = random.Random(0)
+    parts = [*TEMPLATE.controls, "\\", "<", "[", "/s>", "INST]", "$1", "😀", "\n"]
     return ["".join(dice.choices(parts, k=dice.randrange(7))) for _ in range(n)]
 
 
@@ -36,10 +37,12 @@ def test_a_template_whose_markers_can_overlap_is_refused():
         ChatTemplate(turn_end="<<end>>")
 
 
-def test_conversations_are_read_back_as_they_were_given(spark, tiny_dir):
+def test_conversations_are_read_back_as_they_were_given(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(reply_trees, "TURNS_PER_PART", 6)
     turns = [tuple(row.values()) for row in made_up.read_rows(tiny_dir, "conversations")]
     turns += [(-1, 3 * n, ["user", "assistant"][n % 2], t) for n, t in enumerate(hostile_texts(20))]
-    turns += [(-2, None, "assistant", "last"), (-2, 5, None, None), (-2, 5, "<|text|>", "x" * 99_999)]
+    turns += [(-2, None, "assistant", "last"), (-2, 5, None, None)]
+    turns += [(-2, 5, "<|text|>", "x" * 99_999)]
     turns += 2 * [(-3, 0, "assistant", "again")] + [(-4, 0, "user", "")]
     conversations = defaultdict(list)
     for conv_id, _, role, text in sorted(turns, key=lambda row: [(v is None, v) for v in row]):
@@ -80,9 +83,10 @@ def test_all_paths_of_a_forest_with_a_hub_an_orphan_and_cycles(spark):
         return [*path(parents[node]), node] if node in parents else []
 
     paths = [path(leaf) for leaf in parents.keys() - parents.values()]
-    paths.sort(key=lambda nodes: (-sum(map(scores.get, nodes)) / len(nodes), -len(nodes), nodes[-1]))
+    paths.sort(key=lambda own: (-sum(map(scores.get, own)) / len(own), -len(own), own[-1]))
     cycles = {400: 400, 500: 502, 501: 500, 502: 501, 503: 502}
-    messages = [(1, n, up, "user", str(n), scores.get(n, 9)) for n, up in (parents | cycles).items()]
+    links = (parents | cycles).items()
+    messages = [(1, node, parent, "user", str(node), scores.get(node, 9)) for node, parent in links]
     found = format_reply_trees(literal_table(spark, messages, MESSAGES), branches=None)
     spoken = TEMPLATE.read_turns(F.col("formatted"))["text"].cast("array<int>")
     assert rows(found.select("rank", spoken)) == list(enumerate(paths, 1))
