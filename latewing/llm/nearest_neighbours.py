@@ -6,7 +6,8 @@ is close on another. The windows' best are merged and ranked by their exact dist
 
 How wide a window has to be depends on the data, from a block or two for vectors with few intrinsic
 dimensions to a fixed share of the corpus for pure noise. So it is measured: a sample of the queries
-is searched exhaustively, and the window is the narrowest that holds enough of their true neighbours.
+is searched exhaustively, and the window is the narrowest that holds enough of their true
+neighbours.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from latewing.llm import corpus, tasks
 from latewing.llm.hilbert import Curves
 from latewing.llm.spreading import join_spread
 from latewing.operators.ranking import running_totals
-from latewing.sources.staging import stage
+from latewing.sources.staging import shuffles_released, stage
 from latewing.sources.tables import literal_table
 
 logger = logging.getLogger(__name__)
@@ -43,7 +45,8 @@ class HilbertSearch:
     Attributes:
         k: the number of neighbours of a query.
         recall: the share of the sampled queries' true neighbours that the windows must hold.
-        n_curves: the number of orderings; each costs one copy of the vectors in a shuffle.
+        n_curves: the number of orderings; the vectors are shuffled anew for each.
+        curves_at_once: how many of them are searched together, which bounds the disk in use.
         n_axes: the dimensions that a curve projects to.
         fit_rows: at most this many vectors, drawn by hash, place the curves' grids.
         probe_queries: at most this many queries, drawn by hash, measure the window.
@@ -54,6 +57,7 @@ class HilbertSearch:
     k: int = 10
     recall: float = 0.95
     n_curves: int = 12
+    curves_at_once: int = 2
     n_axes: int = 12
     fit_rows: int = 4096
     probe_queries: int = 256
@@ -65,13 +69,13 @@ class HilbertSearch:
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, search: HilbertSearch = HilbertSearch()
 ) -> DataFrame:
-    """For each ``query_id``, the nearest ``vec_id`` found by ``rank``, with the Euclidean ``score``.
+    """Per ``query_id``, the nearest ``vec_id`` found by ``rank``, with the Euclidean ``score``.
 
     Both tables have ``vec_id`` and ``embedding``. A query never finds the vector with its own id,
     gets all the others if there are fewer than ``k``, and ties go to the smaller id.
 
-    Vectors that are null or zero, hold a null or non-finite value, or lack the commonest length take
-    no part. Rows without an id are left out, and a repeated id counts once. Other columns are
+    Vectors that are null or zero, hold a null or non-finite value, or lack the commonest length
+    take no part. Rows without an id are left out, and a repeated id counts once. Other columns are
     ignored; no vectors or no queries give no rows.
     """
     vectors, queries = _usable(vectors), _usable(queries)
@@ -82,16 +86,24 @@ def nearest_neighbours(
         return literal_table(vectors.sparkSession, [], _RESULT)
 
     _, sample = _sample(vectors, search.fit_rows, width, search.seed)
-    places = _places(vectors, queries, Curves.fit(sample, search.n_curves, search.n_axes, search.seed))
-    reach = _needed_reach(places, _search_everything(vectors, probe_ids, probes, search), search)
-    logger.info("Windows reach %d vectors to either side for recall %s", reach, search.recall)
-    return _best(_search_windows(vectors, queries, places, reach, search, width), search.k)
+    curves = Curves.fit(sample, search.n_curves, search.n_axes, search.seed)
+    with shuffles_released(vectors.sparkSession):
+        places = _places(vectors, queries, curves)
+        truth = _search_everything(vectors, probe_ids, probes, search)
+        reach = _needed_reach(places, truth, search)
+        logger.info("Windows reach %d vectors to either side for recall %s", reach, search.recall)
+        found = []
+        for first in range(0, search.n_curves, search.curves_at_once):
+            some = places.where(F.col("curve").between(first, first + search.curves_at_once - 1))
+            candidates = _search_windows(vectors, queries, some, reach, search, width)
+            found.append(stage(_best(candidates, search.k)).rows)
+    return _best(reduce(DataFrame.union, found), search.k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     is_finite = "forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"
-    sound = rows.select("vec_id", "embedding").where(f"{is_finite} AND exists(embedding, x -> x <> 0)")
-    return corpus.unique_rows(sound, "vec_id").selectExpr("bigint(vec_id) AS id", "embedding AS vector")
+    sound = rows.where(f"{is_finite} AND exists(embedding, x -> x <> 0)")
+    return corpus.unique_rows(sound.selectExpr("bigint(vec_id) AS id", "embedding AS vector"), "id")
 
 
 def _sample(rows: DataFrame, n: int, width: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -101,7 +113,10 @@ def _sample(rows: DataFrame, n: int, width: int, seed: int) -> tuple[np.ndarray,
 
 
 def _places(vectors: DataFrame, queries: DataFrame, curves: Curves) -> DataFrame:
-    """Per ``curve``, each vector's and query's ``place``: the number of vectors before it."""
+    """Per ``curve``, each vector's and query's ``place``: the number of vectors before it.
+
+    A query is also the ``nth`` query on that curve.
+    """
 
     def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
@@ -111,11 +126,17 @@ def _places(vectors: DataFrame, queries: DataFrame, curves: Curves) -> DataFrame
             yield {"curve": curve, "key": keys.ravel(), **ids}
 
     both = vectors.withColumn("is_query", F.lit(False)).union(queries.select("*", F.lit(True)))
-    keyed = tasks.map_partitions(both, add_keys, "curve bigint, key bigint, id bigint, is_query boolean")
+    schema = "curve bigint, key bigint, id bigint, is_query boolean"
     # A query stands before the vectors with its key, so of many copies it sees the smallest ids.
-    order, counts = ["key", F.desc("is_query"), "id"], (~F.col("is_query")).cast("int")
-    ranked = running_totals(keyed, order, by=["curve"], passed=counts)
-    return stage(ranked.select("curve", "id", "is_query", (F.col("passed") - counts).alias("place"))).rows
+    ranked = running_totals(
+        tasks.map_partitions(both, add_keys, schema),
+        order=["key", F.desc("is_query"), "id"],
+        by=["curve"],
+        rank=F.lit(1),
+        nth=F.col("is_query").cast("int"),
+    )
+    place = "rank - nth - if(is_query, 0, 1) AS place"
+    return stage(ranked.selectExpr("curve", "id", "is_query", place, "nth")).rows
 
 
 def _search_everything(
@@ -156,7 +177,7 @@ def _search_windows(
 
     def on_curves(rows: DataFrame, condition: str) -> DataFrame:
         own = places.where(condition).groupBy("id")
-        spots = own.agg(F.collect_list(F.struct("curve", "place")).alias("spots"))
+        spots = own.agg(F.collect_list(F.struct("curve", "place", "nth")).alias("spots"))
         return rows.join(spots, "id").select("id", "vector", F.inline("spots"))
 
     size, members = search.block_rows, F.collect_list(F.struct("id", "vector"))
@@ -166,10 +187,10 @@ def _search_windows(
         .agg(members.alias("candidates"))
     )
     # Any number of queries may share a place, so they go in lots that are spread over the tasks.
-    in_line = running_totals(on_curves(queries, "is_query"), ["place", "id"], ["curve"], nth=F.lit(1))
     touched = f"sequence(greatest(place - {reach}, 0) DIV {size}, (place + {reach}) DIV {size})"
     lots = (
-        in_line.selectExpr("*", f"nth DIV {search.lot_rows} AS lot", f"explode({touched}) AS block")
+        on_curves(queries, "is_query")
+        .selectExpr("*", f"nth DIV {search.lot_rows} AS lot", f"explode({touched}) AS block")
         .groupBy("curve", "block", "lot")
         .agg(members.alias("queries"))
     )
@@ -193,8 +214,9 @@ def _nearest_in_block(
     norms = np.add.outer(np.square(queries).sum(axis=1), np.square(block).sum(axis=1))
     rough, is_other = norms - 2 * queries @ block.T, query_ids[:, None] != ids
     last = min(k, len(ids)) - 1
-    cutoff = np.partition(np.where(is_other, rough + _ROUNDING * norms, np.inf), last, axis=1)[:, last]
-    shortlists = is_other & ~(rough - _ROUNDING * norms > cutoff[:, None])
+    at_most = np.where(is_other, rough + _ROUNDING * norms, np.inf)
+    cutoff = np.partition(at_most, last, axis=1)[:, [last]]
+    shortlists = is_other & ~(rough - _ROUNDING * norms > cutoff)
 
     found, scores = [], []
     for query, shortlist in zip(queries, map(np.flatnonzero, shortlists), strict=True):

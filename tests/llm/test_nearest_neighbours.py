@@ -14,6 +14,7 @@ from tests.comparing import rows
 from tests.llm import made_up
 
 SCHEMA = "vec_id bigint, embedding array<float>"
+SMALL_BLOCKS = HilbertSearch(curves_at_once=12, block_rows=32, lot_rows=16)
 
 
 def recall(found, points, every):
@@ -32,7 +33,7 @@ def recall(found, points, every):
 def search_every_twentieth(spark, points):
     vectors = literal_table(spark, enumerate(points.tolist()), SCHEMA)
     queries = vectors.where("vec_id % 20 = 0")
-    return nearest_neighbours(vectors, queries, HilbertSearch(block_rows=32, lot_rows=16)).toPandas()
+    return nearest_neighbours(vectors, queries, SMALL_BLOCKS).toPandas()
 
 
 @pytest.mark.parametrize("n_axes, bits", [(1, 4), (2, 4), (3, 3), (6, 2)])
@@ -70,8 +71,8 @@ def test_untidy_and_empty_tables(spark):
     broken = [None, [], [0, 0], [1, None], [1, float("nan")], [1, float("inf")], [1, 2, 3]]
     table = literal_table(spark, [*sound, *enumerate(broken, 10), (None, [1, 0])], SCHEMA)
     vectors = made_up.with_clashing_columns(table)
-    found = nearest_neighbours(vectors, vectors.where("vec_id = 0 OR vec_id >= 10"))
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 0 OR vec_id >= 10"), SMALL_BLOCKS)
     assert rows(found) == [(0, 1, 3, 1), (0, 2, 5, 1), (0, 3, 4, 5)]
     for few in (vectors.limit(0), vectors.where("vec_id = 0")):
-        nothing = nearest_neighbours(few, few)
+        nothing = nearest_neighbours(few, few, SMALL_BLOCKS)
         assert nothing.dtypes == found.dtypes and nothing.count() == 0
