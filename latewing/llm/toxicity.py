@@ -11,7 +11,7 @@ Abuse is often a few words in a long text, so a term counts by its presence, not
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +31,7 @@ _LETTERS = re.compile(r"\w+")
 _STEM_LETTERS = range(4, 9)
 
 _NO_FOLD = -1
+_EXAMPLE = "fold bigint, labels array<int>"
 
 
 @dataclass(frozen=True)
@@ -77,12 +78,11 @@ class ClassifierChain(Storable):
         """
         known = {term for link in self.links for term in link.term_weights}
         weights = {t: np.array([k.term_weights.get(t, 0.0) for k in self.links]) for t in known}
-        openings, nothing = {term[: _STEM_LETTERS[0]] for term in known}, np.zeros(len(self.links))
+        find, nothing = _finder(known), np.zeros(len(self.links))
 
         @F.arrow_udf("array<double>")
         def term_sums(texts: pa.Array) -> pa.Array:
-            found = (sorted(known & terms(text.as_py(), openings)) for text in texts)
-            sums = [sum(map(weights.get, own), nothing) for own in found]
+            sums = [sum(map(weights.get, find(text.as_py())), nothing) for text in texts]
             return pa.array(sums, pa.list_(pa.float64()))
 
         tasks.supply_library(docs.sparkSession)
@@ -95,17 +95,22 @@ class ClassifierChain(Storable):
         return scored.drop("sums")
 
 
-def terms(text: str, openings: set[str] | None = None) -> set[str]:
-    """A text's lower-cased words, and their stems with an asterisk.
-
-    ``openings`` are the first letters of the only words that are of interest.
-    """
-    words, shortest = set(_LETTERS.findall(text.lower())), _STEM_LETTERS[0]
-    if openings is not None:
-        words = {word for word in words if word[:shortest] in openings}
+def terms(words: set[str]) -> set[str]:
+    """Lower-cased words, and their stems with an asterisk."""
     return words.union(*({w[:n] + "*" for w in words if len(w) >= n} for n in _STEM_LETTERS))
 
 
+def _words(text: str) -> set[str]:
+    return set(_LETTERS.findall(text.lower()))
+
+
+def _finder(wanted: Iterable[str]) -> Callable[[str], list[str]]:
+    """A function that lists a text's wanted terms; most words are ruled out by their opening."""
+    known, shortest = set(wanted), _STEM_LETTERS[0]
+    openings = {term[:shortest] for term in known}
+    return lambda text: sorted(known & terms({w for w in _words(text) if w[:shortest] in openings}))
+
+
 def train_chain(
     docs: DataFrame,
     labels: DataFrame,
@@ -147,20 +152,17 @@ class _Sample:
     """The examples in memory: ``folds``, ``labels`` with -1 for none, and their chosen terms."""
 
     def __init__(self, examples: DataFrame, chosen: list[str], n_categories: int):
-        def number_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-            for batch in batches:
-                numbers = pc.index_in(batch["terms"].flatten(), pa.array(chosen, pa.string()))
-                bounds = tasks.offsets_of(pc.list_value_length(batch["terms"]).to_numpy())
-                kept = np.searchsorted(pc.indices_nonzero(numbers.is_valid()), bounds)
-                own = pa.ListArray.from_arrays(kept.astype(np.int32), numbers.drop_null())
-                yield {"fold": batch["fold"], "labels": batch["labels"], "terms": own}
-
-        schema = "fold bigint, labels array<int>, terms array<int>"
-        table = tasks.map_partitions(examples, number_terms, schema).toArrow()
+        numbers, find = {term: number for number, term in enumerate(chosen)}, _finder(chosen)
+
+        def number_terms(batch: pa.RecordBatch) -> dict:
+            found = [[numbers[term] for term in find(text)] for text in batch["text"].to_pylist()]
+            return _with_terms(batch, pa.array(found, pa.list_(pa.int32())))
+
+        table = tasks.map_texts(examples, number_terms, f"{_EXAMPLE}, terms array<int>").toArrow()
         folds, labels, own = (column.combine_chunks() for column in table.columns)
         self.folds = folds.to_numpy()
         self.labels = labels.flatten().fill_null(-1).to_numpy().reshape(-1, n_categories)
-        self._numbers = {term: number for number, term in enumerate(chosen)}
+        self._numbers = numbers
         self._rows, self._terms = pc.list_parent_indices(own).to_numpy(), own.flatten().to_numpy()
 
     def features(self, vocabulary: list[str], earlier: list[np.ndarray]) -> logistic.SparseRows:
@@ -179,7 +181,7 @@ class _Sample:
 def _examples(
     docs: DataFrame, labels: DataFrame, categories: Sequence[str], training: ChainTraining
 ) -> DataFrame:
-    """The sampled documents, each with its ``fold``, its ``labels`` and its ``terms``."""
+    """The sampled documents, each with its ``fold``, its ``labels`` and its ``text``."""
     draw = F.xxhash64("doc_id", F.lit(training.seed))
     flags = [F.max((F.col(quoted(name)).cast("int") > 0).cast("int")) for name in categories]
     texts = corpus.unique_rows(docs).select("doc_id", corpus.text_or_empty().alias("text"))
@@ -191,16 +193,20 @@ def _examples(
         .limit(training.max_examples)
     ).rows
 
-    def list_terms(batch: pa.RecordBatch) -> dict:
-        own = [list(terms(text)) for text in batch["text"].to_pylist()]
-        carried = {name: batch[name] for name in ("fold", "labels")}
-        return {**carried, "terms": pa.array(own, pa.list_(pa.string()))}
-
     # The broadcast holds at most ``max_examples`` ids with their labels.
     labelled = texts.join(F.broadcast(sample), "doc_id")
     folded = labelled.select(F.pmod(draw, F.lit(training.n_folds)).alias("fold"), "labels", "text")
-    schema = "fold bigint, labels array<int>, terms array<string>"
-    return stage(tasks.map_texts(folded, list_terms, schema)).rows
+    return stage(folded).rows
+
+
+def _list_terms(batch: pa.RecordBatch) -> dict:
+    found = (terms(_words(text)) for text in batch["text"].to_pylist())
+    lists = [pa.array([own], pa.list_(pa.string())) for own in found]
+    return _with_terms(batch, pa.concat_arrays(lists))
+
+
+def _with_terms(batch: pa.RecordBatch, lists: pa.Array) -> dict:
+    return {"fold": batch["fold"], "labels": batch["labels"], "terms": lists}
 
 
 def _typical_terms(
@@ -227,7 +233,8 @@ def _typical_terms(
     )
     best_first = Window.partitionBy("category", "fold").orderBy(evidence.desc(), "term")
     chosen = (
-        examples.select("labels", "fold", F.explode("terms").alias("term"))
+        tasks.map_texts(examples, _list_terms, f"{_EXAMPLE}, terms array<string>")
+        .select("labels", "fold", F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(*counters)
         .selectExpr("term", f"stack({len(models)}, {tables})")
