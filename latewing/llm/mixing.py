@@ -95,7 +95,8 @@ def plan_mix(
     most_leaves = sources.rows.agg(F.max(n_leaves)).first()[0] or 1
     winners = _round_up(undecided, most_leaves, seed).withColumn("extra", F.lit(1))
     copies = F.floor(rate) + F.zeroifnull("extra")
-    return rated.join(winners, "doc_id", "left").select(
+    # The winners grow with the corpus, so they are never worth broadcasting.
+    return rated.join(winners.hint("merge"), "doc_id", "left").select(
         "doc_id", "size", "source_size", "target", copies.alias("copies")
     )
 
