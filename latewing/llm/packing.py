@@ -63,23 +63,24 @@ class Packing:
 def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Packing()) -> DataFrame:
     """One row per piece of a document, with its place in a sequence and its tokens.
 
-    A piece has ``length`` of its document's ``doc_tokens``, from ``start`` on, and lies at ``offset``
-    of the sequence ``sequence_id``; ``token_ids`` holds them as little-endian 32-bit numbers. Every
-    token is in exactly one piece, and a shard leaves less than one sequence's worth of room unused.
-    ``tokenizer_path`` is a ``tokenizers`` JSON file that the driver can read. The result does not
-    depend on how the rows are partitioned or ordered.
-
-    Every row is packed: those with the same id, as a mix makes them, are told apart by ``copy``, and
-    a null id stays null. A null or empty text is the end token alone. Other columns are ignored; no
-    rows give no rows.
+    A piece has ``length`` of its document's ``doc_tokens``, from ``start`` on, and lies at
+    ``offset`` of the sequence ``sequence_id``; ``token_ids`` holds them as little-endian 32-bit
+    numbers. Every token is in exactly one piece, and a shard leaves less than one sequence's worth
+    of room unused. ``tokenizer_path`` is a local ``tokenizers`` JSON file, which is sent to the
+    executors. The result does not depend on how the rows are partitioned or ordered.
+
+    Every row is packed: those with the same id, as a mix makes them, are told apart by ``copy``,
+    and a null id stays null. A null or empty text is the end token alone. Other columns are
+    ignored; no rows give no rows.
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), corpus.text_or_empty().alias("text"))
     n_bytes = rows.agg(F.sum(F.octet_length("text") + F.lit(_ROW_BYTES).cast("bigint"))).first()[0]
     n_shards = math.ceil((n_bytes or 1) / packing.shard_bytes)
+    n_tasks = min(n_shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     identity = F.coalesce("doc_id", F.xxhash64("text"))
     sharded = (
-        rows.withColumn("shard", F.pmod(F.xxhash64(identity), F.lit(n_shards)))
-        .repartition("shard")
+        rows.withColumn("shard", F.pmod(F.hash(identity), F.lit(n_shards)))
+        .repartitionById(n_tasks, "shard")
         .sortWithinPartitions("shard", "doc_id", "text")
     )
     # One vocabulary file, whatever the size of the corpus.
@@ -170,7 +171,8 @@ def _pack(lot: list[tuple], encoder: Encoder, packing: Packing, first_sequence:
     ids, bounds = encoder.encode(pa.array(texts, pa.large_binary()))
     ids, bounds = np.insert(ids, bounds[1:], packing.end_id), bounds + np.arange(len(bounds))
     doc_tokens = np.diff(bounds)
-    document, start, length, sequence, offset = np.array(sorted(balance(doc_tokens.tolist(), packing))).T
+    pieces = sorted(balance(doc_tokens.tolist(), packing))
+    document, start, length, sequence, offset = np.array(pieces).T
     id_bytes = ids.astype("<u4", copy=False).view(np.uint8)
     return {
         "doc_id": pa.array(doc_ids, pa.int64()).take(document),
