@@ -1,4 +1,4 @@
-"""Token ids from the ``tokenizers`` library, which sees each distinct word of a batch once."""
+"""Token ids from the ``tokenizers`` library, which is asked only about new words."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from latewing.llm import tasks
@@ -17,6 +18,10 @@ from latewing.llm import tasks
 _WORDS_PER_TEXT = 64
 _TEXTS_PER_CALL = 128
 
+# An encoder keeps the ids of about this many words; the first it meets include the common ones.
+MAX_KNOWN_WORDS = 500_000
+_MAX_KNOWN_BYTES = 16 * 1024**2
+
 # Whether a byte can be the last of a character that some version of Unicode calls white space.
 _SPACES = [*filter(str.isspace, map(chr, range(0x3001))), chr(0x180E), chr(0x200B)]
 _MAY_END_SPACE = np.isin(np.arange(256), [space.encode()[-1] for space in _SPACES])
@@ -32,6 +37,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _bytes_per_token(json.loads(definition))
+        self._known = pa.array([], pa.binary()), np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and the offsets that delimit each text's."""
@@ -42,12 +48,24 @@ class Encoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = tasks.from_bytes(data, cuts).dictionary_encode()
-        ids, bounds = self._encode_words(words.dictionary)
-        index = words.indices.to_numpy()
+        places, ids, bounds = self._look_up(words.dictionary)
+        index = places[words.indices.to_numpy()]
         lengths = np.diff(bounds)[index]
         text_bounds = tasks.offsets_of(lengths)[np.searchsorted(cuts, offsets)]
         return ids[tasks.ranges(bounds[index], lengths)], text_bounds
 
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's place in a table of known and new words, and that table's ids and bounds."""
+        known, ids, bounds = self._known
+        places = pc.index_in(words, known).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(new))
+        new_ids, new_bounds = self._encode_words(new)
+        ids, bounds = np.r_[ids, new_ids], np.r_[bounds, bounds[-1] + new_bounds[1:]]
+        if len(known) < MAX_KNOWN_WORDS and known.nbytes + new.nbytes < _MAX_KNOWN_BYTES:
+            self._known = pa.concat_arrays([known, new]), ids, bounds
+        return places, ids, bounds
+
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Strings words together where that changes no token, and parts them again by length."""
         data, offsets = tasks.as_bytes(words)
