@@ -147,10 +147,16 @@ def sum_products(
     return ProductSums(stage(cells.selectExpr("group", mirrored, "total")), size)
 
 
-def collect_moments(frame: DataFrame, columns: Sequence[str]) -> Moments | None:
-    """The moments of a few non-null columns, unless there are no rows."""
-    sums = sum_products(frame, columns)
-    return sums.dense(sums.groups) if sums.groups else None
+def collect_moments(
+    frame: DataFrame,
+    columns: Sequence[str],
+    by: str | None = None,
+    slots: Sequence[str] = (),
+    n_slots: int = 0,
+) -> dict[int, Moments]:
+    """The result of ``sum_products`` as a dense matrix per group."""
+    sums = sum_products(frame, columns, by, slots, n_slots)
+    return {group: sums.dense([group]) for group in sums.groups}
 
 
 def _variances(means: np.ndarray, mean_squares: np.ndarray) -> np.ndarray:
