@@ -120,16 +120,14 @@ def conversation_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate
     formatted = F.col("formatted")
     own_turns = template.read_turns(formatted)
     lines = F.transform(own_turns, lambda t: F.format_string("%s\n%s\n", t["role"], t["text"]))
-    parts = (
-        reply_trees.format_turns(turns, template)
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "part")
-        .select(
-            F.col("conv_id").cast("bigint"),
-            lines.alias("turns"),
-            template.read_spans(formatted, F.col("loss_spans")).alias("losses"),
-            F.char_length(formatted).alias("n_chars"),
-        )
+    paths = reply_trees.format_turns(turns, template)
+    long = paths.where("n_parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    in_order = paths.where("n_parts = 1").union(long)
+    parts = in_order.select(
+        F.col("conv_id").cast("bigint"),
+        lines.alias("turns"),
+        template.read_spans(formatted, F.col("loss_spans")).alias("losses"),
+        F.char_length(formatted).alias("n_chars"),
     )
     return tasks.map_partitions(parts, _digest_conversations, _CONVERSATION_DIGESTS)
 

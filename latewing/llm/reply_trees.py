@@ -1,7 +1,8 @@
 """Turn trees of replies into training conversations, one for each chosen root-to-leaf path.
 
 Paths are found by self-joins that double their reach each time, so a thread of a thousand turns
-takes ten. They carry only ids, one row per message of a path; texts join in once, at the end.
+takes ten. They carry only ids, one row per message of a path. Texts join in at the end: in a single
+shuffle if their conversation fits one task, and spread over many tasks if it does not.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from latewing.llm import corpus
 from latewing.llm.chat_template import ChatTemplate
 from latewing.llm.spreading import join_spread
+from latewing.operators.lookup import attach
 from latewing.operators.ranking import with_rank
 from latewing.sources.staging import shuffles_released, stage
 
@@ -23,6 +25,7 @@ TURNS_PER_PART = 1000
 _MESSAGE = ["conv_id", "message_id"]
 _PATH = ["conv_id", "leaf_id"]
 _TEXT = ["conv_id", "text_id"]
+_CONTENT = ["role", "text"]
 
 
 def format_reply_trees(
@@ -35,9 +38,9 @@ def format_reply_trees(
 
     ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.
     Paths rank by the mean score of their messages, then by length, then by the smaller leaf id. The
-    result has ``conv_id``, ``leaf_id``, ``rank``, ``score``, ``n_turns``, and for each ``part``
-    from 0 the ``formatted`` text and its ``loss_spans``: where the texts of the ``loss_roles`` lie
-    in it, in code points. A path of up to ``TURNS_PER_PART`` turns is a single part.
+    result has ``conv_id``, ``leaf_id``, ``rank``, ``score``, ``n_turns``, ``n_parts``, and for each
+    ``part`` from 0 the ``formatted`` text and its ``loss_spans``: where the texts of the
+    ``loss_roles`` lie in it, in code points. A path of up to ``TURNS_PER_PART`` turns is one part.
 
     A message whose parent is null or absent is a root; messages on or below a cycle are on no path.
     A null role or text is empty, and a null or NaN score is not counted. Rows without either id are
@@ -47,7 +50,7 @@ def format_reply_trees(
     score = F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score")
     own = F.min(F.struct("text_id", "parent_id", score)).alias("own")
     nodes = rows.groupBy(*_MESSAGE).agg(own).select(*_MESSAGE, "own.*")
-    return _format(_chosen_turns(nodes, rows, branches), template, loss_roles)
+    return _format_paths(_chosen_turns(nodes, branches), rows, template, loss_roles)
 
 
 def format_turns(
@@ -62,14 +65,18 @@ def format_turns(
     left out.
     """
     rows = turns.where("conv_id IS NOT NULL").withColumn("text_id", _text_id("turn"))
-    # Texts take part in the sort only if there are ties for them to settle.
-    has_ties = not rows.groupBy("conv_id", "turn").count().where("count > 1").isEmpty()
-    order = ["turn", "role", "text"] if has_ties else ["turn"]
-    numbered = with_rank(
-        rows.select(*_TEXT, *order), list(map(F.asc_nulls_last, order)), "message_id", ["conv_id"]
-    )
+    places = rows.select(*_TEXT, "turn")
+    # Texts take part in the sort only where there is a tie for them to settle.
+    spot = F.xxhash64("conv_id", "turn")
+    ties = stage(rows.groupBy(spot.alias("spot")).count().where("count > 1"))
+    if ties.n_rows:
+        marked = attach(rows.select(*_TEXT, "turn", *_CONTENT), ties, {"spot": spot}, ["count"])
+        if_tied = (f"if(count > 1, {name}, NULL) AS {name}" for name in _CONTENT)
+        places = marked.selectExpr(*_TEXT, "turn", *if_tied)
+    order = [F.asc_nulls_last(name) for name in places.columns if name not in _TEXT]
+    numbered = with_rank(places, order, "message_id", ["conv_id"])
     nodes = numbered.selectExpr(*_MESSAGE, "text_id", "message_id - 1 AS parent_id", "0D AS score")
-    return _format(_chosen_turns(nodes, rows, branches=1), template, loss_roles)
+    return _format_paths(_chosen_turns(nodes, branches=1), rows, template, loss_roles)
 
 
 def _text_id(place: str) -> Column:
@@ -77,8 +84,8 @@ def _text_id(place: str) -> Column:
     return F.xxhash64(place, corpus.text_or_empty("role"), corpus.text_or_empty("text"))
 
 
-def _chosen_turns(nodes: DataFrame, rows: DataFrame, branches: int | None) -> DataFrame:
-    """A row with role and text for each message of each chosen path."""
+def _chosen_turns(nodes: DataFrame, branches: int | None) -> DataFrame:
+    """A row for each message of each chosen path."""
     with shuffles_released(nodes.sparkSession):
         nodes = stage(nodes).rows
         described = nodes.select(*_MESSAGE, "text_id", "score")
@@ -89,14 +96,7 @@ def _chosen_turns(nodes: DataFrame, rows: DataFrame, branches: int | None) -> Da
         order = [F.desc_nulls_last("score"), F.desc("n_turns"), "leaf_id"]
         ranked = with_rank(paths, order, "rank", by=["conv_id"])
         chosen = ranked if branches is None else ranked.where(F.col("rank") <= branches)
-        turns = stage(join_spread(steps.drop("score"), chosen, _PATH, "message_id")).rows
-
-    content = (corpus.text_or_empty(name).alias(name) for name in ("role", "text"))
-    texts = rows.select(*_TEXT, *content).dropDuplicates(_TEXT)
-    # Without a limit on the branches, a tree's first message can be on any number of paths.
-    if branches is None:
-        return join_spread(turns, texts, _TEXT, "leaf_id")
-    return turns.join(texts, _TEXT)
+        return stage(join_spread(steps.drop("score"), chosen, _PATH, "message_id")).rows
 
 
 def root_to_leaf_paths(nodes: DataFrame) -> DataFrame:
@@ -133,6 +133,35 @@ def root_to_leaf_paths(nodes: DataFrame) -> DataFrame:
     return join_spread(steps, rooted, _PATH, "message_id")
 
 
+def _format_paths(
+    turns: DataFrame, rows: DataFrame, template: ChatTemplate, loss_roles: Sequence[str]
+) -> DataFrame:
+    """Give the turns their texts and format them; size changes only the plan."""
+    texts = rows.select(*_TEXT, *(corpus.text_or_empty(name).alias(name) for name in _CONTENT))
+    both = turns.unionByName(texts, allowMissingColumns=True)
+    large = stage(both.groupBy("conv_id").count().where(F.col("count") > 2 * TURNS_PER_PART))
+
+    def whole(small: DataFrame) -> DataFrame:
+        return _format(_pair_in_place(small), template, loss_roles).selectExpr("*", "1L AS n_parts")
+
+    if not large.n_rows:
+        return whole(both)
+    both, turns, texts = (attach(t, large, ["conv_id"], ["count"]) for t in (both, turns, texts))
+    turns, texts = (t.where("count IS NOT NULL").drop("count") for t in (turns, texts))
+    # A tree's first message can be on any number of paths.
+    spread = join_spread(turns, texts.dropDuplicates(_TEXT), _TEXT, "leaf_id")
+    n_parts = F.ceil(F.col("n_turns") / TURNS_PER_PART)
+    parts = _format(spread, template, loss_roles).withColumn("n_parts", n_parts)
+    return whole(both.where("count IS NULL").drop("count")).unionByName(parts)
+
+
+def _pair_in_place(turns_and_texts: DataFrame) -> DataFrame:
+    """Copy each text to its turns. Unlike a join, this leaves a conversation in one partition."""
+    same_text = Window.partitionBy(*_TEXT)
+    content = {name: F.first(name, ignorenulls=True).over(same_text) for name in _CONTENT}
+    return turns_and_texts.repartition("conv_id").withColumns(content).where("height IS NOT NULL")
+
+
 def _format(turns: DataFrame, template: ChatTemplate, loss_roles: Sequence[str]) -> DataFrame:
     part = F.expr(f"(n_turns - 1 - height) DIV {TURNS_PER_PART}")
     begin = F.when(F.col("part") == 0, template.begin).otherwise("")

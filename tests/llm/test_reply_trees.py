@@ -10,7 +10,7 @@ from latewing.llm import jobs, reply_trees
 from latewing.llm.chat_template import ChatTemplate
 from latewing.llm.reply_trees import format_reply_trees
 from latewing.sources.tables import literal_table
-from tests.comparing import evaluate, rows
+from tests.comparing import evaluate, plan_of, rows
 from tests.llm import made_up
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -59,6 +59,23 @@ def test_conversations_are_read_back_as_they_were_given(spark, tiny_dir, monkeyp
     assert jobs.conversation_digests(table.limit(0)).count() == 0
 
 
+def test_the_texts_of_short_conversations_are_shuffled_once(spark):
+    table = literal_table(spark, [(1, 0, "user", "Hi"), (2, 0, "user", "Hi")], TURNS)
+    assert plan_of(jobs.conversation_digests(table)).count("Exchange") == 1
+
+
+def test_a_tree_too_large_for_one_task_gives_the_same_paths(spark, monkeypatch):
+    monkeypatch.setattr(reply_trees, "TURNS_PER_PART", 4)
+    n_replies = {1: 2, 2: 30}
+    replies = [(c, n) for c, count in n_replies.items() for n in range(1, count + 1)]
+    messages = 2 * [(c, 0, None, "user", "Hi", None) for c in n_replies]
+    messages += [(c, n, 0, "assistant", str(n), None) for c, n in replies]
+    found = format_reply_trees(literal_table(spark, messages, MESSAGES), branches=None)
+    spoken = TEMPLATE.read_turns(F.col("formatted"))["text"]
+    expected = [(c, n, 1, ["Hi", str(n)]) for c, n in replies]
+    assert rows(found.select("conv_id", "rank", "n_parts", spoken)) == expected
+
+
 def test_the_best_branch_is_formatted(spark):
     tree = [
         (1, 1, None, "user", "Hi", None),
