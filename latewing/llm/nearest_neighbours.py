@@ -15,7 +15,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,6 @@ from pyspark.sql import functions as F
 
 from latewing.llm import corpus, tasks
 from latewing.llm.hilbert import Curves
-from latewing.llm.spreading import join_spread
 from latewing.operators.ranking import running_totals
 from latewing.sources.staging import shuffles_released, stage
 from latewing.sources.tables import literal_table
@@ -34,6 +35,9 @@ logger = logging.getLogger(__name__)
 _FOUND = "query_id bigint, vec_id bigint, score double"
 _RESULT = "query_id bigint, rank int, vec_id bigint, score double"
 
+# The vectors and queries that agree in these columns are compared with each other.
+_MEETING = ["curve", "block", "lot"]
+
 # A generous bound on the error of a squared distance from dot products, relative to squared norms.
 _ROUNDING = 1e-11
 
@@ -80,7 +84,8 @@ def nearest_neighbours(
     """
     vectors, queries = _usable(vectors), _usable(queries)
     width = vectors.agg(F.mode(F.size("vector"), True)).first()[0] or 0
-    vectors, queries = (stage(t.where(F.size("vector") == width)).rows for t in (vectors, queries))
+    has_width = F.size("vector") == width
+    vectors, queries = vectors.where(has_width), stage(queries.where(has_width)).rows
     probe_ids, probes = _sample(queries, search.probe_queries, width, search.seed)
     if not len(probes):
         return literal_table(vectors.sparkSession, [], _RESULT)
@@ -174,36 +179,50 @@ def _search_windows(
     width: int,
 ) -> DataFrame:
     """The best of each block for each query whose window touches it."""
-
-    def on_curves(rows: DataFrame, condition: str) -> DataFrame:
-        own = places.where(condition).groupBy("id")
-        spots = own.agg(F.collect_list(F.struct("curve", "place", "nth")).alias("spots"))
-        return rows.join(spots, "id").select("id", "vector", F.inline("spots"))
-
-    size, members = search.block_rows, F.collect_list(F.struct("id", "vector"))
-    blocks = (
-        on_curves(vectors, "NOT is_query")
-        .groupBy("curve", F.expr(f"place DIV {size} AS block"))
-        .agg(members.alias("candidates"))
-    )
-    # Any number of queries may share a place, so they go in lots that are spread over the tasks.
+    size = search.block_rows
+    n_tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Any number of queries may share a place, so they are dealt to the tasks in lots, and a block
+    # is copied to each lot that asks for it. That is worked out on ids, before any vector moves.
     touched = f"sequence(greatest(place - {reach}, 0) DIV {size}, (place + {reach}) DIV {size})"
-    lots = (
-        on_curves(queries, "is_query")
-        .selectExpr("*", f"nth DIV {search.lot_rows} AS lot", f"explode({touched}) AS block")
-        .groupBy("curve", "block", "lot")
-        .agg(members.alias("queries"))
-    )
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            for sides in zip(*batch.columns, strict=True):
-                (own_ids, asked), (ids, block) = (side.values.flatten() for side in sides)
-                asked, block = tasks.as_matrix(asked, width), tasks.as_matrix(block, width)
-                yield _nearest_in_block(own_ids.to_numpy(), asked, ids.to_numpy(), block, search.k)
-
-    meetings = join_spread(lots, blocks, ["curve", "block"], "lot").select("queries", "candidates")
-    return tasks.map_partitions(meetings, compare, _FOUND)
+    lot = f"(nth DIV {search.lot_rows}) % {n_tasks} AS lot"
+    asking = places.where("is_query").selectExpr("id", "curve", f"explode({touched}) AS block", lot)
+    blocks = places.where("NOT is_query").selectExpr("id", "curve", f"place DIV {size} AS block")
+    offered = blocks.join(asking.select(*_MEETING).distinct(), ["curve", "block"])
+    sides = [
+        rows.join(spots, "id").select(*_MEETING, F.lit(is_query).alias("is_query"), "id", "vector")
+        for rows, spots, is_query in ((vectors, offered, False), (queries, asking, True))
+    ]
+    met = DataFrame.union(*sides).repartition(*_MEETING).sortWithinPartitions(*_MEETING, "is_query")
+    return tasks.map_partitions(met, partial(_compare, search=search, width=width), _FOUND)
+
+
+def _compare(
+    batches: Iterator[pa.RecordBatch], search: HilbertSearch, width: int
+) -> Iterator[dict]:
+    """Hold each meeting's block, which comes first, and stream its queries past it."""
+
+    def unpacked(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return rows["id"].to_numpy(), tasks.as_matrix(rows["vector"], width)
+
+    for _, runs in groupby(_runs(batches), itemgetter(0)):
+        held = []
+        for _, is_query, rows in runs:
+            if not is_query:
+                held.append(rows)
+            elif held:
+                block = unpacked(pa.concat_batches(held))
+                for at in range(0, len(rows), search.lot_rows):
+                    asked = unpacked(rows.slice(at, search.lot_rows))
+                    yield _nearest_in_block(*asked, *block, search.k)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, bool, pa.RecordBatch]]:
+    """The meeting, the side and the rows of each stretch of a batch in which those two stay."""
+    for batch in filter(len, batches):
+        keys = [batch[name].to_numpy(zero_copy_only=False) for name in (*_MEETING, "is_query")]
+        for start, stop in pairwise([*tasks.run_starts(*keys), len(batch)]):
+            *meeting, is_query = (values[start] for values in keys)
+            yield meeting, is_query, batch.slice(start, stop - start)
 
 
 def _nearest_in_block(

@@ -57,7 +57,9 @@ def test_recall_on_noise_of_which_a_third_is_one_vector(spark):
     assert recall(search_every_twentieth(spark, points), points, 20) >= 0.9
 
 
-def test_vectors_with_structure_need_only_narrow_windows(spark, caplog):
+def test_vectors_with_structure_need_only_narrow_windows(spark, caplog, setting):
+    # Batches this small end in the middle of most blocks.
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
     random = np.random.default_rng(1)
     points = (random.normal(size=(4000, 4)) @ random.normal(size=(4, 64))).astype("float32")
     with caplog.at_level(logging.INFO, "latewing"):
