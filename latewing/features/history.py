@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from latewing.features.base import LearnedStep, Step
 from latewing.operators import frequencies as freq
 from latewing.operators.daily_weather import DAILY_WEATHER_COLUMNS
-from latewing.operators.lookup import attach, attach_per_column
+from latewing.operators.lookup import HotKeys, attach, attach_per_column
 from latewing.operators.reshape import rows_of, stacked_categories
 from latewing.sources.schemas import LABEL
 from latewing.sources.staging import StagedTable, stage
@@ -169,8 +169,8 @@ class TrafficModel(Step):
     table: StagedTable
 
     def _transform(self, flights: DataFrame) -> DataFrame:
-        enriched = flights
-        for side, column in zip(("origin", "dest"), TRAFFIC_COLUMNS, strict=True):
-            on = {"airport": F.col(side)}
-            enriched = attach(enriched, self.table, on, [column], {column: 0}, keys_from=flights)
+        ends = [{"airport": F.col(side)} for side in ("origin", "dest")]
+        enriched, hot = flights, HotKeys(flights, ends)
+        for on, column in zip(ends, TRAFFIC_COLUMNS, strict=True):
+            enriched = attach(enriched, self.table, on, [column], {column: 0}, hot=hot)
         return enriched

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from latewing.functions.places import primary_city
 from latewing.functions.weather import response_conditions, weather_class
-from latewing.operators.lookup import attach
+from latewing.operators.lookup import HotKeys, attach
 from latewing.operators.ranking import with_rank
 from latewing.operators.reshape import endpoints
 from latewing.sources.staging import StagedTable, stage
@@ -86,15 +86,12 @@ def only_with_daily_weather(flights: DataFrame, calendar: StagedTable) -> DataFr
 
 
 def _look_up(flights: DataFrame, calendar: StagedTable) -> DataFrame:
-    enriched = flights
+    day = F.col("fl_date")
+    on = {side: {"city": F.col(f"{side}_city_name"), "obs_date": day} for side in _SIDES}
+    enriched, hot = flights, HotKeys(flights, on.values())
     for side in _SIDES:
-        enriched = attach(
-            enriched,
-            calendar,
-            on={"city": F.col(f"{side}_city_name"), "obs_date": F.col("fl_date")},
-            take={f"{name}_{side}": name for name in ("conditions", "weather", "found")},
-            keys_from=flights,
-        )
+        take = {f"{name}_{side}": name for name in ("conditions", "weather", "found")}
+        enriched = attach(enriched, calendar, on[side], take, hot=hot)
     return enriched
 
 

@@ -19,7 +19,7 @@ from latewing.functions.clock import (
     wall_clock,
 )
 from latewing.functions.weather import EVENT_TYPES, SEVERITY_LEVELS, event_flag, severity_level
-from latewing.operators.lookup import Within, attach
+from latewing.operators.lookup import HotKeys, Within, attach
 from latewing.operators.reshape import pause_fusion, rows_of
 from latewing.sources.staging import StagedTable, stage
 
@@ -138,10 +138,12 @@ def with_event_weather(
     flights: DataFrame, timeline: StagedTable, roll_overnight: bool = False
 ) -> DataFrame:
     """Add the type flags and the highest severity at both ends; all are 0 in calm weather."""
+    minutes = scheduled_epoch_minutes(roll_overnight)
+    hot = HotKeys(flights, [_airport_day(F.col(side), due) for side, due in minutes.items()])
     enriched, values = flights, {}
-    for side, due in scheduled_epoch_minutes(roll_overnight).items():
+    for side, due in minutes.items():
         packed = f"_weather_{side}"
-        enriched = _look_up(enriched, timeline, F.col(side), due, packed, keys_from=flights)
+        enriched = _look_up(enriched, timeline, F.col(side), due, packed, hot)
         values |= {f"{n}_{SIDE_SUFFIXES[side]}": v for n, v in unpack_weather(packed).items()}
     return pause_fusion(enriched).withColumns(values).drop("_weather_origin", "_weather_dest")
 
@@ -158,14 +160,18 @@ def _look_up(
     airport: Column,
     minute: Column,
     output: str,
-    keys_from: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     return attach(
         facts,
         timeline,
-        on={"iata_code": airport, "day": epoch_day(minute)},
+        on=_airport_day(airport, minute),
         take={output: "weather"},
         defaults={output: 0},
         within=Within(minute, "start", "stop"),
-        keys_from=keys_from,
+        hot=hot,
     )
+
+
+def _airport_day(airport: Column, minute: Column) -> dict[str, Column]:
+    return {"iata_code": airport, "day": epoch_day(minute)}

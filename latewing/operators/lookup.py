@@ -6,8 +6,9 @@ shuffled at all. A large one is joined by shuffle, with the large side's hot key
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +19,15 @@ from latewing.sources.staging import StagedTable, stage
 
 BROADCAST_MAX_BYTES = 128 * 1024**2
 
-# A key with at least this share of the rows is hot, so there are at most 1,000 hot keys.
-HOT_KEY_SHARE = 0.001
+# A key gets this many salts for each partition's worth of rows that it has.
+_SALTS_PER_PARTITION = 4
 
-_FEWEST_SALTS = 32
 _JOINS_PER_METHOD = 4
 _PREFIX = "_lookup_"
 
+# The key columns of a join, or the facts' expression for each key column of the lookup.
+Keys = Sequence[str] | Mapping[str, Column]
+
 
 @dataclass(frozen=True)
 class Within:
@@ -35,14 +38,43 @@ class Within:
     stop: str
 
 
+@dataclass
+class HotKeys:
+    """The keys that would crowd a partition in any of several ``joins`` of the same ``facts``.
+
+    They are counted only once a join has to shuffle, and then in one scan for all the joins.
+    """
+
+    facts: DataFrame
+    joins: Collection[Keys]
+
+    @cached_property
+    def salts(self) -> DataFrame:
+        """The hash ``_hot_key`` of each, and the ``_n_salts`` over which its rows are dealt."""
+        n_partitions = int(self.facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        hashes = [_key_hash(_expressions(on).values()) for on in self.joins]
+        keyed = self.facts.select(F.posexplode(F.array(*hashes)).alias("nth", "_hot_key"))
+        counts = keyed.groupBy("nth", "_hot_key").agg(F.count("*").alias("n"))
+        share = F.col("n") / counts.agg(F.sum("n") / len(hashes)).scalar()
+        n_salts = F.least("n", F.ceil(share * n_partitions * _SALTS_PER_PARTITION))
+        hot = counts.withColumn("_n_salts", n_salts).where("_n_salts > 1")
+        return stage(hot.groupBy("_hot_key").agg(F.max("_n_salts").alias("_n_salts"))).rows
+
+    def mark(self, rows: DataFrame, key: Iterable[Column]) -> DataFrame:
+        """Add each row's ``_n_salts``, which is 1 unless its key is hot."""
+        # Fewer than ``_SALTS_PER_PARTITION`` keys per partition and join can be hot.
+        marked = rows.join(F.broadcast(self.salts), _key_hash(key) == F.col("_hot_key"), "left")
+        return marked.withColumn("_n_salts", F.coalesce("_n_salts", F.lit(1))).drop("_hot_key")
+
+
 def attach(
     facts: DataFrame,
     lookup: StagedTable,
-    on: Sequence[str] | Mapping[str, Column],
+    on: Keys,
     take: Sequence[str] | Mapping[str, str],
     defaults: Mapping[str, float] | None = None,
     within: Within | None = None,
-    keys_from: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add columns of the matching lookup row to every fact; they are null where none matches.
 
@@ -51,9 +83,9 @@ def attach(
         take: the columns to add, or the lookup column for each new name.
         defaults: what some of the added columns get in place of null.
         within: narrows a key's rows to the one whose interval holds a point.
-        keys_from: the same facts before earlier joins, in which hot keys are cheaper to find.
+        hot: the hot keys, if several joins share them or they are cheaper to find before a join.
     """
-    keys = dict(on) if isinstance(on, Mapping) else {name: F.col(name) for name in on}
+    keys = _expressions(on)
     added = dict(take) if isinstance(take, Mapping) else {name: name for name in take}
     helpers = [_PREFIX + name for name in lookup.rows.columns]
 
@@ -68,8 +100,7 @@ def attach(
     if _fits_broadcast(lookup):
         rows = F.broadcast(rows)
     elif not facts.isStreaming:
-        hot = _hot_keys(facts if keys_from is None else keys_from, list(keys.values()))
-        facts, rows = _salt(facts, rows, keys, hot)
+        facts, rows = _salt(facts, rows, keys, hot or HotKeys(facts, [keys]))
         conditions.append(F.col("_salt") == _theirs("_salt"))
         helpers += ["_salt", f"{_PREFIX}_salt"]
 
@@ -101,8 +132,8 @@ def attach_per_column(
         # A small table is broadcast once for all columns; of a large one, most parts are small.
         own = F.col("position") == position
         table = shared if _fits_broadcast(shared) else stage(shared.rows.where(own))
-        key = _tagged(position, quoted(column))
-        enriched = attach(enriched, table, {"key": key}, take, defaults, keys_from=facts)
+        on = {"key": _tagged(position, quoted(column))}
+        enriched = attach(enriched, table, on, take, defaults, hot=HotKeys(facts, [on]))
     return pause_fusion(enriched)
 
 
@@ -119,29 +150,24 @@ def _theirs(name: str) -> Column:
     return F.col(quoted(_PREFIX + name))
 
 
-def _hot_keys(facts: DataFrame, keys: list[Column]) -> list[int]:
-    """The hashes of the keys that hold at least ``HOT_KEY_SHARE`` of the facts."""
-    counts = facts.groupBy(_key_hash(keys).alias("key")).agg(F.count("*").alias("n"))
-    least = counts.agg(HOT_KEY_SHARE * F.sum("n")).scalar()
-    return [row.key for row in counts.where(F.col("n") >= least).collect()]
+def _expressions(on: Keys) -> dict[str, Column]:
+    return dict(on) if isinstance(on, Mapping) else {name: F.col(name) for name in on}
 
 
 def _salt(
-    facts: DataFrame, rows: DataFrame, keys: Mapping[str, Column], hot: list[int]
+    facts: DataFrame, rows: DataFrame, keys: Mapping[str, Column], hot: HotKeys
 ) -> tuple[DataFrame, DataFrame]:
-    """Deal the facts of each hot key over the whole shuffle, and copy its lookup rows to match.
+    """Deal the facts of each hot key over its salts, and copy its lookup rows to match.
 
     The salt comes from a fact's content, so a retried task deals it to the same place.
     """
-    n_salts = max(_FEWEST_SALTS, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     content = ["id"] if "id" in facts.columns else [quoted(name) for name in facts.columns]
-    fact_is_hot = _key_hash(list(keys.values())).isin(hot)
-    row_is_hot = _key_hash([_theirs(name) for name in keys]).isin(hot)
-    salt = F.when(fact_is_hot, F.pmod(F.hash(*content), F.lit(n_salts))).otherwise(0)
-    salts = F.sequence(F.lit(0), F.when(row_is_hot, n_salts - 1).otherwise(0))
-    return facts.withColumn("_salt", salt), rows.withColumn(f"{_PREFIX}_salt", F.explode(salts))
+    salt, salts = F.pmod(F.hash(*content), "_n_salts"), F.expr("sequence(0, _n_salts - 1)")
+    facts = hot.mark(facts, keys.values()).withColumn("_salt", salt)
+    rows = hot.mark(rows, map(_theirs, keys)).withColumn(f"{_PREFIX}_salt", F.explode(salts))
+    return facts.drop("_n_salts"), rows.drop("_n_salts")
 
 
-def _key_hash(keys: list[Column]) -> Column:
+def _key_hash(keys: Iterable[Column]) -> Column:
     """Hashed as text, so that an int on one side meets a bigint on the other."""
     return F.xxhash64(*(key.cast("string") for key in keys))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from latewing.concurrency import concurrently
 from latewing.operators.cleaning import is_complete
-from latewing.operators.lookup import attach
+from latewing.operators.lookup import HotKeys, attach
 from latewing.sources.schemas import LABEL
 from latewing.sources.staging import StagedTable, stage
 
@@ -39,11 +39,11 @@ def with_prior_delays(
     ``flights`` may be the past flights themselves or planned ones. A null key has no history.
     """
     builds = [partial(_history, flights, past, columns, lag_days) for columns in keys.values()]
-    enriched = flights
-    for (key, columns), table in zip(keys.items(), concurrently(flights.sparkSession, builds)):
+    on = {key: [*columns, "fl_date"] for key, columns in keys.items()}
+    enriched, hot = flights, HotKeys(flights, on.values())
+    for key, table in zip(keys, concurrently(flights.sparkSession, builds)):
         take = {f"{key}_prior_{name}": name for name in PRIOR_STATISTICS}
-        on, defaults = [*columns, "fl_date"], {f"{key}_prior_n": 0}
-        enriched = attach(enriched, table, on, take, defaults, keys_from=flights)
+        enriched = attach(enriched, table, on[key], take, {f"{key}_prior_n": 0}, hot=hot)
     return enriched
 
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from latewing.operators.lookup import attach
+from latewing.operators.lookup import HotKeys, attach
 from latewing.sources.staging import stage
 
 ROWS_PER_SLICE = 100_000
@@ -55,9 +55,9 @@ def running_totals(
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
         .select(*keys, *(F.sum(name).over(earlier).alias(carried[name]) for name in amounts))
     )
-    local = _accumulate(sliced, order, keys, amounts)
+    local, hot = _accumulate(sliced, order, keys, amounts), HotKeys(sliced, [keys])
     return (
-        attach(local, stage(offsets), on=keys, take=list(carried.values()), keys_from=sliced)
+        attach(local, stage(offsets), on=keys, take=list(carried.values()), hot=hot)
         .withColumns({name: F.col(name) + F.zeroifnull(carried[name]) for name in amounts})
         .drop("_slice", *carried.values())
     )

@@ -8,7 +8,9 @@ from latewing.features.weather import EventWeather, Weather
 from latewing.models.catalog import FINAL
 from latewing.models.recipe import Recipe
 from latewing.models.trees import Forest
+from latewing.operators import lookup
 from latewing.plans import delay_patterns, features, ingestion, linear_models, traffic, weather
+from latewing.sources.staging import stage
 from latewing.sources.tables import read_flights, read_schedule
 from latewing.streaming import jobs as streams
 from tests.comparing import assert_same_table, plan_of, rows
@@ -57,6 +59,34 @@ def test_predictions_do_not_depend_on_the_kind_of_join(spark, messy_dir, request
     assert_same_table(streams.stream_score_schedule(spark, messy_dir).toArrow(), broadcast)
 
 
+@pytest.mark.parametrize("n_partitions, expected", [(8, [11]), (1000, [2, 1334])])
+def test_a_key_is_as_hot_as_the_partitions_that_it_fills(spark, setting, n_partitions, expected):
+    setting("spark.sql.shuffle.partitions", str(n_partitions))
+    keys = ["if(id % 3 = 0, -1, id) AS a", "if(id < 12, -2, id) AS b"]
+    facts = spark.range(0, 30_000, numPartitions=1).selectExpr(*keys)
+    assert rows(lookup.HotKeys(facts, [["a"], ["b"]]).salts, "_n_salts") == list(zip(expected))
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+    facts = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    table = stage(spark.range(30_000).selectExpr("id AS key", "2 * id AS twice"))
+    joined = lookup.attach(facts, table, ["key"], ["twice"])
+    found = joined.selectExpr("*", "spark_partition_id() AS task").toPandas()
+    assert sorted(found.id) == list(range(30_000)) and (found.twice == 2 * found.key).all()
+    assert found.task.value_counts(normalize=True).max() < 0.25
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize("job", [weather.attach_event_weather, weather.attach_daily_weather])
+def test_hot_keys_are_counted_once_for_both_ends(spark, tiny_dir, monkeypatch, job):
+    counted = []
+    monkeypatch.setattr(lookup, "stage", lambda frame: counted.append(frame) or stage(frame))
+    job(spark, tiny_dir)
+    assert len(counted) == 1
+
+
 def test_a_schedule_needs_only_the_weather_of_its_own_days(spark, messy_dir):
     schedule = read_schedule(spark, messy_dir)
     near, whole = Weather.read(spark, messy_dir).around(schedule), Weather.read(spark, messy_dir)
