@@ -17,7 +17,9 @@ from latewing.llm.chat_template import ChatTemplate
 from latewing.llm.spreading import join_spread
 from latewing.operators.lookup import attach
 from latewing.operators.ranking import with_rank
+from latewing.sources import storage
 from latewing.sources.staging import shuffles_released, stage
+from latewing.sources.tables import write_table
 
 # A path with more turns is delivered in several parts, so that no task has to hold all of it.
 TURNS_PER_PART = 1000
@@ -85,8 +87,10 @@ def _text_id(place: str) -> Column:
 
 
 def _chosen_turns(nodes: DataFrame, branches: int | None) -> DataFrame:
-    """A row for each message of each chosen path."""
-    with shuffles_released(nodes.sparkSession):
+    """A row for each message of each chosen path; the tables of the search are not kept."""
+    spark = nodes.sparkSession
+    folder = storage.new_scratch_folder(spark)
+    with shuffles_released(spark), storage.short_lived_scratch(spark):
         nodes = stage(nodes).rows
         described = nodes.select(*_MESSAGE, "text_id", "score")
         steps = stage(join_spread(root_to_leaf_paths(nodes), described, _MESSAGE, "leaf_id")).rows
@@ -96,7 +100,8 @@ def _chosen_turns(nodes: DataFrame, branches: int | None) -> DataFrame:
         order = [F.desc_nulls_last("score"), F.desc("n_turns"), "leaf_id"]
         ranked = with_rank(paths, order, "rank", by=["conv_id"])
         chosen = ranked if branches is None else ranked.where(F.col("rank") <= branches)
-        return stage(join_spread(steps.drop("score"), chosen, _PATH, "message_id")).rows
+        turns = join_spread(steps.drop("score"), chosen, _PATH, "message_id")
+        return write_table(turns, folder, "turns")
 
 
 def root_to_leaf_paths(nodes: DataFrame) -> DataFrame:
