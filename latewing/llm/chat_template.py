@@ -71,7 +71,10 @@ class ChatTemplate:
 
     def _inside_control(self) -> str:
         """Matches the first character of a control string, however often that has been escaped."""
-        return "|".join(rf"{_literal(c[0])}(?=\\*+{_literal(c[1:])})" for c in self.controls)
+        # With the character class in front, ordinary text is passed without trying each string.
+        firsts = "".join(map(_literal, sorted({control[0] for control in self.controls})))
+        rests = (rf"(?<={_literal(c[0])})\\*+{_literal(c[1:])}" for c in self.controls)
+        return f"[{firsts}](?={'|'.join(rests)})"
 
 
 def _literal(text: str) -> str:

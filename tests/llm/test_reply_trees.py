@@ -25,7 +25,7 @@ def hostile_texts(n):
 
 
 def test_escaping_removes_every_control_string_and_can_be_undone(spark):
-    texts = [*hostile_texts(2000), r"plain <b> [1] a\b"]
+    texts = [*hostile_texts(2000), r"plain <b> [1] a\b [s> <INST]"]
     escaped = evaluate(spark, TEMPLATE.escape(F.col("x")), "string", texts)
     assert not any(control in text for text in escaped for control in TEMPLATE.controls)
     assert escaped[-1] == texts[-1]
