@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from latewing.llm import corpus, tasks
 from latewing.llm.hilbert import Curves
 from latewing.operators.ranking import running_totals
+from latewing.sources import storage
 from latewing.sources.staging import shuffles_released, stage
-from latewing.sources.tables import literal_table
+from latewing.sources.tables import literal_table, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -41,6 +42,12 @@ _MEETING = ["curve", "block", "lot"]
 # A generous bound on the error of a squared distance from dot products, relative to squared norms.
 _ROUNDING = 1e-11
 
+# About how many numbers a task holds in one matrix.
+_VALUES_AT_ONCE = 2**21
+
+# A block is crowded if it is asked for more often than a curve's asks divided by this many a task.
+_LOTS_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class HilbertSearch:
@@ -54,7 +61,8 @@ class HilbertSearch:
         n_axes: the dimensions that a curve projects to.
         fit_rows: at most this many vectors, drawn by hash, place the curves' grids.
         probe_queries: at most this many queries, drawn by hash, measure the window.
-        block_rows: the consecutive vectors that travel together; windows are whole blocks.
+        block_rows: at least this many consecutive vectors travel together, and more for wide
+            windows; a window is made of whole blocks.
         lot_rows: at most this many queries meet a block in one step.
     """
 
@@ -82,32 +90,43 @@ def nearest_neighbours(
     take no part. Rows without an id are left out, and a repeated id counts once. Other columns are
     ignored; no vectors or no queries give no rows.
     """
-    vectors, queries = _usable(vectors), _usable(queries)
+    spark, vectors, queries = vectors.sparkSession, _usable(vectors), _usable(queries)
     width = vectors.agg(F.mode(F.size("vector"), True)).first()[0] or 0
     has_width = F.size("vector") == width
-    vectors, queries = vectors.where(has_width), stage(queries.where(has_width)).rows
-    probe_ids, probes = _sample(queries, search.probe_queries, width, search.seed)
+    vectors, asked = vectors.where(has_width), stage(queries.where(has_width))
+    probe_ids, probes = _sample(asked.rows, search.probe_queries, width, search.seed)
     if not len(probes):
-        return literal_table(vectors.sparkSession, [], _RESULT)
+        return literal_table(spark, [], _RESULT)
 
     _, sample = _sample(vectors, search.fit_rows, width, search.seed)
     curves = Curves.fit(sample, search.n_curves, search.n_axes, search.seed)
-    with shuffles_released(vectors.sparkSession):
-        places = _places(vectors, queries, curves)
-        truth = _search_everything(vectors, probe_ids, probes, search)
-        reach = _needed_reach(places, truth, search)
+    points = vectors.withColumn("is_query", F.lit(False)).union(asked.rows.select("*", F.lit(True)))
+    folder = storage.new_scratch_folder(spark)
+    with shuffles_released(spark):
+        # Only ids are sorted. The vectors then get their places on all curves in a single join.
+        with storage.short_lived_scratch(spark):
+            places = _places(points, curves)
+            truth = _search_everything(vectors, probe_ids, probes, search)
+            reach = _needed_reach(places, truth, search)
+            placed = write_table(points.join(places, ["id", "is_query"]), folder, "placed")
         logger.info("Windows reach %d vectors to either side for recall %s", reach, search.recall)
         found = []
         for first in range(0, search.n_curves, search.curves_at_once):
-            some = places.where(F.col("curve").between(first, first + search.curves_at_once - 1))
-            candidates = _search_windows(vectors, queries, some, reach, search, width)
+            some = range(search.n_curves)[first : first + search.curves_at_once]
+            meetings = _meetings(placed, some, reach, asked.n_rows, search, width)
+            compare = partial(_compare, search=search, width=width)
+            candidates = tasks.map_partitions(meetings, compare, _FOUND)
             found.append(stage(_best(candidates, search.k)).rows)
     return _best(reduce(DataFrame.union, found), search.k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    is_finite = "forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"
-    sound = rows.where(f"{is_finite} AND exists(embedding, x -> x <> 0)")
+    # Searching an array that holds a null gives null, so the first test drops those as well.
+    sound = rows.where("""
+        NOT array_contains(embedding, float('nan'))
+        AND array_min(embedding) > float('-inf') AND array_max(embedding) < float('inf')
+        AND (array_min(embedding) < 0 OR array_max(embedding) > 0)
+    """)
     return corpus.unique_rows(sound.selectExpr("bigint(vec_id) AS id", "embedding AS vector"), "id")
 
 
@@ -117,11 +136,8 @@ def _sample(rows: DataFrame, n: int, width: int, seed: int) -> tuple[np.ndarray,
     return drawn["id"].to_numpy(), matrix.astype(np.float64)
 
 
-def _places(vectors: DataFrame, queries: DataFrame, curves: Curves) -> DataFrame:
-    """Per ``curve``, each vector's and query's ``place``: the number of vectors before it.
-
-    A query is also the ``nth`` query on that curve.
-    """
+def _places(points: DataFrame, curves: Curves) -> DataFrame:
+    """Each vector's and query's ``places``: per curve, the number of vectors before it."""
 
     def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
@@ -130,18 +146,18 @@ def _places(vectors: DataFrame, queries: DataFrame, curves: Curves) -> DataFrame
             ids = {name: batch[name].take(row) for name in ("id", "is_query")}
             yield {"curve": curve, "key": keys.ravel(), **ids}
 
-    both = vectors.withColumn("is_query", F.lit(False)).union(queries.select("*", F.lit(True)))
     schema = "curve bigint, key bigint, id bigint, is_query boolean"
+    is_vector = (~F.col("is_query")).cast("int")
     # A query stands before the vectors with its key, so of many copies it sees the smallest ids.
     ranked = running_totals(
-        tasks.map_partitions(both, add_keys, schema),
+        tasks.map_partitions(points, add_keys, schema),
         order=["key", F.desc("is_query"), "id"],
         by=["curve"],
-        rank=F.lit(1),
-        nth=F.col("is_query").cast("int"),
+        n_vectors=is_vector,
     )
-    place = "rank - nth - if(is_query, 0, 1) AS place"
-    return stage(ranked.selectExpr("curve", "id", "is_query", place, "nth")).rows
+    place, n_curves = F.col("n_vectors") - is_vector, len(curves.directions)
+    places = F.array(*(F.max(F.when(F.col("curve") == curve, place)) for curve in range(n_curves)))
+    return stage(ranked.groupBy("id", "is_query").agg(places.alias("places"))).rows
 
 
 def _search_everything(
@@ -158,42 +174,44 @@ def _search_everything(
 
 
 def _needed_reach(places: DataFrame, truth: DataFrame, search: HilbertSearch) -> int:
-    asking = places.where("is_query").selectExpr("id AS query_id", "curve", "place AS origin")
-    found = places.where("NOT is_query").selectExpr("id AS vec_id", "curve", "place")
-    gaps = (
-        truth.join(asking, "query_id")
-        .join(found, ["vec_id", "curve"])
-        .groupBy("query_id", "vec_id")
-        .agg(F.min(F.abs(F.col("place") - F.col("origin"))).alias("gap"))
-    )
-    reach = gaps.agg(F.ceil(F.percentile("gap", search.recall))).first()[0]
+    asking = places.where("is_query").selectExpr("id AS query_id", "places AS origins")
+    found = places.where("NOT is_query").selectExpr("id AS vec_id", "places")
+    gap = F.array_min(F.zip_with("places", "origins", lambda place, origin: F.abs(place - origin)))
+    pairs = truth.join(asking, "query_id").join(found, "vec_id")
+    reach = pairs.agg(F.ceil(F.percentile(gap, search.recall))).first()[0]
     return max(reach or 0, search.k + 1)
 
 
-def _search_windows(
-    vectors: DataFrame,
-    queries: DataFrame,
-    places: DataFrame,
-    reach: int,
-    search: HilbertSearch,
-    width: int,
+def _meetings(
+    placed: DataFrame, curves: range, reach: int, n_queries: int, search: HilbertSearch, width: int
 ) -> DataFrame:
-    """The best of each block for each query whose window touches it."""
-    size = search.block_rows
-    n_tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Any number of queries may share a place, so they are dealt to the tasks in lots, and a block
-    # is copied to each lot that asks for it. That is worked out on ids, before any vector moves.
-    touched = f"sequence(greatest(place - {reach}, 0) DIV {size}, (place + {reach}) DIV {size})"
-    lot = f"(nth DIV {search.lot_rows}) % {n_tasks} AS lot"
-    asking = places.where("is_query").selectExpr("id", "curve", f"explode({touched}) AS block", lot)
-    blocks = places.where("NOT is_query").selectExpr("id", "curve", f"place DIV {size} AS block")
-    offered = blocks.join(asking.select(*_MEETING).distinct(), ["curve", "block"])
-    sides = [
-        rows.join(spots, "id").select(*_MEETING, F.lit(is_query).alias("is_query"), "id", "vector")
-        for rows, spots, is_query in ((vectors, offered, False), (queries, asking, True))
-    ]
-    met = DataFrame.union(*sides).repartition(*_MEETING).sortWithinPartitions(*_MEETING, "is_query")
-    return tasks.map_partitions(met, partial(_compare, search=search, width=width), _FOUND)
+    """Each block of some curves, followed by the queries whose window touches it.
+
+    Any number of queries may share a place, so those of a crowded block are dealt into lots, and
+    only such a block is copied, once to each lot.
+    """
+    # A query is copied to every block of its window, so wide windows take larger blocks.
+    size = max(search.block_rows, min(reach // 2, _VALUES_AT_ONCE // (width + search.lot_rows)))
+    spots = ", ".join(f"{curve}, places[{curve}]" for curve in curves)
+    window = f"sequence(greatest(place - {reach}, 0) DIV {size}, (place + {reach}) DIV {size})"
+    points = placed.selectExpr("*", f"stack({len(curves)}, {spots}) AS (curve, place)").selectExpr(
+        "*", f"explode(if(is_query, {window}, array(place DIV {size}))) AS block"
+    )
+
+    most_lots = _LOTS_PER_TASK * int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asks_per_lot = max(size, n_queries * (2 * reach // size + 2) / most_lots)
+    asks = points.where("is_query").groupBy("curve", "block")
+    crowded = asks.agg(F.ceil(F.count("*") / asks_per_lot).alias("n_lots")).where("n_lots > 1")
+    n_lots = F.coalesce("n_lots", F.lit(1))
+    own_lot, all_lots = F.array(F.pmod(F.xxhash64("id"), n_lots)), F.sequence(F.lit(0), n_lots - 1)
+    # Fewer than ``most_lots`` blocks of a curve can each have more than that share of its asks.
+    return (
+        points.join(F.broadcast(crowded), ["curve", "block"], "left")
+        .withColumn("lot", F.explode(F.when(F.col("is_query"), own_lot).otherwise(all_lots)))
+        .select(*_MEETING, "is_query", "id", "vector")
+        .repartition(*_MEETING)
+        .sortWithinPartitions(*_MEETING, "is_query")
+    )
 
 
 def _compare(
@@ -230,24 +248,28 @@ def _nearest_in_block(
 ) -> dict:
     """Shortlist by dot products, then measure the shortlist by its exact differences."""
     queries, block = queries.astype(np.float64), block.astype(np.float64)
-    norms = np.add.outer(np.square(queries).sum(axis=1), np.square(block).sum(axis=1))
-    rough, is_other = norms - 2 * queries @ block.T, query_ids[:, None] != ids
-    last = min(k, len(ids)) - 1
-    at_most = np.where(is_other, rough + _ROUNDING * norms, np.inf)
-    cutoff = np.partition(at_most, last, axis=1)[:, [last]]
-    shortlists = is_other & ~(rough - _ROUNDING * norms > cutoff)
-
-    found, scores = [], []
-    for query, shortlist in zip(queries, map(np.flatnonzero, shortlists), strict=True):
-        distances = np.sqrt(np.square(block[shortlist] - query).sum(axis=1))
-        best = np.lexsort((ids[shortlist], distances))[:k]
-        found.append(ids[shortlist[best]])
-        scores.append(distances[best])
-    return {
-        "query_id": np.repeat(query_ids, list(map(len, found))),
-        "vec_id": np.concatenate(found),
-        "score": np.concatenate(scores),
-    }
+    asker, member = _shortlist(queries, block, k + 1)
+    is_other = query_ids[asker] != ids[member]
+    asker, member = asker[is_other], member[is_other]
+
+    # Copies tie, so every pair may be on the shortlist.
+    scores, step = np.zeros(len(asker)), max(1, _VALUES_AT_ONCE // block.shape[1])
+    for some in (slice(at, at + step) for at in range(0, len(asker), step)):
+        scores[some] = np.sqrt(np.square(block[member[some]] - queries[asker[some]]).sum(axis=1))
+    order = np.lexsort((ids[member], scores, asker))
+    best = order[np.arange(len(order)) - np.searchsorted(asker, asker) < k]
+    return {"query_id": query_ids[asker[best]], "vec_id": ids[member[best]], "score": scores[best]}
+
+
+def _shortlist(queries: np.ndarray, block: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The (query, row) pairs, by query, that rounding cannot rule out of the nearest ``k``."""
+    norms = np.square(block).sum(axis=1)
+    # The squared distance, but for the query's own squared norm.
+    rough = norms - 2 * queries @ block.T
+    last = min(k, len(block)) - 1
+    cutoff = np.partition(rough + _ROUNDING * norms, last, axis=1)[:, last]
+    cutoff += 2 * _ROUNDING * np.square(queries).sum(axis=1)
+    return np.nonzero(~(rough - _ROUNDING * norms > cutoff[:, None]))
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:

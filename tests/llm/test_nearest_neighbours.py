@@ -8,7 +8,12 @@ import pytest
 
 from latewing.llm import jobs
 from latewing.llm.hilbert import hilbert_index
-from latewing.llm.nearest_neighbours import HilbertSearch, nearest_neighbours
+from latewing.llm.nearest_neighbours import (
+    HilbertSearch,
+    _meetings,
+    _nearest_in_block,
+    nearest_neighbours,
+)
 from latewing.sources.tables import literal_table
 from tests.comparing import rows
 from tests.llm import made_up
@@ -68,6 +73,27 @@ def test_vectors_with_structure_need_only_narrow_windows(spark, caplog, setting)
     assert reach < 30
 
 
+def test_only_a_crowded_block_is_copied_and_its_queries_are_dealt_out(spark):
+    vectors = spark.range(3200).selectExpr("id", "false AS is_query", "array(id) AS places")
+    queries = spark.range(900).selectExpr("id", "true", "array(if(id < 300, 16, 5 * id - 1400))")
+    placed = vectors.union(queries).selectExpr("*", "array(1F) AS vector")
+    met = _meetings(placed, range(1), 11, 900, SMALL_BLOCKS, 1).toPandas()
+    asks, offers = met[met.is_query], met[~met.is_query]
+    assert asks.groupby(["block", "lot"]).size().max() < 100
+    assert not asks.duplicated(["id", "block"]).any() and asks.id.nunique() == 900
+    copies = offers.groupby("id").size()
+    assert set(copies[:32]) == {asks[asks.block == 0].lot.nunique()} and set(copies[32:]) == {1}
+
+
+def test_neighbours_far_from_the_origin_rank_by_their_exact_distance():
+    ids = np.arange(200)
+    points = 1e9 + np.random.default_rng(2).integers(0, 3, size=(200, 5)).astype(float)
+    found = _nearest_in_block(ids[:20], points[:20], ids, points, k=10)
+    distances = np.linalg.norm(points[:20, None] - points, axis=2)
+    np.fill_diagonal(distances, np.inf)
+    assert (found["vec_id"].reshape(20, 10) == np.argsort(distances, kind="stable")[:, :10]).all()
+
+
 def test_untidy_and_empty_tables(spark):
     sound = [(0, [1, 0]), (0, [1, 0]), (5, [1, 1]), (3, [1, -1]), (4, [4, 4])]
     broken = [None, [], [0, 0], [1, None], [1, float("nan")], [1, float("inf")], [1, 2, 3]]
