@@ -5,11 +5,13 @@ categories before it. A later model is trained on out-of-fold probabilities: eac
 earlier model that has not seen the document, so they are as unsure in training as they will be on
 new text.
 
-Abuse is often a few words in a long text, so a term counts by its presence, not by its share.
+Abuse is often a few words in a long text, so a term counts by its presence, not by its share. Long
+texts also hold more terms by chance, so each model is told the logarithm of the text's length.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
@@ -30,6 +32,9 @@ _LETTERS = re.compile(r"\w+")
 # A word also counts by its first letters, which carries what is learned over to its other forms.
 _STEM_LETTERS = range(4, 9)
 
+# Texts with far fewer distinct words than this all count as about equally short.
+_SHORT_TEXT_WORDS = 100
+
 _NO_FOLD = -1
 _EXAMPLE = "fold bigint, labels array<int>"
 
@@ -56,12 +61,13 @@ class ChainTraining:
 
 @dataclass(frozen=True)
 class ChainLink(Storable):
-    """One category's model: a weight per term, and one per earlier category's probability."""
+    """One category's model: weights of terms, of earlier probabilities and of the text's length."""
 
     category: str
     intercept: float
     term_weights: dict[str, float]
     earlier_weights: tuple[float, ...]
+    length_weight: float = 0.0
 
 
 @dataclass(frozen=True)
@@ -78,11 +84,12 @@ class ClassifierChain(Storable):
         """
         known = {term for link in self.links for term in link.term_weights}
         weights = {t: np.array([k.term_weights.get(t, 0.0) for k in self.links]) for t in known}
-        find, nothing = _finder(known), np.zeros(len(self.links))
+        find, per_length = _finder(known), np.array([link.length_weight for link in self.links])
 
         @F.arrow_udf("array<double>")
         def term_sums(texts: pa.Array) -> pa.Array:
-            sums = [sum(map(weights.get, find(text.as_py())), nothing) for text in texts]
+            all_words = (_words(text.as_py()) for text in texts)
+            sums = [sum(map(weights.get, find(w)), per_length * _length(w)) for w in all_words]
             return pa.array(sums, pa.list_(pa.float64()))
 
         tasks.supply_library(docs.sparkSession)
@@ -104,11 +111,15 @@ def _words(text: str) -> set[str]:
     return set(_LETTERS.findall(text.lower()))
 
 
-def _finder(wanted: Iterable[str]) -> Callable[[str], list[str]]:
-    """A function that lists a text's wanted terms; most words are ruled out by their opening."""
+def _length(words: set[str]) -> float:
+    return math.log2(1 + len(words) / _SHORT_TEXT_WORDS)
+
+
+def _finder(wanted: Iterable[str]) -> Callable[[set[str]], list[str]]:
+    """A function that lists the wanted terms of words; most are ruled out by their opening."""
     known, shortest = set(wanted), _STEM_LETTERS[0]
     openings = {term[:shortest] for term in known}
-    return lambda text: sorted(known & terms({w for w in _words(text) if w[:shortest] in openings}))
+    return lambda words: sorted(known & terms({w for w in words if w[:shortest] in openings}))
 
 
 def train_chain(
@@ -141,40 +152,48 @@ def train_chain(
             weights = logistic.fit(x, labels == 1, (labels >= 0) & ~is_held_out, training.penalty)
             out_of_fold[is_held_out] = logistic.sigmoid(x.times(weights))[is_held_out]
             if fold == _NO_FOLD:
-                *chained, intercept = weights[len(vocabulary) :].tolist()
-                term_weights = dict(zip(vocabulary, weights.tolist()))
-                links.append(ChainLink(category, intercept, term_weights, tuple(chained)))
+                *chained, per_length, intercept = weights[len(vocabulary) :].tolist()
+                intercept -= per_length * sample.mean_length
+                per_term = dict(zip(vocabulary, weights.tolist()))
+                links.append(ChainLink(category, intercept, per_term, tuple(chained), per_length))
         earlier.append(out_of_fold)
     return ClassifierChain(tuple(links))
 
 
 class _Sample:
-    """The examples in memory: ``folds``, ``labels`` with -1 for none, and their chosen terms."""
+    """The examples in memory: ``folds``, ``labels`` with -1 for none, lengths and terms."""
 
     def __init__(self, examples: DataFrame, chosen: list[str], n_categories: int):
         numbers, find = {term: number for number, term in enumerate(chosen)}, _finder(chosen)
 
         def number_terms(batch: pa.RecordBatch) -> dict:
-            found = [[numbers[term] for term in find(text)] for text in batch["text"].to_pylist()]
-            return _with_terms(batch, pa.array(found, pa.list_(pa.int32())))
-
-        table = tasks.map_texts(examples, number_terms, f"{_EXAMPLE}, terms array<int>").toArrow()
-        folds, labels, own = (column.combine_chunks() for column in table.columns)
+            found, lengths = [], []
+            for words in map(_words, batch["text"].to_pylist()):
+                found.append([numbers[term] for term in find(words)])
+                lengths.append(_length(words))
+            return {**_with_terms(batch, pa.array(found, pa.list_(pa.int32()))), "length": lengths}
+
+        schema = f"{_EXAMPLE}, terms array<int>, length double"
+        table = tasks.map_texts(examples, number_terms, schema).toArrow()
+        folds, labels, own, lengths = (column.combine_chunks() for column in table.columns)
+        # Centered, so that among texts of one length it cannot stand in for the intercept.
+        self.mean_length = pc.mean(lengths).as_py() or 0.0
+        self._lengths = lengths.to_numpy() - self.mean_length
         self.folds = folds.to_numpy()
         self.labels = labels.flatten().fill_null(-1).to_numpy().reshape(-1, n_categories)
         self._numbers = numbers
         self._rows, self._terms = pc.list_parent_indices(own).to_numpy(), own.flatten().to_numpy()
 
     def features(self, vocabulary: list[str], earlier: list[np.ndarray]) -> logistic.SparseRows:
-        """A column per term of the vocabulary, one per earlier category, and a constant one."""
+        """A column per term of the vocabulary and per earlier category, the length, and ones."""
         column_of = np.full(len(self._numbers), -1)
         column_of[[self._numbers[term] for term in vocabulary]] = range(len(vocabulary))
         n, columns = len(self.folds), column_of[self._terms]
         present = np.flatnonzero(columns >= 0)
         entries = [(self._rows[present], columns[present], np.ones(len(present)))]
-        for column, values in enumerate([*earlier, np.ones(n)], len(vocabulary)):
+        for column, values in enumerate([*earlier, self._lengths, np.ones(n)], len(vocabulary)):
             entries.append((np.arange(n), np.full(n, column), values))
-        shape = n, len(vocabulary) + len(earlier) + 1
+        shape = n, len(vocabulary) + len(earlier) + 2
         return logistic.SparseRows(*map(np.concatenate, zip(*entries)), shape)
 
 

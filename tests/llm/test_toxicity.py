@@ -48,6 +48,19 @@ def test_a_link_that_only_memorizes_earns_no_trust_from_the_next(spark):
     assert chain.links[1].earlier_weights[0] < 0.5
 
 
+def test_a_term_that_long_texts_hold_by_chance_counts_only_in_short_ones(spark):
+    # In turn: a short insult, a long text that merely has the word, and two texts without it.
+    kinds = [(20, " zorblax", 1), (800, " zorblax", 0), (20, "", 0), (800, "", 0)]
+    texts, labels = {}, []
+    for doc_id, (n_words, word, toxic) in enumerate(kinds * 100):
+        texts[doc_id] = made_up.prose(doc_id, n_words) + word
+        labels.append((doc_id, 0, 0, toxic))
+    docs, known = made_up.documents(spark, texts), literal_table(spark, labels[:300], LABELS)
+    chain = train_chain(docs, known, ["toxic"], ChainTraining(n_folds=2))
+    scores = [p for _, p in rows(chain.score(docs.where("doc_id >= 300")))]
+    assert scores == pytest.approx([label[-1] for label in labels[300:]], abs=0.15)
+
+
 def test_the_job_flags_held_out_toxic_samples_and_leaves_clean_ones(spark, small_dir, tmp_path):
     samples = Path(small_dir).with_name("sf0.1")
     labels = pd.read_parquet(samples / "labels.parquet")
