@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 
 from latewing.llm import corpus, tasks
 from latewing.llm.token_ids import Encoder, shared_encoder
+from latewing.operators.lookup import attach
+from latewing.operators.ranking import with_rank
+from latewing.sources.staging import stage
 
 _PIECES = (
     "doc_id bigint, copy bigint, start bigint, length bigint, doc_tokens bigint,"
@@ -73,16 +76,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
     and a null id stays null. A null or empty text is the end token alone. Other columns are
     ignored; no rows give no rows.
     """
-    rows = docs.select(F.col("doc_id").cast("bigint"), corpus.text_or_empty().alias("text"))
-    n_bytes = rows.agg(F.sum(F.octet_length("text") + F.lit(_ROW_BYTES).cast("bigint"))).first()[0]
-    n_shards = math.ceil((n_bytes or 1) / packing.shard_bytes)
-    n_tasks = min(n_shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    identity = F.coalesce("doc_id", F.xxhash64("text"))
-    sharded = (
-        rows.withColumn("shard", F.pmod(F.hash(identity), F.lit(n_shards)))
-        .repartitionById(n_tasks, "shard")
-        .sortWithinPartitions("shard", "doc_id", "text")
-    )
+    sharded = _deal_to_shards(docs, packing.shard_bytes)
     # One vocabulary file, whatever the size of the corpus.
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
 
@@ -147,21 +141,56 @@ def balance(lengths: Sequence[int], packing: Packing) -> list[tuple[int, int, in
     return pieces
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int | None, bytes]]:
+def _deal_to_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
+    """The rows sorted by ``shard``, with each shard in one partition.
+
+    The rows of an id share a shard and are numbered there. Only if its repeats would overfill one
+    do they get their ``copy`` here, and go to the shards in turn.
+    """
+    rows = docs.select(F.col("doc_id").cast("bigint"), corpus.text_or_empty().alias("text"))
+    rows = rows.withColumn("identity", F.coalesce("doc_id", F.xxhash64("text")))
+    size = F.octet_length("text").cast("bigint") + _ROW_BYTES
+    totals = F.sum(size).alias("n_bytes"), (F.sum(size) - F.max(size)).alias("repeated")
+    groups = stage(rows.groupBy("identity").agg(*totals)).rows
+    n_bytes, most_repeated = groups.agg(F.sum("n_bytes"), F.max("repeated")).first()
+
+    numbered = rows.withColumn("copy", F.lit(None).cast("bigint"))
+    if (most_repeated or 0) > shard_bytes:
+        crowded = stage(groups.where(F.col("repeated") > shard_bytes))
+        marked = attach(numbered, crowded, on=["identity"], take=["repeated"])
+        # The last key only spreads equal rows over the sort, and their order cannot show.
+        order = {"content": F.xxhash64("text"), "arrival": F.monotonically_increasing_id()}
+        crowds = marked.where("repeated IS NOT NULL").withColumns(order)
+        ranked = with_rank(crowds, list(order), "rank", by=["identity"])
+        copies = ranked.withColumn("copy", F.col("rank") - 1).select(marked.columns)
+        numbered = marked.where("repeated IS NULL").union(copies)
+
+    n_shards = math.ceil((n_bytes or 1) / shard_bytes)
+    n_tasks = min(n_shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    shard = F.pmod(F.hash("identity") + F.zeroifnull("copy"), F.lit(n_shards)).cast("int")
+    return (
+        numbered.select(shard.alias("shard"), "doc_id", "copy", "text")
+        .repartitionById(n_tasks, "shard")
+        .sortWithinPartitions("shard", "doc_id", "copy", "text")
+    )
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int | None, int | None, bytes]]:
     for batch in batches:
+        numbers = (batch[name].to_pylist() for name in ("shard", "doc_id", "copy"))
         texts = (text.as_py() for text in batch["text"].cast(pa.binary()))
-        yield from zip(batch["shard"].to_pylist(), batch["doc_id"].to_pylist(), texts, strict=True)
+        yield from zip(*numbers, texts, strict=True)
 
 
 def _lots(rows: Iterator[tuple], max_bytes: int) -> Iterator[list[tuple[int | None, int, bytes]]]:
     """A shard's (id, copy, text) rows: all at once, unless it has turned out far too large."""
     lot, n_bytes = [], 0
     for doc_id, copies in groupby(rows, itemgetter(1)):
-        for copy, (_, _, text) in enumerate(copies):
+        for nth, (_, _, copy, text) in enumerate(copies):
             if n_bytes >= max_bytes:
                 yield lot
                 lot, n_bytes = [], 0
-            lot.append((doc_id, copy, text))
+            lot.append((doc_id, nth if copy is None else copy, text))
             n_bytes += len(text) + _ROW_BYTES
     yield lot
 

@@ -102,3 +102,16 @@ def test_untidy_and_empty_tables(spark, path):
     firsts = rows(pack_documents(docs, path).where("start = 0"), "doc_id", "copy")
     assert firsts == [(None, 0), (1, 0), (1, 1), (2, 0), (3, 0), (3, 1), (4, 0)]
     assert pack_documents(docs.limit(0), path).count() == 0
+
+
+def test_the_copies_of_a_very_frequent_id_are_spread_over_the_shards(spark, path):
+    text = "if(id < 1000, concat('again ', id % 2), concat('once ', id)) AS text"
+    docs = spark.range(3000).selectExpr("if(id < 1000, 7, id) AS doc_id", text)
+    packing = Packing(shard_bytes=20_000)
+    pieces, again = (pack_documents(docs.repartition(n), path, packing) for n in (1, 5))
+    assert sorted(pieces.collect()) == sorted(again.collect())
+
+    firsts = pieces.where("start = 0").toPandas()
+    copies = firsts[firsts.doc_id == 7]
+    assert len(firsts) == 3000 and sorted(copies["copy"]) == list(range(1000))
+    assert (copies.sequence_id // 2**32).value_counts().max() < 100
