@@ -2,9 +2,10 @@
 
 Prose compresses to a narrow band of ratios that depends on its length and language. Text below the
 band repeats itself, like menus, tables and keyword spam; text above it is noise, like encoded
-blobs. A first scan finds the bands in the whole corpus. A second holds each document against them,
-as a whole and in fixed chunks, where a repetitive half and a noisy half cannot hide each other. No
-text is shuffled as long as the table of bands can be broadcast.
+blobs. The bands are learned from the distinct texts of the whole corpus, and always cover a fixed
+range of ordinary prose. Each document is held against them as a whole and in fixed chunks, where a
+repetitive half and a noisy half cannot hide each other. No text is shuffled as long as the table of
+bands can be broadcast.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ _LEVEL = 3
 # What zstandard spends on its frame and code tables, however short the text.
 _OVERHEAD_BYTES = 48
 
+_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _LIMITS = ("lowest_ratio", "highest_ratio", "lowest_chunk_ratio", "highest_chunk_ratio")
 
 
@@ -45,6 +47,10 @@ class QualityRules:
         chunk_tolerance: how far below and above its band's usual chunk ratio a chunk may lie.
         max_bad_chunk_share: the share of a document's chunks that may lie further out.
         outer_ratios: limits that hold even in a band full of junk, before the format's overhead.
+        prose_curve: ordinary prose of n bytes has the ratio ``first + second / sqrt(n)``. Whatever
+            fills a band, its limits leave the two tolerances around that ratio.
+        plausible_factors: a text outside these multiples of that ratio is judged, but not learned
+            from. Other scripts compress differently, so the range widens by a character's bytes.
     """
 
     min_words: int = 50
@@ -55,6 +61,8 @@ class QualityRules:
     chunk_tolerance: tuple[float, float] = (0.4, 0.3)
     max_bad_chunk_share: float = 0.35
     outer_ratios: tuple[float, float] = (0.15, 0.8)
+    prose_curve: tuple[float, float] = (0.385, 4.7)
+    plausible_factors: tuple[float, float] = (0.7, 1.25)
 
 
 def quality_verdicts(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -64,79 +72,86 @@ def quality_verdicts(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     text is empty, has no ratio and fails the base rules. A null language has bands of its own. Rows
     are judged one by one, so repeated rows and null ids stay as they are, and no rows give no rows.
     """
-    return _judge(docs, rules, F.col("doc_id")).withColumnRenamed("carried", "doc_id")
+    # The measurements are small without their texts, so writing them saves a second scan.
+    measured = stage(_measure(docs, rules, F.col("doc_id"))).rows
+    return _judge(measured, rules).withColumnRenamed("carried", "doc_id")
 
 
 def drop_rejected(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``quality_verdicts`` keeps, with all their columns unchanged."""
-    return _judge(docs, rules, F.struct("*")).where("kept").select("carried.*")
+    return _judge(_measure(docs, rules, F.struct("*")), rules).where("kept").select("carried.*")
 
 
 def compression_bands(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The limits for each ``language`` and length ``band`` that occurs, from all documents."""
+    """The limits for each ``language`` and length ``band`` that occurs.
+
+    They are learned from the ``n_docs`` distinct texts that pass the base rules and could be prose.
+    A band without any has no ``median_ratio``, and the limits of ordinary prose.
+    """
+    return _learn_bands(_measure(docs, rules, F.lit(0)), rules)
+
+
+def _learn_bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
+    length = F.pow(2.0, F.col("band") / _BANDS_PER_DOUBLING)
+    prose, prose_chunk = _prose_ratio(length, rules), _prose_ratio(F.lit(rules.chunk_bytes), rules)
+    (least, most), width = rules.plausible_factors, F.col("bytes_per_char")
+    is_plausible = F.col("ratio").between(prose * least / width, prose * most * width)
     # At three decimals, a band's exact quantiles need a few hundred counters however full it is.
-    ratios = _with_ratios(docs, rules, F.lit(0)).selectExpr(
-        "language",
-        "band",
-        "round(ratio, 3) AS ratio",
-        "round(get(sort_array(chunk_ratios), size(chunk_ratios) DIV 2), 3) AS chunk_ratio",
+    vote = F.struct(
+        "text_hash",
+        F.expr("round(ratio, 3) AS ratio"),
+        F.expr("round(get(sort_array(chunk_ratios), size(chunk_ratios) DIV 2), 3) AS chunk_ratio"),
     )
-    bands = ratios.groupBy("language", "band").agg(
-        F.count("*").alias("n_docs"),
-        F.percentile("ratio", [0.25, 0.5, 0.75]).alias("quartiles"),
-        F.median("chunk_ratio").alias("chunk_ratio"),
+    votes = measured.select(
+        "language", "band", F.when(~F.col("base_failed") & is_plausible, vote).alias("vote")
+    ).distinct()
+    bands = votes.groupBy("language", "band").agg(
+        F.count("vote").alias("n_docs"),
+        F.percentile("vote.ratio", [0.25, 0.5, 0.75]).alias("quartiles"),
+        F.median("vote.chunk_ratio").alias("chunk_ratio"),
     )
 
     low, median, high = (F.col("quartiles")[index] for index in range(3))
-    length = F.pow(2.0, F.col("band") / _BANDS_PER_DOUBLING)
-    noise = 1.5 / F.sqrt(length) + 0.1 / F.sqrt("n_docs")
+    length_noise = 1.5 / F.sqrt(length)
+    noise = length_noise + F.try_divide(F.lit(0.1), F.sqrt("n_docs"))
     # Junk stretches one side of a band, so the spread of its prose is read from the other.
     spread = rules.quartile_widths * F.least(median - low, high - median)
     below, above = (F.greatest(spread, median * (share + noise)) for share in rules.tolerance)
+    # Near copies have a vote each and can become the median, but must not shut out ordinary prose.
+    prose_below, prose_above = (prose * (share + length_noise) for share in rules.tolerance)
     chunk, (chunk_below, chunk_above) = F.col("chunk_ratio"), rules.chunk_tolerance
     floor, ceiling = rules.outer_ratios
     overhead, chunk_overhead = _OVERHEAD_BYTES / length, F.lit(_OVERHEAD_BYTES / rules.chunk_bytes)
     limits = (
-        F.greatest(median - below, floor + overhead),
-        F.least(median + above, ceiling + overhead),
-        F.greatest(chunk * (1 - chunk_below), floor + chunk_overhead),
-        F.least(chunk * (1 + chunk_above), ceiling + chunk_overhead),
+        F.greatest(F.least(median - below, prose - prose_below), floor + overhead),
+        F.least(F.greatest(median + above, prose + prose_above), ceiling + overhead),
+        F.greatest(F.least(chunk, prose_chunk) * (1 - chunk_below), floor + chunk_overhead),
+        F.least(F.greatest(chunk, prose_chunk) * (1 + chunk_above), ceiling + chunk_overhead),
     )
     named = [limit.alias(name) for name, limit in zip(_LIMITS, limits, strict=True)]
     return bands.select("language", "band", "n_docs", median.alias("median_ratio"), *named)
 
 
-def _judge(docs: DataFrame, rules: QualityRules, carried: Column) -> DataFrame:
-    bands = stage(compression_bands(docs, rules))
-    text = F.col("text")
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(corpus.WORD))
-    spaces = sum(F.octet_length(text) - _bytes_without(text, space) for space in corpus.WHITE_SPACE)
-    counts = {
-        "n_words": corpus.count_words(text),
-        "word_chars": F.char_length(text) - spaces,
-        "n_symbols": F.regexp_count(text, F.lit(_SYMBOLS)),
-        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": F.arrow_udf(_count_repeat_words, "bigint")(text),
-    }
-    measured = _with_ratios(docs, rules, carried).withColumns(
-        {name: count.cast("bigint") for name, count in counts.items()}
-    )
+def _prose_ratio(n_bytes: Column, rules: QualityRules) -> Column:
+    settled, excess = rules.prose_curve
+    return settled + excess / F.sqrt(n_bytes)
 
-    n_words, ratio, chunks = F.col("n_words"), F.col("ratio"), F.col("chunk_ratios")
-    is_short = n_words < rules.min_words
-    repeats = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
+
+def _judge(measured: DataFrame, rules: QualityRules) -> DataFrame:
+    bands = stage(_learn_bands(measured, rules))
+    ratio, chunks = F.col("ratio"), F.col("chunk_ratios")
     n_bad_chunks = F.size(F.filter(chunks, lambda chunk: ~chunk.between(*map(F.col, _LIMITS[2:]))))
     reason = (
-        F.when(is_short, "too_short")
-        .when(repeats, "repeated_words")
+        F.when(F.col("is_short"), "too_short")
+        .when(F.col("base_failed"), "repeated_words")
         .when(ratio < F.col("lowest_ratio"), "repetitive")
         .when(ratio > F.col("highest_ratio"), "incompressible")
         .when(n_bad_chunks > rules.max_bad_chunk_share * F.size(chunks), "bad_chunks")
     )
     return attach(measured, bands, on=["language", "band"], take=_LIMITS).select(
         "carried",
-        *counts,
-        (is_short | repeats).alias("base_failed"),
+        *_COUNTS,
+        "base_failed",
         reason.isNull().alias("kept"),
         reason.alias("reason"),
         "ratio",
@@ -146,6 +161,34 @@ def _judge(docs: DataFrame, rules: QualityRules, carried: Column) -> DataFrame:
     )
 
 
+def _measure(docs: DataFrame, rules: QualityRules, carried: Column) -> DataFrame:
+    """Each row's ratios, counts and outcome of the base rules, in place of its text."""
+    text = F.col("text")
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(corpus.WORD))
+    spaces = sum(F.octet_length(text) - _bytes_without(text, space) for space in corpus.WHITE_SPACE)
+    counts = (
+        corpus.count_words(text),
+        F.char_length(text) - spaces,
+        F.regexp_count(text, F.lit(_SYMBOLS)),
+        F.size(lines) - F.size(F.array_distinct(lines)),
+        F.arrow_udf(_count_repeat_words, "bigint")(text),
+    )
+    measured = _with_ratios(docs, rules, carried).withColumns(
+        {name: count.cast("bigint") for name, count in zip(_COUNTS, counts, strict=True)}
+    )
+
+    is_short = F.col("n_words") < rules.min_words
+    repeats = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    return measured.withColumns(
+        {
+            "is_short": is_short,
+            "base_failed": is_short | repeats,
+            "text_hash": F.xxhash64(text),
+            "bytes_per_char": F.try_divide(F.octet_length(text), F.char_length(text)),
+        }
+    ).drop("text")
+
+
 def _bytes_without(text: Column, character: str) -> Column:
     return F.octet_length(F.replace(text, F.lit(character)))
 

@@ -4,6 +4,8 @@ import base64
 import random
 from collections import Counter
 
+import pytest
+
 from latewing.llm import corpus, jobs
 from latewing.llm.compression_bands import compression_bands, drop_rejected, quality_verdicts
 from tests.comparing import plan_of, rows
@@ -63,6 +65,48 @@ def test_good_documents_stay_and_most_bad_ones_go(spark, small_dir):
     assert counts[0, False] > 2 * counts[0, True]
 
 
+# Made-up texts for the tests below. The junk shares its length band with 20 of the clean texts.
+CLEAN = {seed: prose(seed, 900)[: 4400 if seed < 20 else 1100] for seed in range(120)}
+JUNK = {
+    "repeated_words": " ".join(3 * [prose(200, 200)])[:4400],
+    "repetitive": " ".join(word + "!" * 12 for word in prose(201, 300).split())[:4400],
+    "incompressible": base64.encodebytes(random.Random(0).randbytes(3300)).decode()[:4400],
+}
+
+
+@pytest.mark.parametrize("reason", JUNK)
+@pytest.mark.parametrize("ending", ["", " page {}"], ids=["exact", "near"])
+def test_a_third_of_the_rows_being_copies_of_junk_costs_no_clean_text(spark, reason, ending):
+    copies = {-n: JUNK[reason] + ending.format(n) for n in range(1, 61)}
+    docs = made_up.documents(spark, CLEAN | copies)
+    rejected = rows(quality_verdicts(docs).where("NOT kept"), "doc_id", "reason")
+    assert dict(rejected) == dict.fromkeys(copies, reason)
+    assert dict(rows(drop_rejected(docs), "doc_id", "text")) == CLEAN
+
+
+def test_copies_and_texts_that_fail_the_base_rules_move_no_limit(spark):
+    unspaced = {-n: prose(n, 900).replace(" ", "_")[:4400] for n in range(1, 61)}
+    more = CLEAN | unspaced | dict.fromkeys(range(200, 260), CLEAN[0])
+    before, after = (compression_bands(made_up.documents(spark, own)) for own in (CLEAN, more))
+    assert rows(after) == rows(before)
+
+
+@pytest.mark.parametrize("suffix", ["!!!", "{}"], ids=["below", "above"])
+def test_near_copies_that_could_be_prose_cost_no_clean_text(spark, suffix):
+    # Made-up text that compresses only a little better or worse than the clean texts.
+    dice = random.Random(0)
+    text = " ".join(word + suffix.format(dice.randrange(1000)) for word in prose(202, 900).split())
+    copies = {-n: f"{text[:4400]} page {n}" for n in range(1, 61)}
+    kept = drop_rejected(made_up.documents(spark, CLEAN | copies))
+    assert dict(rows(kept.where("doc_id >= 0"), "doc_id", "text")) == CLEAN
+
+
+def test_a_script_with_wide_characters_learns_its_own_bands(spark):
+    devanagari = {ord("a") + n: 0x915 + n for n in range(26)}
+    docs = made_up.documents(spark, {n: text.translate(devanagari) for n, text in CLEAN.items()})
+    assert drop_rejected(docs).count() == len(CLEAN)
+
+
 def test_untidy_and_empty_tables(spark):
     docs = made_up.untidy_documents(spark)
     assert rows(drop_rejected(docs)) == rows(docs.where("text IS NOT NULL"))
