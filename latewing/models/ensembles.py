@@ -1,28 +1,33 @@
 """A fitted sum of trees, whether a forest or a boosted series.
 
 Trees with a limit are small and are kept as SQL. Trees without one grow with the data, so they stay
-MLlib models and never pass through Python.
+MLlib models on shared storage, are loaded a few at a time and never pass through Python.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latewing.concurrency import concurrently
 from latewing.functions.sql_text import double, quoted, sum_of
 from latewing.models.regressor import ESTIMATE, FittedRegressor
 from latewing.operators.lookup import attach
-from latewing.persistence import Storable
-from latewing.sources.staging import StagedTable
+from latewing.persistence import Storable, StoredModel
+from latewing.sources.staging import StagedTable, stage
 
 # The helper columns that MLlib's trees read and write.
 VECTOR, CHOSEN, GROWN, LEAF = "_vector", "_chosen", "_grown", "_leaf"
 
+_TERMS_AT_ONCE = 3
+
 
 @dataclass(frozen=True)
 class Inputs(Storable):
@@ -78,11 +83,14 @@ class CutTrees(Storable):
 class GrownTrees(Storable):
     """An MLlib model over the ``chosen`` inputs, or all, and any new values of its leaves."""
 
-    model: RandomForestRegressionModel | DecisionTreeRegressionModel
+    model: RandomForestRegressionModel | DecisionTreeRegressionModel | StoredModel
     weight: float
     chosen: tuple[int, ...] | None = None
     leaf_values: StagedTable | None = None
 
+    def stored(self, spark: SparkSession) -> GrownTrees:
+        return replace(self, model=StoredModel.of(spark, self.model))
+
     def add_to(self, frame: DataFrame) -> DataFrame:
         routed = self.model.transform(with_chosen(frame, self.chosen))
         if self.leaf_values:
@@ -106,8 +114,29 @@ class TreeModel(FittedRegressor):
 
 
 def add_up(terms: tuple[Term, ...], frame: DataFrame) -> DataFrame:
-    """Add the sum of the terms as ``ESTIMATE`` to rows that have their ``VECTOR``."""
+    """Add the sum of the terms as ``ESTIMATE`` to rows that have their ``VECTOR``.
+
+    A plan holds on to its models, so stored trees are added a few at a time to a staged table,
+    which releases them. A stream cannot be staged, and holds them all.
+    """
     frame = frame.withColumn(ESTIMATE, F.lit(0.0))
+    if frame.isStreaming or not any(map(_is_stored, terms)):
+        return _add_all(map(_loaded, terms), frame)
+    for start in range(0, len(terms), _TERMS_AT_ONCE):
+        loads = [partial(_loaded, term) for term in terms[start : start + _TERMS_AT_ONCE]]
+        frame = stage(_add_all(concurrently(frame.sparkSession, loads), frame)).rows
+    return frame
+
+
+def _is_stored(term: Term) -> bool:
+    return isinstance(term, GrownTrees) and isinstance(term.model, StoredModel)
+
+
+def _loaded(term: Term) -> Term:
+    return replace(term, model=term.model.load()) if _is_stored(term) else term
+
+
+def _add_all(terms: Iterable[Term], frame: DataFrame) -> DataFrame:
     for term in terms:
         frame = term.add_to(frame)
     return frame

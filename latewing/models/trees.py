@@ -10,8 +10,8 @@ import math
 import random
 import threading
 from abc import abstractmethod
-from collections import defaultdict
-from collections.abc import Hashable
+from collections import defaultdict, deque
+from collections.abc import Hashable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import product
@@ -34,10 +34,13 @@ from latewing.sources.staging import cached, stage
 MLLIB_MAX_DEPTH = 30
 
 _VALUES_PER_TASK = 20_000_000
-_ROWS_PER_TASK = 500_000
+_ROWS_PER_TASK = 50_000
 
 # The work on a deep tree lies in its many nodes, so such a forest is grown in parts, side by side.
-_MOST_FOREST_PARTS = 8
+_TREES_PER_PART = 2
+
+# A part stays in memory until it is stored, so only this many exist at a time, over all folds.
+_UNSTORED_PARTS = threading.Semaphore(MAX_CONCURRENT)
 
 # A growing tree is held in memory whole, so no more than this many fits are under way at a time.
 _GROWING = threading.Semaphore(MAX_CONCURRENT)
@@ -155,11 +158,15 @@ class Forest(TreeRegressor):
     def _grow(self, training: _Training, setting: dict) -> tuple[Term, ...]:
         if _is_limited(setting):
             return tuple(self._cut_forests(training, [setting]))
-        n_parts = min(_MOST_FOREST_PARTS, math.ceil(self.n_trees / 2))
+        n_parts = math.ceil(self.n_trees / _TREES_PER_PART)
         sizes = [len(range(part, self.n_trees, n_parts)) for part in range(n_parts)]
-        calls = [partial(self._fit, training, setting, *part) for part in enumerate(sizes)]
-        parts = zip(concurrently(training.rows.sparkSession, calls), sizes, strict=True)
-        return tuple(GrownTrees(model, size / self.n_trees) for model, size in parts)
+        calls = [partial(self._grow_part, training, setting, *part) for part in enumerate(sizes)]
+        return tuple(concurrently(training.rows.sparkSession, calls))
+
+    def _grow_part(self, training: _Training, setting: dict, part: int, n_trees: int) -> GrownTrees:
+        with _UNSTORED_PARTS:
+            grown = GrownTrees(self._fit(training, setting, part, n_trees), n_trees / self.n_trees)
+            return grown.stored(training.rows.sparkSession)
 
     def _family(self, setting: dict) -> Hashable:
         return _is_limited(setting), setting["features_per_split"]
@@ -227,30 +234,35 @@ class Boosting(TreeRegressor):
         return (tuning.search_in_turn if self.stepwise else tuning.search)(self.grid(), evaluate)
 
     def _grow(self, training: _Training, setting: dict) -> tuple[Term, ...]:
-        return self._boost(training, setting)[0]
+        return tuple(
+            term.stored(training.rows.sparkSession) if isinstance(term, GrownTrees) else term
+            for term, _ in self._boost(training, setting)
+        )
 
     def _family(self, setting: dict) -> Hashable:
         others = ("learning_rate", "feature_share", "leaf_penalty")
         return _limits(setting), *map(setting.get, others)
 
     def _score(self, training: _Training, family: list[dict]) -> list[float | None]:
-        return [training.score(self._boost(training, family[0])[1])] * len(family)
+        [(_, rows)] = deque(self._boost(training, family[0]), maxlen=1)
+        return [training.score(rows)] * len(family)
 
-    def _boost(self, training: _Training, setting: dict) -> tuple[tuple[Term, ...], DataFrame]:
-        """The series of trees, and all rows with its estimate."""
+    def _boost(self, training: _Training, setting: dict) -> Iterator[tuple[Term, DataFrame]]:
+        """Each term of the series in turn, and all rows with the estimate up to it."""
         mean = training.learnable(training.rows).agg(F.avg(TARGET)).first()[0]
-        terms = (CutTrees((double(mean),), 1.0),)
-        rows, dice = ensembles.add_up(terms, training.rows), random.Random(self.seed)
+        term = CutTrees((double(mean),), 1.0)
+        rows, dice = ensembles.add_up((term,), training.rows), random.Random(self.seed)
+        yield term, rows
         width = len(training.inputs)
         n_drawn = max(1, round(setting["feature_share"] * width))
         for _ in range(self.n_trees):
             drawn = tuple(sorted(dice.sample(range(width), n_drawn)))
-            terms += (self._next_tree(training, rows, drawn if n_drawn < width else None, setting),)
-            rows = terms[-1].add_to(rows)
+            term = self._next_tree(training, rows, drawn if n_drawn < width else None, setting)
+            rows = term.add_to(rows)
             if not _is_limited(setting):
                 # Otherwise every task of the later fits would carry all the deep trees so far.
                 rows = training.pinned(stage(rows).rows)
-        return terms, rows
+            yield term, rows
 
     def _next_tree(
         self, training: _Training, rows: DataFrame, chosen: tuple[int, ...] | None, setting: dict

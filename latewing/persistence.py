@@ -35,13 +35,31 @@ class Storable:
         _KINDS[cls.__name__] = cls
 
 
+@dataclasses.dataclass(frozen=True)
+class StoredModel:
+    """An MLlib model that stays on shared storage, and takes memory only while it is in use."""
+
+    path: str
+    model_class: type
+
+    @classmethod
+    def of(cls, spark: SparkSession, model: MLWritable) -> StoredModel:
+        """Write a model to scratch storage, where it lasts until the application ends."""
+        path = storage.join(storage.new_scratch_folder(spark), "model")
+        model.save(path)
+        return cls(path, type(model))
+
+    def load(self) -> Any:
+        return self.model_class.load(self.path)
+
+
 def to_document(value: Any, save_part: Callable[[Any], dict] | None = None) -> Any:
     """The JSON form of a value. Tables and MLlib objects go to ``save_part``, or are outlined."""
     if isinstance(value, Storable):
         names = [field.name for field in dataclasses.fields(value) if field.compare]
         fields = {name: to_document(getattr(value, name), save_part) for name in names}
         return {"kind": type(value).__name__, **fields}
-    if isinstance(value, StagedTable | MLWritable):
+    if isinstance(value, StagedTable | StoredModel | MLWritable):
         return {"kind": _PART, **save_part(value)} if save_part else _outline(value)
     if isinstance(value, dict) and "kind" in value:
         return {"kind": _PAIRS, "items": to_document(list(value.items()), save_part)}
@@ -52,7 +70,7 @@ def to_document(value: Any, save_part: Callable[[Any], dict] | None = None) -> A
     return value
 
 
-def _outline(part: StagedTable | MLWritable) -> dict:
+def _outline(part: StagedTable | StoredModel | MLWritable) -> dict:
     """Enough to tell two differently configured MLlib stages apart."""
     params = part.extractParamMap() if isinstance(part, Params) else {}
     chosen = sorted((param.name, str(params[param])) for param in params if part.isSet(param))
@@ -87,12 +105,16 @@ def save(spark: SparkSession, value: Storable, folder: str) -> None:
     if is_saved(spark, folder):
         raise FileExistsError(folder)
 
-    def save_part(part: StagedTable | MLWritable) -> dict:
+    def save_part(part: StagedTable | StoredModel | MLWritable) -> dict:
         name = storage.unique_name("part")
         if isinstance(part, StagedTable):
             part.rows.write.parquet(storage.join(folder, name))
             schema = part.rows.schema.jsonValue()
             return {"path": name, "schema": schema, "n_rows": part.n_rows, "n_bytes": part.n_bytes}
+        if isinstance(part, StoredModel):
+            storage.copy(spark, part.path, storage.join(folder, name))
+            kind = part.model_class
+            return {"path": name, "module": kind.__module__, "class": kind.__name__, "stored": True}
         part.save(storage.join(folder, name))
         return {"path": name, "module": type(part).__module__, "class": type(part).__name__}
 
@@ -107,14 +129,15 @@ def replace(spark: SparkSession, value: Storable, folder: str) -> None:
 
 
 def load(spark: SparkSession, folder: str) -> Any:
-    """Load what ``save`` wrote. Lookup tables stay on storage until a plan reads them."""
+    """Load what ``save`` wrote. Lookup tables and stored models are read only when needed."""
 
     def load_part(entry: dict) -> Any:
         path = storage.join(folder, entry["path"])
         if "schema" in entry:
             rows = spark.read.schema(T.StructType.fromJson(entry["schema"])).parquet(path)
             return StagedTable(rows, entry["n_rows"], entry["n_bytes"])
-        return getattr(importlib.import_module(entry["module"]), entry["class"]).load(path)
+        kind = getattr(importlib.import_module(entry["module"]), entry["class"])
+        return StoredModel(path, kind) if entry.get("stored") else kind.load(path)
 
     manifest = storage.read_text(spark, storage.join(folder, _MANIFEST))
     return from_document(json.loads(manifest), load_part)

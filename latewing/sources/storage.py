@@ -102,6 +102,14 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise OSError(f"Could not create {path}")
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file or folder to a path that does not exist yet."""
+    ends = *_locate(spark, source), *_locate(spark, target)
+    files, settings = spark._jvm.org.apache.hadoop.fs.FileUtil, spark._jsc.hadoopConfiguration()
+    if not files.copy(*ends, False, settings):
+        raise OSError(f"Could not create {target}")
+
+
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a fresh path to write to, which takes the place of ``path`` once the block succeeds.

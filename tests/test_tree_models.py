@@ -1,11 +1,13 @@
 """Tree ensembles: cutting back, tuning, and accuracy on held-out flights."""
 
 import json
+import weakref
 from dataclasses import replace
 from itertools import product
 
 import pytest
 from pyspark import SparkContext
+from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressionModel
 from pyspark.sql import functions as F
 
 from latewing import persistence
@@ -128,6 +130,33 @@ def test_a_forest_learns_an_airport_with_few_flights(spark):
     assert found == 10 * [300] + 1990 * [0]
 
 
+@pytest.mark.parametrize(
+    "regressor, kind, most_trees",
+    [(Forest(20), RandomForestRegressionModel, 6), (Boosting(6), DecisionTreeRegressionModel, 3)],
+)
+def test_deep_trees_are_in_memory_a_few_at_a_time(
+    spark, tmp_path, monkeypatch, regressor, kind, most_trees
+):
+    alive, held, transform = weakref.WeakKeyDictionary(), [], kind.transform
+
+    def counting_transform(model, frame):
+        alive[model] = getattr(model, "getNumTrees", 1)
+        held.append(sum(alive.values()))
+        return transform(model, frame)
+
+    monkeypatch.setattr(kind, "transform", counting_transform)
+    flights = [samples.flight(n, distance=n % 2, arr_delay=100 * (n % 2)) for n in range(60)]
+    table = samples.table(spark, "flights", flights)
+    trained = Recipe("test", regressor, keep_holdout=False).train(table)
+    persistence.replace(spark, trained, str(tmp_path / "model"))
+    predicted = persistence.load(spark, str(tmp_path / "model")).predict(table)
+
+    missed = 50 * 0.9**6 if isinstance(regressor, Boosting) else 0
+    found = [value for _, value in rows(predicted, "id", "predicted_delay")]
+    assert found == pytest.approx(30 * [missed, 100 - missed])
+    assert max(held) <= most_trees and not alive
+
+
 def test_a_forest_is_the_same_on_any_number_of_cores(spark, tiny_dir, setting, monkeypatch):
     def predictions(cores):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
