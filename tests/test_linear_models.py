@@ -271,3 +271,28 @@ def test_the_applied_models_write_their_prediction_of_every_planned_flight(
     names = ["distance_baseline", "airport_size", "time_of_day", "time_of_day_normalized"]
     names += ["one_hot_ridge", "late_only_distance", "late_only_weather", "late_only_one_hot_ridge"]
     concurrently(spark, [partial(check, name) for name in names])
+
+
+def test_a_wide_fit_collects_one_matrix_per_solve(spark, monkeypatch):
+    flights = [
+        samples.flight(n, origin=f"A{n % 41}", distance=n % 13, arr_delay=n % 41 + n % 7)
+        for n in range(2000)
+    ]
+    table = samples.table(spark, "flights", flights)
+    recipe = Recipe("wide", Ridge((1.0, 10.0, 100.0)), (OneHot(("origin",)),), ("distance",))
+    exact = recipe.train(table).regressor
+
+    n_collected, arrays = [], moments._arrays
+
+    def counting_arrays(frame):
+        columns = arrays(frame)
+        n_collected.append(len(columns[0]))
+        # The margins, then a matrix and the scores for each of five folds and the refit.
+        assert len(n_collected) <= 13
+        return columns
+
+    monkeypatch.setattr(moments, "_arrays", counting_arrays)
+    monkeypatch.setattr(moments, "MAX_WIDTH", 5)
+    monkeypatch.setattr(moments, "MAX_LOCAL_BYTES", 4000)
+    assert_same_fit(recipe.train(table).regressor, exact)
+    assert max(n_collected) < 500
