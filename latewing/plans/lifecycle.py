@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
@@ -11,12 +12,14 @@ from pyspark.sql import functions as F
 
 from latewing import persistence
 from latewing.concurrency import concurrently
-from latewing.features.weather import Weather
+from latewing.features.schedule import SCHEDULE_NUMBERS
+from latewing.features.weather import EventWeather, Weather
 from latewing.models.catalog import FINAL
-from latewing.models.recipe import PREDICTION, DelayModel, NoTrainingFlights, Recipe
+from latewing.models.recipe import PREDICTION, DelayModel, NoTrainingFlights
 from latewing.models.run import SUBMISSION_KEYS, score, write_submission
 from latewing.operators import sampling
 from latewing.operators.cleaning import complete_flights
+from latewing.operators.event_weather import EVENT_WEATHER_COLUMNS
 from latewing.operators.scoring import SCORES
 from latewing.sources import storage
 from latewing.sources.schemas import LABEL
@@ -24,6 +27,9 @@ from latewing.sources.staging import stage
 from latewing.sources.tables import literal_table, read_flights, read_schedule
 
 _FINAL_ON_ALL_FLIGHTS = replace(FINAL, keep_holdout=False)
+_FINAL_GIVEN_WEATHER = replace(
+    _FINAL_ON_ALL_FLIGHTS, steps=tuple(step for step in FINAL.steps if step != EventWeather())
+)
 _WEEK = 7
 
 
@@ -37,7 +43,7 @@ def validate_saved_model(
     folder, weather = storage.output_folder(spark, output_dir), Weather.read(spark, data_dir)
     train, test = sampling.write_split(read_flights(spark, data_dir), folder)
     train = stage(complete_flights(train))
-    if model := _tuned(_FINAL_ON_ALL_FLIGHTS, train.rows, weather):
+    if model := _tuned(_FINAL_ON_ALL_FLIGHTS.train, train.rows, weather):
         persistence.replace(spark, model, storage.join(folder, "model"))
         return validate(storage.join(folder, "model"), test, weather)
     unknown = complete_flights(test).select("id", LABEL, *_constants({PREDICTION: None}))
@@ -70,18 +76,22 @@ def retrain_and_resubmit(
 
 
 def week_ahead_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At each quarter's start, train the final model on the past and score the coming week."""
-    flights = complete_flights(read_flights(spark, data_dir))
-    weather = Weather.read(spark, data_dir)
+    """At each quarter's start, train the final model on the past and score the coming week.
+
+    A flight's weather is the same for every cutoff, so it is looked up once for all of them.
+    """
+    complete = complete_flights(read_flights(spark, data_dir))
+    needed = complete.select("id", LABEL, "fl_date", "origin", "dest", *SCHEDULE_NUMBERS)
+    flights = stage(EventWeather(Weather.read(spark, data_dir)).transform(needed)).rows
     day, quarter = F.col("fl_date"), F.trunc("fl_date", "quarter")
     cutoffs = flights.where(F.datediff(day, quarter) < _WEEK).select(quarter).distinct().collect()
 
     def replay(cutoff: date) -> tuple | None:
-        model = _tuned(_FINAL_ON_ALL_FLIGHTS, flights.where(day < cutoff), weather)
+        model = _tuned(_FINAL_GIVEN_WEATHER.train_prepared, flights.where(day < cutoff))
         if model is None:
             return None
         week = flights.where((day >= cutoff) & (day < cutoff + timedelta(_WEEK)))
-        n_test, *scores = score(model.predict(week, weather)).first()
+        n_test, *scores = score(model.predict(week, prepared=EVENT_WEATHER_COLUMNS)).first()
         best = model.regressor.best
         return cutoff, model.n_train, n_test, best.setting["alpha"], best.mean_score, *scores
 
@@ -117,7 +127,7 @@ def resubmit(
     the flights are too few to tune a model, nothing is written and there are no rows.
     """
     spark = flights.sparkSession
-    trained = _tuned(FINAL, flights, weather)
+    trained = _tuned(FINAL.train, flights, weather)
     if trained is None:
         alpha, prediction = _constants({"alpha": None, column: None})
         return schedule.limit(0).select(_count(0), alpha, *SUBMISSION_KEYS, prediction)
@@ -127,10 +137,10 @@ def resubmit(
     return written.select(*_provenance(model), "*")
 
 
-def _tuned(recipe: Recipe, flights: DataFrame, weather: Weather | None) -> DelayModel | None:
+def _tuned(train: Callable[..., DelayModel], *inputs) -> DelayModel | None:
     """The trained model, unless none of its folds could be scored."""
     try:
-        model = recipe.train(flights, weather)
+        model = train(*inputs)
     except NoTrainingFlights:
         return None
     return model if model.regressor.best.scores else None

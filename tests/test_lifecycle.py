@@ -1,6 +1,6 @@
 """Validating, retraining and replaying the final model, and running jobs twice in one folder."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 
 import numpy as np
@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from latewing.concurrency import concurrently
+from latewing.features.weather import EventWeather
 from latewing.models.recipe import Recipe
 from latewing.operators.event_weather import EVENT_WEATHER_COLUMNS
 from latewing.plans import delay_shape, evaluation, ingestion, lifecycle, linear_models, weather
@@ -121,3 +122,16 @@ def test_unchanged_input_is_not_trained_on_again(spark, tiny_dir, tmp_path, monk
     first = rows(linear_models.distance_baseline_model(spark, tiny_dir, str(tmp_path)))
     monkeypatch.setattr(Recipe, "train", lambda *_: pytest.fail("The saved model must be used."))
     assert rows(linear_models.distance_baseline_model(spark, tiny_dir, str(tmp_path))) == first
+
+
+def test_the_backtest_looks_up_the_weather_once_for_all_cutoffs(spark, tmp_path, monkeypatch):
+    days = [date(2019, month, 1) for month in (2, 4, 7)]
+    flights = [
+        samples.flight(n, fl_date=days[n % 3], distance=n, arr_delay=2 * n) for n in range(150)
+    ]
+    joins, join = [], EventWeather._transform
+    monkeypatch.setattr(EventWeather, "_transform", lambda *own: joins.append(own) or join(*own))
+    result = lifecycle.week_ahead_backtest(spark, samples.write_tables(tmp_path, flights=flights))
+    assert rows(result, "cutoff", "n_train", "n_test") == [(days[1], 50, 50), (days[2], 100, 50)]
+    assert [row.r2 for row in result.collect()] == pytest.approx([1, 1])
+    assert len(joins) == 1
