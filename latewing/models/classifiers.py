@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -22,6 +23,7 @@ from latewing.sources.staging import cached
 FEATURES = (*SCHEDULE_NUMBERS, *EVENT_WEATHER_COLUMNS)
 
 _MAX_ITERATIONS = 1000
+_ROWS_PER_TASK = 2_000_000
 
 
 @dataclass
@@ -76,6 +78,9 @@ def train_classifier(
             index.alias("label"),
             F.get(F.lit(class_weights), index).alias("weight"),
         )
+        # Every task reports back in each of hundreds of passes, so there are few and full ones.
+        n_cores = flights.sparkSession.sparkContext.defaultParallelism
+        examples = examples.coalesce(max(n_cores, math.ceil(n / _ROWS_PER_TASK)))
         # MLlib averages the losses, so the penalty is divided by their total weight too.
         model = LogisticRegression(
             family=family,

@@ -4,8 +4,11 @@ import json
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import functions as F
 
-from latewing.models.classifiers import FEATURES
+from latewing.features.weather import Weather
+from latewing.models.classifiers import FEATURES, train_classifier
 from latewing.plans import classifiers, weather_sql
 from latewing.plans.classifiers import CAUSES
 from tests import brute_force, samples
@@ -78,3 +81,23 @@ def test_training_on_one_class_or_none(spark, tmp_path, ids, predicted):
     data_dir = samples.write_tables(tmp_path, flights=flights)
     assert rows(classifiers.cancellation_model(spark, data_dir)) == [(5, 0, None, None)]
     assert rows(classifiers.delay_cause_model(spark, data_dir)) == [(5, "weather", *predicted)]
+
+
+def test_the_passes_of_a_fit_do_not_take_a_task_per_input_partition(spark, monkeypatch):
+    n_tasks, fit = [], LogisticRegression._fit
+
+    def counting_fit(estimator, examples):
+        n_tasks.append(examples.rdd.getNumPartitions())
+        return fit(estimator, examples)
+
+    monkeypatch.setattr(LogisticRegression, "_fit", counting_fit)
+    n_cores = spark.sparkContext.defaultParallelism
+    flights = samples.table(spark, "flights", [samples.flight(n, distance=n) for n in range(300)])
+    label = F.expr("if(distance + id % 7 * 20 > 200, 'far', 'near')")
+    calm = Weather(samples.table(spark, "weather_events", []))
+    whole, scattered = (
+        train_classifier(flights.repartition(n), label, calm, "multinomial").weights
+        for n in (1, 5 * n_cores)
+    )
+    assert n_tasks == [1, n_cores]
+    assert scattered["far"] == pytest.approx(whole["far"], abs=1e-6)
