@@ -4,11 +4,14 @@ import random
 from collections import Counter
 from datetime import date, datetime, timedelta
 
+import pytest
+
 from latewing.functions.weather import EVENT_TYPES
+from latewing.operators import event_weather, lookup
 from latewing.operators.event_weather import weather_timeline, with_event_weather
 from latewing.plans import weather, weather_sql
 from tests import samples
-from tests.comparing import assert_matches_sql, rows
+from tests.comparing import assert_matches_sql, plan_of, rows
 from tests.samples import event, flight, response
 
 
@@ -149,3 +152,31 @@ def test_the_crosstab_has_every_cell(spark, messy_dir):
     kinds, severities = zip(*(cell for cell in cells if None not in cell), strict=True)
     expected = [(kind, s, cells[kind, s]) for kind in set(kinds) for s in set(severities)]
     assert rows(weather.event_type_severity_crosstab(spark, messy_dir)) == sorted(expected)
+
+
+@pytest.mark.parametrize("broadcast_bytes, is_shuffled", [(10_000, False), (-1, True)])
+def test_a_long_timeline_is_packed_and_gives_the_same_weather(
+    spark, tmp_path, monkeypatch, broadcast_bytes, is_shuffled
+):
+    dice, first = random.Random(3), datetime(1969, 12, 20)
+    events = []
+    for _ in range(500):
+        start = first + timedelta(hours=dice.randrange(24 * 30))
+        end = start + timedelta(minutes=dice.choice([0, 59, 60, 180]))
+        kind = {"event_type": dice.choice(["Rain", "Fog", "Storm"])}
+        kind["severity"] = dice.choice(["Light", "Severe", "Other", None])
+        events.append(event(str(start), str(end), iata_code=dice.choice(["AAA", "BBB"]), **kind))
+    days = [first.date() + timedelta(day) for day in range(-9, 40)]
+    times = [0, 1, 59, 100, 101, 1159, 1200, 1201, 2300, 2359, 2400]
+    flights = [
+        flight(id, fl_date=day, crs_dep_time=time, crs_arr_time=time)
+        for id, (day, time) in enumerate((day, time) for day in days for time in times)
+    ]
+    data_dir = samples.write_tables(tmp_path, flights=flights, weather_events=events)
+    assert weather_timeline(samples.table(spark, "weather_events", events)).n_bytes > 10_000
+
+    monkeypatch.setattr(lookup, "BROADCAST_MAX_BYTES", broadcast_bytes)
+    monkeypatch.setattr(event_weather, "UNPACKED_MAX_BYTES", broadcast_bytes)
+    enriched = weather.attach_event_weather(spark, data_dir)
+    assert ("Exchange hashpartitioning" in plan_of(enriched)) == is_shuffled
+    assert_matches_sql(enriched, data_dir, weather_sql.ATTACH_EVENT_WEATHER)
