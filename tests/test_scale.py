@@ -118,3 +118,16 @@ def test_training_leaves_no_cache_and_predicting_runs_no_python(spark, tiny_dir)
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
     plan = plan_of(model.predict(read_schedule(spark, tiny_dir), conditions))
     assert "Python" not in plan and "InArrow" not in plan
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_large_lookup_is_hashed_in_pieces_and_nothing_is_sorted(spark, monkeypatch):
+    facts = spark.range(3000).selectExpr("id", "nullif(id % 1500, 7) AS key")
+    table = stage(spark.range(1000).selectExpr("id AS key", "2 * id AS twice"))
+    assert "Sort" not in plan_of(lookup.attach(facts, table, ["key"], ["twice"]))
+
+    monkeypatch.setattr(lookup, "_HASHED_BYTES_PER_TASK", table.n_bytes // 20)
+    joined = lookup.attach(facts, table, ["key"], ["twice"])
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan_of(joined)) == ["20", "20"]
+    twice = {key: 2 * key for key in range(1000) if key != 7}
+    assert rows(joined, "id", "twice") == [(id, twice.get(id % 1500)) for id in range(3000)]
