@@ -12,6 +12,7 @@ from latewing.features.base import Step
 from latewing.features.history import GroupStats
 from latewing.features.indicators import OneHot
 from latewing.features.schedule import Derive
+from latewing.features.weather import EventWeather, Weather
 from latewing.models.catalog import RECIPES
 from latewing.models.labels import Normalizer
 from latewing.models.linear import LeastSquares, Ridge
@@ -169,3 +170,18 @@ def test_the_command_line_lists_every_job(capsys):
         cli.main(["--help"])
     listing = capsys.readouterr().out
     assert all(name in listing for name in cli.all_jobs())
+
+
+def test_weather_is_joined_before_learned_features_widen_the_flights(spark, monkeypatch):
+    joined, join = [], EventWeather._transform
+
+    def watched_join(step, flights):
+        joined.append(set(flights.columns))
+        return join(step, flights)
+
+    monkeypatch.setattr(EventWeather, "_transform", watched_join)
+    flights = samples.table(spark, "flights", [samples.flight(n, arr_delay=7) for n in range(9)])
+    calm = Weather(samples.table(spark, "weather_events", []))
+    predicted = RECIPES["final"].train(flights, calm).predict(flights, calm)
+    assert rows(predicted, "predicted_delay") == 9 * [(7,)]
+    assert [own & {"origin__dest_mean", "crs_dep_time_hours_6"} for own in joined] == [set(), set()]
