@@ -17,7 +17,7 @@ from latewing.models.run import write_report
 from latewing.operators.cleaning import REQUIRED_OUTCOMES
 from latewing.plans.features import OWN_GROUP_STATS, with_own_group_stats
 from latewing.sources import storage
-from latewing.sources.staging import cached
+from latewing.sources.staging import stage
 from latewing.sources.tables import literal_table, read_flights, read_table
 
 # The wide flight table describes flights rather than predicting them, so it includes outcomes.
@@ -99,7 +99,7 @@ def _wide_components(
 ) -> tuple[DataFrame, PrincipalComponentsModel]:
     """The wide flight table with nulls filled, and the components of its unscaled columns."""
     wide = with_own_group_stats(read_flights(spark, data_dir), Weather.read(spark, data_dir))
-    with cached(wide.select("id", *WIDE_COLUMNS)) as table:
-        fill = Scale(WIDE_COLUMNS, unscaled=WIDE_COLUMNS).fit(table)
-        components = PrincipalComponents(WIDE_COLUMNS, k).fit(fill.transform(table))
-    return fill.transform(wide), components
+    # A cache would keep the flights' partitions at twenty times their size; files split anew.
+    table = stage(wide.select("id", *WIDE_COLUMNS)).rows
+    filled = Scale(WIDE_COLUMNS, unscaled=WIDE_COLUMNS).fit(table).transform(table)
+    return filled, PrincipalComponents(WIDE_COLUMNS, k).fit(filled)

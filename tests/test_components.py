@@ -5,6 +5,7 @@ import json
 import numpy as np
 import pytest
 
+from latewing.models.components import PrincipalComponents
 from latewing.plans import components, features_sql
 from tests import brute_force, samples
 from tests.comparing import rows
@@ -60,3 +61,18 @@ def test_the_classifier_matches_brute_force_and_skips_odd_vectors(spark, messy_d
 
     data_dir = samples.write_tables(tmp_path, embeddings=given)
     assert rows(components.pca_naive_bayes(spark, data_dir)) == expected
+
+
+def test_the_wide_table_is_split_by_its_own_size(spark, tmp_path, monkeypatch, setting):
+    n_tasks, fit = [], PrincipalComponents._fit
+
+    def counting_fit(step, table):
+        n_tasks.append(table.rdd.getNumPartitions())
+        return fit(step, table)
+
+    monkeypatch.setattr(PrincipalComponents, "_fit", counting_fit)
+    flights = [samples.flight(n, tail_num=f"N{n % 9}", arr_delay=n % 17) for n in range(100)]
+    data_dir = samples.write_tables(tmp_path, flights=flights)
+    setting("spark.sql.files.maxPartitionBytes", str((tmp_path / "flights.parquet").stat().st_size))
+    assert rows(components.pca_explained_variance(spark, data_dir))[-1] == (87, 1)
+    assert n_tasks[0] > 1
