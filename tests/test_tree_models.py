@@ -7,7 +7,11 @@ from itertools import product
 
 import pytest
 from pyspark import SparkContext
-from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressionModel
+from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
 from pyspark.sql import functions as F
 
 from latewing import persistence
@@ -223,3 +227,24 @@ def test_tree_jobs_rank_held_out_delays(
     inputs, trials = model.regressor.inputs, model.regressor.trials
     assert (len(inputs.features), len(inputs)) == (n_features, model.features.width)
     assert [len(trial.scores) for trial in trials] == n_settings * [5 * (n_settings > 1)]
+
+
+def test_fits_on_many_rows_take_turns_and_score_the_same(spark, monkeypatch):
+    flights = [samples.flight(n, distance=n, arr_delay=n + n % 7) for n in range(200)]
+    table = samples.table(spark, "flights", flights)
+    recipe = Recipe("forest", Forest(n_trees=2, max_depth=(1, 2)))
+    side_by_side = recipe.train(table).regressor.trials
+    running, n_running, fit = [], [], RandomForestRegressor._fit
+
+    def counting_fit(estimator, examples):
+        running.append(estimator)
+        n_running.append(len(running))
+        model = fit(estimator, examples)
+        running.remove(estimator)
+        return model
+
+    monkeypatch.setattr(RandomForestRegressor, "_fit", counting_fit)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    monkeypatch.setattr("latewing.models.trees._CACHED_ROWS_PER_CORE", 50)
+    assert recipe.train(table).regressor.trials == side_by_side
+    assert n_running == 6 * [1]
