@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from latewing.sources import schemas, storage
+from latewing.sources import schemas, staging, storage
 from latewing.sources.csv_files import read_csv, write_csv
 from latewing.sources.restartable import AppendTable, KeyedTable
 from latewing.sources.staging import stage
@@ -125,3 +125,14 @@ def test_upserts_keep_the_newest_row_across_snapshots(spark, tmp_path):
     assert rows(table.read()) == [("a", 0), ("b", None), *added]
     assert rows(earlier) == [("a", 0), ("b", 0)]
     assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) <= 2
+
+
+@pytest.mark.parametrize("n_columns, is_cached", [(30, True), (80, False)])
+def test_wide_rows_are_kept_in_files_that_go_afterwards(spark, n_columns, is_cached):
+    frame = spark.range(50).selectExpr(*(f"id / {n + 1} AS c{n}" for n in range(n_columns)))
+    expected = sorted(frame.collect())
+    with staging.kept(frame) as table:
+        files, survivor = table.inputFiles(), staging.stage(table)
+        assert (frame.is_cached, bool(files)) == (is_cached, not is_cached)
+    assert not frame.is_cached and not any(storage.exists(spark, path) for path in files)
+    assert sorted(survivor.rows.collect()) == expected
