@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from latewing.concurrency import concurrently
-from latewing.operators.cleaning import is_complete
+from latewing.operators.cleaning import is_complete, keep_columns
 from latewing.operators.lookup import HotKeys, attach
 from latewing.sources.schemas import LABEL
 from latewing.sources.staging import StagedTable, stage
@@ -40,11 +40,15 @@ def with_prior_delays(
     """
     builds = [partial(_history, flights, past, columns, lag_days) for columns in keys.values()]
     on = {key: [*columns, "fl_date"] for key, columns in keys.items()}
+    tables = dict(zip(keys, concurrently(flights.sparkSession, builds)))
+    takes = {key: {f"{key}_prior_{name}": name for name in PRIOR_STATISTICS} for key in keys}
     enriched, hot = flights, HotKeys(flights, on.values())
-    for key, table in zip(keys, concurrently(flights.sparkSession, builds)):
-        take = {f"{key}_prior_{name}": name for name in PRIOR_STATISTICS}
-        enriched = attach(enriched, table, on[key], take, {f"{key}_prior_n": 0}, hot=hot)
-    return enriched
+    # The large histories shuffle the flights, so they are joined while those are still narrow.
+    for key in sorted(keys, key=lambda key: -tables[key].n_bytes):
+        defaults = {f"{key}_prior_n": 0}
+        enriched = attach(enriched, tables[key], on[key], takes[key], defaults, hot=hot)
+    added = [name for take in takes.values() for name in take]
+    return keep_columns(enriched, [*flights.columns, *added])
 
 
 def _history(flights: DataFrame, past: DataFrame, key: Sequence[str], lag_days: int) -> StagedTable:

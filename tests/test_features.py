@@ -1,5 +1,7 @@
 """Feature steps on hand-computed cases, and the joins and rankings that they rest on."""
 
+from datetime import date
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -157,3 +159,17 @@ def test_moments_of_slots_equal_those_of_dense_indicators(spark):
         own = rows(frame.where(frame.part == part), "x", "a", "b")
         dense = np.array([[1, x, *(slot in (a, b) for slot in range(7))] for x, a, b in own])
         np.testing.assert_allclose(moments[part].products, dense.T @ dense, atol=1e-12)
+
+
+def test_only_the_bare_flights_are_shuffled_to_a_large_history(spark, tmp_path, monkeypatch):
+    flights = [
+        samples.flight(n, fl_date=date(2019, 1 + n % 3, 1), tail_num=f"N{n // 3}", arr_delay=n % 11)
+        for n in range(300)
+    ]
+    data_dir = samples.write_tables(tmp_path, flights=flights)
+    broadcast = rows(features.prior_delay_features(spark, data_dir))
+    monkeypatch.setattr("latewing.operators.lookup.BROADCAST_MAX_BYTES", 1000)
+    shuffled = features.prior_delay_features(spark, data_dir)
+    _, before_the_shuffle = plan_of(shuffled).split("Exchange hashpartitioning(tail_num")
+    assert "_prior_" not in before_the_shuffle
+    assert rows(shuffled) == broadcast
