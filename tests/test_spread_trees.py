@@ -8,7 +8,7 @@ from pyspark.ml import Estimator
 from latewing import persistence
 from latewing.models import binning, spread_trees, trees
 from latewing.models.recipe import Recipe
-from latewing.models.trees import Boosting
+from latewing.models.trees import Boosting, Forest
 from latewing.sources.staging import stage
 from tests import samples
 from tests.comparing import rows
@@ -76,6 +76,19 @@ def test_boosting_in_shared_scans_gives_what_a_fit_per_tree_does(
     assert predictions(spread, flights) == pytest.approx(predictions(one_by_one, flights))
 
 
+@pytest.mark.usefixtures("small_branches")
+def test_the_limits_of_a_forest_share_their_scans(spark, monkeypatch, mllib_fits):
+    flights, scans, find = noisy_flights(spark), [], spread_trees._find_splits
+    monkeypatch.setattr(spread_trees, "_find_splits", lambda *given: scans.append(find(*given)))
+    together = train(Forest(3, (2, 3), (3, None)), flights).regressor
+    assert together.best.setting["max_depth"] == 3 and not mllib_fits
+    # A scan per level for all folds and settings, and as many for the refit.
+    assert len(scans) == 6
+    alone = train(Forest(3, (2,), (3, None)), flights).regressor
+    for ours, theirs in zip(together.trials[:2], alone.trials, strict=True):
+        assert ours.scores == pytest.approx(theirs.scores, rel=1e-12) and len(ours.scores) == 5
+
+
 def test_bins_keep_a_rare_value_and_hold_equal_shares_of_many(spark):
     table = stage(spark.range(64_000).selectExpr("id AS many", "int(id = 7) AS rare", "3 AS one"))
     many, rare, one = binning._edges(table, ("many", "rare", "one"))
