@@ -6,10 +6,12 @@ import pytest
 from pyspark.ml import Estimator
 
 from latewing import persistence
+from latewing.features.indicators import OneHot
 from latewing.models import binning, spread_trees, trees
 from latewing.models.recipe import Recipe
 from latewing.models.trees import Boosting, Forest
 from latewing.sources.staging import stage
+from latewing.sources.tables import read_flights, stream_table
 from tests import samples
 from tests.comparing import rows
 
@@ -89,6 +91,27 @@ def test_the_limits_of_a_forest_share_their_scans(spark, monkeypatch, mllib_fits
         assert ours.scores == pytest.approx(theirs.scores, rel=1e-12) and len(ours.scores) == 5
 
 
+@pytest.mark.usefixtures("small_branches")
+def test_a_deep_forest_tells_rare_airports_apart_in_batches_and_streams(
+    spark, tmp_path, mllib_fits
+):
+    airports = [n % 40 if n < 1000 else n % 2 for n in range(2400)]
+    given = [samples.flight(n, origin=f"A{a}", arr_delay=1 + a) for n, a in enumerate(airports)]
+    data_dir = samples.write_tables(tmp_path / "data", flights=given)
+    flights = read_flights(spark, data_dir)
+    model = train(Forest(3), flights, (OneHot(("origin",)),))
+    found = predictions(model, flights)
+    assert not mllib_fits and 1 <= min(found) and max(found) <= 40
+    assert all(value == 1 + a for a, value in zip(airports, found) if a in (0, 1, 39))
+    assert len(set(zip(airports, found))) == 40
+
+    stream = model.predict(stream_table(spark, data_dir, "flights")).writeStream
+    stream = stream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "log"))
+    stream.start(str(tmp_path / "out")).awaitTermination()
+    streamed = spark.read.parquet(str(tmp_path / "out"))
+    assert rows(streamed, "id", "predicted_delay") == list(enumerate(found))
+
+
 def test_bins_keep_a_rare_value_and_hold_equal_shares_of_many(spark):
     table = stage(spark.range(64_000).selectExpr("id AS many", "int(id = 7) AS rare", "3 AS one"))
     many, rare, one = binning._edges(table, ("many", "rare", "one"))
