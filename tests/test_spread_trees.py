@@ -112,6 +112,17 @@ def test_a_deep_forest_tells_rare_airports_apart_in_batches_and_streams(
     assert rows(streamed, "id", "predicted_delay") == list(enumerate(found))
 
 
+def test_a_deep_forest_is_the_same_wherever_its_crown_ends(spark, monkeypatch, request):
+    flights, steps = noisy_flights(spark), (OneHot(("origin",)),)
+    whole = predictions(train(Forest(4), flights, steps), flights)
+    request.getfixturevalue("small_branches")
+    monkeypatch.setattr(spread_trees, "_TREES_PER_SHUFFLE", 3)
+    model = train(Forest(4), flights.repartition(5), steps)
+    [forest] = model.regressor.terms
+    assert len(forest.branches) == 2 and all(2 < len(c.splits) < 10 for c in forest.crowns)
+    assert predictions(model, flights) == whole and len(set(whole)) == 8 * 5 * 3
+
+
 def test_bins_keep_a_rare_value_and_hold_equal_shares_of_many(spark):
     table = stage(spark.range(64_000).selectExpr("id AS many", "int(id = 7) AS rare", "3 AS one"))
     many, rare, one = binning._edges(table, ("many", "rare", "one"))
