@@ -123,6 +123,16 @@ def test_a_deep_forest_is_the_same_wherever_its_crown_ends(spark, monkeypatch, r
     assert predictions(model, flights) == whole and len(set(whole)) == 8 * 5 * 3
 
 
+def test_a_deep_forest_predicts_crowds_and_repeats_and_no_rows(spark, monkeypatch, mllib_fits):
+    flights = noisy_flights(spark)
+    model = train(Forest(2), flights)
+    once = predictions(model, flights)
+    monkeypatch.setattr(spread_trees, "ROWS_PER_BLOCK", 500)
+    twice = predictions(model, flights.union(flights).repartition(6))
+    assert twice[::2] == twice[1::2] == once and not mllib_fits
+    assert predictions(model, flights.where("id < 0")) == []
+
+
 def test_bins_keep_a_rare_value_and_hold_equal_shares_of_many(spark):
     table = stage(spark.range(64_000).selectExpr("id AS many", "int(id = 7) AS rare", "3 AS one"))
     many, rare, one = binning._edges(table, ("many", "rare", "one"))
