@@ -137,3 +137,14 @@ def test_bins_keep_a_rare_value_and_hold_equal_shares_of_many(spark):
     table = stage(spark.range(64_000).selectExpr("id AS many", "int(id = 7) AS rare", "3 AS one"))
     many, rare, one = binning._edges(table, ("many", "rare", "one"))
     assert (many, rare, one) == (tuple(2000 * n - 0.5 for n in range(1, 32)), (0.5,), ())
+
+
+def test_a_boosted_tree_splits_only_on_its_share_of_features_and_indicators(
+    spark, monkeypatch, mllib_fits
+):
+    flights, steps = noisy_flights(spark), (OneHot(("origin",)),)
+    regressor = Boosting(3, learning_rate=(0.5,), feature_share=(0.4,))
+    spread = predictions(train(regressor, flights, steps), flights)
+    assert not mllib_fits
+    monkeypatch.setattr(trees, "_SMALL_TABLE_ROWS", 10_000)
+    assert spread == pytest.approx(predictions(train(regressor, flights, steps), flights))
