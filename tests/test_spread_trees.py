@@ -148,3 +148,22 @@ def test_a_boosted_tree_splits_only_on_its_share_of_features_and_indicators(
     assert not mllib_fits
     monkeypatch.setattr(trees, "_SMALL_TABLE_ROWS", 10_000)
     assert spread == pytest.approx(predictions(train(regressor, flights, steps), flights))
+
+
+@pytest.mark.usefixtures("small_branches")
+def test_a_crown_counts_only_the_smaller_side_of_each_split(spark, monkeypatch):
+    flights, n_counted = noisy_flights(spark), spark.sparkContext.accumulator(0)
+    count, steps = spread_trees.histograms, (OneHot(("origin",)),)
+
+    def counting(codes, sums, members, columns):
+        n_counted.add(sum(map(len, members)))
+        return count(codes, sums, members, columns)
+
+    monkeypatch.setattr(spread_trees, "histograms", counting)
+    *_, by_difference = train(Boosting(1, (4,)), flights, steps).regressor.terms
+    assert n_counted.value <= 2400 + 3 * 1200
+
+    n_counted.value = 0
+    monkeypatch.setattr(spread_trees, "_KEPT_HISTOGRAM_BYTES", 0)
+    *_, by_counting = train(Boosting(1, (4,)), flights, steps).regressor.terms
+    assert n_counted.value == 4 * 2400 and by_difference.crowns == by_counting.crowns
