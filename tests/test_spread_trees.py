@@ -9,7 +9,9 @@ from latewing import persistence
 from latewing.features.indicators import OneHot
 from latewing.models import binning, spread_trees, trees
 from latewing.models.recipe import Recipe
+from latewing.models.run import score
 from latewing.models.trees import Boosting, Forest
+from latewing.operators.sampling import fold
 from latewing.sources.staging import stage
 from latewing.sources.tables import read_flights, stream_table
 from tests import samples
@@ -167,3 +169,25 @@ def test_a_crown_counts_only_the_smaller_side_of_each_split(spark, monkeypatch):
     monkeypatch.setattr(spread_trees, "_KEPT_HISTOGRAM_BYTES", 0)
     *_, by_counting = train(Boosting(1, (4,)), flights, steps).regressor.terms
     assert n_counted.value == 4 * 2400 and by_difference.crowns == by_counting.crowns
+
+
+@pytest.fixture
+def stored_trees(monkeypatch):
+    """The crowns whose branches have been written to a table so far."""
+    stored, grow = [], spread_trees._grow_branches
+
+    def recording(table, crowns, planned):
+        stored.extend(crowns)
+        return grow(table, crowns, planned)
+
+    monkeypatch.setattr(spread_trees, "_grow_branches", recording)
+    return stored
+
+
+@pytest.mark.usefixtures("small_branches")
+def test_tuning_a_forest_stores_no_branches_and_scores_like_a_stored_forest(spark, stored_trees):
+    flights = noisy_flights(spark, 3000)
+    best = train(Forest(2, (1, None)), flights).regressor.best
+    assert best.setting["max_depth"] is None and len(stored_trees) == 2
+    predicted = train(Forest(2), flights.where(fold() != 3)).predict(flights.where(fold() == 3))
+    assert best.scores[3] == pytest.approx(score(predicted).first().r2, rel=1e-9)
