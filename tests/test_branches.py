@@ -47,3 +47,15 @@ def test_setting_airports_apart_one_by_one_counts_a_row_at_most_twice(monkeypatc
     airports = (np.arange(3000) % 30 + 1).astype(np.uint8)
     assert fitted(airports[None], 1 + 1j * airports, 0, 30).tolist() == airports.tolist()
     assert sum(counted) <= 2 * len(airports)
+
+
+def test_a_branch_grown_for_a_few_rows_is_smaller_and_gives_them_the_same_values():
+    dice = np.random.default_rng(2)
+    codes, asked = (dice.integers(0, 32, (4, n), np.uint8) for n in (2000, 50))
+    sums, grown = 1 + 1j * dice.integers(0, 100, 2000), []
+    for only in (None, asked):
+        *splits, leaves = branches.grow_branch(codes, sums, [0, 1, 2, 3], 4, 30, only)
+        values = leaves.imag / np.maximum(leaves.real, 1)
+        grown.append(np.rec.fromarrays([*splits, values], branches.NODE).tobytes())
+    whole, partial = (branches.apply_branch(branch, asked).tolist() for branch in grown)
+    assert whole == partial and len(grown[1]) < len(grown[0]) / 2
