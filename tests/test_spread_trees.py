@@ -191,3 +191,10 @@ def test_tuning_a_forest_stores_no_branches_and_scores_like_a_stored_forest(spar
     assert best.setting["max_depth"] is None and len(stored_trees) == 2
     predicted = train(Forest(2), flights.where(fold() != 3)).predict(flights.where(fold() == 3))
     assert best.scores[3] == pytest.approx(score(predicted).first().r2, rel=1e-9)
+
+
+def test_tuning_boosting_stores_only_the_branches_of_the_refit(spark, stored_trees):
+    regressor = Boosting(2, learning_rate=(0.1, 0.9), feature_share=(0.9,), leaf_penalty=(5,))
+    best = train(regressor, noisy_flights(spark)).regressor.best
+    assert best.setting["learning_rate"] == 0.9 and len(best.scores) == 5
+    assert len(stored_trees) == 2
