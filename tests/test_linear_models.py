@@ -1,6 +1,7 @@
 """Every linear recipe against a brute-force fit that refits for each fold and penalty."""
 
 import json
+import tracemalloc
 from functools import partial
 
 import numpy as np
@@ -14,8 +15,10 @@ from latewing.features.schedule import Calendar, Derive
 from latewing.features.weather import Weather
 from latewing.models import normal_equations
 from latewing.models.catalog import RECIPES
+from latewing.models.labels import RawDelay
 from latewing.models.linear import LeastSquares, Ridge
 from latewing.models.recipe import Recipe
+from latewing.models.regressor import FOLD, TARGET, Examples
 from latewing.models.run import SUBMISSION_KEYS
 from latewing.operators import moments
 from latewing.plans import features_sql, linear_models
@@ -296,3 +299,35 @@ def test_a_wide_fit_collects_one_matrix_per_solve(spark, monkeypatch):
     monkeypatch.setattr(moments, "MAX_LOCAL_BYTES", 4000)
     assert_same_fit(recipe.train(table).regressor, exact)
     assert max(n_collected) < 500
+
+
+def with_peak_bytes(call, *arguments):
+    tracemalloc.start()
+    try:
+        return call(*arguments), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_ridge_on_thousands_of_indicators_holds_no_dense_matrix(spark):
+    width = 2000
+    columns = f"0 AS {FOLD}", f"int(id % {width}) AS slot", f"id % 2 * 2 - 1 AS {TARGET}"
+    table = spark.range(2 * width).selectExpr(*columns)
+    examples = Examples(table, 2 * width, (), ("slot",), width, RawDelay())
+    [weights], peak = with_peak_bytes(normal_equations.NormalEquations(examples).solve, [500.0])
+    shrunk = 2 / (2 + 500 * (width - 1) / width**2)
+    assert weights == pytest.approx([0, *width // 2 * [-shrunk, shrunk]], abs=1e-9)
+    assert peak < 8 * width**2 / 4
+
+
+def test_multiplying_collected_sums_takes_less_memory_than_the_sums(monkeypatch):
+    monkeypatch.setattr(moments, "_CELLS_PER_SLICE", 5000)
+    dice = np.random.default_rng(3)
+    half = np.triu(dice.random((1000, 1000)))
+    half[300:] *= half[300:] < 0.001
+    half[:, 900:] *= half[:, 900:] < 0.1
+    i, j = np.array(half.nonzero(), np.int32)
+    multiply, peak = with_peak_bytes(moments._local_product, i, j, half[i, j], 1000)
+    vector = dice.random(1000)
+    assert multiply(vector) == pytest.approx((half + np.triu(half, 1).T) @ vector)
+    assert peak < 16 * len(i)
