@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from latewing.features.scaling import Scale
 from latewing.features.schedule import SCHEDULE_NUMBERS
 from latewing.features.weather import EventWeather, Weather
-from latewing.functions.sql_text import weighted_sum
+from latewing.functions.sql_text import quoted, weighted_sum
 from latewing.models.recipe import FeatureModel
 from latewing.operators.event_weather import EVENT_WEATHER_COLUMNS
 from latewing.persistence import Storable
-from latewing.sources.schemas import SCHEDULE_COLUMNS
 from latewing.sources.staging import cached
 
 FEATURES = (*SCHEDULE_NUMBERS, *EVENT_WEATHER_COLUMNS)
@@ -40,10 +39,12 @@ class Classifier(Storable):
         """
         if not self.weights:
             return flights.withColumns(dict.fromkeys(outputs.values(), F.lit(None).cast("double")))
-        inputs = flights.select(*SCHEDULE_COLUMNS, F.struct("*").alias("_flight"))
+        # As columns of their own, those that the caller drops are neither read nor shuffled.
+        carried = {quoted(name): f"_carried_{at}" for at, name in enumerate(flights.columns)}
+        inputs = flights.selectExpr(*_inputs(flights), *map(" AS ".join, carried.items()))
         margins = [weighted_sum(FEATURES, own[1:], own[0]) for own in self.weights.values()]
         rated = self.features.transform(inputs, weather).selectExpr(
-            "_flight", f"array({', '.join(margins)}) AS margins"
+            *carried.values(), f"array({', '.join(margins)}) AS margins"
         )
         odds = {
             name: F.exp(F.col("margins")[index] - F.array_max("margins"))
@@ -51,7 +52,8 @@ class Classifier(Storable):
         }
         total = sum(odds.values())
         shares = [(odds.get(name, 0) / total).alias(output) for name, output in outputs.items()]
-        return rated.select("_flight.*", *shares)
+        own = [F.expr(f"{copy} AS {name}") for name, copy in carried.items()]
+        return rated.select(*own, *shares)
 
 
 def train_classifier(
@@ -62,7 +64,7 @@ def train_classifier(
     The ``binomial`` family has one set of weights for two classes, the ``multinomial`` one a set
     per class. If ``balanced``, flights are weighted so that every class counts the same.
     """
-    labelled = flights.select(*SCHEDULE_COLUMNS, label.alias("class"))
+    labelled = flights.select(*_inputs(flights), label.alias("class"))
     with cached(EventWeather(weather).transform(labelled).select(*FEATURES, "class")) as table:
         features = FeatureModel((EventWeather(),), Scale(FEATURES).fit(table))
         counts = dict(sorted(table.groupBy("class").count().collect()))
@@ -96,3 +98,8 @@ def train_classifier(
     rows = zip(model.interceptVector, model.coefficientMatrix.toArray().tolist(), strict=True)
     fitted = [(float(intercept), *weights) for intercept, weights in rows]
     return Classifier(features, neutral | dict(zip(reversed(counts), reversed(fitted))))
+
+
+def _inputs(flights: DataFrame) -> list[str]:
+    """What the features are made of, and any id: without one, a salted join reads every column."""
+    return [*{"id"}.intersection(flights.columns), "fl_date", "origin", "dest", *SCHEDULE_NUMBERS]

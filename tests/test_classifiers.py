@@ -11,8 +11,9 @@ from latewing.features.weather import Weather
 from latewing.models.classifiers import FEATURES, train_classifier
 from latewing.plans import classifiers, weather_sql
 from latewing.plans.classifiers import CAUSES
+from latewing.sources.staging import cached
 from tests import brute_force, samples
-from tests.comparing import by_id, rows
+from tests.comparing import by_id, plan_of, rows
 
 
 def flights_with_weather(data_dir):
@@ -101,3 +102,23 @@ def test_the_passes_of_a_fit_do_not_take_a_task_per_input_partition(spark, monke
     )
     assert n_tasks == [1, n_cores]
     assert scattered["far"] == pytest.approx(whole["far"], abs=1e-6)
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_shuffled_weather_join_carries_only_the_columns_in_use(spark, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(
+        "latewing.models.classifiers.cached", lambda own: plans.append(plan_of(own)) or cached(own)
+    )
+    given = [samples.flight(id, distance=id) for id in range(20)]
+    events = [samples.event("2019-06-01 10:00", "2019-06-01 11:00")]
+    data_dir = samples.write_tables(tmp_path, flights=given, weather_events=events)
+    flights = spark.read.parquet(f"{data_dir}/flights.parquet")
+    weather, label = Weather.read(spark, data_dir), F.expr("if(distance < 10, 'near', 'far')")
+    model = train_classifier(flights, label, weather, "binomial")
+    rated = model.predict(flights, weather, {"far": "chance"})
+    assert rated.columns == [*flights.columns, "chance"]
+    verdicts = rated.selectExpr("id", "chance > 0.5 AS is_far")
+    for plan in (*plans, plan_of(verdicts)):
+        assert "ShuffledHashJoin" in plan and "mkt_carrier" not in plan
+    assert rows(verdicts) == [(id, id >= 10) for id in range(20)]
