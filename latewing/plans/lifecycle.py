@@ -30,6 +30,7 @@ _FINAL_ON_ALL_FLIGHTS = replace(FINAL, keep_holdout=False)
 _FINAL_GIVEN_WEATHER = replace(
     _FINAL_ON_ALL_FLIGHTS, steps=tuple(step for step in FINAL.steps if step != EventWeather())
 )
+_FINAL_INPUTS = ("id", LABEL, "fl_date", "origin", "dest", *SCHEDULE_NUMBERS)
 _WEEK = 7
 
 
@@ -42,8 +43,8 @@ def validate_saved_model(
     """
     folder, weather = storage.output_folder(spark, output_dir), Weather.read(spark, data_dir)
     train, test = sampling.write_split(read_flights(spark, data_dir), folder)
-    train = stage(complete_flights(train))
-    if model := _tuned(_FINAL_ON_ALL_FLIGHTS.train, train.rows, weather):
+    train = stage(complete_flights(train).select(*_FINAL_INPUTS))
+    if model := _tuned(_FINAL_ON_ALL_FLIGHTS.train_cleaned, train.rows, weather):
         persistence.replace(spark, model, storage.join(folder, "model"))
         return validate(storage.join(folder, "model"), test, weather)
     unknown = complete_flights(test).select("id", LABEL, *_constants({PREDICTION: None}))
@@ -81,7 +82,7 @@ def week_ahead_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     A flight's weather is the same for every cutoff, so it is looked up once for all of them.
     """
     complete = complete_flights(read_flights(spark, data_dir))
-    needed = complete.select("id", LABEL, "fl_date", "origin", "dest", *SCHEDULE_NUMBERS)
+    needed = complete.select(*_FINAL_INPUTS)
     flights = stage(EventWeather(Weather.read(spark, data_dir)).transform(needed)).rows
     day, quarter = F.col("fl_date"), F.trunc("fl_date", "quarter")
     cutoffs = flights.where(F.datediff(day, quarter) < _WEEK).select(quarter).distinct().collect()

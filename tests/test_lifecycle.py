@@ -135,3 +135,14 @@ def test_the_backtest_looks_up_the_weather_once_for_all_cutoffs(spark, tmp_path,
     assert rows(result, "cutoff", "n_train", "n_test") == [(days[1], 50, 50), (days[2], 100, 50)]
     assert [row.r2 for row in result.collect()] == pytest.approx([1, 1])
     assert len(joins) == 1
+
+
+def test_validation_keeps_a_copy_of_only_the_columns_that_the_model_uses(
+    spark, tmp_path, monkeypatch
+):
+    staged, stage = [], lifecycle.stage
+    monkeypatch.setattr(lifecycle, "stage", lambda own: staged.append(own.columns) or stage(own))
+    data_dir = samples.write_tables(tmp_path / "data", flights=[samples.flight(1)])
+    lifecycle.validate_saved_model(spark, data_dir, str(tmp_path / "out"))
+    timetable = ["fl_date", "origin", "dest", "crs_dep_time", "crs_arr_time", "crs_elapsed_time"]
+    assert staged == [["id", "arr_delay", *timetable, "distance"]]
