@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from latewing.functions.weather import EVENT_TYPES
-from latewing.operators import event_weather, lookup
+from latewing.operators import daily_weather, event_weather, lookup
 from latewing.operators.event_weather import weather_timeline, with_event_weather
 from latewing.plans import weather, weather_sql
 from tests import samples
@@ -180,3 +180,34 @@ def test_a_long_timeline_is_packed_and_gives_the_same_weather(
     enriched = weather.attach_event_weather(spark, data_dir)
     assert ("Exchange hashpartitioning" in plan_of(enriched)) == is_shuffled
     assert_matches_sql(enriched, data_dir, weather_sql.ATTACH_EVENT_WEATHER)
+
+
+@pytest.mark.parametrize("broadcast_bytes, is_shuffled", [(10_000, False), (-1, True)])
+def test_a_long_calendar_is_packed_and_gives_the_same_weather(
+    spark, tmp_path, monkeypatch, broadcast_bytes, is_shuffled
+):
+    dice, cities = random.Random(3), ["Aton, AA", "Beton, BB", "Ceton, CC"]
+    days = [date(1970, 1, 1) + timedelta(n) for n in range(-70, 130)]
+    conditions = ["Clear", "Rain, Overcast", "Snow", "Unlisted", "", None]
+    stored = [
+        {"city": city, "obs_date": day, "conditions": dice.choice(conditions)}
+        for city, share in zip(cities, (1, 0.6))
+        for day in days
+        if dice.random() < share
+    ]
+    flights = [
+        flight(id, fl_date=day, origin_city_name=cities[0], dest_city_name=city)
+        for id, (day, city) in enumerate((day, city) for day in days for city in cities)
+    ]
+    data_dir = samples.write_tables(tmp_path, flights=flights, daily_weather=stored + stored[:9])
+    table = samples.table(spark, "daily_weather", stored)
+    assert daily_weather.weather_calendar(table).n_bytes > 10_000
+    jobs = weather.attach_daily_weather, weather.flights_with_daily_weather
+    expected = [Counter(job(spark, data_dir).collect()) for job in jobs]
+
+    monkeypatch.setattr(lookup, "BROADCAST_MAX_BYTES", broadcast_bytes)
+    monkeypatch.setattr(daily_weather, "UNPACKED_MAX_BYTES", broadcast_bytes)
+    for job, unpacked in zip(jobs, expected):
+        enriched = job(spark, data_dir)
+        assert ("Exchange hashpartitioning" in plan_of(enriched)) == is_shuffled
+        assert Counter(enriched.collect()) == unpacked
